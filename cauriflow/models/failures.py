@@ -21,8 +21,8 @@ def _with_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def train_failure_model(transactions: DataFrame) -> PipelineModel:
-    """Learn from the payments that succeeded or failed.
+def train_failure_model(transactions: DataFrame, path: str) -> PipelineModel:
+    """Learn from the payments that succeeded or failed, and save the model to a new `path`.
 
     All features are discrete, so the payments are counted per combination in one pass, and the
     optimizer then iterates over those counts only.
@@ -31,7 +31,7 @@ def train_failure_model(transactions: DataFrame) -> PipelineModel:
     counts = settled.groupBy(*_FEATURES, is_failure().alias("label")).agg(F.count("*").alias("weight"))
     with Scratch(transactions.sparkSession, "train-failures") as scratch:
         cells = scratch.keep(counts, weight=total("weight"))
-        return fit_classifier(cells.rows, _FEATURES, cells.metrics["weight"], _RIDGE)
+        return fit_classifier(cells.rows, _FEATURES, cells.metrics["weight"], _RIDGE, path)
 
 
 def predict_failures(model: PipelineModel, transactions: DataFrame) -> DataFrame:
@@ -44,8 +44,7 @@ def failure_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model on earlier payments; return later ones with outcome and chance."""
     settled = read_raw(spark, data_dir).where(is_success() | is_failure())
     earlier = received_before(TRAINING_END)
-    model = train_failure_model(settled.where(earlier))
-    model.save(Scratch(spark, "failure-prediction").path("model"))
+    model = train_failure_model(settled.where(earlier), Scratch(spark, "failures").path("model"))
     return predict_failures(model, settled.where(~earlier)).select(
         "id_transaction", "recu_le", "montant_fcfa", is_failure().alias("echec"), "probabilite"
     )

@@ -81,10 +81,10 @@ def fraud_features(transactions: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def train_fraud_model(labelled: DataFrame) -> PipelineModel:
-    """Learn from rows of `fraud_features` that carry a verdict in `fraude`."""
+def train_fraud_model(labelled: DataFrame, path: str) -> PipelineModel:
+    """Learn from rows of `fraud_features` with a verdict in `fraude`; save to a new `path`."""
     examples = labelled.withColumns({"label": F.col("fraude"), "weight": F.lit(1)})
-    return fit_classifier(examples, _FEATURES, examples.count(), _RIDGE)
+    return fit_classifier(examples, _FEATURES, examples.count(), _RIDGE, path)
 
 
 def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,6 @@ def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     known = verdicts(read_table(spark, data_dir, INVESTIGATIONS))
     features = fraud_features(read_raw(spark, data_dir), scratch)
     rows = scratch.keep(features.join(known, "id_transaction", "left")).rows
-    model = train_fraud_model(rows.where(F.col("jeu") == TRAINING_SET))
-    model.save(scratch.path("model"))
+    model = train_fraud_model(rows.where(F.col("jeu") == TRAINING_SET), scratch.path("model"))
     scored = with_probability(model, rows.fillna({"jeu": NOT_EXAMINED}), "score")
     return scored.select("id_transaction", "fraude", "jeu", "score")

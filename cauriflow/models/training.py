@@ -24,13 +24,16 @@ def received_before(day: date) -> Column:
 
 
 def fit_classifier(
-    examples: DataFrame, features: Sequence[str], total_weight: float, ridge: float
+    examples: DataFrame, features: Sequence[str], total_weight: float, ridge: float, path: str
 ) -> PipelineModel:
-    """Fit a logistic regression of the boolean `label`, each example counting `weight` times.
+    """Fit and save a logistic regression of the boolean `label`; examples count `weight` times.
 
     Text features are hashed, so a null or unseen value simply adds nothing. `ridge` is a fixed
     pull toward zero, which silences rare spellings and fades as the evidence grows. Half an example
     of each class is added as a prior, so that the fit also exists when a class is missing.
+
+    The model is returned as loaded from `path`. A freshly fitted one refers to its training data
+    and session, which cannot always be sent to the executors.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
@@ -46,7 +49,8 @@ def fit_classifier(
             tol=1e-5,
         ),
     ]
-    return Pipeline(stages=stages).fit(observed.unionByName(prior, allowMissingColumns=True))
+    Pipeline(stages=stages).fit(observed.unionByName(prior, allowMissingColumns=True)).save(path)
+    return PipelineModel.load(path)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ MAX_HOT_KEYS = 1_000
 MAX_SALTS = 2_048
 
 _ROW_OVERHEAD_BYTES = 32
-_FIELD_BYTES = 8
+_SLOT_BYTES = 8
 _SALT = "_salt"
 
 
@@ -53,26 +53,27 @@ class Measured:
         return self.select(*(F.col(old).alias(new) for old, new in new_names.items()))
 
 
-def _size_of(value: Column, kind: DataType) -> Column | int:
+def _size_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes of a value: a slot, plus whatever it holds of variable length."""
     if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
-    if isinstance(kind, StructType):
-        return sum((_size_of(value[part.name], part.dataType) for part in kind), _FIELD_BYTES)
-    if isinstance(kind, MapType):
+        contents = [f"coalesce(octet_length({value}), 0)"]
+    elif isinstance(kind, StructType):
+        contents = [_size_of(f"{value}.{quoted(part.name)}", part.dataType) for part in kind]
+    elif isinstance(kind, MapType):
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-        return _size_of(F.map_entries(value), ArrayType(entry))
-    if isinstance(kind, ArrayType):
-        items = F.aggregate(
-            value, F.lit(0), lambda size, item: size + _size_of(item, kind.elementType)
-        )
-        return F.coalesce(items, F.lit(0)) + _FIELD_BYTES
-    return _FIELD_BYTES
+        contents = [_size_of(f"map_entries({value})", ArrayType(entry))]
+    elif isinstance(kind, ArrayType):
+        item = _size_of("item", kind.elementType)
+        contents = [f"coalesce(aggregate({value}, 0, (bytes, item) -> bytes + {item}), 0)"]
+    else:
+        contents = []
+    return f"({' + '.join([str(_SLOT_BYTES), *contents])})"
 
 
 def size_metrics(rows: DataFrame) -> dict[str, Column]:
     """Aggregates that count the rows and the bytes they take in memory."""
-    fields = (_size_of(F.col(quoted(part.name)), part.dataType) for part in rows.schema)
-    return {"count": F.count("*"), "size_bytes": F.sum(sum(fields, F.lit(_ROW_OVERHEAD_BYTES)))}
+    fields = " + ".join(_size_of(quoted(part.name), part.dataType) for part in rows.schema)
+    return {"count": F.count("*"), "size_bytes": F.expr(f"sum({_ROW_OVERHEAD_BYTES} + {fields})")}
 
 
 def measure(rows: DataFrame) -> Measured:

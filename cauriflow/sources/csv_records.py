@@ -51,6 +51,7 @@ MAX_COLUMNS = 500
 
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _NONZERO_FRACTION = r"\.0*[1-9]"
+_HEADER_NAME = r',("[^"]*"(?=,|\z)|[^,]*)'
 _END_OF_LINE = "\ufdd0"
 _DIALECT = {"quote": '"', "escape": '"'}
 
@@ -79,9 +80,9 @@ def split_fields(lines: DataFrame, text: Column, width: int) -> DataFrame:
 def header_names(files: DataFrame) -> DataFrame:
     """Add the array `noms`: the names in each file's `entete`, without a byte-order mark."""
     header = F.regexp_replace("entete", rf"\A{BYTE_ORDER_MARK}", "")
-    fields = F.coalesce("champs", F.split(header, ","))
-    names = F.transform(fields, lambda name: F.coalesce(name, F.lit("")))
-    return split_fields(files, header, MAX_COLUMNS).withColumn("noms", names).drop("champs")
+    names = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(_HEADER_NAME))
+    unquoted = F.transform(names, lambda name: F.regexp_replace(name, r'\A"(.*)"\z', "$1"))
+    return files.withColumn("noms", unquoted)
 
 
 def _stage_columns(headers: DataFrame) -> dict[str, str]:

@@ -100,14 +100,14 @@ def _crossings(payments: DataFrame, limit: int) -> DataFrame:
     )
     minute = period_number(epoch_second("recu_le"), MINUTE)
     running = cumulate(
-        instants, _SENDER_DAY, ["recu_le"], minute, volume=Running("amount"), rows=Running("n")
+        instants, _SENDER_DAY, ["recu_le"], minute, volume=Running("amount"), count=Running("n")
     )
     reached = F.col("volume_before") + F.col("volume")
     return running.where((reached > limit) & (reached - F.col("amount") <= limit)).select(
         *_SENDER_DAY,
         F.col("recu_le").alias("alerte_le"),
         reached.alias("cumul_fcfa"),
-        (F.col("rows_before") + F.col("rows")).alias("nb_lignes"),
+        (F.col("rows_before") + F.col("count")).alias("nb_lignes"),
     )
 
 
