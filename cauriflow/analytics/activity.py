@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauriflow.functions.measures import activity, has_fee, is_success, volume
+from cauriflow.functions.measures import activity, has_fee, is_success, total, volume
 from cauriflow.functions.numeric import percent
-from cauriflow.functions.times import DAY, HOUR, day_of, duration
+from cauriflow.functions.times import DAY, HOUR, day_of, duration, month_label, month_start
 from cauriflow.operators.quantiles import exact_percentiles
 from cauriflow.operators.ranking import share_of_total
 from cauriflow.plans.cleaning import dated, successes
@@ -28,6 +28,25 @@ def activity_by_hour(transactions: DataFrame) -> DataFrame:
     )
 
 
+def mix_by_type(transactions: DataFrame) -> DataFrame:
+    """Volume and fees are those of successful payments; the shares are of their month."""
+    types = (
+        dated(transactions)
+        .groupBy(month_start("date_heure").alias("month"), "type_transaction")
+        .agg(*activity(), total("frais_fcfa", is_success()).alias("frais_total_fcfa"))
+    )
+    return types.select(
+        month_label("month").alias("annee_mois"),
+        "type_transaction",
+        "nb_lignes",
+        percent("nb_echecs", "nb_lignes").alias("taux_echec_pct"),
+        "volume_fcfa",
+        share_of_total("volume_fcfa", "month").alias("part_volume_pct"),
+        "frais_total_fcfa",
+        share_of_total("frais_total_fcfa", "month").alias("part_frais_pct"),
+    )
+
+
 def fees_by_band(raw: DataFrame) -> DataFrame:
     """Needs raw rows, because cleaning makes a missing fee look like a free payment."""
     amount, fees, volume_fcfa = map(F.col, ("montant_fcfa", "frais_total_fcfa", "volume_fcfa"))
@@ -87,6 +106,11 @@ def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_by_hour(read_raw(spark, data_dir))
 
 
+def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each type of payment contributes to volume and to fee income, month by month."""
+    return mix_by_type(read_raw(spark, data_dir))
+
+
 def fee_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee income and effective fee rate of successful payments per operator and amount band."""
     return fees_by_band(read_raw(spark, data_dir))

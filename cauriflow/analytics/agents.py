@@ -1,16 +1,19 @@
-"""Which agents carry the business, and whether they were licensed when they traded."""
+"""Which agents carry the business, whether they were licensed, and what funds they need."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cauriflow.functions.columns import non_empty
+from cauriflow.functions.measures import volume
 from cauriflow.functions.numeric import percent
-from cauriflow.functions.times import month_label, month_start
+from cauriflow.functions.times import day_of, month_label, month_start
+from cauriflow.operators.joins import lookup_join
 from cauriflow.operators.ordered import as_of_join
 from cauriflow.operators.ranking import top_ranked
 from cauriflow.plans.cleaning import dated_successes
-from cauriflow.schemas import AGENT_LOG, NO_AGENT
+from cauriflow.schemas import AGENT_LOG, DEPOSIT, NO_AGENT, WITHDRAWAL
 from cauriflow.sources.parquet import read_raw, read_table
+from cauriflow.sources.scratch import Scratch
 from cauriflow.star.agents import effective_changes
 
 TOP_AGENTS = 3
@@ -41,19 +44,28 @@ def leading_agents(transactions: DataFrame, ranks: int = TOP_AGENTS) -> DataFram
     )
 
 
-def volume_by_licence(transactions: DataFrame, change_log: DataFrame) -> DataFrame:
-    """Each payment counts under the register entry that was in effect when it was made."""
+def volume_by_licence(
+    transactions: DataFrame, change_log: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Each payment counts under the register entry that was in effect when it was made.
+
+    The exact time matters only in months in which the agent's entry changed. All other payments
+    are totalled per agent and month before they meet the register.
+    """
     has_agent = F.col("id_agent") != NO_AGENT
-    # Payments without an agent need no entry, so their month is all that has to be kept.
-    moment = F.when(has_agent, F.col("date_heure")).otherwise(
-        month_start("date_heure").cast("timestamp_ntz")
+    register = scratch.keep(effective_changes(change_log.where(has_agent)).drop("nom_zone"))
+    changing = register.rows.select("id_agent", month_start("effet_le").alias("month")).distinct()
+    changing = register.bounding(changing.withColumn("changed", F.lit(True)))
+    timed = dated_successes(transactions).select(
+        "id_agent", month_start("date_heure").alias("month"), "date_heure", "montant_fcfa"
     )
-    payments = (
-        dated_successes(transactions)
+    start_of_month = F.col("month").cast("timestamp_ntz")
+    moment = F.when(F.col("changed"), F.col("date_heure")).otherwise(start_of_month)
+    payments = scratch.keep(
+        lookup_join(timed, changing, ["id_agent", "month"])
         .groupBy("id_agent", moment.alias("moment"))
         .agg(F.count("*").alias("rows"), F.sum("montant_fcfa").alias("volume"))
     )
-    register = effective_changes(change_log.where(has_agent)).drop("nom_zone")
     licence = (
         F.when(~has_agent, "sans_agent")
         .when(F.col("state").isNull(), "non_inscrit")
@@ -61,7 +73,7 @@ def volume_by_licence(transactions: DataFrame, change_log: DataFrame) -> DataFra
         .otherwise("inactif")
     )
     return (
-        as_of_join(payments, register, ["id_agent"], "moment", "effet_le")
+        as_of_join(payments.rows, register.rows, ["id_agent"], "moment", "effet_le")
         .groupBy(
             month_label("moment").alias("annee_mois"),
             licence.alias("etat"),
@@ -75,6 +87,37 @@ def volume_by_licence(transactions: DataFrame, change_log: DataFrame) -> DataFra
     )
 
 
+def float_needs(transactions: DataFrame) -> DataFrame:
+    """Per agent and month, the opening funds with which its worst day could have been served.
+
+    A withdrawal costs the agent cash and a deposit costs it electronic money, and each refills the
+    other. The window holds one day of one agent at one row a second, however busy the agent is.
+    """
+    kind = F.col("type_transaction")
+    so_far = Window.partitionBy("id_agent", "day").orderBy("date_heure")
+    return (
+        dated_successes(transactions.where(kind.isin(DEPOSIT, WITHDRAWAL)))
+        .where(F.col("id_agent") != NO_AGENT)
+        .groupBy("id_agent", "date_heure")
+        .agg(volume(kind == DEPOSIT).alias("paid_in"), volume(kind == WITHDRAWAL).alias("paid_out"))
+        .withColumn("day", day_of("date_heure"))
+        .withColumns(
+            {
+                "cash": F.sum(F.col("paid_in") - F.col("paid_out")).over(so_far),
+                "opens_day": F.row_number().over(so_far) == 1,
+            }
+        )
+        .groupBy(month_label("day").alias("annee_mois"), "id_agent")
+        .agg(
+            F.count_if("opens_day").alias("nb_jours"),
+            F.sum("paid_in").alias("depots_fcfa"),
+            F.sum("paid_out").alias("retraits_fcfa"),
+            F.greatest(-F.min("cash"), F.lit(0)).alias("besoin_especes_fcfa"),
+            F.greatest(F.max("cash"), F.lit(0)).alias("besoin_electronique_fcfa"),
+        )
+    )
+
+
 def top_agents_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three agents with the greatest successful volume in each sender zone and month."""
     return leading_agents(read_raw(spark, data_dir))
@@ -82,4 +125,10 @@ def top_agents_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume by agent category and licence state, which exposes unlicensed trade."""
-    return volume_by_licence(read_raw(spark, data_dir), read_table(spark, data_dir, AGENT_LOG))
+    change_log = read_table(spark, data_dir, AGENT_LOG)
+    return volume_by_licence(read_raw(spark, data_dir), change_log, Scratch(spark, "licences"))
+
+
+def agent_float_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cash and electronic money that each agent needs to turn no customer away."""
+    return float_needs(read_raw(spark, data_dir))

@@ -39,12 +39,13 @@ def daily_sender_sketches(transactions: DataFrame) -> DataFrame:
 def active_senders(sketches: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
     """Daily and trailing active senders from stored sketches, without reading any payment."""
     span = Window.partitionBy("operateur").orderBy(F.unix_date("jour")).rangeBetween(1 - days, 0)
+    merged = F.hll_union_agg("expediteurs").over(span)
     return sketches.select(
         "operateur",
         "jour",
         "nb_lignes",
         F.hll_sketch_estimate("expediteurs").alias("nb_actifs_jour"),
-        F.hll_sketch_estimate(F.hll_union_agg("expediteurs").over(span)).alias(f"nb_actifs_{days}j"),
+        F.hll_sketch_estimate(merged).alias(f"nb_actifs_{days}j"),
     )
 
 

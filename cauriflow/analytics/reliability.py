@@ -12,15 +12,16 @@ from cauriflow.functions.times import (
     MINUTE,
     epoch_second,
     from_epoch_second,
+    month_label,
     period_number,
     seconds_between,
 )
 from cauriflow.operators.joins import lookup_join
 from cauriflow.operators.ordered import as_of_join
 from cauriflow.operators.proximity import mark_followed
-from cauriflow.operators.ranking import least_rows
+from cauriflow.operators.ranking import greatest_rows, least_rows
 from cauriflow.plans.cleaning import dated
-from cauriflow.schemas import FAILURE, NOTICES, SUCCESS
+from cauriflow.schemas import CANCELLED, FAILURE, NOTICES, SUCCESS
 from cauriflow.sources.parquet import read_raw, read_table
 from cauriflow.sources.scratch import Scratch
 
@@ -153,6 +154,29 @@ def resolutions(transactions: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+def reversals(transactions: DataFrame, notices: DataFrame) -> DataFrame:
+    """A payment delivered as a success is reversed if its last issued notice takes that back."""
+    paid = (
+        dated(transactions.where(is_success() & has_id()))
+        .groupBy("id_transaction", "operateur")
+        .agg(F.min("date_heure").alias("paid_at"), F.max("montant_fcfa").alias("montant_fcfa"))
+    )
+    stated = notices.where(has_id() & (F.col("statut") != "")).drop("recu_le")
+    last_word = greatest_rows(stated, ["id_transaction"], ["emis_le", "id_avis"])
+    taken_back = last_word.where(F.col("statut").isin(CANCELLED, FAILURE))
+    return (
+        paid.join(taken_back, "id_transaction", "left")
+        .groupBy(month_label("paid_at").alias("annee_mois"), "operateur")
+        .agg(
+            F.count("*").alias("nb_succes"),
+            F.count("emis_le").alias("nb_annules"),
+            percent(F.count("emis_le"), F.count("*")).alias("taux_annulation_pct"),
+            volume(F.col("emis_le").isNotNull()).alias("volume_annule_fcfa"),
+            F.max(seconds_between("paid_at", "emis_le")).alias("delai_max_s"),
+        )
+    )
+
+
 def operator_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which an operator's payments mostly failed, and what they cost."""
     return outages(read_raw(spark, data_dir), Scratch(spark, "outages"))
@@ -171,3 +195,8 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per operator, how many pending payments settle, fail or stay open, and how fast."""
     return resolutions(read_raw(spark, data_dir), read_table(spark, data_dir, NOTICES))
+
+
+def payment_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and operator, the reported successes that a later notice took back."""
+    return reversals(read_raw(spark, data_dir), read_table(spark, data_dir, NOTICES))

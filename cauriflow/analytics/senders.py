@@ -1,16 +1,23 @@
 """How senders behave over time: who stays, who changes operator and who carries the volume."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cauriflow.functions.numeric import percent
-from cauriflow.functions.times import month_label, month_number, month_start
+from cauriflow.functions.columns import aliased
+from cauriflow.functions.measures import total
+from cauriflow.functions.numeric import percent, rounded_quotient
+from cauriflow.functions.times import day_of, month_label, month_number, month_start
 from cauriflow.operators.joins import lookup_join
 from cauriflow.operators.ordered import Running, amount_block, cumulate
 from cauriflow.plans.cleaning import dated_successes, successes
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 
+MIN_RECURRENCES = 4
+MIN_PERIOD_DAYS = 5
+# In a steady rhythm the longest gap is at most this percentage of the shortest.
+MAX_GAP_PERCENT = 135
+
 
 def _with_sender(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("id_expediteur").isNotNull())
@@ -25,6 +32,12 @@ def _monthly_volumes(transactions: DataFrame, *further: str) -> DataFrame:
     )
 
 
+def _sender_months(first: int, last: int) -> WindowSpec:
+    """A sender's months from `first` to `last` calendar months after the current one."""
+    history = Window.partitionBy("id_expediteur").orderBy(month_number("month"))
+    return history.rangeBetween(first, last)
+
+
 def cohort_retention(transactions: DataFrame) -> DataFrame:
     """A sender's cohort is the month of its first successful payment; it may pause and return."""
     age = month_number("month") - month_number("first")
@@ -49,19 +62,82 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
 def operator_moves(transactions: DataFrame) -> DataFrame:
     """Senders by their main operator in a month and in the very next one, null if they pause."""
     largest = F.min(F.struct(-F.col("volume"), "operateur"))["operateur"]
-    next_month = Window.partitionBy("id_expediteur").orderBy(month_number("month")).rangeBetween(1, 1)
     return (
         _monthly_volumes(transactions, "operateur")
         .where(F.col("operateur").isNotNull())
         .repartition("id_expediteur")
         .groupBy("id_expediteur", "month")
         .agg(largest.alias("operateur_avant"), F.sum("volume").alias("volume"))
-        .withColumn("operateur_apres", F.first("operateur_avant").over(next_month))
+        .withColumn("operateur_apres", F.first("operateur_avant").over(_sender_months(1, 1)))
         .groupBy(month_label("month").alias("annee_mois"), "operateur_avant", "operateur_apres")
         .agg(F.count("*").alias("nb_expediteurs"), F.sum("volume").alias("volume_fcfa"))
     )
 
 
+def growth_sources(transactions: DataFrame) -> DataFrame:
+    """Five signed parts that add up to each month's change in volume on the calendar month before.
+
+    They are new senders, senders back from a pause, rises and falls of the senders active in both
+    months, and senders who left.
+    """
+    before, change = F.col("before"), F.col("change")
+    parts = {
+        "nouveaux_fcfa": total("volume", F.col("is_new")),
+        "retours_fcfa": total("volume", before.isNull() & ~F.col("is_new")),
+        "hausses_fcfa": total("change", change > 0),
+        "baisses_fcfa": total("change", change < 0),
+    }
+    months = (
+        _monthly_volumes(transactions)
+        .withColumns(
+            {
+                "before": F.sum("volume").over(_sender_months(-1, -1)),
+                "is_new": F.count("*").over(_sender_months(Window.unboundedPreceding, -1)) == 0,
+                "leaves": F.count("*").over(_sender_months(1, 1)) == 0,
+            }
+        )
+        .withColumn("change", F.col("volume") - before)
+        .groupBy("month")
+        .agg(
+            total("volume").alias("volume_fcfa"),
+            *aliased(parts),
+            total("volume", F.col("leaves")).alias("leaving"),
+        )
+    )
+    month_before = Window.orderBy(month_number("month")).rangeBetween(-1, -1)
+    return months.select(
+        month_label("month").alias("annee_mois"),
+        "volume_fcfa",
+        *parts,
+        (-F.zeroifnull(F.sum("leaving").over(month_before))).alias("departs_fcfa"),
+    ).withColumn("variation_fcfa", sum(map(F.col, (*parts, "departs_fcfa"))))
+
+
+def steady_rhythms(transactions: DataFrame) -> DataFrame:
+    """Pairs of wallets whose payment days are evenly spaced. A pair is at most one row a day."""
+    pair = ["id_expediteur", "id_beneficiaire"]
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy(*pair).orderBy("day")))
+    shortest, longest = F.min("gap"), F.max("gap")
+    steady = (shortest >= MIN_PERIOD_DAYS) & (longest * 100 <= shortest * MAX_GAP_PERCENT)
+    return (
+        dated_successes(transactions.where(F.col("id_expediteur") != F.col("id_beneficiaire")))
+        .groupBy(*pair, day_of("date_heure").alias("day"))
+        .agg(F.sum("montant_fcfa").alias("volume"))
+        .withColumn("gap", gap)
+        .groupBy(*pair)
+        .agg(
+            F.count("*").alias("nb_jours"),
+            F.sum("volume").alias("volume_fcfa"),
+            rounded_quotient(F.sum("gap"), F.count("gap")).cast("int").alias("periode_jours"),
+            F.max("day").alias("dernier_jour"),
+            steady.alias("steady"),
+        )
+        .where(F.col("steady") & (F.col("nb_jours") >= MIN_RECURRENCES))
+        .withColumn("prochain_jour", F.date_add("dernier_jour", "periode_jours"))
+        .drop("steady")
+    )
+
+
 def concentration(transactions: DataFrame, scratch: Scratch) -> DataFrame:
     """Rank and cumulative share of every sender, without sorting all senders in one task.
 
@@ -103,3 +179,13 @@ def operator_switching(spark: SparkSession, data_dir: str) -> DataFrame:
 def sender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All senders ranked by successful volume, to show how few carry the business."""
     return concentration(read_raw(spark, data_dir), Scratch(spark, "concentration"))
+
+
+def volume_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in volume, split by new, returning, continuing and lost senders."""
+    return growth_sources(read_raw(spark, data_dir))
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wages, bills and other payments in a steady rhythm, with the day the next one is due."""
+    return steady_rhythms(read_raw(spark, data_dir))

@@ -5,6 +5,10 @@ class DataError(ValueError):
     """The input breaks a rule that the job cannot work around."""
 
 
+class SettingError(ValueError):
+    """A setting that the job needs is missing or malformed."""
+
+
 class ConcurrentRunError(RuntimeError):
     """Another run holds, or has just changed, what this run was about to change."""
 

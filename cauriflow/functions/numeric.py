@@ -53,5 +53,5 @@ def report_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def log_band(value: ColumnOrName, ratio: float) -> Column:
-    """The number of the geometric band, each `ratio` times the last, that holds a positive value."""
+    """The number of a positive value's band, where each band is `ratio` times the last."""
     return F.floor(F.log(float(ratio), as_column(value)))

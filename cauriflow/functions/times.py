@@ -45,6 +45,12 @@ def parse_local_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
+def parse_time_as(text: ColumnOrName, pattern: str) -> Column:
+    """Read a local time by a Spark datetime pattern, to the second; null where it does not fit."""
+    as_utc = F.concat(text, F.lit(" Z"))
+    return as_local_time(F.try_to_timestamp(as_utc, F.lit(f"{pattern} X")))
+
+
 def start_of(day: date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 

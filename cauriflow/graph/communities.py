@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cauriflow.functions.measures import total
 from cauriflow.graph.network import between_groups, both_ways, final_groups, transfers
-from cauriflow.operators.joins import HotKeys, Measured, hot_keys_of, lookup_join
+from cauriflow.operators.joins import Measured, lookup_join
+from cauriflow.operators.skew import HotKeys
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 
@@ -31,7 +32,8 @@ def _keep_edges(edges: DataFrame, scratch: Scratch) -> Measured:
 
 def _keep_singletons(edges: Measured, scratch: Scratch) -> Measured:
     degrees = edges.rows.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    return scratch.keep(degrees.withColumn("group", F.col("node")), squares=F.sum(F.pow("degree", 2)))
+    alone = degrees.withColumn("group", F.col("node"))
+    return scratch.keep(alone, squares=F.sum(F.pow("degree", 2)))
 
 
 def _modularity(edges: Measured, singletons: Measured) -> float:
@@ -53,7 +55,11 @@ def _sweep(edges: Measured, members: Measured, hubs: HotKeys, seed: int) -> Data
     options = (
         moving.union(staying)
         .groupBy("node", "group")
-        .agg(F.sum("weight").alias("weight"), F.min("mass").alias("mass"), F.max("stays").alias("stays"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.min("mass").alias("mass"),
+            F.max("stays").alias("stays"),
+        )
     )
     gain = F.col("weight") - F.col("degree") / edges.metrics["weight"] * F.col("mass")
     return (
@@ -70,7 +76,7 @@ def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
     levels: list[Measured] = []
     gain = 1.0
     while gain >= MIN_LEVEL_GAIN and graph.metrics["inside"] < graph.metrics["weight"]:
-        hubs = hot_keys_of(graph, "source")
+        hubs = HotKeys(graph.rows, "source")
         members = singletons
         for sweep in range(SWEEPS_PER_LEVEL):
             seed = len(levels) * SWEEPS_PER_LEVEL + sweep

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.graph.network import between_groups, both_ways, final_groups, transfers
-from cauriflow.operators.joins import hot_keys_of
+from cauriflow.operators.skew import HotKeys
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 
@@ -29,12 +29,13 @@ def _choose_groups(neighbours: DataFrame, seed: int) -> DataFrame:
 
 
 def connected_groups(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every node of the edges with the smallest node of its group and the group's size."""
     links = scratch.keep(_distinct_links(edges))
     levels = []
     while links.count or not levels:
-        neighbours = links.bounding(both_ways(links.rows))
-        grouping = scratch.keep(_choose_groups(neighbours.rows, seed=len(levels)))
-        contracted = between_groups(links.rows, grouping, hot_keys_of(neighbours, "source"))
+        neighbours = both_ways(links.rows)
+        grouping = scratch.keep(_choose_groups(neighbours, seed=len(levels)))
+        contracted = between_groups(links.rows, grouping, HotKeys(neighbours, "source"))
         previous, links = links, scratch.keep(_distinct_links(contracted))
         scratch.release(previous)
         levels.append(grouping)

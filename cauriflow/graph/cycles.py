@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from cauriflow.functions.measures import total
 from cauriflow.graph.network import transfers
-from cauriflow.operators.joins import HotKeys, Measured, hot_keys_of, lookup_join
+from cauriflow.operators.joins import Measured, lookup_join
+from cauriflow.operators.skew import NO_HOT_KEYS, HotKeys
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 
 
 def _keep_owned_links(edges: DataFrame, scratch: Scratch) -> Measured:
-    """One row per linked pair: `owner`, `partner`, and the flows `out` of and `back` to the owner."""
+    """Per linked pair: `owner`, `partner`, and the flows `out` of and `back` to the owner."""
     ends, upward = ("source", "target"), F.col("source") < F.col("target")
     pairs = scratch.keep(
         edges.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).agg(
@@ -29,7 +30,7 @@ def _keep_owned_links(edges: DataFrame, scratch: Scratch) -> Measured:
     links = pairs.rows
     for end in ("low", "high"):
         own_degree = degrees.renamed(wallet=end, degree=f"{end}_degree")
-        links = lookup_join(links, own_degree, end, "inner", hot_keys_of(pairs, end))
+        links = lookup_join(links, own_degree, end, "inner", HotKeys(pairs.rows, end))
 
     def side(if_low_owns: str, otherwise: str) -> Column:
         low_owns = F.col("low_degree") <= F.col("high_degree")
@@ -52,8 +53,10 @@ def _triangles(links: Measured, scratch: Scratch) -> DataFrame:
             F.collect_list(F.struct("partner", "out", "back")).alias("links")
         )
     )
-    joined = lookup_join(links.rows, lists.renamed(owner="partner", links="far"), "partner", "inner")
-    joined = lookup_join(joined, lists.renamed(owner="owner", links="near"), "owner", "inner", HotKeys())
+    of_partner = lists.renamed(owner="partner", links="far")
+    of_owner = lists.renamed(owner="owner", links="near")
+    joined = lookup_join(links.rows, of_partner, "partner", "inner")
+    joined = lookup_join(joined, of_owner, "owner", "inner", NO_HOT_KEYS)
 
     def link_to_third(owned: str) -> Column:
         place = F.array_position(f"{owned}.partner", F.col("third")).cast("int")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.graph.network import transfers
-from cauriflow.operators.joins import HotKeys, Measured, hot_keys_of, lookup_join, salted_join
+from cauriflow.operators.joins import Measured, lookup_join
+from cauriflow.operators.skew import HotKeys, salted_join
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 
@@ -65,7 +66,7 @@ def page_rank(
     is off by at most the sum of the changes divided by `1 - damping`.
     """
     wallets, shares = _keep_shares(edges, scratch)
-    hubs = hot_keys_of(shares, "source")
+    hubs = HotKeys(shares.rows, "source")
     horizon = 1 + math.log((1 - damping) ** 2 / max(wallets.count, 1), damping)
     change = F.abs(F.col("weight") - F.col("previous"))
     current = wallets.select("source", F.lit(1.0).alias("weight"))
@@ -83,7 +84,8 @@ def page_rank(
         )
         scratch.release(superseded)
         weight_sum = current.metrics["weights"]
-        error = 2 * current.metrics["worst"] + current.metrics["changes"] / (1 - damping) / weight_sum
+        error_of_sum = current.metrics["changes"] / (1 - damping) / weight_sum
+        error = 2 * current.metrics["worst"] + error_of_sum
     return current.rows.select(
         F.col("source").alias("id_portefeuille"), (F.col("weight") / weight_sum).alias("score")
     )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cauriflow.operators.joins import HotKeys, Measured, lookup_join
+from cauriflow.operators.joins import Measured, lookup_join
+from cauriflow.operators.skew import HotKeys
 from cauriflow.plans.cleaning import successes
 from cauriflow.schemas import TRANSFER
 from cauriflow.sources.scratch import Scratch
@@ -14,7 +15,8 @@ from cauriflow.sources.scratch import Scratch
 def transfers(transactions: DataFrame) -> DataFrame:
     """Successful transfers between two different known wallets: `source`, `target`, `amount`."""
     between_two = F.col("id_expediteur") != F.col("id_beneficiaire")
-    return successes(transactions.where((F.col("type_transaction") == TRANSFER) & between_two)).select(
+    is_transfer = F.col("type_transaction") == TRANSFER
+    return successes(transactions.where(is_transfer & between_two)).select(
         F.col("id_expediteur").alias("source"),
         F.col("id_beneficiaire").alias("target"),
         F.col("montant_fcfa").alias("amount"),

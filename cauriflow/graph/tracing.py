@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from cauriflow.functions.measures import has_id
 from cauriflow.functions.times import DAY, epoch_second, period_number
-from cauriflow.operators.joins import HotKeys, Measured, hot_keys_of, lookup_join, measure
+from cauriflow.operators.joins import Measured, lookup_join, measure
 from cauriflow.operators.proximity import least_preceding
 from cauriflow.operators.ranking import least_rows
+from cauriflow.operators.skew import HotKeys
 from cauriflow.plans.cleaning import dated_successes
 from cauriflow.schemas import INVESTIGATIONS, TRANSFER, WITHDRAWAL
 from cauriflow.sources.parquet import read_raw, read_table
@@ -45,7 +46,9 @@ def _next_movements(
         recipient="wallet", second="second", period="period", id_origine="id_origine"
     )
     periods = F.explode(F.array("period", F.col("period") + 1)).alias("period")
-    near = lookup_join(movements, arrivals.select("wallet", periods), _WALLET_PERIOD, "left_semi", hot)
+    in_reach = arrivals.select("wallet", periods)
+    in_reach = in_reach.bounding(in_reach.rows.distinct())
+    near = lookup_join(movements, in_reach, _WALLET_PERIOD, "left_semi", hot)
     funded = least_preceding(near, arrivals.rows, "wallet", "id_origine", within)
     fresh = funded.join(visited, list(_WALLET_SECOND), "left_anti")
     return near.join(fresh, list(_WALLET_SECOND))
@@ -56,7 +59,7 @@ def trace_funds(
 ) -> DataFrame:
     """Per reachable id: the fewest steps from a fraud, and the first fraud that near."""
     movements = scratch.keep(_movements(transactions, within))
-    hot = hot_keys_of(movements, *_WALLET_PERIOD)
+    hot = HotKeys(movements.rows, *_WALLET_PERIOD)
     frauds = measure(investigations.where("fraude").select("id_transaction").distinct())
     seeds = lookup_join(movements.rows, frauds, "id_transaction", "left_semi").distinct()
     levels = [

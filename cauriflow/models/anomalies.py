@@ -55,16 +55,20 @@ def _surprises(clean_rows: DataFrame) -> DataFrame:
 def score_anomalies(transactions: DataFrame, scratch: Scratch) -> DataFrame:
     """The clean rows with each aspect's surprise, their sum `score` and the largest as `cause`."""
     rows = clean(transactions)
-    surprises = scratch.keep(_surprises(rows)).rows
+    surprises = scratch.keep(_surprises(rows))
     aspects = _aspects()
     for name, cell in aspects.items():
-        own = measure(surprises.where(F.col("aspect") == name).drop("aspect"))
+        own = surprises.where(F.col("aspect") == name).select("context", "value", "surprise")
+        if not own.fits_broadcast:
+            own = measure(own.rows)
         keyed = rows.withColumns({"context": cell["context"], "value": cell["value"]})
         joined = lookup_join(keyed, own, ["context", "value"]).drop("context", "value")
         rows = joined.withColumnRenamed("surprise", f"surprise_{name}")
     parts = {name: F.col(f"surprise_{name}") for name in aspects}
-    ranked = (F.struct(part.alias("size"), F.lit(name).alias("name")) for name, part in parts.items())
-    return rows.withColumns({"score": sum(parts.values()), "cause": F.greatest(*ranked)["name"]})
+    largest = F.greatest(
+        *(F.struct(part.alias("size"), F.lit(name).alias("name")) for name, part in parts.items())
+    )
+    return rows.withColumns({"score": sum(parts.values()), "cause": largest["name"]})
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

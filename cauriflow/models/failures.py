@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 
 from cauriflow.functions.measures import is_failure, is_success, total
 from cauriflow.functions.numeric import log_band
-from cauriflow.models.training import TRAINING_END, fit_classifier, received_before, with_probability
+from cauriflow.models.training import (
+    TRAINING_END,
+    fit_classifier,
+    received_before,
+    with_probability,
+)
 from cauriflow.plans.cleaning import clean
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
@@ -28,7 +33,8 @@ def train_failure_model(transactions: DataFrame, path: str) -> PipelineModel:
     optimizer then iterates over those counts only.
     """
     settled = _with_features(transactions.where(is_success() | is_failure()))
-    counts = settled.groupBy(*_FEATURES, is_failure().alias("label")).agg(F.count("*").alias("weight"))
+    labelled = settled.withColumn("label", is_failure())
+    counts = labelled.groupBy(*_FEATURES, "label").agg(F.count("*").alias("weight"))
     with Scratch(transactions.sparkSession, "train-failures") as scratch:
         cells = scratch.keep(counts, weight=total("weight"))
         return fit_classifier(cells.rows, _FEATURES, cells.metrics["weight"], _RIDGE, path)

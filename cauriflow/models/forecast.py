@@ -58,7 +58,7 @@ def _calendar_factor(expected: Column, period: Column) -> Column:
 def forecast_volumes(daily: DataFrame, first_day: date, days: int = FORECAST_DAYS) -> DataFrame:
     """Forecast `days` days from the `daily_volumes` before `first_day`, beside the real ones."""
     operator = Window.partitionBy("operateur")
-    day = F.datediff("jour", F.lit(first_day))
+    day, season = F.datediff("jour", F.lit(first_day)), F.col("season")
 
     # One freak amount must not become the level, so a day's mean amount is capped.
     usual_amount = F.median(F.when(day < 0, F.try_divide("volume_reel_fcfa", "payments")))
@@ -69,9 +69,7 @@ def forecast_volumes(daily: DataFrame, first_day: date, days: int = FORECAST_DAY
         .withColumn("observed", F.when(day < 0, F.least("volume_reel_fcfa", ceiling)))
         .withColumn("mean", F.avg("observed").over(operator))
         .withColumn("season", _calendar_factor(F.col("mean"), F.weekday("jour")))
-        .withColumn(
-            "season", F.col("season") * _calendar_factor(F.col("mean") * F.col("season"), month_part)
-        )
+        .withColumn("season", season * _calendar_factor(F.col("mean") * season, month_part))
         .withColumn("adjusted", F.try_divide("observed", "season"))
     )
 
@@ -80,10 +78,11 @@ def forecast_volumes(daily: DataFrame, first_day: date, days: int = FORECAST_DAY
     evidence = explained * (F.count("adjusted").over(operator) - 2)
     trust = F.try_divide(evidence, evidence + 4 * (1 - explained))
     slope = F.regr_slope("adjusted", day).over(operator) * trust
-    trend = F.zeroifnull(slope * (day - F.avg(F.when(F.col("adjusted").isNotNull(), day)).over(operator)))
+    middle_day = F.avg(F.when(F.col("adjusted").isNotNull(), day)).over(operator)
+    trend = F.zeroifnull(slope * (day - middle_day))
     level = F.greatest(F.avg("adjusted").over(operator) + trend, F.lit(0.0))
     return (
-        series.withColumn("volume_prevu_fcfa", level * F.col("season"))
+        series.withColumn("volume_prevu_fcfa", level * season)
         .where(day >= 0)
         .select("operateur", "jour", "volume_reel_fcfa", "volume_prevu_fcfa")
     )

@@ -6,12 +6,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cauriflow.concurrency import concurrently
 from cauriflow.functions.columns import aliased
 from cauriflow.functions.measures import has_id
 from cauriflow.functions.times import start_of
 from cauriflow.models.training import TRAINING_END, fit_classifier, with_probability
-from cauriflow.operators.joins import hot_keys_of, lookup_join
+from cauriflow.operators.joins import Measured, lookup_join
 from cauriflow.operators.ranking import least_rows
+from cauriflow.operators.skew import HotKeys
 from cauriflow.plans.cleaning import clean
 from cauriflow.schemas import INVESTIGATIONS
 from cauriflow.sources.parquet import read_raw, read_table
@@ -33,7 +35,7 @@ _RIDGE = 1.0
 
 
 def verdicts(investigations: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
-    """Per id with a closed case: whether any found fraud, and whether all are early enough to use."""
+    """Per id with closed cases: whether any found fraud, and whether all may be learnt from."""
     all_early = F.max("ouvert_le") < start_of(training_end)
     return (
         investigations.where(F.col("fraude").isNotNull())
@@ -64,10 +66,13 @@ def fraud_features(transactions: DataFrame, scratch: Scratch) -> DataFrame:
         ("id_beneficiaire",): {"recipient_activity": log_count},
         ("id_expediteur", "id_beneficiaire"): {"familiarity": log_count},
     }
+
+    def learn_habit(wallets: tuple[str, ...]) -> Measured:
+        return scratch.keep(payments.rows.groupBy(*wallets).agg(*aliased(habits[wallets])))
+
     rows = payments.rows
-    for wallets, figures in habits.items():
-        habit = scratch.keep(payments.rows.groupBy(*wallets).agg(*aliased(figures)))
-        rows = lookup_join(rows, habit, wallets, hot=hot_keys_of(payments, *wallets))
+    for wallets, habit in concurrently(rows.sparkSession, learn_habit, habits).items():
+        rows = lookup_join(rows, habit, wallets, hot=HotKeys(payments.rows, *wallets))
     return (
         rows.withColumns(
             {

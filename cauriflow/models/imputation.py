@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cauriflow.concurrency import concurrently
 from cauriflow.functions.measures import has_fee
 from cauriflow.functions.numeric import log_band
 from cauriflow.models.training import TRAINING_END, received_before
@@ -64,6 +65,7 @@ def learn_tariffs(raw: DataFrame, scratch: Scratch) -> FallbackModel:
     cell = _TARIFF_LEVELS[0]
     fee = F.greatest("frais_connus", F.lit(0.0))
     rate = fee / F.col("montant_fcfa") / _RATE_UNIT
+    levels = [[*keys, "measure", "value"] for keys in (*_TARIFF_LEVELS, ())]
     histogram = (
         _priced(raw.where(has_fee()))
         .withColumns({"fee": F.rint(fee).try_cast("long"), "rate": F.rint(rate).try_cast("long")})
@@ -71,9 +73,7 @@ def learn_tariffs(raw: DataFrame, scratch: Scratch) -> FallbackModel:
         .unpivot(list(cell), ["fee", "rate"], "measure", "value")
         .groupBy(*cell, "measure", "value")
         .agg(F.count("*").alias("n"))
-        .groupingSets(
-            [[*keys, "measure", "value"] for keys in (*_TARIFF_LEVELS, ())], *cell, "measure", "value"
-        )
+        .groupingSets(levels, *cell, "measure", "value")
         .agg(F.sum("n").alias("n"), (len(cell) - F.bit_count(F.grouping_id())).alias("fixed"))
     )
     percentiles = exact_percentiles(
@@ -91,8 +91,12 @@ def learn_tariffs(raw: DataFrame, scratch: Scratch) -> FallbackModel:
         percentiles.groupBy(*cell, "fixed").agg(learnt.alias("answer")),
         rate=F.max(F.when(F.col("fixed") == 0, F.col("answer.rate"))),
     )
+
+    def level(keys: Sequence[str]) -> Measured:
+        return tariffs.where(F.col("fixed") == len(keys)).select(*keys, "answer")
+
     return FallbackModel(
-        [tariffs.where(F.col("fixed") == len(keys)).select(*keys, "answer") for keys in _TARIFF_LEVELS],
+        [level(keys) for keys in _TARIFF_LEVELS],
         default=tariff(F.lit(tariffs.metrics["rate"] or 0), F.lit(0), F.lit(None)),
     )
 
@@ -101,7 +105,8 @@ def estimate_fees(tariffs: FallbackModel, raw: DataFrame) -> DataFrame:
     """The clean rows with their delivered fee, `frais_connus`, and `frais_estimes`."""
     proportional = F.col("answer.rate") * _RATE_UNIT * F.col("montant_fcfa")
     estimate = F.least(F.greatest(proportional, "answer.low"), "answer.high")
-    return tariffs.with_answer(_priced(raw)).withColumn("frais_estimes", estimate).drop("band", "answer")
+    priced = tariffs.with_answer(_priced(raw))
+    return priced.withColumn("frais_estimes", estimate).drop("band", "answer")
 
 
 def _known_zone() -> Column:
@@ -112,15 +117,13 @@ def learn_recipient_zones(transactions: DataFrame, scratch: Scratch) -> Fallback
     """The usual zone of each recipient, and for new ones the usual destination of such payments."""
     known = clean(transactions).withColumn("zone", _known_zone()).dropna(subset=["zone"])
 
-    def usual_zone(*keys: str) -> DataFrame:
+    def usual_zones(keys: Sequence[str]) -> Measured:
         counts = known.groupBy(*keys, "zone").agg(F.count("*").alias("n"))
         commonest = F.min(F.struct(-F.col("n"), "zone"))["zone"]
-        return counts.groupBy(*keys).agg(commonest.alias("answer"))
+        return scratch.keep(counts.groupBy(*keys).agg(commonest.alias("answer")))
 
-    return FallbackModel(
-        [scratch.keep(usual_zone(*keys)) for keys in _ZONE_LEVELS],
-        default=F.lit(usual_zone().first().answer),
-    )
+    *tables, overall = concurrently(known.sparkSession, usual_zones, (*_ZONE_LEVELS, ())).values()
+    return FallbackModel(tables, default=F.lit(overall.rows.first().answer))
 
 
 def estimate_recipient_zones(zones: FallbackModel, transactions: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Segments of senders by how often, how much and how far they pay."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cauriflow.concurrency import concurrently
 from cauriflow.plans.cleaning import successes
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
@@ -34,7 +35,17 @@ def _standardized(axis: Column, mean: float | None, deviation: float | None) ->
     return (axis - round(mean, 9)) / deviation if deviation else F.lit(0.0)
 
 
-def segment_senders(transactions: DataFrame, scratch: Scratch, segments: int = SEGMENTS) -> DataFrame:
+def _best_clustering(grid: DataFrame, segments: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, weightCol="senders", maxIter=50, tol=2e-3).fit(grid)
+
+    fits = concurrently(grid.sparkSession, fit, _SEEDS).values()
+    return min(fits, key=lambda model: round(model.summary.trainingCost, 3))
+
+
+def segment_senders(
+    transactions: DataFrame, scratch: Scratch, segments: int = SEGMENTS
+) -> DataFrame:
     """Cluster the standardized profiles with k-means and give each sender its nearest centre.
 
     The centres are fitted to the counts of senders in the cells of a fine grid, so the iterations
@@ -57,10 +68,9 @@ def segment_senders(transactions: DataFrame, scratch: Scratch, segments: int = S
         return profiles.rows.withColumn("segment", F.lit(0))
     tasks = cells.count // _CELLS_PER_TASK + 1
     grid = cells.rows.repartition(tasks, "features").sortWithinPartitions("features")
-    grid = grid.withColumn("features", array_to_vector(F.col("features")))
-    fits = [KMeans(k=segments, seed=seed, weightCol="senders", maxIter=50, tol=2e-3).fit(grid) for seed in _SEEDS]
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 3))
-    assigned = best.transform(profiles.rows.withColumn("features", array_to_vector(F.array(*point))))
+    model = _best_clustering(grid.withColumn("features", array_to_vector("features")), segments)
+    features = array_to_vector(F.array(*point))
+    assigned = model.transform(profiles.rows.withColumn("features", features))
     return assigned.select(*profiles.rows.columns, F.col("prediction").alias("segment"))
 
 

@@ -15,7 +15,7 @@ from cauriflow.functions.times import start_of
 # Models of the archived history learn from what was known before this day.
 TRAINING_END = date(2024, 5, 1)
 
-_HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**12
 _MAX_ITERATIONS = 40
 
 

@@ -34,8 +34,9 @@ def edit_distance_join(
     )
     shifts = F.sequence(F.lit(-max_edits), F.lit(max_edits))
     nearby_texts = F.transform(shifts, lambda shift: _piece(label, pieces, shift))
+    length = F.length(label)
     probes = (
-        labels.withColumn("_length", _each(F.length(label) - max_edits, F.length(label) + max_edits))
+        labels.withColumn("_length", _each(length - max_edits, length + max_edits))
         .withColumn("_piece", _each(0, max_edits))
         .withColumn("_text", F.explode(F.array_distinct(nearby_texts)))
     )

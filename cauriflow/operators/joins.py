@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cauriflow.functions.columns import ColumnOrName, aliased, quoted
+from cauriflow.operators.skew import HotKeys, salted_join
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
-HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 2_048
 
 _ROW_OVERHEAD_BYTES = 32
 _SLOT_BYTES = 8
-_SALT = "_salt"
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,52 +79,6 @@ def measure(rows: DataFrame) -> Measured:
     return Measured.from_metrics(rows, values.asDict())
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of the keys that overload a task, and the number of parts to cut each into."""
-
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the heaviest keys. Any key that is left out holds under a thousandth of the rows."""
-    heaviest = (
-        rows.groupBy(F.xxhash64(*keys).alias("hash"))
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") > HOT_KEY_ROWS)
-        .orderBy(F.desc("n"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not heaviest:
-        return HotKeys()
-    salts = min(heaviest[0].n // HOT_KEY_ROWS + 1, MAX_SALTS)
-    return HotKeys(tuple(key.hash for key in heaviest), salts)
-
-
-def hot_keys_of(table: Measured, *keys: str) -> HotKeys:
-    """The hot keys of a table that is joined repeatedly. A short table cannot have any."""
-    return find_hot_keys(table.rows, keys) if table.count > HOT_KEY_ROWS else HotKeys()
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys
-) -> DataFrame:
-    """A shuffle join that spreads each hot key's rows and repeats only its lookup rows.
-
-    The salt is a hash of the row, not a random number, so that a retried task sends every row
-    where it went before. Identical rows therefore stay together; adaptive execution splits those.
-    """
-    if not hot.hashes:
-        return rows.join(lookup, list(keys), how)
-    is_hot = F.xxhash64(*keys).isin(list(hot.hashes))
-    own_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(hot.salts)).cast("int")
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
-    spread = rows.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(every_salt))
-    return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: Measured,
@@ -137,13 +88,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup: by broadcast if it measures small, else by a salted shuffle.
 
-    `how` is `left`, `inner`, `left_semi` or `left_anti`. A caller that already knows the hot keys
-    of `rows` passes them, which saves the pass that counts them.
+    `how` is `left`, `inner`, `left_semi` or `left_anti`. A caller that joins the same rows
+    repeatedly passes their `HotKeys`, so that they are counted at most once.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.rows), keys, how)
-    return salted_join(rows, lookup.rows, keys, how, hot or find_hot_keys(rows, keys))
+    return salted_join(rows, lookup.rows, keys, how, hot or HotKeys(rows, *keys))
 
 
 def null_safe_join(

@@ -19,6 +19,17 @@ def assign_keys(members: DataFrame, label: str, key: str, above: int = 0) -> Dat
     return members.withColumn(key, (place - 1) * KEY_LANES + lane + (above + 1))
 
 
+def greatest_key(rows: DataFrame, key: str) -> int:
+    """The greatest key, or 0 if none is positive."""
+    return max(rows.agg(F.max(key)).first()[0] or 0, 0)
+
+
+def distinct_per_column(rows: DataFrame) -> DataFrame:
+    """The distinct values of every column from one pass, each in a row that is otherwise null."""
+    one_by_one = [[column] for column in rows.columns]
+    return rows.groupingSets(one_by_one, *rows.columns).agg(F.count("*")).select(*rows.columns)
+
+
 def require_unique(rows: DataFrame, column: str, table: str) -> None:
     """Raise `DataError` if a value occurs twice, as a join on it would multiply rows."""
     repeated = rows.groupBy(column).count().where(F.col("count") > 1).first()

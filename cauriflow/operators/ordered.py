@@ -1,4 +1,4 @@
-"""Running and trailing aggregates that never put a whole key into one task.
+"""Running aggregates and as-of joins that never put a whole key into one task.
 
 A plain window partitioned by wallet sorts all of the busiest wallet's rows in one task. These
 operators cut every key's rows into consecutive blocks, run the window inside each block and pass
@@ -54,9 +54,7 @@ class Running:
             blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
         return self.combine(name).over(blocks)
 
-    def within_block(
-        self, name: str, keys: Sequence[str], order: Sequence[ColumnOrName]
-    ) -> Column:
+    def within_block(self, name: str, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
         """The final value, given that the row with the inherited one sorts first in its block."""
         last = -1 if self.over in ("before", "after") else Window.currentRow
         block = (
@@ -97,71 +95,6 @@ def cumulate(
     )
 
 
-def _overlapping_blocks(rows: DataFrame, second: str, length: int, overlap: int) -> DataFrame:
-    """Put rows into blocks of `length` seconds and lend each block's end to the next block."""
-    own = period_number(second, length)
-    reached = F.sequence(own, period_number(F.col(second) + overlap, length))
-    return rows.withColumn(_BLOCK, F.explode(reached)).withColumn(_CARRIED, F.col(_BLOCK) != own)
-
-
-def trailing_sums(
-    ticks: DataFrame,
-    keys: Sequence[str],
-    second: str,
-    gap: str,
-    **sums: tuple[str, int],
-) -> DataFrame:
-    """Add sums over trailing spans, and in `gap` the seconds since the key's previous row.
-
-    `ticks` has one row per key and epoch second. Each sum is given as `(column, span)` and covers
-    the seconds after `second - span` through `second`. It is taken as the difference of two
-    running sums, because Spark adds up a sliding frame anew for every row.
-    """
-    longest = max(span for _, span in sums.values())
-    length = max(WEEK, longest)
-    previous_ends = (
-        ticks.groupBy(*keys, period_number(second, length).alias(_BLOCK))
-        .agg(F.max(second).alias(second))
-        .withColumn(second, F.lag(second).over(Window.partitionBy(*keys).orderBy(_BLOCK)))
-        .where(F.col(second).isNotNull())
-        .withColumn(_CARRIED, F.lit(True))
-    )
-    block = Window.partitionBy(*keys, _BLOCK).orderBy(second)
-
-    def sum_until(column: str, offset: int) -> Column:
-        running = F.sum(column).over(block.rangeBetween(Window.unboundedPreceding, offset))
-        return F.coalesce(running, F.lit(0))
-
-    results = {
-        name: sum_until(column, 0) - sum_until(column, -span)
-        for name, (column, span) in sums.items()
-    }
-    return (
-        _overlapping_blocks(ticks, second, length, longest)
-        .unionByName(previous_ends, allowMissingColumns=True)
-        .withColumns(results | {gap: F.col(second) - F.lag(second).over(block)})
-        .where(~F.col(_CARRIED))
-        .drop(_BLOCK, _CARRIED)
-    )
-
-
-def close_successors(
-    rows: DataFrame, keys: Sequence[str], second: str, identity: str, within: int
-) -> DataFrame:
-    """The rows that follow their key's previous row by at most `within` seconds.
-
-    Rows are ordered by `second`, then by the unique `identity`. The added struct `previous` holds
-    these two columns of the predecessor.
-    """
-    block = Window.partitionBy(*keys, _BLOCK).orderBy(second, identity)
-    return (
-        _overlapping_blocks(rows, second, length=10 * max(within, 1), overlap=within)
-        .withColumn("previous", F.lag(F.struct(second, identity)).over(block))
-        .where(~F.col(_CARRIED) & (F.col(second) - F.col("previous")[second] <= within))
-        .drop(_BLOCK, _CARRIED)
-    )
-
-
 def as_of_join(
     events: DataFrame,
     states: DataFrame,

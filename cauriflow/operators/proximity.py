@@ -71,7 +71,8 @@ def next_in_range(
     last_minute = period_number(F.col("second") + within, MINUTE)
     bands = F.sequence(log_band("low", band_ratio), log_band("high", band_ratio))
     periods = F.sequence(
-        period_number(own_minute, minutes_per_period), period_number(last_minute, minutes_per_period)
+        period_number(own_minute, minutes_per_period),
+        period_number(last_minute, minutes_per_period),
     )
     promising = (
         probes.withColumn("_band", F.explode(bands))

@@ -13,7 +13,7 @@ from cauriflow.errors import DataError
 from cauriflow.functions.columns import non_empty, quoted
 from cauriflow.functions.measures import has_positive_amount, is_success
 from cauriflow.functions.numeric import fee_rate_percent
-from cauriflow.functions.times import is_weekend, parse_local_time
+from cauriflow.functions.times import is_weekend, parse_local_time, parse_time_as
 from cauriflow.plans.metrics import record_metrics
 from cauriflow.schemas import NO_AGENT, RAW, UNKNOWN_ZONE
 from cauriflow.sources.parquet import table_path, write_table
@@ -104,6 +104,12 @@ def dated_successes(transactions: DataFrame) -> DataFrame:
     return dated(transactions.where(is_success()))
 
 
+def standardize_times(raw: DataFrame, pattern: str) -> DataFrame:
+    """Rewrite the payment times that follow another pattern in the usual one."""
+    rewritten = parse_time_as("date_heure", pattern).cast("string")
+    return raw.withColumn("date_heure", F.coalesce(rewritten, "date_heure"))
+
+
 def require_valid_times(raw: DataFrame) -> None:
     """Raise `DataError` if a row that cleaning keeps states a time that cannot be read."""
     unreadable = non_empty("date_heure").isNotNull() & parse_local_time("date_heure").isNull()
@@ -119,13 +125,20 @@ class CleanStage:
 
 
 def write_clean_stage(
-    spark: SparkSession, raw_stage: str, clean_stage: str, strict: bool = False
+    spark: SparkSession,
+    raw_stage: str,
+    clean_stage: str,
+    strict: bool = False,
+    time_format: str | None = None,
 ) -> CleanStage:
     """Overwrite the clean stage from the raw one and record its row and column counts.
 
-    In strict mode an invalid time stops the job before the previous stage is touched.
+    In strict mode an invalid time stops the job before the previous stage is touched. Times may
+    also follow `time_format`, a Spark datetime pattern such as `dd/MM/yyyy HH:mm`.
     """
     raw = spark.read.parquet(raw_stage)
+    if time_format:
+        raw = standardize_times(raw, time_format)
     if strict:
         require_valid_times(raw)
     written = write_table(clean(raw), clean_stage)

@@ -4,7 +4,7 @@ from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import reduce
-from typing import Any, Literal
+from typing import Any, Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from cauriflow.sources.parquet import read_table, table_path, write_table
 from cauriflow.sources.scratch import Scratch
 from cauriflow.sources.warehouse import Warehouse, connect, create_catalog_database
 
+SourceFormat = Literal["csv", "multiline-csv", "parquet"]
+SOURCE_FORMATS = get_args(SourceFormat)
+
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -36,7 +39,8 @@ class DailyRun:
     report: str
     warehouse: Warehouse | str | None = field(default=None, repr=False)
     table: str = FLAT_TABLE
-    source_format: Literal["csv", "parquet"] = "csv"
+    source_format: SourceFormat = "csv"
+    time_format: str | None = None
     run_time: datetime = field(default_factory=datetime.now)
     strict: bool = False
     lease: timedelta = DEFAULT_LEASE
@@ -61,11 +65,14 @@ class DailyRun:
             if self.source_format == "parquet":
                 copied = write_table(spark.read.parquet(self.source), raw_stage)
                 return {"nb_lignes_rejetees": 0, "nb_lignes_brutes": copied.count}
-            quarantine = self.stage("quarantine")
-            return write_raw_stage(spark, self.source, raw_stage, quarantine, self.strict).metrics
+            multiline = self.source_format == "multiline-csv"
+            return write_raw_stage(
+                spark, self.source, raw_stage, self.stage("quarantine"), self.strict, multiline
+            ).metrics
 
         def transform(attempt: int) -> dict[str, int]:
-            return write_clean_stage(spark, raw_stage, clean_stage, self.strict).metrics
+            stage = write_clean_stage(spark, raw_stage, clean_stage, self.strict, self.time_format)
+            return stage.metrics
 
         def load(attempt: int) -> dict[str, int]:
             write = load_clean_stage if attempt == 1 else complete_load
@@ -84,7 +91,9 @@ class DailyRun:
             )
 
 
-def _history_run(spark: SparkSession, scratch: Scratch, source: str, source_format) -> DailyRun:
+def _history_run(
+    spark: SparkSession, scratch: Scratch, source: str, source_format: SourceFormat
+) -> DailyRun:
     """A run over the archived history, into a new catalog warehouse."""
     return DailyRun(
         source=source,

@@ -9,7 +9,7 @@ from cauriflow.errors import DataError
 from cauriflow.plans.metrics import record_metrics
 from cauriflow.schemas import CSV_LINES
 from cauriflow.sources.csv_lines import number_lines, restore_files, scan_text
-from cauriflow.sources.csv_records import KNOWN_COLUMNS, parse_lines
+from cauriflow.sources.csv_records import KNOWN_COLUMNS, parse_lines, parse_multiline_files
 from cauriflow.sources.parquet import read_table, write_table
 from cauriflow.sources.scratch import Scratch
 
@@ -21,15 +21,24 @@ class RawStage:
 
 
 def write_raw_stage(
-    spark: SparkSession, deliveries: str, raw_stage: str, quarantine: str, strict: bool = False
+    spark: SparkSession,
+    deliveries: str,
+    raw_stage: str,
+    quarantine: str,
+    strict: bool = False,
+    multiline: bool = False,
 ) -> RawStage:
     """Overwrite the raw stage from the CSV files under `deliveries` and record its row count.
 
     Lines that cannot be typed go to `quarantine` with their file, number and reason. In strict
-    mode one such line stops the job before the previous stage is touched.
+    mode one such line stops the job before the previous stage is touched. A record is one line,
+    unless `multiline` allows line breaks in quoted fields.
     """
     with Scratch(spark, "extraction") as scratch:
-        parsed = parse_lines(number_lines(scan_text(spark.read, deliveries), scratch), scratch)
+        if multiline:
+            parsed = parse_multiline_files(spark, deliveries, scratch)
+        else:
+            parsed = parse_lines(number_lines(scan_text(spark.read, deliveries), scratch), scratch)
         faults = write_table(parsed.faults, quarantine)
         if strict and faults.count:
             fault = faults.rows.orderBy("nom_fichier", "num_ligne").first()

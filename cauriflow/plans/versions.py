@@ -9,7 +9,8 @@ from cauriflow.functions.measures import has_id, is_failure, is_success, volume
 from cauriflow.functions.times import month_label
 from cauriflow.operators.joins import Measured, lookup_join
 from cauriflow.operators.ranking import greatest_rows
-from cauriflow.plans.arrivals import arrival_periods
+from cauriflow.operators.skew import NO_HOT_KEYS, HotKeys
+from cauriflow.plans.arrivals import DEFAULT_RUNS, arrival_run
 from cauriflow.plans.cleaning import clean, dated
 from cauriflow.sources.parquet import read_raw, read_raw_stage
 from cauriflow.sources.scratch import Scratch
@@ -24,6 +25,14 @@ _VERSION_ORDER = ("recu_le", "statut", "montant_fcfa", "frais_fcfa")
 _CONTRIBUTION_ORDER = ("recu_le", "statut", "montant_fcfa", "date_heure", "operateur")
 
 
+def with_id_in(rows: DataFrame, others: Measured, hot: HotKeys | None = None) -> DataFrame:
+    return lookup_join(rows, others.select("id_transaction"), "id_transaction", "left_semi", hot)
+
+
+def without_id_in(rows: DataFrame, others: Measured, hot: HotKeys | None = None) -> DataFrame:
+    return lookup_join(rows, others.select("id_transaction"), "id_transaction", "left_anti", hot)
+
+
 def set_aside_unidentified(update: Update, transactions: DataFrame, run: str) -> None:
     """Store a run's clean rows without an id, in place of those from an earlier try of the run."""
     update.replace_slices(WITHOUT_ID, clean(transactions.where(~has_id())), run, [run])
@@ -42,16 +51,12 @@ def _merge_newest(
         if not update.has(table):
             update.replace(table, newest.rows, slice_by)
             return set(update.folders(table))
-
-        def by_id(rows: DataFrame, others: Measured, how: str) -> DataFrame:
-            return lookup_join(rows, others.select("id_transaction"), "id_transaction", how)
-
-        known = scratch.keep(by_id(update.read(table), newest, "left_semi"))
+        known = scratch.keep(with_id_in(update.read(table), newest, NO_HOT_KEYS))
         rivals = known.rows.unionByName(newest.rows, allowMissingColumns=True)
         affected = slices_of(rivals, slice_by)
-        winners = greatest_rows(by_id(rivals, known, "left_semi"), ["id_transaction"], order)
+        winners = greatest_rows(with_id_in(rivals, known, NO_HOT_KEYS), ["id_transaction"], order)
         everything = update.read(table, affected).unionByName(newest.rows, allowMissingColumns=True)
-        merged = by_id(everything, known, "left_anti").unionByName(winners)
+        merged = without_id_in(everything, known, NO_HOT_KEYS).unionByName(winners)
         update.replace_slices(table, merged, slice_by, affected)
         return affected
 
@@ -94,8 +99,9 @@ def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries run by run and return the current version of each transaction."""
     tables = TableSet(spark, Scratch(spark, "transactions-upsert").path("tables"))
     raw = read_raw_stage(spark, data_dir)
-    for number, period in enumerate(arrival_periods(raw), start=1):
-        upsert_transactions(tables, raw.where(period), run=f"run-{number}")
+    run = arrival_run(raw)
+    for number in range(DEFAULT_RUNS):
+        upsert_transactions(tables, raw.where(run == number), run=f"run-{number}")
     return tables.read(CURRENT).select("id_transaction", *_VERSION_ORDER)
 
 
@@ -103,6 +109,7 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored monthly summary run by run, in arrival order, and return it."""
     tables = TableSet(spark, Scratch(spark, "monthly-summary").path("tables"))
     raw = read_raw(spark, data_dir)
-    for period in arrival_periods(raw):
-        refresh_monthly_summary(tables, raw.where(period))
+    run = arrival_run(raw)
+    for number in range(DEFAULT_RUNS):
+        refresh_monthly_summary(tables, raw.where(run == number))
     return tables.read(MONTHLY_SUMMARY)

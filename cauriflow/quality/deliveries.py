@@ -24,6 +24,7 @@ def header_drift(lines: DataFrame, expected: Sequence[str] = EXPECTED_HEADER) ->
     """Per file: the names its header lacks or adds, whether their order changed, and its size."""
     files = header_names(first_lines(lines, F.count_if(~is_blank("ligne")).alias("filled")))
     wanted, found = F.lit(list(expected)), F.col("noms")
+    reordered = F.array_intersect(found, wanted) != F.array_intersect(wanted, found)
 
     def listed(names: Column) -> Column:
         return F.array_join(F.sort_array(names), ",")
@@ -32,7 +33,7 @@ def header_drift(lines: DataFrame, expected: Sequence[str] = EXPECTED_HEADER) ->
         "nom_fichier",
         listed(F.array_except(wanted, found)).alias("colonnes_absentes"),
         listed(F.array_except(found, wanted)).alias("colonnes_inconnues"),
-        (F.array_intersect(found, wanted) != F.array_intersect(wanted, found)).alias("ordre_change"),
+        reordered.alias("ordre_change"),
         F.col("entete").startswith(BYTE_ORDER_MARK).alias("avec_bom"),
         (F.col("filled") - (~is_blank("entete")).cast("long")).alias("nb_lignes"),
     )

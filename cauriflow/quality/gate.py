@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cauriflow.concurrency import concurrently
 from cauriflow.functions.measures import has_positive_amount
 from cauriflow.functions.numeric import percent
 from cauriflow.operators.joins import lookup_join
@@ -36,7 +37,7 @@ def judge_batches(raw: DataFrame, max_percent: float = MAX_ANOMALY_PERCENT) -> D
         .agg(
             F.count("*").alias("nb_lignes_brutes"),
             F.count_if(has_positive_amount()).alias("nb_lignes_propres"),
-            *(F.count_if(applies).alias(f"nb_{reason}") for reason, applies in _anomalies().items()),
+            *(F.count_if(applies).alias(f"nb_{name}") for name, applies in _anomalies().items()),
         )
     )
     lost = F.col("nb_lignes_brutes") - F.col("nb_lignes_propres")
@@ -65,11 +66,18 @@ def gate_batches(
 
     reason = F.coalesce(*(F.when(applies, reason) for reason, applies in _anomalies().items()))
     anomalous = with_batch_day(raw).where(F.col("montant_fcfa").isNull() | ~has_positive_amount())
+    outputs = {
+        QUARANTINED: anomalous.withColumn("raison", reason),
+        PUBLISHED: batches(F.col("publie")),
+        HELD: batches(~F.col("publie")),
+    }
     days = slices_of(verdicts.rows, day)
+
+    def store(table: str) -> None:
+        update.replace_slices(table, outputs[table], day, days)
+
     with tables.update() as update:
-        update.replace_slices(QUARANTINED, anomalous.withColumn("raison", reason), day, days)
-        update.replace_slices(PUBLISHED, batches(F.col("publie")), day, days)
-        update.replace_slices(HELD, batches(~F.col("publie")), day, days)
+        concurrently(tables.spark, store, outputs)
     return verdicts.rows
 
 

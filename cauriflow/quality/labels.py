@@ -1,8 +1,9 @@
-"""Corrections for misspelt zones, which split zone totals and inflate inter-city counts."""
+"""Corrections for misspelt labels, which split totals and inflate inter-city counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cauriflow.functions.measures import volume
 from cauriflow.operators.fuzzy import edit_distance_join
 from cauriflow.operators.ranking import least_rows
 from cauriflow.plans.cleaning import clean
@@ -11,6 +12,11 @@ from cauriflow.sources.parquet import read_raw, read_table
 from cauriflow.sources.scratch import Scratch
 
 MAX_EDITS = 2
+CODED_COLUMNS = ("operateur", "statut", "type_transaction")
+
+# The accented letters of French, and the same letters without their accents.
+_ACCENTED = "àâäçéèêëîïôöùûüÿ"
+_UNACCENTED = "aaaceeeeiioouuuy"
 
 
 def unknown_zone_labels(transactions: DataFrame, regions: DataFrame) -> DataFrame:
@@ -42,6 +48,34 @@ def nearest_zones(labels: DataFrame, regions: DataFrame, max_edits: int = MAX_ED
     return labels.join(nearest, "libelle", "left")
 
 
+def _folded(label: str) -> Column:
+    """A label without case, outer spaces and accents, whether composed or not."""
+    without_marks = F.regexp_replace(F.lower(F.trim(label)), r"\p{M}", "")
+    return F.translate(without_marks, _ACCENTED, _UNACCENTED)
+
+
+def variant_spellings(transactions: DataFrame) -> DataFrame:
+    """Columns without a lookup: of labels that look alike, the commonest is taken to be right."""
+    alike = Window.partitionBy("colonne", _folded("libelle"))
+    commonest = F.first("libelle").over(alike.orderBy(F.desc("nb_lignes"), "libelle"))
+    return (
+        clean(transactions)
+        .groupBy(*CODED_COLUMNS)
+        .agg(F.count("*").alias("rows"), volume().alias("volume"))
+        .unpivot(["rows", "volume"], list(CODED_COLUMNS), "colonne", "libelle")
+        .where(F.col("libelle").isNotNull())
+        .groupBy("colonne", "libelle")
+        .agg(F.sum("rows").alias("nb_lignes"), F.sum("volume").alias("volume_fcfa"))
+        .withColumn("libelle_usuel", commonest)
+        .where(F.col("libelle") != F.col("libelle_usuel"))
+    )
+
+
+def label_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of operators, statuses and types, with the volume that reports misplace."""
+    return variant_spellings(read_raw(spark, data_dir))
+
+
 def zone_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone label that the lookup lacks, with the nearest name that it has."""
     regions = read_table(spark, data_dir, REGIONS)

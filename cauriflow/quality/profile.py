@@ -61,11 +61,12 @@ def profile_columns(table: DataFrame) -> DataFrame:
         is_time = F.col("position").isin(times)
         return F.when(is_time, to_the_second).otherwise(F.col(extreme)).alias(extreme)
 
+    extremes = ["min_nombre", "max_nombre", shown("min_texte"), shown("max_texte")]
     names = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("position", "colonne")
     return (
         names.join(figures, "position", "left")
         .fillna(0, list(counts))
-        .select("colonne", *counts, "min_nombre", "max_nombre", shown("min_texte"), shown("max_texte"))
+        .select("colonne", *counts, *extremes)
     )
 
 

@@ -7,10 +7,10 @@ from cauriflow.functions.measures import has_id
 from cauriflow.functions.numeric import truncated_quotient
 from cauriflow.functions.times import HOUR, MINUTE, epoch_second
 from cauriflow.operators.joins import lookup_join
-from cauriflow.operators.ordered import close_successors
 from cauriflow.operators.proximity import next_in_range
 from cauriflow.operators.quantiles import exact_percentiles
 from cauriflow.operators.ranking import least_rows
+from cauriflow.operators.timelines import close_successors
 from cauriflow.plans.cleaning import clean, dated_successes
 from cauriflow.schemas import TRANSFER, WITHDRAWAL
 from cauriflow.sources.parquet import read_raw
@@ -32,7 +32,7 @@ def double_debits(transactions: DataFrame, within: int = MINUTE) -> DataFrame:
     payments = least_rows(
         deliveries.select("id_transaction", *delivery_order), ["id_transaction"], delivery_order
     ).withColumn("second", epoch_second("date_heure"))
-    return close_successors(payments, payment, "second", "id_transaction", within).select(
+    return close_successors(payments, payment, "id_transaction", within).select(
         "id_transaction",
         *payment,
         "date_heure",
@@ -63,25 +63,26 @@ def outlying_amounts(transactions: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def pass_throughs(transactions: DataFrame, within: int = HOUR) -> DataFrame:
+def pass_throughs(transactions: DataFrame, scratch: Scratch, within: int = HOUR) -> DataFrame:
     """Wallets that transfer or withdraw 80% to 100% of a received transfer soon afterwards."""
-
-    def movements(wallet: str, *types: str) -> DataFrame:
-        between_two = F.col("id_expediteur") != F.col("id_beneficiaire")
-        chosen = transactions.where(F.col("type_transaction").isin(*types) & between_two)
-        return dated_successes(chosen).select(
-            F.col(wallet).alias("id_portefeuille"),
+    kind = F.col("type_transaction")
+    between_two = F.col("id_expediteur") != F.col("id_beneficiaire")
+    movements = scratch.keep(
+        dated_successes(transactions.where(kind.isin(TRANSFER, WITHDRAWAL) & between_two)).select(
+            "id_expediteur",
+            F.when(kind == TRANSFER, F.col("id_beneficiaire")).alias("recipient"),
             epoch_second("date_heure").alias("second"),
             F.col("montant_fcfa").alias("amount"),
         )
-
+    ).rows
     receipts = (
-        movements("id_beneficiaire", TRANSFER)
-        .groupBy("id_portefeuille", "second", F.col("amount").alias("high"))
+        movements.dropna(subset=["recipient"])
+        .withColumnsRenamed({"recipient": "id_portefeuille", "amount": "high"})
+        .groupBy("id_portefeuille", "second", "high")
         .agg(F.count("*").alias("copies"))
         .withColumn("low", F.col("high") - truncated_quotient("high", 5))
     )
-    outgoing = movements("id_expediteur", TRANSFER, WITHDRAWAL)
+    outgoing = movements.withColumnRenamed("id_expediteur", "id_portefeuille")
     passed_on = (
         next_in_range(receipts, outgoing, "id_portefeuille", within, _PASS_ON_BAND_RATIO)
         .groupBy("id_portefeuille")
@@ -107,4 +108,4 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_through_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallets that pass received transfers on within an hour, a sign of money mules."""
-    return pass_throughs(read_raw(spark, data_dir))
+    return pass_throughs(read_raw(spark, data_dir), Scratch(spark, "pass-throughs"))

@@ -1,8 +1,7 @@
 """Each wallet's history: its statement and its recent activity at every payment.
 
-A bulk payer or biller may be party to a large part of all payments. Both jobs therefore reduce a
-wallet's rows to one per second, work through those in blocks of a week, and hand the result back
-to the payments by a join on wallet and second.
+A bulk payer or biller may be party to a large part of all payments. Both jobs therefore first
+count the rows per wallet, so that the busy ones are spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cauriflow.functions.measures import is_failure
 from cauriflow.functions.times import DAY, HOUR, epoch_second
-from cauriflow.operators.ordered import Running, cumulate, trailing_sums, week_block
+from cauriflow.operators.skew import HotKeys
+from cauriflow.operators.timelines import running_total, trailing_sums
 from cauriflow.plans.cleaning import dated, dated_successes
 from cauriflow.sources.parquet import read_raw
 
@@ -37,38 +37,32 @@ def ledger_entries(transactions: DataFrame) -> DataFrame:
 
 def statements(transactions: DataFrame) -> DataFrame:
     """Balances start from 0, and entries of the same second share one."""
-    entries = ledger_entries(transactions)
-    moment = ["id_portefeuille", "date_heure"]
-    balances = cumulate(
-        entries.groupBy(*moment).agg(F.sum("mouvement_fcfa").alias("net")),
-        ["id_portefeuille"],
-        ["date_heure"],
-        week_block("date_heure"),
-        solde_fcfa=Running("net"),
-    )
-    return entries.join(balances, moment).select(*entries.columns, "solde_fcfa")
+    parties = F.explode(F.array("id_expediteur", "id_beneficiaire")).alias("wallet")
+    busy = HotKeys(transactions.select(parties), "wallet")
+    entries = ledger_entries(transactions).withColumn("second", epoch_second("date_heure"))
+    balances = running_total(entries, "id_portefeuille", busy, "mouvement_fcfa", "solde_fcfa")
+    return balances.drop("second")
 
 
 def with_velocity(transactions: DataFrame) -> DataFrame:
     """Payments of any status count. A window includes the payment and others of its second."""
-    payments = dated(transactions.where(F.col("id_expediteur").isNotNull())).withColumn(
-        "second", epoch_second("date_heure")
-    )
-    ticks = payments.groupBy("id_expediteur", "second").agg(
-        F.count("*").alias("rows"),
-        F.sum("montant_fcfa").alias("volume"),
-        F.count_if(is_failure()).alias("failures"),
+    sent = transactions.where(F.col("id_expediteur").isNotNull())
+    own = ("id_transaction", "id_expediteur", "date_heure", "montant_fcfa")
+    payments = dated(sent).select(
+        *own,
+        epoch_second("date_heure").alias("second"),
+        F.lit(1).alias("rows"),
+        F.when(is_failure(), 1).otherwise(0).alias("failures"),
     )
     sums = {
         "nb_24h": ("rows", DAY),
-        "volume_24h_fcfa": ("volume", DAY),
+        "volume_24h_fcfa": ("montant_fcfa", DAY),
         "nb_echecs_24h": ("failures", DAY),
         "nb_1h": ("rows", HOUR),
     }
-    recent = trailing_sums(ticks, ["id_expediteur"], "second", "ecart_precedent_s", **sums)
-    return payments.join(recent, ["id_expediteur", "second"]).select(
-        "id_transaction", "id_expediteur", "date_heure", "montant_fcfa", *sums, "ecart_precedent_s"
-    )
+    busy = HotKeys(sent, "id_expediteur")
+    recent = trailing_sums(payments, "id_expediteur", busy, "ecart_precedent_s", **sums)
+    return recent.select(*own, *sums, "ecart_precedent_s")
 
 
 def wallet_statement(spark: SparkSession, data_dir: str) -> DataFrame:

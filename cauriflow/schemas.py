@@ -9,6 +9,7 @@ FAILURE = "Échec"
 PENDING = "En attente"
 CANCELLED = "Annulé"
 TRANSFER = "Transfert"
+DEPOSIT = "Dépôt"
 WITHDRAWAL = "Retrait"
 
 # What cleaning puts in place of a missing recipient zone or agent.

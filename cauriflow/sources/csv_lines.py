@@ -12,7 +12,7 @@ from cauriflow.functions.numeric import truncated_quotient
 from cauriflow.operators.joins import lookup_join
 from cauriflow.sources.scratch import Scratch
 
-LINES_PER_RESTORED_FILE = 1_000_000
+LINES_PER_RESTORED_FILE = 250_000
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -34,9 +34,8 @@ def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
     brought together to find the number at which a split starts.
     """
     scanned = scratch.keep(text.withColumn("serial", F.monotonically_increasing_id())).rows
-    earlier = (
-        Window.partitionBy("nom_fichier").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    splits = Window.partitionBy("nom_fichier").orderBy("split")
+    earlier = splits.rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
     offsets = (
         scanned.groupBy("nom_fichier", "split")
@@ -49,7 +48,7 @@ def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def first_lines(lines: DataFrame, *further: Column) -> DataFrame:
-    """Per file, the number `num_entete` and text `entete` of its first line, and more aggregates."""
+    """Per file: its first line's number `num_entete` and text `entete`, and more aggregates."""
     return lines.groupBy("nom_fichier").agg(
         F.min("num_ligne").alias("num_entete"),
         F.min_by("ligne", "num_ligne").alias("entete"),

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.errors import DataError
+from cauriflow.functions.columns import aliased, quoted
 from cauriflow.operators.joins import lookup_join
 from cauriflow.sources.csv_lines import first_lines
 from cauriflow.sources.scratch import Scratch
@@ -61,19 +62,23 @@ def is_blank(line: str) -> Column:
 
 
 def split_fields(lines: DataFrame, text: Column, width: int) -> DataFrame:
-    """Add the array `champs`: the fields of a CSV line, or null if there are more than `width`.
+    """Add the array `champs`: the fields of a CSV line. Beyond `width` fields it may be null.
 
-    The parser cannot tell an empty last field from an absent one, so a mark is appended to show
-    where the line ended. An unclosed quote swallows the mark, which also gives null.
+    A line without quotes is cut at its commas, several times faster than the parser would. The
+    parser cannot tell an empty last field from an absent one, so a mark is appended to show where
+    the line ended. An unclosed quote swallows the mark, which also gives null.
     """
+    has_quotes = text.contains(_DIALECT["quote"])
     slots = [f"c{position}" for position in range(width + 1)]
-    schema = ", ".join(f"{slot} string" for slot in slots)
-    parsed = F.from_csv(F.concat(text, F.lit(f",{_END_OF_LINE}")), schema, _DIALECT)
+    marked = F.when(has_quotes, F.concat(text, F.lit(f",{_END_OF_LINE}")))
+    parsed = F.from_csv(marked, ", ".join(f"{slot} string" for slot in slots), _DIALECT)
+    listed = F.expr(f"array({', '.join(f'champs.{slot}' for slot in slots)})")
     end = F.array_position("champs", _END_OF_LINE).cast("int")
+    fields = F.when(~has_quotes, F.split(text, ",")).when(end > 0, F.slice("champs", 1, end - 1))
     return (
         lines.withColumn("champs", parsed)
-        .withColumn("champs", F.expr(f"array({', '.join(f'champs.{slot}' for slot in slots)})"))
-        .withColumn("champs", F.when(end > 0, F.slice("champs", 1, end - 1)))
+        .withColumn("champs", F.when(has_quotes, listed))
+        .withColumn("champs", fields)
     )
 
 
@@ -110,7 +115,7 @@ def _whole_number(text: Column) -> Column:
 def _fault(amount: Column, fee: Column) -> Column:
     """The first reason why a line cannot be typed, or null."""
     return (
-        F.when(F.col("champs").isNull() | (F.size("champs") > F.col("width")), "champs_en_trop")
+        F.when(F.col("overfull"), "champs_en_trop")
         .when(~amount.rlike(_NUMBER), "montant_illisible")
         .when(amount.rlike(_NONZERO_FRACTION), "montant_fractionnaire")
         .when(amount.isNotNull() & _whole_number(amount).isNull(), "montant_illisible")
@@ -118,6 +123,13 @@ def _fault(amount: Column, fee: Column) -> Column:
     )
 
 
+def _record(fields: dict[str, Column]) -> Column:
+    """The text fields as one struct, in which missing-value tokens are null."""
+    tokens = [F.lit(token) for token in MISSING_VALUE_TOKENS]
+    present = {name: F.when(~text.isin(tokens), text) for name, text in fields.items()}
+    return F.struct(*aliased(present)).alias("record")
+
+
 @dataclass(frozen=True)
 class ParsedLines:
     """Every non-blank data line is either in `records` or, with its reason, in `faults`."""
@@ -126,6 +138,29 @@ class ParsedLines:
     faults: DataFrame
 
 
+def _sort_out(split: DataFrame, scratch: Scratch) -> ParsedLines:
+    """Type each `record`, or keep its `line` if that fails or the line is `overfull`."""
+    amount, fee = F.col("record.montant_fcfa"), F.col("record.frais_fcfa")
+    typed = (
+        F.col("record")
+        .withField("montant_fcfa", _whole_number(amount))
+        .withField("frais_fcfa", fee.try_cast("double"))
+    )
+    sound = F.col("raison").isNull()
+    # Keeping the outcome lets both results share one pass of the parser.
+    outcomes = scratch.keep(
+        split.withColumn("raison", _fault(amount, fee)).select(
+            "raison",
+            F.when(sound, typed).alias("record"),
+            F.when(~sound, F.col("line")).alias("line"),
+        )
+    ).rows
+    return ParsedLines(
+        records=outcomes.where(sound).select("record.*"),
+        faults=outcomes.where(~sound).select("line.*", "raison"),
+    )
+
+
 def parse_lines(lines: DataFrame, scratch: Scratch) -> ParsedLines:
     """Bind fields by name, null the missing-value tokens and type amounts and fees.
 
@@ -139,30 +174,43 @@ def parse_lines(lines: DataFrame, scratch: Scratch) -> ParsedLines:
     layouts = headers.select(
         "nom_fichier", "num_entete", F.size("noms").alias("width"), places.alias("places")
     )
-    data_lines = lookup_join(lines.where(~is_blank("ligne")), layouts, "nom_fichier", "inner").where(
-        F.col("num_ligne") > F.col("num_entete")
+    filled = lookup_join(lines.where(~is_blank("ligne")), layouts, "nom_fichier", "inner")
+    data_lines = filled.where(F.col("num_ligne") > F.col("num_entete"))
+    fields = {
+        column: F.get("champs", F.col("places")[index])
+        for index, column in enumerate(columns.values())
+    }
+    split = split_fields(data_lines, F.col("ligne"), headers.metrics["width"] or 0).select(
+        _record(fields),
+        F.struct(*lines.columns).alias("line"),
+        (F.col("champs").isNull() | (F.size("champs") > F.col("width"))).alias("overfull"),
     )
+    return _sort_out(split, scratch)
 
-    def field(index: int) -> Column:
-        text = F.get("champs", F.col("places")[index])
-        return F.when(~text.isin(*MISSING_VALUE_TOKENS), text)
 
-    values = {column: field(index) for index, column in enumerate(columns.values())}
-    amount, fee = values["montant_fcfa"], values["frais_fcfa"]
-    values |= {"montant_fcfa": _whole_number(amount), "frais_fcfa": fee.try_cast("double")}
-    record = F.struct(*(value.alias(column) for column, value in values.items()))
+def parse_multiline_files(spark: SparkSession, folder: str, scratch: Scratch) -> ParsedLines:
+    """The same for files in which quoted fields hold line breaks.
 
-    # Keeping the outcome lets both results share one pass of the parser.
-    outcomes = scratch.keep(
-        split_fields(data_lines, F.col("ligne"), headers.metrics["width"] or 0)
-        .withColumn("raison", _fault(amount, fee))
-        .select(
-            "raison",
-            F.when(F.col("raison").isNull(), record).alias("record"),
-            F.when(F.col("raison").isNotNull(), F.struct(*lines.columns)).alias("line"),
-        )
-    ).rows
-    return ParsedLines(
-        records=outcomes.where(F.col("raison").isNull()).select("record.*"),
-        faults=outcomes.where(F.col("raison").isNotNull()).select("line.*", "raison"),
+    Such files cannot be split or numbered: each is read by one task, all must have the same
+    header, and a record with another number of fields stops the job.
+    """
+    texts = spark.read.csv(
+        folder,
+        header=True,
+        multiLine=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        recursiveFileLookup=True,
+        **_DIALECT,
+    )
+    absent = dict.fromkeys(KNOWN_COLUMNS, F.lit(None).cast("string"))
+    delivered = {name: F.col(quoted(name)) for name in texts.columns}
+    line = F.struct(
+        F.col("_metadata.file_path").alias("nom_fichier"),
+        F.lit(None).cast("long").alias("num_ligne"),
+        F.to_csv(F.struct(*delivered.values()), _DIALECT).alias("ligne"),
+    )
+    split = texts.select(
+        _record(absent | delivered), line.alias("line"), F.lit(False).alias("overfull")
     )
+    return _sort_out(split, scratch)

@@ -16,11 +16,22 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an ordinary folder, as opposed to one on HDFS or in an object store."""
+    return locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     system.mkdirs(location)
 
 
+def move_to_new_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a finished file or folder into place, unless something is there; say if it moved."""
+    system, location = locate(spark, target)
+    return not system.exists(location) and system.rename(locate(spark, source)[1], location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     system, location = locate(spark, folder)
@@ -75,7 +86,6 @@ class NumberedRecord:
         """Write and return the revision that follows `after`."""
         draft = f"{self._folder}/draft-{uuid.uuid4().hex}"
         write_text(self._spark, draft, json.dumps(content, ensure_ascii=False, indent=2))
-        system, target = locate(self._spark, self._path(after + 1))
-        if system.exists(target) or not system.rename(locate(self._spark, draft)[1], target):
+        if not move_to_new_path(self._spark, draft, self._path(after + 1)):
             raise ConcurrentRunError(f"another run has changed {self._folder}")
         return after + 1

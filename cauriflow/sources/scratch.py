@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cauriflow.errors import SettingError
 from cauriflow.operators.joins import Measured
 from cauriflow.sources.files import locate
 from cauriflow.sources.parquet import read_like, write_table
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cauriflow-"))
     return context.getCheckpointDir()
 

@@ -3,12 +3,13 @@
 An update writes new folders beside the old ones and then publishes one small record that lists
 the current folders. Until then readers see the previous tables, so a failed job changes nothing.
 A large table is cut into slices, such as months, and an update rewrites only those it affects.
-Superseded folders are never deleted here.
+Superseded folders are never deleted here; `TableSet.superseded_folders` lists them.
 """
 
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from itertools import chain
 from typing import Any
 from urllib.parse import unquote
 
@@ -50,6 +51,9 @@ class Snapshot:
     def has(self, name: str) -> bool:
         return name in self._tables
 
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
     def folders(self, name: str) -> dict[str, list[str]]:
         """The folders that hold each slice of a table."""
         slices = self._tables[name]["slices"]
@@ -152,6 +156,19 @@ class TableSet:
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of published tables of which the current state uses nothing.
+
+        Their owner may expire them once no reader of an older state and no update is running.
+        """
+        current, unused = self.current(), []
+        for name in current.names():
+            table = f"{self._root}/{name}/"
+            paths = chain.from_iterable(current.folders(name).values())
+            used = {path.removeprefix(table).split("/")[0] for path in paths}
+            unused += [table + item for item in list_names(self.spark, table) if item not in used]
+        return unused
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Publish everything the block writes if it ends normally, and nothing otherwise."""

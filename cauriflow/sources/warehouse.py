@@ -10,7 +10,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cauriflow.errors import SettingError
 from cauriflow.functions.columns import quoted
 
 ADDRESS_VARIABLE = "CAURIFLOW_WAREHOUSE"
@@ -39,7 +41,7 @@ class CatalogWarehouse:
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         return self.spark.table(self._name(table))
 
-    def attach(self, table: str, path: str, schema) -> None:
+    def attach(self, table: str, path: str, schema: StructType) -> None:
         """Make existing Parquet files a table of this database, without copying or owning them."""
         self.spark.catalog.createTable(self._name(table), path, "parquet", schema)
 
@@ -88,12 +90,12 @@ def connect(spark: SparkSession, address: Warehouse | str | None = None) -> Ware
         return address
     address = (os.environ.get(ADDRESS_VARIABLE, "") if address is None else address).strip()
     if not address or address == _CATALOG_PREFIX:
-        raise ValueError(f"the warehouse address is empty: pass one or set {ADDRESS_VARIABLE}")
+        raise SettingError(f"the warehouse address is empty: pass one or set {ADDRESS_VARIABLE}")
     if address.startswith("jdbc:"):
         return JdbcWarehouse(spark, address)
     if address.startswith(_CATALOG_PREFIX):
         return CatalogWarehouse(spark, address.removeprefix(_CATALOG_PREFIX))
-    raise ValueError("a warehouse address starts with 'jdbc:' or 'catalog:'")
+    raise SettingError("a warehouse address starts with 'jdbc:' or 'catalog:'")
 
 
 def create_catalog_database(spark: SparkSession, folder: str) -> str:

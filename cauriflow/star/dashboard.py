@@ -32,10 +32,11 @@ def cube_of(star: Star) -> DataFrame:
     for key in FACT_KEYS:
         totals = totals.join(star.dimension(key), key, "left")
     labels = ["annee_mois", "region", "nom_operateur"]
+    level = F.grouping_id().cast("int")
     return (
         totals.withColumn("annee_mois", month_label("jour"))
         .cube(*labels)
-        .agg(F.grouping_id().cast("int").alias("niveau"), *(F.sum(name).alias(name) for name in sums))
+        .agg(level.alias("niveau"), *(F.sum(name).alias(name) for name in sums))
         .select("niveau", *labels, *sums)
     )
 

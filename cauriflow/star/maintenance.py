@@ -1,19 +1,21 @@
 """Keeping stored facts right: new versions, late status notices and copies from retried loads."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.functions.columns import non_empty
 from cauriflow.functions.measures import has_id
-from cauriflow.operators.joins import lookup_join
+from cauriflow.operators.joins import Measured, lookup_join
 from cauriflow.operators.ranking import greatest_rows
 from cauriflow.plans.cleaning import clean
 from cauriflow.plans.metrics import record_metrics
-from cauriflow.plans.versions import set_aside_unidentified
+from cauriflow.plans.versions import set_aside_unidentified, with_id_in, without_id_in
 from cauriflow.schemas import FACTS, NOTICES, REGIONS, TABLE_SCHEMAS
 from cauriflow.sources.parquet import empty_table, read_raw, read_table, write_table
 from cauriflow.sources.scratch import Scratch
-from cauriflow.sources.table_set import TableSet, slices_of
+from cauriflow.sources.table_set import TableSet, Update, slices_of
 from cauriflow.star.build import extend_dimensions
 from cauriflow.star.dimensions import checked_regions, labels_of
 from cauriflow.star.model import FACT_COLUMNS, Star, fact_slice
@@ -22,6 +24,7 @@ APPLIED_NOTICES = "avis_appliques"
 WAITING_NOTICES = "avis_en_attente"
 
 _VERSION_ORDER = ("recu_le", "statut", "montant_fcfa", "date_heure", "operateur", "zone_expediteur")
+_PLACE_COLUMNS = ("id_transaction", "id_date")
 _NOTICE_COLUMNS = ("id_transaction", "emis_le", "id_avis", "statut")
 
 
@@ -40,18 +43,19 @@ def upsert_facts(
         newest = scratch.keep(greatest_rows(versions, ["id_transaction"], _VERSION_ORDER))
         extend_dimensions(update, labels_of(newest.rows), regions)
         arriving = scratch.keep(Star(update.read).facts_for(newest.rows))
-        ids = arriving.select("id_transaction")
+        _replace_facts(update, arriving)
+        set_aside_unidentified(update, transactions, run)
 
-        def stored(slices: set[str] | None = None) -> DataFrame:
-            return update.read_or_empty(FACTS, TABLE_SCHEMAS[FACTS], slices)
 
-        replaced = lookup_join(stored().select(*ids.rows.columns, "id_date"), ids, "id_transaction", "left_semi")
-        dates = replaced.select("id_date").union(arriving.rows.select("id_date"))
-        affected = slices_of(dates, fact_slice())
-        staying = lookup_join(stored(affected), ids, "id_transaction", "left_anti")
-        merged = staying.unionByName(arriving.rows, allowMissingColumns=True)
-        update.replace_slices(FACTS, merged, fact_slice(), affected)
-        set_aside_unidentified(update, transactions, run)
+def _replace_facts(update: Update, arriving: Measured) -> None:
+    def stored(slices: set[str] | None = None) -> DataFrame:
+        return update.read_or_empty(FACTS, TABLE_SCHEMAS[FACTS], slices)
+
+    replaced = with_id_in(stored().select(*_PLACE_COLUMNS), arriving)
+    affected = slices_of(replaced.union(arriving.rows.select(*_PLACE_COLUMNS)), fact_slice())
+    staying = without_id_in(stored(affected), arriving)
+    merged = staying.unionByName(arriving.rows, allowMissingColumns=True)
+    update.replace_slices(FACTS, merged, fact_slice(), affected)
 
 
 def with_status_history(facts: DataFrame) -> DataFrame:
@@ -75,28 +79,30 @@ def merge_statuses(tables: TableSet, notices: DataFrame) -> None:
     usable = notices.where(has_id() & non_empty("statut").isNotNull()).select(*_NOTICE_COLUMNS)
     with Scratch(tables.spark, "merge-statuses") as scratch, tables.update() as update:
 
-        def latest(candidates: DataFrame):
-            return scratch.keep(greatest_rows(candidates, ["id_transaction"], ["emis_le", "id_avis"]))
+        def latest(*candidates: DataFrame) -> Measured:
+            together = reduce(DataFrame.unionByName, candidates)
+            return scratch.keep(greatest_rows(together, ["id_transaction"], ["emis_le", "id_avis"]))
 
-        deciding = latest(usable.unionByName(update.read_or_empty(WAITING_NOTICES, usable.schema)))
+        deciding = latest(usable, update.read_or_empty(WAITING_NOTICES, usable.schema))
         if update.has(APPLIED_NOTICES):
-            earlier = update.read(APPLIED_NOTICES)
-            earlier = lookup_join(earlier, deciding, "id_transaction", "left_semi")
-            deciding = latest(deciding.rows.unionByName(earlier))
-
-        places = update.read(FACTS).select("id_transaction", "id_date")
-        matched = scratch.keep(lookup_join(places, deciding, "id_transaction", "left_semi").distinct())
+            deciding = latest(deciding.rows, with_id_in(update.read(APPLIED_NOTICES), deciding))
+        places = update.read(FACTS).select(*_PLACE_COLUMNS)
+        matched = scratch.keep(with_id_in(places, deciding).distinct())
         affected = slices_of(matched.rows, fact_slice())
-        verdicts = deciding.select("id_transaction", F.col("statut").alias("verdict"))
-        status = F.coalesce("verdict", "statut")
-        settled = (
-            lookup_join(with_status_history(update.read(FACTS, affected)), verdicts, "id_transaction")
-            .withColumns({"statut": status, "modifie": ~status.eqNullSafe(F.col("ancien_statut"))})
-            .drop("verdict")
-        )
+        settled = _settle(update.read(FACTS, affected), deciding)
         update.replace_slices(FACTS, settled, fact_slice(), affected)
-        update.append(APPLIED_NOTICES, lookup_join(deciding.rows, matched, "id_transaction", "left_semi"))
-        update.replace(WAITING_NOTICES, lookup_join(deciding.rows, matched, "id_transaction", "left_anti"))
+        update.append(APPLIED_NOTICES, with_id_in(deciding.rows, matched))
+        update.replace(WAITING_NOTICES, without_id_in(deciding.rows, matched))
+
+
+def _settle(facts: DataFrame, deciding: Measured) -> DataFrame:
+    verdicts = deciding.renamed(id_transaction="id_transaction", statut="verdict")
+    status = F.coalesce("verdict", "statut")
+    return (
+        lookup_join(with_status_history(facts), verdicts, "id_transaction")
+        .withColumns({"statut": status, "modifie": ~status.eqNullSafe(F.col("ancien_statut"))})
+        .drop("verdict")
+    )
 
 
 def collapse_copies(facts: DataFrame) -> DataFrame:
@@ -115,7 +121,8 @@ def repair_duplicates(facts: DataFrame, target: str) -> DataFrame:
         "volume_retire_fcfa": F.sum(surplus * F.col("montant_fcfa")),
     }
     written = write_table(collapse_copies(facts), target, **removed)
-    record_metrics(facts.sparkSession, target, {name: written.metrics[name] or 0 for name in removed})
+    metrics = {name: written.metrics[name] or 0 for name in removed}
+    record_metrics(facts.sparkSession, target, metrics)
     return written.rows
 
 
@@ -124,7 +131,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableSet(spark, Scratch(spark, "fact-upsert").path("star"))
     Star.in_folder(spark, data_dir).copy_to(tables)
     upsert_facts(tables, read_raw(spark, data_dir), run="history")
-    labelled = Star(tables.current().read).labelled_facts()
+    labelled = Star.in_tables(tables).labelled_facts()
     return labelled.select(
         "id_transaction", "montant_fcfa", "statut", "nom_operateur", "jour", "nom_zone"
     )
@@ -133,7 +140,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the status notices to a copy of the facts and return it with the former statuses."""
     tables = TableSet(spark, Scratch(spark, "status-merge").path("star"))
-    Star.in_folder(spark, data_dir).copy_to(tables, (FACTS,))
+    with tables.update() as update:
+        update.replace(FACTS, read_table(spark, data_dir, FACTS), fact_slice())
     merge_statuses(tables, read_table(spark, data_dir, NOTICES))
     return with_status_history(tables.read(FACTS))
 

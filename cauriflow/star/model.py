@@ -6,17 +6,39 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cauriflow.concurrency import concurrently
 from cauriflow.functions.numeric import truncated_quotient
 from cauriflow.functions.times import day_of
-from cauriflow.operators.joins import lookup_join, measure
+from cauriflow.operators.joins import Measured, lookup_join, measure
+from cauriflow.operators.keys import distinct_per_column
 from cauriflow.schemas import DATES, FACTS, OPERATORS, ZONES
 from cauriflow.sources.parquet import read_table
 from cauriflow.sources.table_set import TableSet
+from cauriflow.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A dimension's table, its key there and in the facts, and the label that a key stands for."""
+
+    table: str
+    key: str
+    fact_key: str
+    label: str
+
+
+OPERATOR = Dimension(OPERATORS, "id_operateur", "id_operateur", "nom_operateur")
+DATE = Dimension(DATES, "id_date", "id_date", "jour")
+ZONE = Dimension(ZONES, "id_zone", "id_zone_exp", "nom_zone")
+DIMENSIONS = {dimension.fact_key: dimension for dimension in (OPERATOR, DATE, ZONE)}
 
 STAR_TABLES = (FACTS, OPERATORS, DATES, ZONES)
-FACT_KEYS = ("id_operateur", "id_date", "id_zone_exp")
+FACT_KEYS = tuple(DIMENSIONS)
 FACT_COLUMNS = ("id_transaction", *FACT_KEYS, "montant_fcfa", "statut")
 
+# The keys that facts brought along from another warehouse, whether or not they match a member.
+INHERITED_KEYS = "cles_heritees"
+
 
 def fact_slice() -> Column:
     """Facts are stored by hundreds of date keys, which for yyyyMMdd keys is by month (yyMM)."""
@@ -33,20 +55,33 @@ class Star:
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Star":
         return cls(lambda name: read_table(spark, data_dir, name))
 
+    @classmethod
+    def in_tables(cls, tables: TableSet) -> "Star":
+        """The star as last published. Later updates do not show in it."""
+        return cls(tables.current().read)
+
+    @classmethod
+    def in_warehouse(cls, warehouse: Warehouse) -> "Star":
+        """From a SQL database the facts come in parallel ranges of date keys."""
+        return cls(lambda name: warehouse.read(name, split_on="id_date" if name == FACTS else None))
+
     @property
     def facts(self) -> DataFrame:
         return self.read(FACTS)
 
     def dimension(self, fact_key: str) -> DataFrame:
         """The dimension that a fact key refers to, with its own key under that name."""
-        table = {"id_operateur": OPERATORS, "id_date": DATES, "id_zone_exp": ZONES}[fact_key]
-        return self.read(table).withColumnRenamed("id_zone", "id_zone_exp")
+        dimension = DIMENSIONS[fact_key]
+        return self.read(dimension.table).withColumnRenamed(dimension.key, fact_key)
+
+    def _measured_dimensions(self, spark: SparkSession) -> dict[str, Measured]:
+        return concurrently(spark, lambda key: measure(self.dimension(key)), FACT_KEYS)
 
     def labelled_facts(self) -> DataFrame:
         """Every fact with the columns of its dimensions; a null or unmatched key gives nulls."""
         facts = self.facts
-        for key in FACT_KEYS:
-            facts = lookup_join(facts, measure(self.dimension(key)), key)
+        for key, members in self._measured_dimensions(facts.sparkSession).items():
+            facts = lookup_join(facts, members, key)
         return facts
 
     def facts_for(self, clean_rows: DataFrame) -> DataFrame:
@@ -55,13 +90,14 @@ class Star:
             "id_transaction",
             "montant_fcfa",
             "statut",
-            F.col("operateur").alias("nom_operateur"),
-            day_of("date_heure").alias("jour"),
-            F.col("zone_expediteur").alias("nom_zone"),
+            F.col("operateur").alias(OPERATOR.label),
+            day_of("date_heure").alias(DATE.label),
+            F.col("zone_expediteur").alias(ZONE.label),
         )
-        for key, label in zip(FACT_KEYS, ("nom_operateur", "jour", "nom_zone"), strict=True):
-            keys = self.dimension(key).groupBy(label).agg(F.min(key).alias(key))
-            facts = lookup_join(facts, measure(keys), label)
+        for key, members in self._measured_dimensions(facts.sparkSession).items():
+            label = DIMENSIONS[key].label
+            smallest = members.rows.groupBy(label).agg(F.min(key).alias(key))
+            facts = lookup_join(facts, members.bounding(smallest), label)
         return facts.select(*FACT_COLUMNS)
 
     def register_views(self) -> None:
@@ -69,11 +105,20 @@ class Star:
         for name in STAR_TABLES:
             self.read(name).createOrReplaceTempView(name)
 
-    def copy_to(self, tables: TableSet, names: tuple[str, ...] = STAR_TABLES) -> None:
-        """Start a table set, which can be merged into, from these tables."""
+    def copy_to(self, tables: TableSet) -> None:
+        """Start a table set, which can be merged into, from this star.
+
+        The keys in use are noted with it. Were one that matches no member given to a new member
+        later, the old facts with that key would silently take on its label.
+        """
+
+        def copy(name: str) -> None:
+            if name == FACTS:
+                update.replace(name, self.facts, fact_slice())
+            elif name == INHERITED_KEYS:
+                update.replace(name, distinct_per_column(self.facts.select(*FACT_KEYS)))
+            else:
+                update.replace(name, self.read(name))
+
         with tables.update() as update:
-            for name in names:
-                if name == FACTS:
-                    update.replace(name, self.facts, fact_slice())
-                else:
-                    update.replace(name, self.read(name))
+            concurrently(tables.spark, copy, (*STAR_TABLES, INHERITED_KEYS))

@@ -7,12 +7,18 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cauriflow.concurrency import concurrently
 from cauriflow.functions.measures import total
 from cauriflow.functions.times import month_label
-from cauriflow.schemas import FACTS
-from cauriflow.sources.parquet import read_like, read_table, table_path, write_partitions, write_table
+from cauriflow.sources.parquet import (
+    read_like,
+    read_table,
+    table_path,
+    write_partitions,
+    write_table,
+)
 from cauriflow.sources.scratch import Scratch
-from cauriflow.sources.warehouse import Warehouse, connect, create_catalog_database
+from cauriflow.sources.warehouse import connect, create_catalog_database
 from cauriflow.star.model import STAR_TABLES, Star
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
@@ -22,7 +28,7 @@ _NAME = re.compile(r"^\s*--\s*name:\s*(\w+)\s*$", re.MULTILINE)
 
 
 def standard_script() -> str:
-    return files(__package__).joinpath("scripts", "standard_reports.sql").read_text(encoding="utf-8")
+    return files(__package__).joinpath("scripts", "standard_reports.sql").read_text("utf-8")
 
 
 def named_statements(script: str) -> dict[str, str]:
@@ -48,12 +54,11 @@ def publish_sql_reports(
     """
     star.register_views()
     results = {name: spark.sql(text) for name, text in named_statements(script).items()}
-    return {name: write_table(rows, f"{folder}/{name}").rows for name, rows in results.items()}
 
+    def publish(name: str) -> DataFrame:
+        return write_table(results[name], f"{folder}/{name}").rows
 
-def star_in_warehouse(warehouse: Warehouse) -> Star:
-    """The star in a warehouse. From a database the facts come in parallel ranges of date keys."""
-    return Star(lambda name: warehouse.read(name, split_on="id_date" if name == FACTS else None))
+    return concurrently(spark, publish, results)
 
 
 def export_snapshot(star: Star, target: str) -> DataFrame:
@@ -75,7 +80,8 @@ def export_snapshot(star: Star, target: str) -> DataFrame:
 def star_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the results of the standard SQL file and return the size of each."""
     folder = Scratch(spark, "sql-reports").path("reports")
-    published = publish_sql_reports(spark, Star.in_folder(spark, data_dir), standard_script(), folder)
+    star = Star.in_folder(spark, data_dir)
+    published = publish_sql_reports(spark, star, standard_script(), folder)
 
     def summary(name: str, rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed("total_transactions", "nb_transactions").agg(
@@ -93,4 +99,4 @@ def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = connect(spark, create_catalog_database(spark, scratch.path("warehouse")))
     for name in STAR_TABLES:
         warehouse.attach(name, table_path(data_dir, name), read_table(spark, data_dir, name).schema)
-    return export_snapshot(star_in_warehouse(warehouse), scratch.path("snapshot"))
+    return export_snapshot(Star.in_warehouse(warehouse), scratch.path("snapshot"))

@@ -23,7 +23,8 @@ from cauriflow.schemas import CANCELLED, FAILURE, NOTICES, SUCCESS
 from cauriflow.sources.parquet import read_raw, read_table
 from cauriflow.sources.scratch import Scratch
 from cauriflow.sources.table_set import Update
-from cauriflow.streaming.feed import EVENT_TIME, LARGE_STATE, Feed, StreamJob
+from cauriflow.streaming.feed import EVENT_TIME, Feed
+from cauriflow.streaming.job import LARGE_STATE, StreamJob
 from cauriflow.streaming.replays import replay
 from cauriflow.streaming.windows import MAX_LATENESS_SECONDS, is_in_time
 
@@ -48,7 +49,8 @@ def _hourly_outcomes(notices: Feed) -> DataFrame:
     A pending row's span of two days that overlaps an hour's notices holds the first or the last.
     So a row meets at most 72 of these, however many notices its id has.
     """
-    conclusive = notices.stream().where(has_id() & F.col("statut").isin(SUCCESS, FAILURE, CANCELLED))
+    is_outcome = F.col("statut").isin(SUCCESS, FAILURE, CANCELLED)
+    conclusive = notices.stream().where(has_id() & is_outcome)
     day = _day_number("window.start")
     return (
         notices.watermarked(conclusive, "recu_le", 0)
@@ -68,7 +70,7 @@ def _hourly_outcomes(notices: Feed) -> DataFrame:
 def start_pending_timeouts(job: StreamJob, payments: Feed, notices: Feed) -> list[StreamingQuery]:
     """Report pending rows for which no outcome arrives within a day, before or after them.
 
-    A row is reported when both feeds have passed its deadline, so it does not matter which is ahead.
+    A row is reported when both feeds have passed its deadline, so either may run ahead.
     """
     pending = clean(payments.stream().where(is_pending() & has_id())).select(
         "id_transaction", "operateur", "montant_fcfa", "recu_le"
@@ -94,7 +96,7 @@ def start_pending_timeouts(job: StreamJob, payments: Feed, notices: Feed) -> lis
 
 
 def _crossings(payments: DataFrame, limit: int) -> DataFrame:
-    """The instant at which each sender's day passes the limit, given its totals before the batch."""
+    """The instant at which each sender's day passes the limit, given its earlier totals."""
     instants = payments.groupBy(*_SENDER_DAY, "volume_before", "rows_before", "recu_le").agg(
         F.sum("montant_fcfa").alias("amount"), F.count("*").alias("n")
     )

@@ -19,7 +19,8 @@ from cauriflow.sources.table_set import Update
 from cauriflow.star.build import extend_dimensions
 from cauriflow.star.dimensions import checked_regions, labels_of
 from cauriflow.star.model import Star, fact_slice
-from cauriflow.streaming.feed import LARGE_STATE, Feed, StreamJob, await_all
+from cauriflow.streaming.feed import Feed
+from cauriflow.streaming.job import LARGE_STATE, StreamJob, await_all
 from cauriflow.streaming.replays import replay
 
 CLEAN_STAGE = "transactions_propres"
@@ -54,7 +55,10 @@ def start_deduplication(job: StreamJob, feed: Feed) -> list[StreamingQuery]:
 
 
 def start_star_load(
-    job: StreamJob, feed: Feed, regions: DataFrame, on_published: Callable[[int], None] | None = None
+    job: StreamJob,
+    feed: Feed,
+    regions: DataFrame,
+    on_published: Callable[[int], None] | None = None,
 ) -> list[StreamingQuery]:
     """Append arriving transactions to the star, each batch together with its new members."""
     regions = checked_regions(regions)
@@ -107,7 +111,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
             return start_star_load(job, feed, regions)
         return []
 
-    star = Star(replay(start_with_drill, read_raw(spark, data_dir)).tables.current().read)
+    star = Star.in_tables(replay(start_with_drill, read_raw(spark, data_dir)).tables)
     return star.labelled_facts().select(
         "id_transaction", "montant_fcfa", "statut", "nom_operateur", "jour", "nom_zone", "region"
     )

@@ -17,7 +17,8 @@ from cauriflow.plans.cleaning import clean
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 from cauriflow.sources.table_set import TableSet, slices_of
-from cauriflow.streaming.feed import EVENT_TIME, LARGE_STATE, NO_IDLE_BATCHES, Feed, StreamJob
+from cauriflow.streaming.feed import EVENT_TIME, Feed
+from cauriflow.streaming.job import LARGE_STATE, NO_IDLE_BATCHES, StreamJob
 from cauriflow.streaming.replays import replay
 
 MAX_LATENESS_SECONDS = 48 * HOUR
