@@ -9,6 +9,7 @@ from pathlib import Path
 
 from cauriflow.errors import ConcurrentRunError, DataError, RetriesExhaustedError, SettingError
 from cauriflow.jobs import JOB_PACKAGES, all_jobs, jobs_in, purpose
+from cauriflow.plans.arrivals import stamp_arrival
 from cauriflow.plans.daily_run import SOURCE_FORMATS, DailyRun
 from cauriflow.plans.loading import FLAT_TABLE
 from cauriflow.session import get_session
@@ -49,7 +50,7 @@ def daily(options: argparse.Namespace) -> None:
         report=options.report,
         warehouse=options.warehouse,
         table=options.table,
-        run_time=options.run_time or datetime.now(),
+        run_time=options.run_time,
         time_format=options.time_format,
         strict=options.strict,
     )
@@ -73,7 +74,7 @@ def upsert_facts(options: argparse.Namespace) -> None:
     """Merge further transactions into a stored star."""
     spark = get_session()
     regions = spark.read.parquet(options.regions) if options.regions else None
-    transactions = spark.read.parquet(options.transactions)
+    transactions = stamp_arrival(spark.read.parquet(options.transactions), options.run_time)
     maintenance.upsert_facts(TableSet(spark, options.star), transactions, options.run, regions)
 
 
@@ -110,6 +111,7 @@ def superseded(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cauriflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    run_time = {"type": datetime.fromisoformat, "default": datetime.now()}
 
     def command(action, **required: str) -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
@@ -143,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--table", default=FLAT_TABLE)
     own.add_argument("--source-format", choices=SOURCE_FORMATS, default="csv")
     own.add_argument("--time-format", help="Spark pattern of date_heure, if it is not the usual")
-    own.add_argument("--run-time", type=datetime.fromisoformat, help="by default now")
+    own.add_argument("--run-time", **run_time, help="its day names the run; by default now")
     own.add_argument("--strict", action="store_true", help="stop at an unreadable line or time")
 
     own = command(ingest, source="folder in which CSV files arrive", folder="folder of the job")
@@ -153,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     command(build_star, **tables, regions="Parquet lookup from zone to region")
     own = command(upsert_facts, **tables, run="name under which rows without an id are set aside")
     own.add_argument("--regions", help="Parquet lookup that gives new zones their region")
+    own.add_argument("--run-time", **run_time, help="arrival of a table without recu_le")
     command(merge_statuses, notices="Parquet table of notices", star=_STAR_HELP)
 
     own = reading_a_star(command(sql_reports, output="folder for one table per statement"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.concurrency import concurrently
+from cauriflow.operators.joins import Measured
 from cauriflow.plans.cleaning import successes
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
@@ -14,6 +15,7 @@ SEGMENTS = 5
 
 _CELLS_PER_DEVIATION = 16
 _CELLS_PER_TASK = 20_000
+_FEW_CELLS = 100
 _SEEDS = (1, 2, 3)
 
 
@@ -35,9 +37,24 @@ def _standardized(axis: Column, mean: float | None, deviation: float | None) ->
     return (axis - round(mean, 9)) / deviation if deviation else F.lit(0.0)
 
 
-def _best_clustering(grid: DataFrame, segments: int) -> KMeansModel:
+def _best_clustering(cells: Measured, segments: int) -> KMeansModel:
+    """The best of several starts. The cells are laid out by content, which makes it repeatable."""
+    grid = (
+        cells.rows.repartition(cells.count // _CELLS_PER_TASK + 1, "features")
+        .sortWithinPartitions("features")
+        .withColumn("features", array_to_vector("features"))
+    )
+    settings = {
+        "k": min(segments, cells.count),
+        # On very few cells the default start may find too few centres, and Spark then fails.
+        "initMode": "k-means||" if cells.count > _FEW_CELLS else "random",
+        "weightCol": "senders",
+        "maxIter": 50,
+        "tol": 2e-3,
+    }
+
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="senders", maxIter=50, tol=2e-3).fit(grid)
+        return KMeans(seed=seed, **settings).fit(grid)
 
     fits = concurrently(grid.sparkSession, fit, _SEEDS).values()
     return min(fits, key=lambda model: round(model.summary.trainingCost, 3))
@@ -49,8 +66,7 @@ def segment_senders(
     """Cluster the standardized profiles with k-means and give each sender its nearest centre.
 
     The centres are fitted to the counts of senders in the cells of a fine grid, so the iterations
-    cost the same for any number of senders. The cells are laid out by their content alone, which
-    makes the result repeatable.
+    cost the same for any number of senders.
     """
     axes = {
         "often": F.log("nb_lignes"),
@@ -66,9 +82,7 @@ def segment_senders(
     )
     if cells.count < 2:
         return profiles.rows.withColumn("segment", F.lit(0))
-    tasks = cells.count // _CELLS_PER_TASK + 1
-    grid = cells.rows.repartition(tasks, "features").sortWithinPartitions("features")
-    model = _best_clustering(grid.withColumn("features", array_to_vector("features")), segments)
+    model = _best_clustering(cells, segments)
     features = array_to_vector(F.array(*point))
     assigned = model.transform(profiles.rows.withColumn("features", features))
     return assigned.select(*profiles.rows.columns, F.col("prediction").alias("segment"))

@@ -91,8 +91,13 @@ def clean(transactions: DataFrame) -> DataFrame:
 
 
 def dated(transactions: DataFrame) -> DataFrame:
-    """The clean rows that have a valid payment time."""
-    return clean(transactions).where(F.col("date_heure").isNotNull())
+    """The clean rows that have a valid payment time.
+
+    Spark copies a column's expression into every filter on it. Passing the time through a
+    generator of one row prevents that, so the text is parsed once.
+    """
+    parsed = transactions.withColumn("date_heure", F.explode(F.array(payment_time(transactions))))
+    return clean(parsed.where(F.col("date_heure").isNotNull()))
 
 
 def successes(transactions: DataFrame) -> DataFrame:

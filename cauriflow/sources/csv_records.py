@@ -1,5 +1,6 @@
 """Typed transactions from numbered CSV lines, each file read by its own header."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,11 +124,8 @@ def _fault(amount: Column, fee: Column) -> Column:
     )
 
 
-def _record(fields: dict[str, Column]) -> Column:
-    """The text fields as one struct, in which missing-value tokens are null."""
-    tokens = [F.lit(token) for token in MISSING_VALUE_TOKENS]
-    present = {name: F.when(~text.isin(tokens), text) for name, text in fields.items()}
-    return F.struct(*aliased(present)).alias("record")
+def _unless_missing(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_VALUE_TOKENS), text)
 
 
 @dataclass(frozen=True)
@@ -138,14 +136,16 @@ class ParsedLines:
     faults: DataFrame
 
 
-def _sort_out(split: DataFrame, scratch: Scratch) -> ParsedLines:
-    """Type each `record`, or keep its `line` if that fails or the line is `overfull`."""
-    amount, fee = F.col("record.montant_fcfa"), F.col("record.frais_fcfa")
-    typed = (
-        F.col("record")
-        .withField("montant_fcfa", _whole_number(amount))
-        .withField("frais_fcfa", fee.try_cast("double"))
-    )
+def _sort_out(split: DataFrame, columns: Iterable[str], scratch: Scratch) -> ParsedLines:
+    """Type the array `values` as `columns`, or keep the `line` if that fails or it is `overfull`.
+
+    The fields come as one array because an expression per column makes Spark generate a method
+    too long for the JVM to compile.
+    """
+    fields = {column: F.col("values")[index] for index, column in enumerate(columns)}
+    amount, fee = fields["montant_fcfa"], fields["frais_fcfa"]
+    numbers = {"montant_fcfa": _whole_number(amount), "frais_fcfa": fee.try_cast("double")}
+    typed = F.struct(*aliased(fields | numbers))
     sound = F.col("raison").isNull()
     # Keeping the outcome lets both results share one pass of the parser.
     outcomes = scratch.keep(
@@ -176,16 +176,12 @@ def parse_lines(lines: DataFrame, scratch: Scratch) -> ParsedLines:
     )
     filled = lookup_join(lines.where(~is_blank("ligne")), layouts, "nom_fichier", "inner")
     data_lines = filled.where(F.col("num_ligne") > F.col("num_entete"))
-    fields = {
-        column: F.get("champs", F.col("places")[index])
-        for index, column in enumerate(columns.values())
-    }
     split = split_fields(data_lines, F.col("ligne"), headers.metrics["width"] or 0).select(
-        _record(fields),
+        F.transform("places", lambda at: _unless_missing(F.get("champs", at))).alias("values"),
         F.struct(*lines.columns).alias("line"),
         (F.col("champs").isNull() | (F.size("champs") > F.col("width"))).alias("overfull"),
     )
-    return _sort_out(split, scratch)
+    return _sort_out(split, columns.values(), scratch)
 
 
 def parse_multiline_files(spark: SparkSession, folder: str, scratch: Scratch) -> ParsedLines:
@@ -210,7 +206,7 @@ def parse_multiline_files(spark: SparkSession, folder: str, scratch: Scratch) ->
         F.lit(None).cast("long").alias("num_ligne"),
         F.to_csv(F.struct(*delivered.values()), _DIALECT).alias("ligne"),
     )
-    split = texts.select(
-        _record(absent | delivered), line.alias("line"), F.lit(False).alias("overfull")
-    )
-    return _sort_out(split, scratch)
+    fields = absent | delivered
+    values = F.transform(F.array(*fields.values()), _unless_missing)
+    split = texts.select(values.alias("values"), line.alias("line"), F.lit(False).alias("overfull"))
+    return _sort_out(split, fields, scratch)

@@ -18,7 +18,7 @@ from cauriflow.functions.times import (
 )
 from cauriflow.operators.joins import lookup_join
 from cauriflow.operators.ordered import Running, cumulate
-from cauriflow.plans.cleaning import clean, successes
+from cauriflow.plans.cleaning import clean, dated_successes
 from cauriflow.schemas import CANCELLED, FAILURE, NOTICES, SUCCESS
 from cauriflow.sources.parquet import read_raw, read_table
 from cauriflow.sources.scratch import Scratch
@@ -72,6 +72,8 @@ def start_pending_timeouts(job: StreamJob, payments: Feed, notices: Feed) -> lis
 
     A row is reported when both feeds have passed its deadline, so either may run ahead.
     """
+    for feed in (payments, notices):
+        feed.repeat_announcement()
     pending = clean(payments.stream().where(is_pending() & has_id())).select(
         "id_transaction", "operateur", "montant_fcfa", "recu_le"
     )
@@ -148,7 +150,7 @@ def start_limit_alerts(
     function would pull all of a bulk payer's rows through one Python worker.
     """
     payments = (
-        successes(feed.stream())
+        dated_successes(feed.stream())
         .where(is_in_time() & F.col("id_expediteur").isNotNull())
         .select("id_expediteur", day_of("date_heure").alias("jour"), "recu_le", "montant_fcfa")
     )

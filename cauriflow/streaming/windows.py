@@ -13,7 +13,7 @@ from cauriflow.functions.measures import activity, is_failure
 from cauriflow.functions.numeric import percent
 from cauriflow.functions.times import HOUR, as_local_time, duration, month_label
 from cauriflow.operators.joins import null_safe_join
-from cauriflow.plans.cleaning import clean
+from cauriflow.plans.cleaning import clean, dated
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 from cauriflow.sources.table_set import TableSet, slices_of
@@ -46,7 +46,7 @@ def is_in_time() -> Column:
 
 def _timely_payments(feed: Feed, *required: str) -> DataFrame:
     """The clean rows that are in time and have the `required` columns, with their watermark."""
-    payments = clean(feed.stream()).where(is_in_time()).dropna(subset=list(required))
+    payments = dated(feed.stream()).where(is_in_time()).dropna(subset=list(required))
     return feed.watermarked(payments, "date_heure", MAX_LATENESS_SECONDS)
 
 
