@@ -17,6 +17,7 @@ DAILY_RUN_HOUR = 6
 
 
 def activity_by_hour(transactions: DataFrame) -> DataFrame:
+    """Rows, successful volume and failure rate per hour of day and kind of day."""
     hours = dated(transactions).groupBy("est_weekend", "heure").agg(*activity())
     return hours.select(
         "est_weekend",
@@ -29,7 +30,10 @@ def activity_by_hour(transactions: DataFrame) -> DataFrame:
 
 
 def mix_by_type(transactions: DataFrame) -> DataFrame:
-    """Volume and fees are those of successful payments; the shares are of their month."""
+    """Each payment type's figures per month.
+
+    Volume and fees are those of successful payments; the shares are of their month.
+    """
     types = (
         dated(transactions)
         .groupBy(month_start("date_heure").alias("month"), "type_transaction")
@@ -48,7 +52,10 @@ def mix_by_type(transactions: DataFrame) -> DataFrame:
 
 
 def fees_by_band(raw: DataFrame) -> DataFrame:
-    """Needs raw rows, because cleaning makes a missing fee look like a free payment."""
+    """Fee totals of successful payments per operator and amount band.
+
+    Needs raw rows, because cleaning makes a missing fee look like a free payment.
+    """
     amount, fees, volume_fcfa = map(F.col, ("montant_fcfa", "frais_total_fcfa", "volume_fcfa"))
     band = F.greatest(*(F.when(amount >= bound, bound) for bound in AMOUNT_BANDS)).cast("long")
     bands = (
@@ -76,13 +83,17 @@ def fees_by_band(raw: DataFrame) -> DataFrame:
 
 
 def percentiles_by_type(transactions: DataFrame) -> DataFrame:
+    """Exact percentiles of successful amounts per operator and payment type."""
     positions = {"p25": 25, "p50": 50, "p75": 75, "p95": 95, "p99": 99, "montant_max": 100}
     keys = ["operateur", "type_transaction"]
     return exact_percentiles(successes(transactions), keys, "montant_fcfa", **positions)
 
 
 def restatements(transactions: DataFrame, run_hour: int = DAILY_RUN_HOUR) -> DataFrame:
-    """A row is late if it arrives at or after `run_hour` on the day after its payment."""
+    """Each payment day's volume without and with its late rows.
+
+    A row is late if it arrives at or after `run_hour` on the day after its payment.
+    """
     day = day_of("date_heure")
     on_time = F.col("recu_le") < day.cast("timestamp_ntz") + duration(DAY + run_hour * HOUR)
     initial, final = volume(is_success() & F.col("on_time")), volume(is_success())
@@ -102,25 +113,43 @@ def restatements(transactions: DataFrame, run_hour: int = DAILY_RUN_HOUR) -> Dat
 
 
 def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, volume and failure rate by hour of day, on weekdays and at weekends."""
+    """Load, volume and failure rate by hour of day, on weekdays and at weekends.
+
+    An hour's share is of all weekday rows or of all weekend rows. Rows of any status are counted;
+    the volume is the successful one.
+    """
     return activity_by_hour(read_raw(spark, data_dir))
 
 
 def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each type of payment contributes to volume and to fee income, month by month."""
+    """What each type of payment contributes to volume and to fee income, month by month.
+
+    Types differ widely in price, so a type's two shares show where income really comes from.
+    """
     return mix_by_type(read_raw(spark, data_dir))
 
 
 def fee_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fee income and effective fee rate of successful payments per operator and amount band."""
+    """Fee income and effective fee rate of successful payments per operator and amount band.
+
+    `tranche_min` is the band's lower bound. The last two columns count the rows that make the
+    figures doubtful: those without a fee, and those whose fee exceeds the amount.
+    """
     return fees_by_band(read_raw(spark, data_dir))
 
 
 def amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of successful amounts per operator and type, where means would mislead."""
+    """Exact percentiles of successful amounts per operator and type, where means would mislead.
+
+    Nothing is interpolated, so every figure is an amount that was really paid.
+    """
     return percentiles_by_type(read_raw(spark, data_dir))
 
 
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each day's volume changed after the next morning's run because rows came late."""
+    """How each day's volume changed after the next morning's run because rows came late.
+
+    The initial volume is what the 06:00 run could see. `complet_le` is when the day's last row
+    arrived.
+    """
     return restatements(read_raw(spark, data_dir))

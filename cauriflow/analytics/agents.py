@@ -20,7 +20,10 @@ TOP_AGENTS = 3
 
 
 def leading_agents(transactions: DataFrame, ranks: int = TOP_AGENTS) -> DataFrame:
-    """Agents that tie for a listed rank all stay."""
+    """The agents with most successful volume per sender zone and month.
+
+    Agents that tie for a listed rank all stay.
+    """
     market = ["month", "zone_expediteur"]
     agents = (
         dated_successes(transactions)
@@ -47,10 +50,11 @@ def leading_agents(transactions: DataFrame, ranks: int = TOP_AGENTS) -> DataFram
 def volume_by_licence(
     transactions: DataFrame, change_log: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """Each payment counts under the register entry that was in effect when it was made.
+    """Successful payments per month, licence state and agent category.
 
-    The exact time matters only in months in which the agent's entry changed. All other payments
-    are totalled per agent and month before they meet the register.
+    Each payment counts under the register entry that was in effect when it was made. The exact time
+    matters only in months in which the agent's entry changed. All other payments are totalled per
+    agent and month before they meet the register.
     """
     has_agent = F.col("id_agent") != NO_AGENT
     register = scratch.keep(effective_changes(change_log.where(has_agent)).drop("nom_zone"))
@@ -119,16 +123,28 @@ def float_needs(transactions: DataFrame) -> DataFrame:
 
 
 def top_agents_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three agents with the greatest successful volume in each sender zone and month."""
+    """The three agents with the greatest successful volume in each sender zone and month.
+
+    Payments without an agent or a sender zone are left out, also of the total on which the shares
+    rest.
+    """
     return leading_agents(read_raw(spark, data_dir))
 
 
 def agent_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly volume by agent category and licence state, which exposes unlicensed trade."""
+    """Monthly volume by agent category and licence state, which exposes unlicensed trade.
+
+    `etat` is `actif` or `inactif` by the register at the time of the payment, `non_inscrit` if the
+    agent was not yet in it, and `sans_agent` if no agent took part.
+    """
     change_log = read_table(spark, data_dir, AGENT_LOG)
     return volume_by_licence(read_raw(spark, data_dir), change_log, Scratch(spark, "licences"))
 
 
 def agent_float_needs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cash and electronic money that each agent needs to turn no customer away."""
+    """The cash and electronic money that each agent needs to turn no customer away.
+
+    The needs come from the lowest and highest point that the agent's till reached within any day of
+    the month.
+    """
     return float_needs(read_raw(spark, data_dir))

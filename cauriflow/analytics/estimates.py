@@ -50,6 +50,7 @@ def active_senders(sketches: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
 
 
 def amount_quantiles(star: Star) -> DataFrame:
+    """Quantile sketches per month and operator, merged from one per task."""
     months = star.dimension("id_date").select("id_date", month_label("jour").alias("annee_mois"))
     facts = star.facts.where(is_success() & F.col("montant_fcfa").isNotNull())
     facts = facts.select("id_date", "id_operateur", "montant_fcfa")
@@ -105,21 +106,36 @@ def operator_overlaps(transactions: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sender sketches and estimate each operator's daily and 30-day active senders."""
+    """Store daily sender sketches and estimate each operator's daily and 30-day active senders.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged. The standard error
+    is under 1%.
+    """
     path = Scratch(spark, "active-senders").path("sketches")
     return active_senders(write_table(daily_sender_sketches(read_raw(spark, data_dir)), path).rows)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of successful amounts per month and operator."""
+    """The estimated median and upper percentiles of successful amounts per month and operator.
+
+    Each figure is a real amount whose position is off by at most one in `QUANTILE_ACCURACY` of its
+    group.
+    """
     return amount_quantiles(Star.in_folder(spark, data_dir))
 
 
 def heavy_hitter_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few wallets, such as billers, that receive at least one payment in two hundred."""
+    """The few wallets, such as billers, that receive at least one payment in two hundred.
+
+    They are found from a sketch in one pass, without counting every wallet. `nb_total` is the exact
+    number of payments with a recipient.
+    """
     return heavy_recipients(read_raw(spark, data_dir))
 
 
 def approx_operator_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of senders that each pair of operators has in common."""
+    """The estimated number of senders that each pair of operators has in common.
+
+    Every pair has a row, also one that shares nobody. `nb_union` is the senders who used either.
+    """
     return operator_overlaps(read_raw(spark, data_dir), Scratch(spark, "operator-overlap"))

@@ -33,7 +33,10 @@ def corridors(transactions: DataFrame) -> DataFrame:
 
 
 def net_flows(transactions: DataFrame) -> DataFrame:
-    """A missing zone on either side counts as the unknown zone, so each month balances to 0."""
+    """What each zone sends, receives and keeps per month.
+
+    A missing zone on either side counts as the unknown zone, so each month balances to 0.
+    """
     flows = (
         dated_successes(transactions)
         .fillna({_FROM: UNKNOWN_ZONE})
@@ -62,10 +65,17 @@ def net_flows(transactions: DataFrame) -> DataFrame:
 
 
 def inter_city_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful volume between zones, with each corridor's share, rank and return flow."""
+    """Successful volume between zones, with each corridor's share, rank and return flow.
+
+    Share and rank compare the corridors that leave the same zone.
+    """
     return corridors(read_raw(spark, data_dir))
 
 
 def zone_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which zones gain or lose money, month by month and in total."""
+    """Which zones gain or lose money, month by month and in total.
+
+    The balance is incoming minus outgoing volume. Payments within a zone are shown apart and do not
+    move it.
+    """
     return net_flows(read_raw(spark, data_dir))

@@ -102,7 +102,10 @@ def hotspots(transactions: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def recoveries(transactions: DataFrame, within: int = RETRY_SECONDS) -> DataFrame:
-    """A failure is recovered if the same payment succeeds, with any operator, soon afterwards."""
+    """Failures per operator, recovered or lost.
+
+    A failure is recovered if the same payment succeeds, with any operator, soon afterwards.
+    """
     payment = ["id_expediteur", "id_beneficiaire", "montant_fcfa"]
 
     def timed(rows: DataFrame) -> DataFrame:
@@ -127,7 +130,10 @@ def recoveries(transactions: DataFrame, within: int = RETRY_SECONDS) -> DataFram
 
 
 def resolutions(transactions: DataFrame, notices: DataFrame) -> DataFrame:
-    """A pending payment's outcome is the first success or failure notice issued from then on."""
+    """Pending payments per operator, by outcome.
+
+    A pending payment's outcome is the first success or failure notice issued from then on.
+    """
     pending = (
         dated(transactions.where(is_pending() & has_id()))
         .groupBy("id_transaction", "operateur")
@@ -155,7 +161,10 @@ def resolutions(transactions: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def reversals(transactions: DataFrame, notices: DataFrame) -> DataFrame:
-    """A payment delivered as a success is reversed if its last issued notice takes that back."""
+    """Successes per month and operator, and how many were reversed.
+
+    A payment delivered as a success is reversed if its last issued notice takes that back.
+    """
     paid = (
         dated(transactions.where(is_success() & has_id()))
         .groupBy("id_transaction", "operateur")
@@ -178,25 +187,44 @@ def reversals(transactions: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def operator_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which an operator's payments mostly failed, and what they cost."""
+    """The periods in which an operator's payments mostly failed, and what they cost.
+
+    An hour is bad if at least two payments, and at least half, failed. A period runs over
+    consecutive bad hours and ends just before `fin`.
+    """
     return outages(read_raw(spark, data_dir), Scratch(spark, "outages"))
 
 
 def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of operator, type, zone and hour that fail far more often than usual."""
+    """The combinations of operator, type, zone and hour that fail far more often than usual.
+
+    A null column matches any value. A pattern needs 30 payments to be reported, and `facteur` is
+    its failure rate over the general one.
+    """
     return hotspots(read_raw(spark, data_dir), Scratch(spark, "hotspots"))
 
 
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per operator, the failures that a retry made good and the volume that was really lost."""
+    """Per operator, the failures that a retry made good and the volume that was really lost.
+
+    A retry is a successful payment of the same amount between the same wallets, 1 to 600 seconds
+    later.
+    """
     return recoveries(read_raw(spark, data_dir))
 
 
 def pending_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per operator, how many pending payments settle, fail or stay open, and how fast."""
+    """Per operator, how many pending payments settle, fail or stay open, and how fast.
+
+    The delays are the seconds from the payment to the issue of its outcome.
+    """
     return resolutions(read_raw(spark, data_dir), read_table(spark, data_dir, NOTICES))
 
 
 def payment_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and operator, the reported successes that a later notice took back."""
+    """Per month and operator, the reported successes that a later notice took back.
+
+    Reports made before such a notice have overstated the volume. `delai_max_s` shows how long a
+    success can stay in doubt.
+    """
     return reversals(read_raw(spark, data_dir), read_table(spark, data_dir, NOTICES))

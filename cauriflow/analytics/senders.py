@@ -39,7 +39,10 @@ def _sender_months(first: int, last: int) -> WindowSpec:
 
 
 def cohort_retention(transactions: DataFrame) -> DataFrame:
-    """A sender's cohort is the month of its first successful payment; it may pause and return."""
+    """Active senders and their volume per cohort and age.
+
+    A sender's cohort is the month of its first successful payment; it may pause and return.
+    """
     age = month_number("month") - month_number("first")
     active = (
         _monthly_volumes(transactions)
@@ -167,25 +170,43 @@ def concentration(transactions: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def sender_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new senders are active in the months that follow."""
+    """How many of each month's new senders are active in the months that follow.
+
+    `anciennete_mois` counts calendar months since the cohort's own, in which retention is 100.
+    """
     return cohort_retention(read_raw(spark, data_dir))
 
 
 def operator_switching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The senders who keep, change or leave their main operator from month to month."""
+    """The senders who keep, change or leave their main operator from month to month.
+
+    The main operator is the one through which a sender moved most. These moves explain changes in
+    market share.
+    """
     return operator_moves(read_raw(spark, data_dir))
 
 
 def sender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All senders ranked by successful volume, to show how few carry the business."""
+    """All senders ranked by successful volume, to show how few carry the business.
+
+    `part_cumulee` is the fraction of all volume that comes from senders with at least this much.
+    Tied senders share it and their rank.
+    """
     return concentration(read_raw(spark, data_dir), Scratch(spark, "concentration"))
 
 
 def volume_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in volume, split by new, returning, continuing and lost senders."""
+    """Each month's change in volume, split by new, returning, continuing and lost senders.
+
+    It tells growth from winning customers apart from growth in what each of them sends.
+    """
     return growth_sources(read_raw(spark, data_dir))
 
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wages, bills and other payments in a steady rhythm, with the day the next one is due."""
+    """Wages, bills and other payments in a steady rhythm, with the day the next one is due.
+
+    A rhythm needs four payment days at least five days apart, with the longest gap at most 35%
+    above the shortest.
+    """
     return steady_rhythms(read_raw(spark, data_dir))

@@ -12,16 +12,32 @@ from cauriflow.jobs import JOB_PACKAGES, all_jobs, jobs_in, purpose
 from cauriflow.plans.arrivals import stamp_arrival
 from cauriflow.plans.daily_run import SOURCE_FORMATS, DailyRun
 from cauriflow.plans.loading import FLAT_TABLE
+from cauriflow.schemas import NOTICES, RAW, TABLE_SCHEMAS
 from cauriflow.session import get_session
 from cauriflow.sources.table_set import TableSet
 from cauriflow.sources.warehouse import ADDRESS_VARIABLE, connect
 from cauriflow.star import build, maintenance, publishing
 from cauriflow.star.model import Star
-from cauriflow.streaming.ingestion import start_csv_ingestion
+from cauriflow.streaming import alerts, ingestion, summaries, windows
+from cauriflow.streaming.feed import Feed
 from cauriflow.streaming.job import StreamJob, await_all
 
 _WAREHOUSE_HELP = f"'jdbc:...' or 'catalog:DATABASE'; by default ${ADDRESS_VARIABLE}"
 _STAR_HELP = "folder of the stored star"
+_INTERVAL_HELP = "keep running and look this often, such as '1 minute'"
+
+# Each streaming job, and the option that names its second input.
+_STREAMS = {
+    "deduplicate": (ingestion.start_deduplication, None),
+    "star-load": (ingestion.start_star_load, "regions"),
+    "running-report": (summaries.start_running_report, None),
+    "region-leaderboard": (summaries.start_region_leaderboard, "regions"),
+    "hourly-volume": (windows.start_hourly_volume, None),
+    "failure-alerts": (windows.start_failure_alerts, None),
+    "sender-sessions": (windows.start_sender_sessions, None),
+    "limit-alerts": (alerts.start_limit_alerts, None),
+    "pending-timeouts": (alerts.start_pending_timeouts, "notices"),
+}
 
 
 def list_jobs(options: argparse.Namespace) -> None:
@@ -60,7 +76,30 @@ def daily(options: argparse.Namespace) -> None:
 def ingest(options: argparse.Namespace) -> None:
     """Clean the CSV files that have arrived since the last call."""
     job = StreamJob(get_session(), options.folder, options.interval)
-    await_all(start_csv_ingestion(job, options.source))
+    await_all(ingestion.start_csv_ingestion(job, options.source))
+
+
+def deliver(options: argparse.Namespace) -> None:
+    """Add a Parquet table of payments or notices to a live feed."""
+    rows = get_session().read.parquet(options.rows)
+    feed = Feed(rows.sparkSession, options.feed, rows.schema)
+    feed.deliver(rows)
+    if options.sent_until:
+        feed.announce(options.sent_until.isoformat())
+
+
+def stream(options: argparse.Namespace) -> None:
+    """Start or resume a streaming job on the payment feed."""
+    spark = get_session()
+    start, needed = _STREAMS[options.job]
+    inputs = [Feed(spark, options.feed, TABLE_SCHEMAS[RAW])]
+    if needed and not getattr(options, needed):
+        raise SettingError(f"{options.job} needs --{needed}")
+    if needed == "regions":
+        inputs.append(spark.read.parquet(options.regions))
+    elif needed == "notices":
+        inputs.append(Feed(spark, options.notices, TABLE_SCHEMAS[NOTICES]))
+    await_all(start(StreamJob(spark, options.folder, options.interval), *inputs))
 
 
 def build_star(options: argparse.Namespace) -> None:
@@ -84,6 +123,13 @@ def merge_statuses(options: argparse.Namespace) -> None:
     maintenance.merge_statuses(TableSet(spark, options.star), spark.read.parquet(options.notices))
 
 
+def load_star(options: argparse.Namespace) -> None:
+    """Replace the star's four tables in the warehouse by those of a stored star."""
+    spark = get_session()
+    warehouse = connect(spark, options.warehouse)
+    publishing.load_star(Star.in_tables(TableSet(spark, options.star)), warehouse)
+
+
 def _chosen_star(options: argparse.Namespace) -> Star:
     spark = get_session()
     if options.star:
@@ -149,7 +195,15 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--strict", action="store_true", help="stop at an unreadable line or time")
 
     own = command(ingest, source="folder in which CSV files arrive", folder="folder of the job")
-    own.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
+    own.add_argument("--interval", help=_INTERVAL_HELP)
+
+    own = command(deliver, rows="Parquet table to add", feed="folder of the feed")
+    own.add_argument("--sent-until", type=datetime.fromisoformat, help="nothing earlier will come")
+    own = command(stream, feed="folder of the payment feed", folder="folder of the job")
+    own.add_argument("job", choices=_STREAMS)
+    own.add_argument("--regions", help="Parquet lookup from zone to region")
+    own.add_argument("--notices", help="folder of the notice feed")
+    own.add_argument("--interval", help=_INTERVAL_HELP)
 
     tables = {"transactions": "Parquet table of transactions", "star": _STAR_HELP}
     command(build_star, **tables, regions="Parquet lookup from zone to region")
@@ -157,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--regions", help="Parquet lookup that gives new zones their region")
     own.add_argument("--run-time", **run_time, help="arrival of a table without recu_le")
     command(merge_statuses, notices="Parquet table of notices", star=_STAR_HELP)
+    command(load_star, star=_STAR_HELP).add_argument("--warehouse", help=_WAREHOUSE_HELP)
 
     own = reading_a_star(command(sql_reports, output="folder for one table per statement"))
     own.add_argument("--script", type=Path, help="by default the five standard reports")

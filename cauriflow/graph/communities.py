@@ -70,7 +70,10 @@ def _sweep(edges: Measured, members: Measured, hubs: HotKeys, seed: int) -> Data
 
 
 def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each edge has weight 1 and no direction. Levels are added while they raise modularity."""
+    """Every node of the edges with its community and that community's size.
+
+    Each edge has weight 1 and no direction. Levels are added while they raise modularity.
+    """
     graph = _keep_edges(both_ways(edges).withColumn("weight", F.lit(1)), scratch)
     singletons = _keep_singletons(graph, scratch)
     levels: list[Measured] = []
@@ -80,7 +83,9 @@ def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
         members = singletons
         for sweep in range(SWEEPS_PER_LEVEL):
             seed = len(levels) * SWEEPS_PER_LEVEL + sweep
-            members = scratch.keep(_sweep(graph, members, hubs, seed))
+            previous, members = members, scratch.keep(_sweep(graph, members, hubs, seed))
+            if previous is not singletons:
+                scratch.release(previous)
         coarse = _keep_edges(between_groups(graph.rows, members, hubs), scratch)
         coarse_singletons = _keep_singletons(coarse, scratch)
         gain = _modularity(coarse, coarse_singletons) - _modularity(graph, singletons)
@@ -92,5 +97,9 @@ def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def wallet_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wallet with its community in the transfer network, and that community's size."""
+    """Every wallet with its community in the transfer network, and that community's size.
+
+    Wallets are tied by the number of transfers between them. A community is named after its
+    smallest wallet.
+    """
     return find_communities(transfers(read_raw(spark, data_dir)), Scratch(spark, "communities"))

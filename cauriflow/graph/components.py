@@ -43,5 +43,8 @@ def connected_groups(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def wallet_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wallet with the group that transfers connect it to, and that group's size."""
+    """Every wallet with the group that transfers connect it to, and that group's size.
+
+    The direction of a transfer does not matter. A group is named after its smallest wallet.
+    """
     return connected_groups(transfers(read_raw(spark, data_dir)), Scratch(spark, "components"))

@@ -92,5 +92,9 @@ def three_cycles(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def transfer_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rings of three wallets, with their total volume and the part that went full circle."""
+    """All rings of three wallets, with their total volume and the part that went full circle.
+
+    Money flows from `id_a`, the smallest of the three, to `id_b`, to `id_c` and back, at any time.
+    A ring that also runs the other way has two rows.
+    """
     return three_cycles(transfers(read_raw(spark, data_dir)), Scratch(spark, "cycles"))

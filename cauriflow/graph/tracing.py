@@ -51,7 +51,7 @@ def _next_movements(
     near = lookup_join(movements, in_reach, _WALLET_PERIOD, "left_semi", hot)
     funded = least_preceding(near, arrivals.rows, "wallet", "id_origine", within)
     fresh = funded.join(visited, list(_WALLET_SECOND), "left_anti")
-    return near.join(fresh, list(_WALLET_SECOND))
+    return near.distinct().join(fresh, list(_WALLET_SECOND))
 
 
 def trace_funds(
@@ -71,12 +71,16 @@ def trace_funds(
         # A fraud is reached by its id; other movements of its wallet and second may still follow.
         visited = scratch.read_together(levels).where(F.col("profondeur") > 0)
         found = _next_movements(movements.rows, levels[-1], visited, within, hot)
-        levels.append(scratch.keep(found.distinct().withColumn("profondeur", F.lit(len(levels)))))
+        levels.append(scratch.keep(found.withColumn("profondeur", F.lit(len(levels)))))
     reached = scratch.read_together(levels).select("id_transaction", "profondeur", "id_origine")
     return least_rows(reached, ["id_transaction"], ["profondeur", "id_origine"])
 
 
 def fraud_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transfer and withdrawal that money from a confirmed fraud may have passed through."""
+    """Every transfer and withdrawal that money from a confirmed fraud may have passed through.
+
+    `profondeur` is the number of steps from the nearest fraud, `id_origine`. A step is a wallet
+    sending within a day of receiving; a withdrawal ends the trail.
+    """
     investigations = read_table(spark, data_dir, INVESTIGATIONS)
     return trace_funds(read_raw(spark, data_dir), investigations, Scratch(spark, "funds-trace"))

@@ -72,7 +72,10 @@ def score_anomalies(transactions: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean transaction scored by how unusual its amount, fee, hour, zones and agent are."""
+    """Every clean transaction scored by how unusual its amount, fee, hour, zones and agent are.
+
+    A higher `score` is more unusual, and `cause` names the aspect that adds most to it.
+    """
     scored = score_anomalies(read_raw(spark, data_dir), Scratch(spark, "anomalies"))
     surprises = [f"surprise_{name}" for name in _aspects()]
     return scored.select("id_transaction", "recu_le", "montant_fcfa", "score", "cause", *surprises)

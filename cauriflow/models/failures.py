@@ -47,7 +47,11 @@ def predict_failures(model: PipelineModel, transactions: DataFrame) -> DataFrame
 
 
 def failure_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the model on earlier payments; return later ones with outcome and chance."""
+    """Train and save the model on earlier payments; return later ones with outcome and chance.
+
+    Only payments that succeeded or failed take part. The returned ones arrived from `TRAINING_END`
+    on, so they show how the model does on rows it has not seen.
+    """
     settled = read_raw(spark, data_dir).where(is_success() | is_failure())
     earlier = received_before(TRAINING_END)
     model = train_failure_model(settled.where(earlier), Scratch(spark, "failures").path("model"))

@@ -25,6 +25,7 @@ _DAYS_PER_MONTH_PART = 3
 
 
 def daily_volumes(transactions: DataFrame) -> DataFrame:
+    """Successful volume and payments per operator and day."""
     return (
         dated_successes(transactions)
         .where(F.col("operateur").isNotNull())
@@ -89,6 +90,9 @@ def forecast_volumes(daily: DataFrame, first_day: date, days: int = FORECAST_DAY
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each operator's forecast volume for the days of the last month, beside the real one."""
+    """Each operator's forecast volume for the days of the last month, beside the real one.
+
+    The forecast uses only payments dated before `FIRST_FORECAST_DAY`.
+    """
     daily = Scratch(spark, "forecast").keep(daily_volumes(read_raw(spark, data_dir)))
     return forecast_volumes(daily.rows, FIRST_FORECAST_DAY)

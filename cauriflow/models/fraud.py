@@ -93,7 +93,11 @@ def train_fraud_model(labelled: DataFrame, path: str) -> PipelineModel:
 
 
 def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the model on the earlier verdicts, and score every transaction id."""
+    """Train and save the model on the earlier verdicts, and score every transaction id.
+
+    `jeu` tells the ids that were learnt from, those with a later verdict that can test the scores,
+    and those never judged.
+    """
     scratch = Scratch(spark, "fraud-scoring")
     known = verdicts(read_table(spark, data_dir, INVESTIGATIONS))
     features = fraud_features(read_raw(spark, data_dir), scratch)

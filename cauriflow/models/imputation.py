@@ -133,7 +133,11 @@ def estimate_recipient_zones(zones: FallbackModel, transactions: DataFrame) -> D
 
 
 def missing_fee_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every missing fee, and every later known one to show how well that works."""
+    """Estimate every missing fee, and every later known one to show how well that works.
+
+    Cleaning sets a missing fee to zero, which understates income. The prices are learnt from the
+    fees that arrived before `TRAINING_END`.
+    """
     raw = read_raw(spark, data_dir)
     is_example = has_fee() & received_before(TRAINING_END)
     tariffs = learn_tariffs(raw.where(is_example), Scratch(spark, "fee-estimate"))
@@ -143,7 +147,11 @@ def missing_fee_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recipient_zone_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every unknown recipient zone, and every later known one to show how well."""
+    """Estimate every unknown recipient zone, and every later known one to show how well.
+
+    Cleaning labels a missing zone unknown, which makes the payment look inter-city. The zones are
+    learnt from the rows that arrived before `TRAINING_END`.
+    """
     rows = clean(read_raw(spark, data_dir))
     is_example = _known_zone().isNotNull() & received_before(TRAINING_END)
     zones = learn_recipient_zones(rows.where(is_example), Scratch(spark, "zone-estimate"))

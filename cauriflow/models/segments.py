@@ -20,6 +20,7 @@ _SEEDS = (1, 2, 3)
 
 
 def sender_profiles(transactions: DataFrame) -> DataFrame:
+    """How often, how much and how far each sender pays successfully."""
     return (
         successes(transactions.where(F.col("id_expediteur").isNotNull()))
         .groupBy("id_expediteur")
@@ -89,5 +90,9 @@ def segment_senders(
 
 
 def sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sender's profile and its segment, one of five."""
+    """Every sender's profile and its segment, one of five.
+
+    The profile is the number of successful payments, their mean amount and the share that go to
+    another zone. The first two are compared on a logarithmic scale.
+    """
     return segment_senders(read_raw(spark, data_dir), Scratch(spark, "segments"))

@@ -6,8 +6,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cauriflow.functions.columns import quoted
-
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 2_000
 MAX_SALTS = 1_024
@@ -56,13 +54,13 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key's rows and repeats only its lookup rows.
 
-    The salt is a hash of the row, not a random number, so that a retried task sends every row
-    where it went before. Identical rows therefore stay together; adaptive execution splits those.
+    The salt comes from the number of the task that holds a row. Unlike a hash of the row, that
+    also separates identical rows; unlike a random number, it is the same when the task is retried.
     """
     if not hot.exist:
         return rows.join(lookup, list(keys), how)
     is_hot = hot.include(*keys)
-    own_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(hot.salts)).cast("int")
+    own_salt = F.spark_partition_id() % hot.salts
     every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
     spread = rows.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0))
     repeated = lookup.withColumn(_SALT, F.explode(every_salt))

@@ -6,11 +6,13 @@ their figures back by a join on key and second.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cauriflow.functions.times import WEEK, period_number
+from cauriflow.operators.joins import Measured, lookup_join
 from cauriflow.operators.ordered import Running, cumulate
 from cauriflow.operators.skew import HotKeys
 
@@ -18,40 +20,6 @@ _BLOCK = "_block"
 _LENT = "_lent"
 
 
-def _by_load(
-    rows: DataFrame,
-    key: str,
-    hot: HotKeys,
-    values: Sequence[str],
-    figures: Callable[[WindowSpec], dict[str, Column]],
-    in_blocks: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Add `figures` over a window for ordinary keys, and by `in_blocks` for the hot ones."""
-    plain = figures(Window.partitionBy(key).orderBy("second"))
-    if not hot.exist:
-        return rows.withColumns(plain)
-    ordinary, busy = rows.where(~hot.include(key)), rows.where(hot.include(key))
-    ticks = busy.groupBy(key, "second").agg(*(F.sum(value).alias(value) for value in values))
-    per_second = in_blocks(ticks).select(key, "second", *plain)
-    return ordinary.withColumns(plain).unionByName(busy.join(per_second, [key, "second"]))
-
-
-def running_total(rows: DataFrame, key: str, hot: HotKeys, value: str, name: str) -> DataFrame:
-    """Add `name`: the sum of `value` over the key's rows through this `second`.
-
-    Keys and seconds must not be null.
-    """
-
-    def figures(history: WindowSpec) -> dict[str, Column]:
-        return {name: F.sum(value).over(history)}
-
-    def in_blocks(ticks: DataFrame) -> DataFrame:
-        week = period_number("second", WEEK)
-        return cumulate(ticks, [key], ["second"], week, **{name: Running(value)})
-
-    return _by_load(rows, key, hot, [value], figures, in_blocks)
-
-
 def _overlapping_blocks(rows: DataFrame, length: int, overlap: int) -> DataFrame:
     """Put rows into blocks of `length` seconds and lend each block's end to the next block."""
     own = period_number("second", length)
@@ -59,45 +27,83 @@ def _overlapping_blocks(rows: DataFrame, length: int, overlap: int) -> DataFrame
     return rows.withColumn(_BLOCK, F.explode(reached)).withColumn(_LENT, F.col(_BLOCK) != own)
 
 
-def trailing_sums(
-    rows: DataFrame, key: str, hot: HotKeys, gap: str, **sums: tuple[str, int]
-) -> DataFrame:
-    """Add sums over trailing spans, and in `gap` the seconds since the key's last earlier row.
+@dataclass(frozen=True)
+class Timeline:
+    """Rows with a `key` and a `second`, neither of them null.
 
-    Each sum is given as `(column, span)` and covers the seconds after `second - span` through
-    `second`. It is taken as the difference of two running sums, because Spark adds up a sliding
-    frame anew for every row. Keys and seconds must not be null.
+    `keep` stores and measures the figures of the `hot` keys, as `Scratch.keep` does.
     """
-    longest = max(span for _, span in sums.values())
-    length = max(WEEK, longest)
-
-    def figures(history: WindowSpec) -> dict[str, Column]:
-        def until(offset: int, aggregate: Column) -> Column:
-            return aggregate.over(history.rangeBetween(Window.unboundedPreceding, offset))
-
-        spans = {
-            name: until(0, F.sum(column)) - F.zeroifnull(until(-span, F.sum(column)))
-            for name, (column, span) in sums.items()
-        }
-        return spans | {gap: F.col("second") - until(-1, F.max("second"))}
-
-    def in_blocks(ticks: DataFrame) -> DataFrame:
-        previous_ends = (
-            ticks.groupBy(key, period_number("second", length).alias(_BLOCK))
-            .agg(F.max("second").alias("second"))
-            .withColumn("second", F.lag("second").over(Window.partitionBy(key).orderBy(_BLOCK)))
-            .where(F.col("second").isNotNull())
-            .withColumn(_LENT, F.lit(True))
-        )
-        return (
-            _overlapping_blocks(ticks, length, longest)
-            .unionByName(previous_ends, allowMissingColumns=True)
-            .withColumns(figures(Window.partitionBy(key, _BLOCK).orderBy("second")))
-            .where(~F.col(_LENT))
-        )
-
-    values = sorted({column for column, _ in sums.values()})
-    return _by_load(rows, key, hot, values, figures, in_blocks)
+
+    rows: DataFrame
+    key: str
+    hot: HotKeys
+    keep: Callable[[DataFrame], Measured]
+
+    def running_total(self, value: str, name: str) -> DataFrame:
+        """Add `name`: the sum of `value` over the key's rows through this second."""
+
+        def figures(history: WindowSpec) -> dict[str, Column]:
+            return {name: F.sum(value).over(history)}
+
+        def in_blocks(ticks: DataFrame) -> DataFrame:
+            week = period_number("second", WEEK)
+            return cumulate(ticks, [self.key], ["second"], week, **{name: Running(value)})
+
+        return self._with_figures([value], figures, in_blocks)
+
+    def trailing_sums(self, gap: str, **sums: tuple[str, int]) -> DataFrame:
+        """Add sums over trailing spans, and in `gap` the seconds since the key's last earlier row.
+
+        Each sum is given as `(column, span)` and covers the seconds after `second - span` through
+        `second`. It is taken as the difference of two running sums, because Spark adds up a
+        sliding frame anew for every row.
+        """
+        longest = max(span for _, span in sums.values())
+        length = max(WEEK, longest)
+
+        def figures(history: WindowSpec) -> dict[str, Column]:
+            def until(offset: int, aggregate: Column) -> Column:
+                return aggregate.over(history.rangeBetween(Window.unboundedPreceding, offset))
+
+            spans = {
+                name: until(0, F.sum(column)) - F.zeroifnull(until(-span, F.sum(column)))
+                for name, (column, span) in sums.items()
+            }
+            return spans | {gap: F.col("second") - until(-1, F.max("second"))}
+
+        def in_blocks(ticks: DataFrame) -> DataFrame:
+            blocks = Window.partitionBy(self.key).orderBy(_BLOCK)
+            previous_ends = (
+                ticks.groupBy(self.key, period_number("second", length).alias(_BLOCK))
+                .agg(F.max("second").alias("second"))
+                .withColumns({"second": F.lag("second").over(blocks), _LENT: F.lit(True)})
+                .where(F.col("second").isNotNull())
+            )
+            return (
+                _overlapping_blocks(ticks, length, longest)
+                .unionByName(previous_ends, allowMissingColumns=True)
+                .withColumns(figures(Window.partitionBy(self.key, _BLOCK).orderBy("second")))
+                .where(~F.col(_LENT))
+            )
+
+        values = sorted({column for column, _ in sums.values()})
+        return self._with_figures(values, figures, in_blocks)
+
+    def _with_figures(
+        self,
+        values: Sequence[str],
+        figures: Callable[[WindowSpec], dict[str, Column]],
+        in_blocks: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Add `figures` over a window for ordinary keys, and by `in_blocks` for the hot ones."""
+        plain = figures(Window.partitionBy(self.key).orderBy("second"))
+        if not self.hot.exist:
+            return self.rows.withColumns(plain)
+        is_hot, moment = self.hot.include(self.key), [self.key, "second"]
+        ordinary, busy = self.rows.where(~is_hot), self.rows.where(is_hot)
+        ticks = busy.groupBy(*moment).agg(*(F.sum(value).alias(value) for value in values))
+        per_second = self.keep(in_blocks(ticks).select(*moment, *plain))
+        return ordinary.withColumns(plain).unionByName(lookup_join(busy, per_second, moment))
 
 
 def close_successors(rows: DataFrame, keys: Sequence[str], identity: str, within: int) -> DataFrame:

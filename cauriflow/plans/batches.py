@@ -66,7 +66,11 @@ def compact_by_month(
 
 
 def idempotent_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all batches, load the last week's again as a retry would, and total each batch."""
+    """Load all batches, load the last week's again as a retry would, and total each batch.
+
+    A batch is the clean rows that arrived on one day. The totals are read back from the target, so
+    they show that the retry doubled nothing.
+    """
     target = Scratch(spark, "idempotent-load").path("batches")
     rows = clean(read_raw_stage(spark, data_dir))
     load_batches(rows, target)
@@ -83,7 +87,12 @@ def idempotent_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_stage_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean stage by batch, compact it by month and describe the new layout."""
+    """Store the clean stage by batch, compact it by month and describe the new layout.
+
+    Daily batches leave many small files and keep late rows away from their own month. The result
+    gives each payment month's rows, volume, source batches and files; undated rows form the null
+    month.
+    """
     scratch = Scratch(spark, "stage-compaction")
     by_batch = with_batch_day(clean(read_raw_stage(spark, data_dir)))
     write_partitions(by_batch, scratch.path("batches"), "jour_lot")

@@ -106,6 +106,7 @@ def successes(transactions: DataFrame) -> DataFrame:
 
 
 def dated_successes(transactions: DataFrame) -> DataFrame:
+    """The clean rows of successful payments that have a valid payment time."""
     return dated(transactions.where(is_success()))
 
 
@@ -153,6 +154,10 @@ def write_clean_stage(
 
 
 def clean_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw stage into the clean stage and return it."""
+    """Turn the raw stage into the clean stage and return it.
+
+    Every row with a positive amount stays, with its gaps filled, its time parsed and the six
+    `DERIVED_COLUMNS` added.
+    """
     clean_stage = Scratch(spark, "clean-enrich").path("clean")
     return write_clean_stage(spark, table_path(data_dir, RAW), clean_stage).rows

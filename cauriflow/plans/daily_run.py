@@ -106,7 +106,11 @@ def _history_run(
 
 
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job on the archived CSV deliveries and account for every line."""
+    """Run the daily job on the archived CSV deliveries and account for every line.
+
+    The one row follows the lines from rejected and raw to clean and loaded, and ends with the
+    figures of the published report.
+    """
     scratch = Scratch(spark, "daily-run")
     restore_files(read_table(spark, data_dir, CSV_LINES), scratch.path("deliveries"))
     daily = _history_run(spark, scratch, scratch.path("deliveries"), "csv")
@@ -162,7 +166,11 @@ def audit_run(spark: SparkSession, daily: DailyRun) -> DataFrame:
 
 
 def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a run during its load, start it again and audit what it wrote."""
+    """A recovery drill: stop a run during its load, start it again and audit what it wrote.
+
+    There is one row per step. Only the load should show a second attempt, and the warehouse the
+    same rows and volume as the clean stage.
+    """
     scratch = Scratch(spark, "daily-restart")
     daily = _history_run(spark, scratch, table_path(data_dir, RAW), "parquet")
     with suppress(DrillInterruption):

@@ -53,7 +53,11 @@ def write_raw_stage(
 
 
 def extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived deliveries as files, extract them and return the raw stage."""
+    """Restore the archived deliveries as files, extract them and return the raw stage.
+
+    Each readable data line is one row, also if it repeats another or has no positive amount. Of the
+    columns that only pass through, the memo is shown.
+    """
     scratch = Scratch(spark, "extract")
     deliveries = scratch.path("deliveries")
     restore_files(read_table(spark, data_dir, CSV_LINES), deliveries)

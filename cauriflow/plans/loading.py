@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.errors import DataError
-from cauriflow.functions.columns import quoted
+from cauriflow.operators.multisets import missing_rows
 from cauriflow.plans.cleaning import write_clean_stage
 from cauriflow.plans.metrics import record_metrics
 from cauriflow.schemas import RAW
@@ -59,11 +59,12 @@ def complete_load(
     wanted = _stamp(spark.read.parquet(clean_stage), run_id)
     # An empty append creates the table if the load stopped even before that.
     warehouse.append(wanted.limit(0), table)
-    with Scratch(spark, "complete-load") as scratch:
-        arrived = rows_of_run(warehouse, table, run_id).select(*map(quoted, wanted.columns))
-        missing = scratch.keep(wanted.exceptAll(arrived))
-        warehouse.append(missing.rows, table)
     expected, loaded = wanted.count(), rows_of_run(warehouse, table, run_id).count()
+    if loaded < expected:
+        with Scratch(spark, "complete-load") as scratch:
+            missing = scratch.keep(missing_rows(wanted, rows_of_run(warehouse, table, run_id)))
+            warehouse.append(missing.rows, table)
+        loaded = rows_of_run(warehouse, table, run_id).count()
     if loaded != expected:
         raise DataError(f"{table} holds {loaded} rows of run {run_id}, the clean stage {expected}")
     return loaded
@@ -82,7 +83,11 @@ def control_totals(loaded: DataFrame) -> DataFrame:
 
 
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the clean stage into a new catalog warehouse and return the table's control totals."""
+    """Load the clean stage into a new catalog warehouse and return the table's control totals.
+
+    Comparing these totals per operator with the source shows whether the load lost rows, or damaged
+    amounts, times or long texts.
+    """
     scratch = Scratch(spark, "load")
     warehouse = connect(spark, create_catalog_database(spark, scratch.path("warehouse")))
     clean_stage = scratch.path("clean")

@@ -78,14 +78,22 @@ def figures_by_day(raw: DataFrame) -> DataFrame:
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the run report on the raw transactions and return it as written."""
+    """Publish the run report on the raw transactions and return it as written.
+
+    The report covers all rows, not one day. Its anomalies are the rows that cleaning drops; volume
+    and mean are those of the successful payments.
+    """
     path = Scratch(spark, "daily-report").path("report.json")
     publish_report(read_raw(spark, data_dir), path, HISTORY_RUN_TIME)
     return read_report(spark, path)
 
 
 def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and publish the report of every payment day in one pass."""
+    """Rebuild and publish the report of every payment day in one pass.
+
+    Each day gets a JSON file of its own and a row in the result. The days, with the null day of
+    undated rows, add up to the run report.
+    """
     scratch = Scratch(spark, "report-backfill")
     figures = scratch.keep(figures_by_day(read_raw(spark, data_dir))).rows
     publish_day_reports(figures, scratch.path("reports"))

@@ -43,20 +43,31 @@ def _merge_newest(
 ) -> set[str]:
     """Keep the greatest version of each id in a stored table; return the slices rewritten.
 
-    Only ids found on both sides compete. All other stored rows are passed through without a
-    shuffle when the run is small, and slices without such ids or new rows are not rewritten.
+    Only the ids are compared to find the few that have several versions. While those fit a
+    broadcast, all other rows go to the table without a shuffle. Slices that neither get a row nor
+    hold an arriving id are not rewritten.
     """
+
+    def stored(slices: set[str] | None = None) -> DataFrame:
+        return update.read_or_empty(table, arriving.schema, slices)
+
+    def places(rows: DataFrame) -> DataFrame:
+        return rows.select("id_transaction", slice_by.alias("place"))
+
     with Scratch(update.spark, "merge-versions") as scratch:
-        newest = scratch.keep(greatest_rows(arriving, ["id_transaction"], order))
-        if not update.has(table):
-            update.replace(table, newest.rows, slice_by)
-            return set(update.folders(table))
-        known = scratch.keep(with_id_in(update.read(table), newest, NO_HOT_KEYS))
-        rivals = known.rows.unionByName(newest.rows, allowMissingColumns=True)
-        affected = slices_of(rivals, slice_by)
-        winners = greatest_rows(with_id_in(rivals, known, NO_HOT_KEYS), ["id_transaction"], order)
-        everything = update.read(table, affected).unionByName(newest.rows, allowMissingColumns=True)
-        merged = without_id_in(everything, known, NO_HOT_KEYS).unionByName(winners)
+        new = scratch.keep(places(arriving))
+        concerned = new.rows
+        if update.has(table):
+            known = scratch.keep(with_id_in(places(stored()), new, NO_HOT_KEYS))
+            concerned = concerned.union(known.rows)
+        affected = slices_of(concerned, F.col("place"))
+        versions = concerned.groupBy("id_transaction").count()
+        contested = scratch.keep(versions.where(F.col("count") > 1).drop("count"))
+
+        rows = stored(affected).unionByName(arriving, allowMissingColumns=True)
+        hot = HotKeys(new.rows, "id_transaction")
+        winners = greatest_rows(with_id_in(rows, contested, hot), ["id_transaction"], order)
+        merged = without_id_in(rows, contested, hot).unionByName(winners)
         update.replace_slices(table, merged, slice_by, affected)
         return affected
 
@@ -96,7 +107,11 @@ def refresh_monthly_summary(tables: TableSet, transactions: DataFrame) -> set[st
 
 
 def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries run by run and return the current version of each transaction."""
+    """Merge the deliveries run by run and return the current version of each transaction.
+
+    The current version is the one that arrived last; status, amount and fee settle ties, in that
+    order. Rows without an id are set aside.
+    """
     tables = TableSet(spark, Scratch(spark, "transactions-upsert").path("tables"))
     raw = read_raw_stage(spark, data_dir)
     run = arrival_run(raw)
@@ -106,7 +121,11 @@ def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the stored monthly summary run by run, in arrival order, and return it."""
+    """Refresh the stored monthly summary run by run, in arrival order, and return it.
+
+    It has the transactions, failures and successful volume per payment month and operator. Only the
+    newest version of an id counts, so a correction takes back what it replaces.
+    """
     tables = TableSet(spark, Scratch(spark, "monthly-summary").path("tables"))
     raw = read_raw(spark, data_dir)
     run = arrival_run(raw)

@@ -46,11 +46,18 @@ def quarantine_lines(lines: DataFrame, quarantine: str) -> DataFrame:
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's header compared with the expected one."""
+    """Each delivered file's header compared with the expected one.
+
+    It needs no parsing of data lines, so it can warn of a changed export before anything is loaded.
+    """
     return header_drift(read_table(spark, data_dir, CSV_LINES))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line that cannot be typed, with its place and the reason."""
+    """Every delivered line that cannot be typed, with its place and the reason.
+
+    The reasons are surplus fields, an amount that is no number or not whole, and a fee that is no
+    number. These are the very lines that extraction sets aside.
+    """
     quarantine = Scratch(spark, "csv-quarantine").path("quarantine")
     return quarantine_lines(read_table(spark, data_dir, CSV_LINES), quarantine)

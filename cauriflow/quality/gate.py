@@ -82,7 +82,11 @@ def gate_batches(
 
 
 def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate every daily batch of the raw transactions and return the verdicts."""
+    """Gate every daily batch of the raw transactions and return the verdicts.
+
+    A batch that loses more than 2% of its rows to missing, zero or negative amounts points to a
+    broken export, so even its sound rows are held back.
+    """
     scratch = Scratch(spark, "quality-gate")
     tables = TableSet(spark, scratch.path("batches"))
     return gate_batches(read_raw_stage(spark, data_dir), tables, scratch)

@@ -55,7 +55,10 @@ def _folded(label: str) -> Column:
 
 
 def variant_spellings(transactions: DataFrame) -> DataFrame:
-    """Columns without a lookup: of labels that look alike, the commonest is taken to be right."""
+    """The stray spellings in columns that have no lookup.
+
+    Of labels that look alike, the commonest is taken to be right.
+    """
     alike = Window.partitionBy("colonne", _folded("libelle"))
     commonest = F.first("libelle").over(alike.orderBy(F.desc("nb_lignes"), "libelle"))
     return (
@@ -72,12 +75,20 @@ def variant_spellings(transactions: DataFrame) -> DataFrame:
 
 
 def label_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stray spellings of operators, statuses and types, with the volume that reports misplace."""
+    """Stray spellings of operators, statuses and types, with the volume that reports misplace.
+
+    Labels are alike if they differ only in case, accents or outer spaces. `libelle_usuel` is the
+    commonest of them.
+    """
     return variant_spellings(read_raw(spark, data_dir))
 
 
 def zone_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every zone label that the lookup lacks, with the nearest name that it has."""
+    """Every zone label that the lookup lacks, with the nearest name that it has.
+
+    Names up to two edits away are proposed, the first in order if several are equally near. Both
+    `nom_zone` and `distance` are null otherwise.
+    """
     regions = read_table(spark, data_dir, REGIONS)
     unknown = unknown_zone_labels(read_raw(spark, data_dir), regions)
     return nearest_zones(Scratch(spark, "label-repair").keep(unknown).rows, regions)

@@ -22,7 +22,10 @@ _MISSING = "(absent)"
 
 
 def arrival_delays(transactions: DataFrame) -> DataFrame:
-    """Rows dated after their own arrival have a wrong clock and are left out."""
+    """Exact percentiles of the delay per month of arrival and operator.
+
+    Rows dated after their own arrival have a wrong clock and are left out.
+    """
     delays = (
         dated(transactions)
         .where(F.col("recu_le") >= F.col("date_heure"))
@@ -126,15 +129,26 @@ def drift_by_batch(raw: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFr
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the seconds from payment to arrival, per operator and month of arrival."""
+    """Percentiles of the seconds from payment to arrival, per operator and month of arrival.
+
+    They tell how long a run must wait, or a stream keep its windows open, to see nearly every
+    payment.
+    """
     return arrival_delays(read_raw(spark, data_dir))
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many payments are delivered again, what changes, and how far that inflates volume."""
+    """How many payments are delivered again, what changes, and how far that inflates volume.
+
+    There is one row per month in which ids first arrived.
+    """
     return redeliveries(read_raw(spark, data_dir))
 
 
 def batch_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each daily batch's mix of operators, statuses, types and amounts is from usual."""
+    """How far each daily batch's mix of operators, statuses, types and amounts is from usual.
+
+    `indice` compares a batch with the 28 days before it, and `valeur_principale` is the value that
+    adds most to it. `derive` is true if chance does not explain it at this batch size.
+    """
     return drift_by_batch(read_raw(spark, data_dir))

@@ -92,10 +92,18 @@ def check_rules(clean_rows: DataFrame) -> DataFrame:
 
 
 def audit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, blanks, distinct values and range of every raw column, before cleaning."""
+    """Gaps, blanks, distinct values and range of every raw column, before cleaning.
+
+    NaN counts as null. Numbers have their range in `min_nombre` and `max_nombre`, texts and times
+    in `min_texte` and `max_texte`.
+    """
     return profile_columns(read_raw_stage(spark, data_dir))
 
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five rules of the clean stage and the violations of each."""
+    """The five rules of the clean stage and the violations of each.
+
+    Ids must be present and unique, amounts positive, the filled columns filled, statuses known and
+    times valid. All rules are measured even if one fails.
+    """
     return check_rules(clean(read_raw(spark, data_dir)))

@@ -93,12 +93,20 @@ def reconcile(transactions: DataFrame, star: Star, differences: str, scratch: Sc
 
 
 def fact_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many facts and francs the reports lose to null or unmatched keys."""
+    """How many facts and francs the reports lose to null or unmatched keys.
+
+    The reports join facts to dimensions, which drops such facts without a trace. There is one row
+    for each of the three keys.
+    """
     return key_integrity(Star.in_folder(spark, data_dir))
 
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean transactions compared with the warehouse facts, id by id, summed per month."""
+    """The clean transactions compared with the warehouse facts, id by id, summed per month.
+
+    An id is missing on one side, loaded several times, different in amount, different in status, or
+    conforming; the first that applies is its class. The ids that do not conform are written out.
+    """
     scratch = Scratch(spark, "reconciliation")
     star = Star.in_folder(spark, data_dir)
     return reconcile(read_raw(spark, data_dir), star, scratch.path("differences"), scratch)

@@ -58,5 +58,9 @@ def propose_times(raw: DataFrame) -> DataFrame:
 
 
 def payment_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every missing, unreadable or implausible payment time, with the time it probably meant."""
+    """Every missing, unreadable or implausible payment time, with the time it probably meant.
+
+    The repairs tried are another way of writing the time, a clock an hour fast and a year that is
+    one off. `estimee` marks rows for which none fits.
+    """
     return propose_times(read_raw(spark, data_dir))

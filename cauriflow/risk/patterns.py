@@ -57,10 +57,16 @@ def reactivations(transactions: DataFrame, silent_days: int = MIN_SILENT_DAYS) -
 
 
 def split_payment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sums that may have been cut into pieces to stay under the review threshold."""
+    """Sums that may have been cut into pieces to stay under the review threshold.
+
+    There is one row per sender, recipient and day.
+    """
     return split_payments(read_raw(spark, data_dir))
 
 
 def dormant_wallet_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wallets that send again after two silent months; a large return suggests a takeover."""
+    """Wallets that send again after two silent months; a large return suggests a takeover.
+
+    `inhabituel` marks a first day with more than three times the sender's largest earlier one.
+    """
     return reactivations(read_raw(spark, data_dir))

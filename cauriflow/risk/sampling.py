@@ -34,5 +34,9 @@ def stratified_sample(
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifty randomly drawn payments per operator and status."""
+    """Fifty randomly drawn payments per operator and status.
+
+    Rare strata are covered as well as common ones. Weighting each finding by `poids` gives an
+    estimate for all payments.
+    """
     return stratified_sample(read_raw(spark, data_dir))

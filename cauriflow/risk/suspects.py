@@ -24,7 +24,10 @@ _PASS_ON_BAND_RATIO = 1.24
 
 
 def double_debits(transactions: DataFrame, within: int = MINUTE) -> DataFrame:
-    """Only the first delivery of an id counts, so that a redelivery raises no alarm."""
+    """Payments that repeat the one before them within `within` seconds.
+
+    Only the first delivery of an id counts, so that a redelivery raises no alarm.
+    """
     payment = ["id_expediteur", "id_beneficiaire", "montant_fcfa"]
     delivery_order = ["recu_le", "date_heure", "montant_fcfa", "id_expediteur", "id_beneficiaire"]
     known_wallets = F.col("id_expediteur").isNotNull() & F.col("id_beneficiaire").isNotNull()
@@ -97,15 +100,27 @@ def pass_throughs(transactions: DataFrame, scratch: Scratch, within: int = HOUR)
 
 
 def double_debit_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful payments that repeat another within a minute under a new id."""
+    """Successful payments that repeat another within a minute under a new id.
+
+    A repeat has the same sender, recipient and amount. Each row names the payment before it and the
+    seconds between them.
+    """
     return double_debits(read_raw(spark, data_dir))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments far above what their sender usually sends."""
+    """Payments far above what their sender usually sends.
+
+    Cleaning accepts any positive amount, however absurd. Only senders with at least ten payments
+    have a usual range to judge by.
+    """
     return outlying_amounts(read_raw(spark, data_dir), Scratch(spark, "amount-outliers"))
 
 
 def pass_through_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wallets that pass received transfers on within an hour, a sign of money mules."""
+    """Wallets that pass received transfers on within an hour, a sign of money mules.
+
+    A receipt counts as passed on if 80% to 100% of it leaves in one transfer or withdrawal. Each
+    row compares such receipts with all of the wallet's.
+    """
     return pass_throughs(read_raw(spark, data_dir), Scratch(spark, "pass-throughs"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cauriflow.functions.measures import is_failure
 from cauriflow.functions.times import DAY, HOUR, epoch_second
 from cauriflow.operators.skew import HotKeys
-from cauriflow.operators.timelines import running_total, trailing_sums
+from cauriflow.operators.timelines import Timeline
 from cauriflow.plans.cleaning import dated, dated_successes
 from cauriflow.sources.parquet import read_raw
+from cauriflow.sources.scratch import Scratch
 
 
 def ledger_entries(transactions: DataFrame) -> DataFrame:
@@ -35,17 +36,23 @@ def ledger_entries(transactions: DataFrame) -> DataFrame:
     return entries.where(F.col("id_portefeuille").isNotNull())
 
 
-def statements(transactions: DataFrame) -> DataFrame:
-    """Balances start from 0, and entries of the same second share one."""
+def statements(transactions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every ledger entry with its wallet's balance.
+
+    Balances start from 0, and entries of the same second share one.
+    """
     parties = F.explode(F.array("id_expediteur", "id_beneficiaire")).alias("wallet")
     busy = HotKeys(transactions.select(parties), "wallet")
     entries = ledger_entries(transactions).withColumn("second", epoch_second("date_heure"))
-    balances = running_total(entries, "id_portefeuille", busy, "mouvement_fcfa", "solde_fcfa")
-    return balances.drop("second")
+    timeline = Timeline(entries, "id_portefeuille", busy, scratch.keep)
+    return timeline.running_total("mouvement_fcfa", "solde_fcfa").drop("second")
+
 
+def with_velocity(transactions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every payment with its sender's figures over the trailing day and hour.
 
-def with_velocity(transactions: DataFrame) -> DataFrame:
-    """Payments of any status count. A window includes the payment and others of its second."""
+    Payments of any status count. A window includes the payment and others of its second.
+    """
     sent = transactions.where(F.col("id_expediteur").isNotNull())
     own = ("id_transaction", "id_expediteur", "date_heure", "montant_fcfa")
     payments = dated(sent).select(
@@ -60,16 +67,24 @@ def with_velocity(transactions: DataFrame) -> DataFrame:
         "nb_echecs_24h": ("failures", DAY),
         "nb_1h": ("rows", HOUR),
     }
-    busy = HotKeys(sent, "id_expediteur")
-    recent = trailing_sums(payments, "id_expediteur", busy, "ecart_precedent_s", **sums)
+    timeline = Timeline(payments, "id_expediteur", HotKeys(sent, "id_expediteur"), scratch.keep)
+    recent = timeline.trailing_sums("ecart_precedent_s", **sums)
     return recent.select(*own, *sums, "ecart_precedent_s")
 
 
 def wallet_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wallet's debits and credits with a running balance."""
-    return statements(read_raw(spark, data_dir))
+    """Every wallet's debits and credits with a running balance.
+
+    Only successful payments with a valid time are booked. The recipient bears the fee, and balances
+    can be negative, as opening balances are not known.
+    """
+    return statements(read_raw(spark, data_dir), Scratch(spark, "statements"))
 
 
 def sender_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment with its sender's activity in the last day and hour, for limits and rules."""
-    return with_velocity(read_raw(spark, data_dir))
+    """Every payment with its sender's activity in the last day and hour, for limits and rules.
+
+    The figures are the count, volume and failures of 24 hours, the count of one hour, and the
+    seconds since the sender's last earlier payment.
+    """
+    return with_velocity(read_raw(spark, data_dir), Scratch(spark, "velocity"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cauriflow.errors import DataError
 from cauriflow.sources.files import NumberedRecord, list_names
 from cauriflow.sources.parquet import empty_table
 
@@ -61,6 +62,8 @@ class Snapshot:
 
     def read(self, name: str, slices: Collection[str] | None = None) -> DataFrame:
         """Read a whole table or some of its slices."""
+        if not self.has(name):
+            raise DataError(f"no table {name} has been published in {self._root}")
         schema = StructType.fromJson(self._tables[name]["schema"])
         paths = [
             path

@@ -23,6 +23,9 @@ class Warehouse(Protocol):
     def append(self, rows: DataFrame, table: str) -> None:
         """Add all rows and columns to a table, creating it if it is absent."""
 
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Make the rows a table's whole content, creating it if it is absent."""
+
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """Read a whole table. A database is read in parallel ranges of the integer `split_on`."""
 
@@ -38,6 +41,9 @@ class CatalogWarehouse:
     def append(self, rows: DataFrame, table: str) -> None:
         rows.write.format("parquet").mode("append").saveAsTable(self._name(table))
 
+    def replace(self, rows: DataFrame, table: str) -> None:
+        rows.write.format("parquet").mode("overwrite").saveAsTable(self._name(table))
+
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         return self.spark.table(self._name(table))
 
@@ -69,6 +75,11 @@ class JdbcWarehouse:
     def append(self, rows: DataFrame, table: str) -> None:
         rows.write.format("jdbc").options(**self._options(table)).mode("append").save()
 
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Where the database allows it the table is emptied, so that indexes and grants stay."""
+        options = {"truncate": "true"} | self._options(table)
+        rows.write.format("jdbc").options(**options).mode("overwrite").save()
+
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         options = self._options(table)
         whole = self.spark.read.format("jdbc").options(**options).load()

@@ -45,6 +45,10 @@ def agent_versions(change_log: DataFrame) -> DataFrame:
 
 
 def agent_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the agent dimension from the register's change log, write it and return it."""
+    """Build the agent dimension from the register's change log, write it and return it.
+
+    A version lasts from `valide_du` until just before `valide_au`, which is null for the current
+    one. Backdated entries fall into place, and entries that change nothing start no version.
+    """
     versions = agent_versions(read_table(spark, data_dir, AGENT_LOG))
     return write_table(versions, Scratch(spark, "agent-dimension").path("dim_agent")).rows

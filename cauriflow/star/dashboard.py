@@ -42,7 +42,10 @@ def cube_of(star: Star) -> DataFrame:
 
 
 def share_shifts(star: Star) -> DataFrame:
-    """Growth is null where the operator has no successful fact in the month compared with."""
+    """Each operator's volume, share and growth per calendar month.
+
+    Growth is null where the operator has no successful fact in the month compared with.
+    """
     months = (
         totals_by_label(star, star.facts.where(is_success()), _DAY_AND_OPERATOR, volume=volume())
         .groupBy(month_start("jour").alias("month"), "nom_operateur")
@@ -95,15 +98,27 @@ def rolling_figures(star: Star) -> DataFrame:
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's figures for every combination of month, region and operator."""
+    """The dashboard's figures for every combination of month, region and operator.
+
+    Every subtotal is included, so that the dashboard only has to filter. No fact is lost: one with
+    an unmatched key counts under a null label.
+    """
     return cube_of(Star.in_folder(spark, data_dir))
 
 
 def monthly_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each operator's monthly market share and its growth on the previous month and year."""
+    """Each operator's monthly market share and its growth on the previous month and year.
+
+    Only successful volume counts. Unlike in the standard reports, the same month of different years
+    stays apart.
+    """
     return share_shifts(Star.in_folder(spark, data_dir))
 
 
 def rolling_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, month-to-date and seven-day figures per operator, without gaps."""
+    """Daily, month-to-date and seven-day figures per operator, without gaps.
+
+    Every operator has a row on every day of the date dimension. Volumes are of successful facts;
+    the failure rate is failures per fact with an id.
+    """
     return rolling_figures(Star.in_folder(spark, data_dir))

@@ -127,7 +127,11 @@ def repair_duplicates(facts: DataFrame, target: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw transactions into a copy of the star and return its labelled facts."""
+    """Merge the raw transactions into a copy of the star and return its labelled facts.
+
+    An id's newest delivery takes the place of all its earlier facts. Other facts stay as they are,
+    and unseen operators, days and zones are added to the dimensions.
+    """
     tables = TableSet(spark, Scratch(spark, "fact-upsert").path("star"))
     Star.in_folder(spark, data_dir).copy_to(tables)
     upsert_facts(tables, read_raw(spark, data_dir), run="history")
@@ -138,7 +142,11 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the status notices to a copy of the facts and return it with the former statuses."""
+    """Apply the status notices to a copy of the facts and return it with the former statuses.
+
+    The notice issued last decides, in whatever order notices arrived. No fact is added or removed;
+    `modifie` marks those whose status differs from `ancien_statut`.
+    """
     tables = TableSet(spark, Scratch(spark, "status-merge").path("star"))
     with tables.update() as update:
         update.replace(FACTS, read_table(spark, data_dir, FACTS), fact_slice())
@@ -147,6 +155,10 @@ def status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the copies that retried loads left among the facts and return the repaired table."""
+    """Remove the copies that retried loads left among the facts and return the repaired table.
+
+    Copies share an id and agree in every other column; `nb_copies` is how many there were. Facts
+    that share an id but differ elsewhere all stay.
+    """
     target = Scratch(spark, "duplicate-repair").path(FACTS)
     return repair_duplicates(read_table(spark, data_dir, FACTS), target)

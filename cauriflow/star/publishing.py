@@ -1,4 +1,4 @@
-"""What leaves the star for other tools: results of SQL files and a flat snapshot."""
+"""What leaves the star for other tools: SQL results, a flat snapshot and warehouse tables."""
 
 import re
 from functools import reduce
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cauriflow.concurrency import concurrently
 from cauriflow.functions.measures import total
 from cauriflow.functions.times import month_label
+from cauriflow.schemas import FACTS
 from cauriflow.sources.parquet import (
     read_like,
     read_table,
@@ -18,8 +19,8 @@ from cauriflow.sources.parquet import (
     write_table,
 )
 from cauriflow.sources.scratch import Scratch
-from cauriflow.sources.warehouse import connect, create_catalog_database
-from cauriflow.star.model import STAR_TABLES, Star
+from cauriflow.sources.warehouse import Warehouse, connect, create_catalog_database
+from cauriflow.star.model import DIMENSIONS, FACT_COLUMNS, STAR_TABLES, Star
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
@@ -28,6 +29,7 @@ _NAME = re.compile(r"^\s*--\s*name:\s*(\w+)\s*$", re.MULTILINE)
 
 
 def standard_script() -> str:
+    """The SQL file of the five standard reports that ships with the package."""
     return files(__package__).joinpath("scripts", "standard_reports.sql").read_text("utf-8")
 
 
@@ -61,6 +63,13 @@ def publish_sql_reports(
     return concurrently(spark, publish, results)
 
 
+def load_star(star: Star, warehouse: Warehouse) -> None:
+    """Replace the star's tables in a warehouse. The dimensions go first, then their facts."""
+    for dimension in DIMENSIONS.values():
+        warehouse.replace(star.read(dimension.table), dimension.table)
+    warehouse.replace(star.facts.select(*FACT_COLUMNS), FACTS)
+
+
 def export_snapshot(star: Star, target: str) -> DataFrame:
     """Overwrite a snapshot of all facts with their labels, one folder per month, and return it."""
     flat = star.labelled_facts().select(
@@ -78,7 +87,11 @@ def export_snapshot(star: Star, target: str) -> DataFrame:
 
 
 def star_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the results of the standard SQL file and return the size of each."""
+    """Publish the results of the standard SQL file and return the size of each.
+
+    The file holds the five standard reports in the form in which analysts edit them. The sizes, in
+    rows and transactions, are read back from what was published.
+    """
     folder = Scratch(spark, "sql-reports").path("reports")
     star = Star.in_folder(spark, data_dir)
     published = publish_sql_reports(spark, star, standard_script(), folder)
@@ -94,7 +107,11 @@ def star_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the star tables in a catalog warehouse and export a flat snapshot from there."""
+    """Register the star tables in a catalog warehouse and export a flat snapshot from there.
+
+    The snapshot has one row per fact with labels in place of keys, for tools that cannot join. A
+    null or unmatched key gives null labels.
+    """
     scratch = Scratch(spark, "warehouse-export")
     warehouse = connect(spark, create_catalog_database(spark, scratch.path("warehouse")))
     for name in STAR_TABLES:

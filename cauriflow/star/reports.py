@@ -55,6 +55,7 @@ def _successful_volumes(star: Star, labels: dict[str, list[str]]) -> DataFrame:
 
 
 def market_shares(star: Star) -> DataFrame:
+    """Successful volume per operator, with its share of all operators' volume."""
     shares = _successful_volumes(star, {"id_operateur": ["nom_operateur"]}).select(
         "nom_operateur",
         "nb_transactions",
@@ -66,7 +67,10 @@ def market_shares(star: Star) -> DataFrame:
 
 
 def trends_by_month(star: Star) -> DataFrame:
-    """The same month of different years is one row, which shows the seasonal pattern."""
+    """Facts of any status per month.
+
+    The same month of different years is one row, which shows the seasonal pattern.
+    """
     labels = {"id_date": ["mois", "nom_mois"]}
     months = totals_by_label(
         star, star.facts, labels, **_volume_sums(), nb_echecs=F.count_if(is_failure())
@@ -77,7 +81,10 @@ def trends_by_month(star: Star) -> DataFrame:
 
 
 def failure_rates(star: Star) -> DataFrame:
-    """Unknown statuses count only in the total, and facts without an id only by status."""
+    """Facts per operator and status.
+
+    Unknown statuses count only in the total, and facts without an id only by status.
+    """
     counts = totals_by_label(
         star,
         star.facts,
@@ -92,7 +99,10 @@ def failure_rates(star: Star) -> DataFrame:
 
 
 def top_zones(star: Star, count: int = TOP_ZONES) -> DataFrame:
-    """Shares are of all zones, so those of the listed ones may add up to less than 100."""
+    """The `count` sender zones with most successful volume.
+
+    Shares are of all zones, so those of the listed ones may add up to less than 100.
+    """
     zones = _successful_volumes(star, {"id_zone_exp": ["nom_zone", "region"]}).select(
         "nom_zone",
         "region",
@@ -105,6 +115,7 @@ def top_zones(star: Star, count: int = TOP_ZONES) -> DataFrame:
 
 
 def ranking_by_month(star: Star) -> DataFrame:
+    """Operators by successful volume within each month of the year."""
     labels = {"id_date": ["mois", "nom_mois"], "id_operateur": ["nom_operateur"]}
     return (
         _successful_volumes(star, labels)
@@ -166,36 +177,59 @@ def market_shares_from_transactions(transactions: DataFrame, scratch: Scratch) -
 
 
 def operator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful volume, market share and mean amount per operator, largest first."""
+    """Successful volume, market share and mean amount per operator, largest first.
+
+    A fact without an id adds to the volume and the mean, but not to the count.
+    """
     return market_shares(Star.in_folder(spark, data_dir))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions, volume, mean amount and failures per month of the year, of any status."""
+    """Transactions, volume, mean amount and failures per month of the year, of any status.
+
+    Volume includes failed payments here, and the same month of different years is one row.
+    """
     return trends_by_month(Star.in_folder(spark, data_dir))
 
 
 def operator_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status counts and failure rate per operator, worst first."""
+    """Status counts and failure rate per operator, worst first.
+
+    The rate is failures per fact with an id, so pending payments are in its divisor.
+    """
     return failure_rates(Star.in_folder(spark, data_dir))
 
 
 def top_sender_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sender zones with the greatest successful volume."""
+    """The ten sender zones with the greatest successful volume.
+
+    A zone is a name within a region. Its share is of all zones, not of the ten.
+    """
     return top_zones(Star.in_folder(spark, data_dir))
 
 
 def monthly_operator_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operators ranked by successful volume within each month of the year."""
+    """The operators ranked by successful volume within each month of the year.
+
+    Operators with equal volume share a rank, and the next rank is skipped.
+    """
     return ranking_by_month(Star.in_folder(spark, data_dir))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total volume, leading operator, most active zone and best success rate."""
+    """Total volume, leading operator, most active zone and best success rate.
+
+    Each of the four is a row with its `libelle` and `valeur`. The value of the leading operator and
+    zone is their percentage of successful volume.
+    """
     return headline_figures(Star.in_folder(spark, data_dir), Scratch(spark, "headline"))
 
 
 def raw_to_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operator market share straight from the raw transactions."""
+    """Operator market share straight from the raw transactions.
+
+    This joins the two halves, cleaning and reporting, without a stored star. Each spelling of an
+    operator counts as one of its own.
+    """
     scratch = Scratch(spark, "raw-market-share")
     return market_shares_from_transactions(read_raw(spark, data_dir), scratch)

@@ -158,11 +158,19 @@ def start_limit_alerts(
 
 
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay payments and notices and return the pending rows that got no outcome in a day."""
+    """Replay payments and notices and return the pending rows that got no outcome in a day.
+
+    An outcome is a notice of success, failure or cancellation. `echeance` is the deadline that the
+    row missed.
+    """
     archives = read_raw(spark, data_dir), read_table(spark, data_dir, NOTICES)
     return replay(start_pending_timeouts, *archives).appended(TIMEOUTS)
 
 
 def stream_daily_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the payment feed and return each moment at which a sender passed the daily limit."""
+    """Replay the payment feed and return each moment at which a sender passed the daily limit.
+
+    A payment counts toward the day on which it was made, from the moment it arrives. The total and
+    count are those known at `alerte_le`.
+    """
     return replay(start_limit_alerts, read_raw(spark, data_dir)).tables.read(LIMIT_ALERTS)

@@ -45,13 +45,25 @@ def start_csv_ingestion(job: StreamJob, deliveries: str) -> list[StreamingQuery]
 def start_deduplication(job: StreamJob, feed: Feed) -> list[StreamingQuery]:
     """Pass each version of a transaction on once, however far apart its copies arrive.
 
-    That needs a state entry for every version ever seen. Rows without an id cannot be told from
-    each other, so they all pass and bypass the state.
+    The state holds the times of the first and last batch with each version; it is new while they
+    are equal. Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of
+    them does not land in one task. Rows without an id all pass and bypass the state.
     """
     arriving = feed.stream()
-    identified = clean(arriving.where(has_id())).select(*_VERSION_COLUMNS).dropDuplicates()
+    first_seen = (
+        clean(arriving.where(has_id()))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_VERSION_COLUMNS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
     anonymous = clean(arriving.where(~has_id())).select(*_VERSION_COLUMNS)
-    return [job.append(identified.unionByName(anonymous), VERSIONS, LARGE_STATE)]
+
+    def pass_on(versions: DataFrame, update: Update) -> None:
+        update.append(VERSIONS, versions)
+
+    return [job.update_tables(first_seen.unionByName(anonymous), VERSIONS, pass_on, LARGE_STATE)]
 
 
 def start_star_load(
@@ -70,11 +82,14 @@ def start_star_load(
     needed = clean(feed.stream()).select(
         *_VERSION_COLUMNS, "operateur", "zone_expediteur", "zone_beneficiaire"
     )
-    return [job.update_tables(needed, FACTS, load, on_published)]
+    return [job.update_tables(needed, FACTS, load, on_published=on_published)]
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the archived CSV files in two deliveries and one idle run; return the clean stage."""
+    """Ingest the archived CSV files in two deliveries and one idle run; return the clean stage.
+
+    No file is taken twice, so the stage equals what one batch run over all files would give.
+    """
     scratch = Scratch(spark, "incremental-ingest")
     job, deliveries = StreamJob(spark, scratch.path("job")), scratch.path("deliveries")
     lines = read_table(spark, data_dir, CSV_LINES)
@@ -89,8 +104,12 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the payment feed and return each transaction version that was passed on."""
-    return replay(start_deduplication, read_raw(spark, data_dir)).appended(VERSIONS)
+    """Replay the payment feed and return each transaction version that was passed on.
+
+    A version is an id with its time, amount and status, so a corrected delivery passes and a mere
+    copy does not.
+    """
+    return replay(start_deduplication, read_raw(spark, data_dir)).tables.read(VERSIONS)
 
 
 def _stop_after_second_batch(batch_id: int) -> None:
@@ -99,7 +118,10 @@ def _stop_after_second_batch(batch_id: int) -> None:
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a star from the replayed feed, with one stop mid-batch as a drill; return its facts."""
+    """Load a star from the replayed feed, with one stop mid-batch as a drill; return its facts.
+
+    Spark delivers the interrupted batch again, yet every clean row gives exactly one fact.
+    """
     regions = read_table(spark, data_dir, REGIONS)
 
     def start_with_drill(job: StreamJob, feed: Feed) -> list[StreamingQuery]:

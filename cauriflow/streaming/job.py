@@ -101,9 +101,10 @@ class StreamJob:
         rows: DataFrame,
         output: str,
         apply: Callable[[DataFrame, Update], None],
+        settings: dict[str, str] | None = None,
         on_published: Callable[[int], None] | None = None,
     ) -> StreamingQuery:
-        """Let `apply` change the job's tables exactly once per batch.
+        """Let `apply` change the job's tables exactly once per batch of new or changed rows.
 
         The batch's number is published with its changes. If the job stops before Spark has noted
         the batch as done, Spark delivers it again and it is recognised by that number.
@@ -112,6 +113,8 @@ class StreamJob:
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             if self.tables.current().notes.get(note) == batch_id:
+                # The query's state only advances if the batch is computed.
+                batch.write.format("noop").mode("append").save()
                 return
             with self.tables.update() as update:
                 apply(batch, update)
@@ -119,7 +122,8 @@ class StreamJob:
             if on_published is not None:
                 on_published(batch_id)
 
-        return self.start(rows.writeStream.foreachBatch(apply_once), output)
+        writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
+        return self.start(writer, output, settings)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -16,7 +16,7 @@ from cauriflow.operators.joins import null_safe_join
 from cauriflow.plans.cleaning import clean, dated
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
-from cauriflow.sources.table_set import TableSet, slices_of
+from cauriflow.sources.table_set import Update, slices_of
 from cauriflow.streaming.feed import EVENT_TIME, Feed
 from cauriflow.streaming.job import LARGE_STATE, NO_IDLE_BATCHES, StreamJob
 from cauriflow.streaming.replays import replay
@@ -50,10 +50,10 @@ def _timely_payments(feed: Feed, *required: str) -> DataFrame:
     return feed.watermarked(payments, "date_heure", MAX_LATENESS_SECONDS)
 
 
-def _publish_hours(changed: DataFrame, folder: str) -> None:
-    """Put the changed hours in place of their stored figures. Doing so twice changes nothing."""
-    spark, month = changed.sparkSession, month_label("debut")
-    with Scratch(spark, "publish-hours") as scratch, TableSet(spark, folder).update() as update:
+def _publish_hours(changed: DataFrame, update: Update) -> None:
+    """Put the changed hours in place of their stored figures."""
+    month = month_label("debut")
+    with Scratch(update.spark, "publish-hours") as scratch:
         changed = scratch.keep(changed).rows
         months = slices_of(changed, month)
         stored = update.read_or_empty(HOURLY_VOLUME, changed.schema, months)
@@ -72,11 +72,8 @@ def start_hourly_volume(job: StreamJob, feed: Feed) -> list[StreamingQuery]:
         .agg(*activity())
         .withColumn("debut", as_local_time("debut.start"))
     )
-    writer = hours.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: _publish_hours(changed, job.folder)
-    )
     return [
-        job.start(writer, HOURLY_VOLUME, NO_IDLE_BATCHES),
+        job.update_tables(hours, HOURLY_VOLUME, _publish_hours, NO_IDLE_BATCHES),
         job.append(clean(feed.stream()).where(~is_in_time()), OUT_OF_TIME),
     ]
 
@@ -117,15 +114,28 @@ def start_sender_sessions(job: StreamJob, feed: Feed) -> list[StreamingQuery]:
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the payment feed and return its hourly figures per sender zone."""
+    """Replay the payment feed and return its hourly figures per sender zone.
+
+    Rows that are undated, dated ahead or over 48 hours late are set aside instead.
+    """
     return replay(start_hourly_volume, read_raw(spark, data_dir)).tables.read(HOURLY_VOLUME)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the payment feed and return the sliding hours in which an operator often failed."""
-    return replay(start_failure_alerts, read_raw(spark, data_dir)).appended(FAILURE_ALERTS)
+    """Replay the payment feed and return the sliding hours in which an operator often failed.
+
+    A window starts every quarter hour. It raises an alert if at least three of its payments, and at
+    least 30%, failed.
+    """
+    payments = read_raw(spark, data_dir).drop("id_transaction", "motif")
+    return replay(start_failure_alerts, payments).appended(FAILURE_ALERTS)
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the payment feed and return every sender's sessions."""
-    return replay(start_sender_sessions, read_raw(spark, data_dir)).appended(SESSIONS)
+    """Replay the payment feed and return every sender's sessions.
+
+    A pause of over 30 minutes ends a session. One with volume 0 is a visit without any successful
+    payment.
+    """
+    payments = read_raw(spark, data_dir).drop("id_transaction", "motif")
+    return replay(start_sender_sessions, payments).appended(SESSIONS)

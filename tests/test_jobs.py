@@ -2,13 +2,14 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from cauriflow.cli import main
 from cauriflow.equivalent_sql import jobs_with_sql
 from cauriflow.jobs import JOB_PACKAGES, all_jobs, jobs_in, purpose
-from cauriflow.schemas import CANCELLED, NOTICES, REGIONS
+from cauriflow.schemas import CANCELLED, DATES, FACTS, NOTICES, OPERATORS, REGIONS
 from cauriflow.sources.warehouse import ADDRESS_VARIABLE, create_catalog_database
 from tests.rows import payment, raw_table, table, tuples
 
@@ -63,11 +64,25 @@ def test_the_commands_take_a_delivery_to_published_reports(spark, tmp_path, monk
     command("upsert-facts", "--run=day", transactions="stages/20240208/clean", star="star")
     command("merge-statuses", notices="avis", star="star")
     command("sql-reports", star="star", output="reports")
-    command("export", star="star", output="snapshot")
+    for _ in range(2):
+        command("load-star", star="star")
+    command("export", output="snapshot")
 
     shares = spark.read.parquet(f"{tmp_path}/reports/operator_market_share")
     assert dict(tuples(shares, "nom_operateur", "part_marche_pct")) == {"Alpha": 80, "Béta": 20}
     assert len(list((tmp_path / "snapshot").glob("annee_mois=*"))) == 2
+    assert spark.read.parquet(f"{tmp_path}/snapshot").count() == 3
     capsys.readouterr()
     command("superseded", folder="star")
-    assert f"{tmp_path}/star/dim_zone/" in capsys.readouterr().out
+    rewritten = {Path(folder).parent.name for folder in capsys.readouterr().out.splitlines()}
+    assert rewritten == {FACTS, OPERATORS, DATES}
+
+
+def test_a_delivery_reaches_a_streaming_job(spark, tmp_path):
+    raw_table(spark, payment(), payment()).write.parquet(f"{tmp_path}/rows")
+    feed, folder = f"--feed={tmp_path}/feed", f"--folder={tmp_path}/job"
+    main(["deliver", f"--rows={tmp_path}/rows", feed, "--sent-until=2024-02-01"])
+    main(["stream", "sender-sessions", feed, folder])
+    assert tuples(spark.read.parquet(f"{tmp_path}/job/sessions"), "nb_lignes") == [(2,)]
+    with pytest.raises(SystemExit, match="--regions"):
+        main(["stream", "star-load", feed, folder])

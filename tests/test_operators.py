@@ -13,12 +13,13 @@ from cauriflow.functions.times import DAY, HOUR, WEEK
 from cauriflow.operators.fuzzy import edit_distance_join
 from cauriflow.operators.joins import lookup_join, measure
 from cauriflow.operators.keys import assign_keys, require_unique
+from cauriflow.operators.multisets import missing_rows
 from cauriflow.operators.ordered import Running, as_of_join, cumulate
 from cauriflow.operators.proximity import least_preceding, mark_followed, next_in_range
 from cauriflow.operators.quantiles import exact_percentiles
 from cauriflow.operators.ranking import greatest_rows, top_ranked
-from cauriflow.operators.skew import HotKeys
-from cauriflow.operators.timelines import close_successors, running_total, trailing_sums
+from cauriflow.operators.skew import HotKeys, salted_join
+from cauriflow.operators.timelines import Timeline, close_successors
 from tests.rows import START, bag, table, tuples
 
 TIMED = "key bigint, second bigint, amount bigint"
@@ -54,6 +55,24 @@ def test_only_heavy_keys_are_hot(spark):
     assert not HotKeys(rows.where("key > 0"), "key").exist
 
 
+def test_a_salted_join_spreads_even_identical_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    copies = session.range(160_000, numPartitions=16).select((F.col("id") * 0).alias("id"))
+    joined = salted_join(copies, session.range(9), ["id"], "inner", HotKeys(copies, "id"))
+    per_task = dict(tuples(joined.groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 160_000 and max(per_task.values()) <= 50_000
+
+
+def test_missing_rows_are_counted_with_their_repeats(spark, monkeypatch):
+    monkeypatch.setattr("cauriflow.operators.multisets.COPIES_PER_PORTION", 4)
+    wanted = [(1, None, 1)] * 11 + [(2, 2, 2)] * 9 + [(3, 3, 3), (4, 4, 4)]
+    present = [(1, None, 1)] * 3 + [(3, 3, 3)] * 2 + [(5, 5, 5)]
+    missing = missing_rows(table(spark, TIMED, wanted), table(spark, TIMED, present))
+    assert bag(missing) == bag(wanted) - bag(present)
+
+
 def test_keys_depend_only_on_the_set_of_labels(spark):
     labels = spark.range(700).select(F.col("id").cast("string").alias("label"))
     keys = dict(tuples(assign_keys(labels, "label", "key", above=40)))
@@ -107,11 +126,11 @@ def _spread() -> list[tuple]:
     return timed_rows(2, 300, [week * WEEK + step for week in (-1, 0, 1, 5) for step in offsets])
 
 
-def test_trailing_and_running_sums_are_the_same_for_busy_and_quiet_keys(spark, any_size):
+def test_trailing_and_running_sums_are_the_same_for_busy_and_quiet_keys(spark, scratch, any_size):
     rows = _spread()
     timed = table(spark, TIMED, rows)
-    hot = HotKeys(timed, "key")
-    sums = trailing_sums(timed, "key", hot, "gap", day=("amount", DAY), hour=("amount", HOUR))
+    timeline = Timeline(timed, "key", HotKeys(timed, "key"), scratch.keep)
+    sums = timeline.trailing_sums("gap", day=("amount", DAY), hour=("amount", HOUR))
 
     def within(key, second, span):
         return sum(a for k, s, a in rows if k == key and second - span < s <= second)
@@ -122,7 +141,7 @@ def test_trailing_and_running_sums_are_the_same_for_busy_and_quiet_keys(spark, a
     assert bag(sums) == bag(
         [(k, s, a, within(k, s, DAY), within(k, s, HOUR), gap(k, s)) for k, s, a in rows]
     )
-    assert bag(running_total(timed, "key", hot, "amount", "total")) == bag(
+    assert bag(timeline.running_total("amount", "total")) == bag(
         [(k, s, a, within(k, s, math.inf)) for k, s, a in rows]
     )
 

@@ -18,6 +18,9 @@ from cauriflow.sources.warehouse import (
     connect,
     create_catalog_database,
 )
+from cauriflow.star.model import Star
+from cauriflow.star.publishing import load_star
+from cauriflow.star.reports import failure_rates
 from tests.rows import bag, payment, raw_table, table
 
 LAYOUT = "month string, amount bigint"
@@ -120,3 +123,12 @@ def test_rows_survive_a_warehouse_unchanged_and_appends_add_up(spark, warehouse)
     warehouse.append(rows, "payments")
     assert bag(warehouse.read("payments")) == bag(rows.union(rows))
     assert bag(warehouse.read("payments", split_on="heure")) == bag(rows.union(rows))
+
+
+def test_a_star_gives_the_same_facts_and_reports_from_a_warehouse(spark, awkward_dir, warehouse):
+    star = Star.in_folder(spark, awkward_dir)
+    for _ in range(2):
+        load_star(star, warehouse)
+    loaded = Star.in_warehouse(warehouse)
+    assert bag(loaded.labelled_facts()) == bag(star.labelled_facts())
+    assert bag(failure_rates(loaded)) == bag(failure_rates(star))

@@ -1,7 +1,7 @@
 """Streaming jobs batch by batch. Every call of `run` is a restart from the checkpoint."""
 
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,6 +27,10 @@ def after(**span: float) -> datetime:
     return START + timedelta(**span)
 
 
+def stop(batch_id: int) -> None:
+    raise InterruptedError
+
+
 @pytest.fixture
 def job(spark, tmp_path) -> StreamJob:
     return StreamJob(spark, str(tmp_path / "job"))
@@ -68,14 +72,23 @@ def test_a_copy_is_recognised_a_year_later(spark, job, run):
     run(ingestion.start_deduplication, payment("T1"), payment(None))
     again = payment("T1", recu_le=after(days=400))
     run(ingestion.start_deduplication, again, again | {"statut": FAILURE}, payment(None))
-    assert bag(job.appended(ingestion.VERSIONS), "id_transaction") == bag([("T1",), (None,)] * 2)
+    passed_on = job.tables.read(ingestion.VERSIONS)
+    assert bag(passed_on, "id_transaction") == bag([("T1",), (None,)] * 2)
     assert all(spark.conf.get(setting, None) is None for setting in LARGE_STATE)
 
 
-def test_a_batch_delivered_again_adds_no_fact_and_keys_stay(spark, job, run):
-    def stop(batch_id: int) -> None:
-        raise InterruptedError
+def test_versions_of_a_batch_that_was_cut_off_are_neither_repeated_nor_forgotten(
+    job, run, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        cut_off = partialmethod(StreamJob.update_tables, on_published=stop)
+        patch.setattr(StreamJob, "update_tables", cut_off)
+        run(ingestion.start_deduplication, payment("T1"))
+    run(ingestion.start_deduplication, payment("T1"), payment("T2"))
+    assert bag(job.tables.read(ingestion.VERSIONS), "id_transaction") == bag([("T1",), ("T2",)])
 
+
+def test_a_batch_delivered_again_adds_no_fact_and_keys_stay(spark, job, run):
     load = partial(ingestion.start_star_load, regions=table(spark, REGIONS, []))
     with pytest.raises(StreamingQueryException):
         run(partial(load, on_published=stop), payment("T1", operateur="Zêta"))
