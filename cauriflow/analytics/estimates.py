@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cauriflow.functions.measures import is_success
 from cauriflow.functions.times import day_of, month_label
 from cauriflow.operators.joins import lookup_join, measure
+from cauriflow.operators.skew import task_salt
 from cauriflow.plans.cleaning import dated_successes, keep_positive_amounts, successes
 from cauriflow.sources.parquet import read_raw, write_table
 from cauriflow.sources.scratch import Scratch
@@ -19,6 +20,8 @@ ACTIVE_DAYS = 30
 # A quantile's position is off by at most the row count divided by this.
 QUANTILE_ACCURACY = 2_000
 HEAVY_SHARE = 0.005
+# Where every task has a sketch for the same few groups, they are first merged in so many parts.
+MERGE_GROUPS = 512
 
 _SENDER_AND_OPERATOR = ["id_expediteur", "operateur"]
 
@@ -70,12 +73,17 @@ def heavy_recipients(transactions: DataFrame, share: float = HEAVY_SHARE) -> Dat
     The frequent-items sketch tracks so many wallets that it errs by under a tenth of `share`, so
     cutting the estimates at nine tenths keeps both promises.
     """
-    wanted, tracked = math.ceil(1 / (0.8 * share)), math.ceil(50 / share)
-    top = F.call_function("approx_top_k", F.col("id_beneficiaire"), F.lit(wanted), F.lit(tracked))
+    wanted, tracked = F.lit(math.ceil(1 / (0.8 * share))), F.lit(math.ceil(50 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("id_beneficiaire"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         keep_positive_amounts(transactions)
         .where(F.col("id_beneficiaire").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("nb_total"))
+        .groupBy(task_salt(MERGE_GROUPS))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("nb_total"))
+        .withColumn("top", F.call_function("approx_top_k_estimate", F.col("sketch"), wanted))
         .select(F.inline("top").alias("id_beneficiaire", "nb_estime"), "nb_total")
         .where(F.col("nb_estime") >= F.col("nb_total") * (0.9 * share))
     )
@@ -86,8 +94,10 @@ def operator_overlaps(transactions: DataFrame, scratch: Scratch) -> DataFrame:
     sketches = scratch.keep(
         successes(transactions)
         .dropna(subset=_SENDER_AND_OPERATOR)
-        .groupBy("operateur")
+        .groupBy("operateur", task_salt(MERGE_GROUPS))
         .agg(F.theta_sketch_agg("id_expediteur", SKETCH_BITS).alias("senders"))
+        .groupBy("operateur")
+        .agg(F.theta_union_agg("senders", SKETCH_BITS).alias("senders"))
         .withColumn("place", F.row_number().over(Window.orderBy("operateur")))
     )
     later = sketches.rows.where(F.col("place") > 1).select(

@@ -24,6 +24,7 @@ from cauriflow.streaming.job import StreamJob, await_all
 
 _WAREHOUSE_HELP = f"'jdbc:...' or 'catalog:DATABASE'; by default ${ADDRESS_VARIABLE}"
 _STAR_HELP = "folder of the stored star"
+_TABLE_SET_HELP = "folder of a stored star or of a streaming job"
 _INTERVAL_HELP = "keep running and look this often, such as '1 minute'"
 
 # Each streaming job, and the option that names its second input.
@@ -148,6 +149,11 @@ def export(options: argparse.Namespace) -> None:
     publishing.export_snapshot(_chosen_star(options), options.output)
 
 
+def compact(options: argparse.Namespace) -> None:
+    """Merge the small folders that appends have left in stored tables."""
+    TableSet(get_session(), options.folder).compact(options.max_folders)
+
+
 def superseded(options: argparse.Namespace) -> None:
     """List the folders of stored tables that the current state no longer uses."""
     for folder in TableSet(get_session(), options.folder).superseded_folders():
@@ -216,7 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     own = reading_a_star(command(sql_reports, output="folder for one table per statement"))
     own.add_argument("--script", type=Path, help="by default the five standard reports")
     reading_a_star(command(export, output="folder of the snapshot"))
-    command(superseded, folder="folder of a stored star or other table set")
+    own = command(compact, folder=_TABLE_SET_HELP)
+    own.add_argument("--max-folders", type=int, default=1, help="to tolerate in a table or month")
+    command(superseded, folder=_TABLE_SET_HELP)
     return parser
 
 

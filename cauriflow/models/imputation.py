@@ -16,6 +16,7 @@ from cauriflow.functions.numeric import log_band
 from cauriflow.models.training import TRAINING_END, received_before
 from cauriflow.operators.joins import Measured, lookup_join
 from cauriflow.operators.quantiles import exact_percentiles
+from cauriflow.operators.skew import HotKeys
 from cauriflow.plans.cleaning import clean
 from cauriflow.schemas import UNKNOWN_ZONE
 from cauriflow.sources.parquet import read_raw
@@ -42,12 +43,12 @@ class FallbackModel:
     default: Column
 
     def with_answer(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("found", F.lit(None))
+        answered = rows.withColumn("found", F.lit(None))
         for table in self.tables:
             keys = [name for name in table.rows.columns if name != "answer"]
-            joined = lookup_join(rows, table, keys)
-            rows = joined.withColumn("found", F.coalesce("found", "answer")).drop("answer")
-        return rows.withColumn("answer", F.coalesce("found", self.default)).drop("found")
+            joined = lookup_join(answered, table, keys, hot=HotKeys(rows, *keys))
+            answered = joined.withColumn("found", F.coalesce("found", "answer")).drop("answer")
+        return answered.withColumn("answer", F.coalesce("found", self.default)).drop("found")
 
 
 def _priced(raw: DataFrame) -> DataFrame:

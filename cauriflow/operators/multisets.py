@@ -1,31 +1,39 @@
-"""The difference of two tables in which rows may repeat any number of times."""
+"""Tables in which a row may repeat any number of times."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cauriflow.functions.columns import quoted
 
-COPIES_PER_PORTION = 100_000
+COPIES_PER_PORTION = 10_000
+
+
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row, without the column `count`, as often as that column says.
+
+    The copies are dealt out in portions first, so that no task has to make all those of one row.
+    """
+    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(COPIES_PER_PORTION))
+    copies = F.least(F.col(count) - F.col("_start"), F.lit(COPIES_PER_PORTION))
+    return (
+        rows.where(F.col(count) > 0)
+        .withColumn("_start", F.explode(starts))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+        .drop(count, "_start", "_copy")
+    )
 
 
 def missing_rows(wanted: DataFrame, present: DataFrame) -> DataFrame:
     """Each row as many times as `wanted` holds it more often than `present` does.
 
     That is what `exceptAll` gives, but it makes all copies of a row in the memory of one task.
-    Here they are dealt out in portions first.
     """
     columns = [quoted(name) for name in wanted.columns]
-    lacking = F.col("_lacking")
-    starts = F.sequence(F.lit(0), lacking - 1, F.lit(COPIES_PER_PORTION))
-    copies = F.least(lacking - F.col("_start"), F.lit(COPIES_PER_PORTION))
-    return (
+    balance = (
         wanted.withColumn("_lacking", F.lit(1))
         .union(present.select(*columns, F.lit(-1)))
         .groupBy(*columns)
-        .agg(F.sum(lacking).alias("_lacking"))
-        .where(lacking > 0)
-        .withColumn("_start", F.explode(starts))
-        .repartition(wanted.sparkSession.sparkContext.defaultParallelism, *columns, "_start")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-        .select(*columns)
+        .agg(F.sum("_lacking").alias("_lacking"))
     )
+    return repeat_rows(balance, "_lacking")

@@ -49,19 +49,23 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
+def task_salt(salts: int) -> Column:
+    """A number below `salts` that comes from the task holding a row.
+
+    Unlike a hash of the row it also separates identical rows, and unlike a random number it is the
+    same when the task is retried.
+    """
+    return F.spark_partition_id() % salts
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys
 ) -> DataFrame:
-    """A shuffle join that spreads each hot key's rows and repeats only its lookup rows.
-
-    The salt comes from the number of the task that holds a row. Unlike a hash of the row, that
-    also separates identical rows; unlike a random number, it is the same when the task is retried.
-    """
+    """A shuffle join that spreads each hot key's rows and repeats only its lookup rows."""
     if not hot.exist:
         return rows.join(lookup, list(keys), how)
     is_hot = hot.include(*keys)
-    own_salt = F.spark_partition_id() % hot.salts
     every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
-    spread = rows.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0))
+    spread = rows.withColumn(_SALT, F.when(is_hot, task_salt(hot.salts)).otherwise(0))
     repeated = lookup.withColumn(_SALT, F.explode(every_salt))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)

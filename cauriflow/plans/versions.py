@@ -29,8 +29,8 @@ def with_id_in(rows: DataFrame, others: Measured, hot: HotKeys | None = None) ->
     return lookup_join(rows, others.select("id_transaction"), "id_transaction", "left_semi", hot)
 
 
-def without_id_in(rows: DataFrame, others: Measured, hot: HotKeys | None = None) -> DataFrame:
-    return lookup_join(rows, others.select("id_transaction"), "id_transaction", "left_anti", hot)
+def without_id_in(rows: DataFrame, others: Measured) -> DataFrame:
+    return lookup_join(rows, others.select("id_transaction"), "id_transaction", "left_anti")
 
 
 def set_aside_unidentified(update: Update, transactions: DataFrame, run: str) -> None:
@@ -38,13 +38,20 @@ def set_aside_unidentified(update: Update, transactions: DataFrame, run: str) ->
     update.replace_slices(WITHOUT_ID, clean(transactions.where(~has_id())), run, [run])
 
 
+def _newest_versions(rows: DataFrame, contested: Measured, order: Sequence[str]) -> DataFrame:
+    """One row per id. While the ids with several fit a broadcast, only their rows are shuffled."""
+    if not contested.fits_broadcast:
+        return greatest_rows(rows, ["id_transaction"], order)
+    winners = greatest_rows(with_id_in(rows, contested), ["id_transaction"], order)
+    return without_id_in(rows, contested).unionByName(winners)
+
+
 def _merge_newest(
     update: Update, table: str, arriving: DataFrame, order: Sequence[str], slice_by: Column
 ) -> set[str]:
     """Keep the greatest version of each id in a stored table; return the slices rewritten.
 
-    Only the ids are compared to find the few that have several versions. While those fit a
-    broadcast, all other rows go to the table without a shuffle. Slices that neither get a row nor
+    Ids alone are compared to find those with several versions. Slices that neither get a row nor
     hold an arriving id are not rewritten.
     """
 
@@ -65,10 +72,7 @@ def _merge_newest(
         contested = scratch.keep(versions.where(F.col("count") > 1).drop("count"))
 
         rows = stored(affected).unionByName(arriving, allowMissingColumns=True)
-        hot = HotKeys(new.rows, "id_transaction")
-        winners = greatest_rows(with_id_in(rows, contested, hot), ["id_transaction"], order)
-        merged = without_id_in(rows, contested, hot).unionByName(winners)
-        update.replace_slices(table, merged, slice_by, affected)
+        update.replace_slices(table, _newest_versions(rows, contested, order), slice_by, affected)
         return affected
 
 

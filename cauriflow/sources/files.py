@@ -21,6 +21,11 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     system.mkdirs(location)
@@ -70,16 +75,23 @@ class NumberedRecord:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._last_seen = 0
 
     def _path(self, revision: int) -> str:
         return f"{self._folder}/{revision:010d}.json"
 
+    def _last_listed(self) -> int:
+        names = filter(self._NAME.fullmatch, list_names(self._spark, self._folder))
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
     def read(self) -> tuple[int, dict[str, Any]]:
         """The current revision and its content; revision 0 is the empty document."""
-        names = [n for n in list_names(self._spark, self._folder) if self._NAME.fullmatch(n)]
-        if not names:
+        revision = self._last_seen or self._last_listed()
+        while exists(self._spark, self._path(revision + 1)):
+            revision += 1
+        self._last_seen = revision
+        if not revision:
             return 0, {}
-        revision = int(names[-1].removesuffix(".json"))
         return revision, json.loads(read_text(self._spark, self._path(revision)))
 
     def write(self, content: dict[str, Any], after: int) -> int:

@@ -159,6 +159,15 @@ class TableSet:
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
 
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite each slice that appends have spread over more than `max_folders` folders."""
+        with self.update() as update:
+            for name in update.names():
+                for key, folders in update.folders(name).items():
+                    if len(folders) > max_folders:
+                        rows = update.read(name, [key]).hint("rebalance")
+                        update.replace_slices(name, rows, key, [key])
+
     def superseded_folders(self) -> list[str]:
         """The folders of published tables of which the current state uses nothing.
 

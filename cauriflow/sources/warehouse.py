@@ -6,6 +6,7 @@ An address is a JDBC URL such as `jdbc:postgresql://host/db`, or `catalog:` and
 import os
 import uuid
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,34 +63,44 @@ class JdbcWarehouse:
     batch_rows: int = 5_000
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def _options(self, table: str) -> dict[str, str | int]:
+    @property
+    def _properties(self) -> dict[str, str]:
         return {
-            "url": self.url,
-            "dbtable": table,
-            "numPartitions": self.connections,
-            "batchsize": self.batch_rows,
-            "fetchsize": self.batch_rows,
+            "numPartitions": str(self.connections),
+            "batchsize": str(self.batch_rows),
+            "fetchsize": str(self.batch_rows),
             "preferTimestampNTZ": "true",
+            "truncate": "true",
         } | self.options
 
     def append(self, rows: DataFrame, table: str) -> None:
-        rows.write.format("jdbc").options(**self._options(table)).mode("append").save()
+        rows.write.jdbc(self.url, table, "append", self._properties)
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Where the database allows it the table is emptied, so that indexes and grants stay."""
-        options = {"truncate": "true"} | self._options(table)
-        rows.write.format("jdbc").options(**options).mode("overwrite").save()
+        rows.write.jdbc(self.url, table, "overwrite", self._properties)
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        options = self._options(table)
-        whole = self.spark.read.format("jdbc").options(**options).load()
-        if split_on is None:
-            return whole
-        low, high = whole.agg(F.min(split_on), F.max(split_on)).first()
-        if low is None:
-            return whole
-        ranges = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
-        return self.spark.read.format("jdbc").options(**options, **ranges).load()
+        ranges = self._ranges(table, split_on) if split_on and self.connections > 1 else None
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._properties)
+
+    def _ranges(self, table: str, split_on: str) -> list[str] | None:
+        """Conditions that each row meets exactly one of, with about equally many rows for each.
+
+        The database counts the rows per value. Ranges of equal width would leave nearly all rows
+        to one connection as soon as a single key lies far out.
+        """
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(split_on)
+        counting = f"SELECT {column} AS v, COUNT(*) AS n FROM {table} GROUP BY {column}"
+        counts = self.read(f"({counting}) counts")
+        shares = [part / self.connections for part in range(1, self.connections)]
+        (cuts,) = counts.agg(F.percentile("v", shares, F.col("n").cast("long"))).first()
+        if cuts is None:
+            return None
+        bounds = sorted({int(cut) for cut in cuts})
+        inner = (f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(bounds))
+        return [f"{column} IS NULL OR {column} <= {bounds[0]}", *inner, f"{column} > {bounds[-1]}"]
 
 
 def connect(spark: SparkSession, address: Warehouse | str | None = None) -> Warehouse:

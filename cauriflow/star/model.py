@@ -11,6 +11,7 @@ from cauriflow.functions.numeric import truncated_quotient
 from cauriflow.functions.times import day_of
 from cauriflow.operators.joins import Measured, lookup_join, measure
 from cauriflow.operators.keys import distinct_per_column
+from cauriflow.operators.skew import HotKeys
 from cauriflow.schemas import DATES, FACTS, OPERATORS, ZONES
 from cauriflow.sources.parquet import read_table
 from cauriflow.sources.table_set import TableSet
@@ -79,14 +80,14 @@ class Star:
 
     def labelled_facts(self) -> DataFrame:
         """Every fact with the columns of its dimensions; a null or unmatched key gives nulls."""
-        facts = self.facts
+        labelled = facts = self.facts
         for key, members in self._measured_dimensions(facts.sparkSession).items():
-            facts = lookup_join(facts, members, key)
-        return facts
+            labelled = lookup_join(labelled, members, key, hot=HotKeys(facts, key))
+        return labelled
 
     def facts_for(self, clean_rows: DataFrame) -> DataFrame:
         """One fact per clean row. Where several keys share a label, the smallest is used."""
-        facts = clean_rows.select(
+        facts = labelled = clean_rows.select(
             "id_transaction",
             "montant_fcfa",
             "statut",
@@ -97,7 +98,8 @@ class Star:
         for key, members in self._measured_dimensions(facts.sparkSession).items():
             label = DIMENSIONS[key].label
             smallest = members.rows.groupBy(label).agg(F.min(key).alias(key))
-            facts = lookup_join(facts, members.bounding(smallest), label)
+            hot = HotKeys(labelled, label)
+            facts = lookup_join(facts, members.bounding(smallest), label, hot=hot)
         return facts.select(*FACT_COLUMNS)
 
     def register_views(self) -> None:

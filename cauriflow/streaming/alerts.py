@@ -11,12 +11,12 @@ from cauriflow.functions.times import (
     DAY,
     MINUTE,
     day_of,
-    duration,
     epoch_second,
     from_epoch_second,
     period_number,
 )
 from cauriflow.operators.joins import lookup_join
+from cauriflow.operators.multisets import repeat_rows
 from cauriflow.operators.ordered import Running, cumulate
 from cauriflow.plans.cleaning import clean, dated_successes
 from cauriflow.schemas import CANCELLED, FAILURE, NOTICES, SUCCESS
@@ -34,6 +34,7 @@ TIMEOUTS = "attentes_expirees"
 LIMIT_ALERTS = "alertes_plafond"
 OPEN_DAYS = "cumuls_ouverts"
 
+_PENDING_COLUMNS = ("id_transaction", "operateur", "montant_fcfa", "recu_le")
 _SENDER_DAY = ["id_expediteur", "jour"]
 _OPEN_DAYS_SCHEMA = "id_expediteur bigint, jour date, volume bigint, rows bigint"
 _ONE_JOIN_STORE = {"spark.sql.streaming.join.stateFormatVersion": "3"}
@@ -67,34 +68,43 @@ def _hourly_outcomes(notices: Feed) -> DataFrame:
     )
 
 
+def _hourly_pending(payments: Feed) -> DataFrame:
+    """The pending rows of each hour. Copies are counted, so that the join holds them only once."""
+    pending = clean(payments.stream().where(is_pending() & has_id())).select(*_PENDING_COLUMNS)
+    return (
+        payments.watermarked(pending, "recu_le", 0)
+        .groupBy(*_PENDING_COLUMNS, F.window(EVENT_TIME, "1 hour"))
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"own_hour_end": F.window_time("window"), "day": _day_number("window.start")})
+        .drop("window")
+    )
+
+
 def start_pending_timeouts(job: StreamJob, payments: Feed, notices: Feed) -> list[StreamingQuery]:
     """Report pending rows for which no outcome arrives within a day, before or after them.
 
-    A row is reported when both feeds have passed its deadline, so either may run ahead.
+    A row is reported when both feeds have passed the hour of its deadline, so either may run ahead.
     """
     for feed in (payments, notices):
         feed.repeat_announcement()
-    pending = clean(payments.stream().where(is_pending() & has_id())).select(
-        "id_transaction", "operateur", "montant_fcfa", "recu_le"
-    )
-    arrival = F.col(EVENT_TIME)
-    earliest, deadline = F.col("recu_le") - duration(DAY), F.col("recu_le") + duration(DAY)
+    own_hour_end, one_day = F.col("own_hour_end"), F.expr("INTERVAL 24 HOURS")
+    earliest, deadline = F.col("recu_le") - one_day, F.col("recu_le") + one_day
+    # Spark adds days to an instant by the session's calendar, in which one can be an hour short.
+    reach = F.expr("INTERVAL 25 HOURS")
     settles = [
         # A plain equality would add a null check that removes the clock's ticks too early.
         F.col("id_transaction").eqNullSafe(F.col("settled_id")),
         F.col("day") == F.col("day_reached"),
-        F.col("hour_end") >= arrival - F.expr("INTERVAL 24 HOURS"),
-        F.col("hour_end") <= arrival + F.expr("INTERVAL 25 HOURS"),
+        F.col("hour_end").between(own_hour_end - reach, own_hour_end + reach),
         F.col("first").between(earliest, deadline) | F.col("last").between(earliest, deadline),
     ]
     timeouts = (
-        payments.watermarked(pending, "recu_le", 0)
-        .withColumn("day", _day_number(EVENT_TIME))
+        _hourly_pending(payments)
         .join(_hourly_outcomes(notices), settles, "left")
         .where(F.col("settled_id").isNull())
-        .select(*pending.columns, deadline.alias("echeance"))
+        .select(*_PENDING_COLUMNS, deadline.alias("echeance"), "copies")
     )
-    return [job.append(timeouts, TIMEOUTS, LARGE_STATE | _ONE_JOIN_STORE)]
+    return [job.append(repeat_rows(timeouts, "copies"), TIMEOUTS, LARGE_STATE | _ONE_JOIN_STORE)]
 
 
 def _crossings(payments: DataFrame, limit: int) -> DataFrame:

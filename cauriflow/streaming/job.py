@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -91,7 +92,7 @@ class StreamJob:
         """Everything that the finished batches have appended to an output."""
         return self.spark.read.parquet(self.path(output))
 
-    @property
+    @cached_property
     def tables(self) -> TableSet:
         """The outputs that the job updates in place."""
         return TableSet(self.spark, self.folder)

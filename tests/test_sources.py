@@ -68,6 +68,18 @@ def test_appended_columns_are_null_in_older_rows(spark, tables):
     assert tables.superseded_folders() == []
 
 
+def test_compaction_merges_only_the_slices_that_were_appended_to(spark, tables):
+    with tables.update() as update:
+        update.append("sums", table(spark, LAYOUT, [(None, 4)]), F.col("month"))
+        update.notes["kept"] = True
+    before = tables.current()
+    tables.compact()
+    after = tables.current()
+    assert bag(after.read("sums")) == bag(before.read("sums")) and after.notes == {"kept": True}
+    assert [len(folders) for folders in after.folders("sums").values()] == [1, 1, 1]
+    assert after.folders("sums")["a"] == before.folders("sums")["a"]
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark, "neighbour").keep(spark.range(2))
     with Scratch(spark, "job") as scratch:
@@ -132,3 +144,12 @@ def test_a_star_gives_the_same_facts_and_reports_from_a_warehouse(spark, awkward
     loaded = Star.in_warehouse(warehouse)
     assert bag(loaded.labelled_facts()) == bag(star.labelled_facts())
     assert bag(failure_rates(loaded)) == bag(failure_rates(star))
+
+
+def test_a_far_out_key_does_not_leave_a_database_to_one_connection(spark):
+    database = connect(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    keys = [(key,) for key in [*range(320), -(10**15), 10**15, None]]
+    database.append(table(spark, "day bigint", keys), "days")
+    rows = database.read("days", split_on="day")
+    assert bag(rows) == bag(keys)
+    assert max(bag(rows.select(F.spark_partition_id())).values()) <= 25

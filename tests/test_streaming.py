@@ -167,14 +167,16 @@ def test_a_limit_alert_comes_once_in_the_batch_that_crosses_it(job, run):
 
 @pytest.mark.parametrize("notices_first", [False, True])
 def test_timeouts_do_not_depend_on_which_feed_is_ahead(spark, tmp_path, job, feed, notices_first):
+    eve_of_summer_time = datetime(2024, 3, 30, 12)
     arrivals = {
-        "too early": after(hours=-24, microseconds=-1),
-        "just before": after(hours=-24),
-        "just after": after(hours=24),
-        "too late": after(hours=24, microseconds=1),
+        "too early": eve_of_summer_time - timedelta(hours=24, microseconds=1),
+        "just before": eve_of_summer_time - timedelta(hours=24),
+        "just after": eve_of_summer_time + timedelta(hours=24),
+        "too late": eve_of_summer_time + timedelta(hours=24, microseconds=1),
     }
     notices = Feed(spark, str(tmp_path / "notices"), TABLE_SCHEMAS[NOTICES])
-    pending = [payment(name, statut=PENDING, recu_le=START) for name in [*arrivals, "no notice"]]
+    names = [*arrivals, "no notice", "no notice"]
+    pending = [payment(name, statut=PENDING, recu_le=eve_of_summer_time) for name in names]
     outcomes = [(1, name, CANCELLED, START, arrival) for name, arrival in arrivals.items()]
     deliveries = [(feed, raw_table(spark, *pending)), (notices, table(spark, NOTICES, outcomes))]
     for own_feed, rows in reversed(deliveries) if notices_first else deliveries:
@@ -182,4 +184,4 @@ def test_timeouts_do_not_depend_on_which_feed_is_ahead(spark, tmp_path, job, fee
         own_feed.close()
         await_all(alerts.start_pending_timeouts(job, feed, notices))
     timeouts = bag(job.appended(alerts.TIMEOUTS), "id_transaction")
-    assert timeouts == bag([("too early",), ("too late",), ("no notice",)])
+    assert timeouts == bag([("too early",), ("too late",), ("no notice",), ("no notice",)])
