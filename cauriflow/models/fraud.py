@@ -101,7 +101,7 @@ def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch = Scratch(spark, "fraud-scoring")
     known = verdicts(read_table(spark, data_dir, INVESTIGATIONS))
     features = fraud_features(read_raw(spark, data_dir), scratch)
-    rows = scratch.keep(features.join(known, "id_transaction", "left")).rows
+    rows = scratch.store(features.join(known, "id_transaction", "left"))
     model = train_fraud_model(rows.where(F.col("jeu") == TRAINING_SET), scratch.path("model"))
     scored = with_probability(model, rows.fillna({"jeu": NOT_EXAMINED}), "score")
     return scored.select("id_transaction", "fraude", "jeu", "score")

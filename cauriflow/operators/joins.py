@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from cauriflow.functions.columns import ColumnOrName, aliased, quoted
+from cauriflow.functions.columns import ColumnOrName, quoted
 from cauriflow.operators.skew import HotKeys, salted_join
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
@@ -26,11 +26,6 @@ class Measured:
     size_bytes: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
 
-    @classmethod
-    def from_metrics(cls, rows: DataFrame, metrics: Mapping[str, Any]) -> "Measured":
-        """Pair rows with the values that `size_metrics` gave for them."""
-        return cls(rows, metrics["count"], metrics["size_bytes"] or 0, metrics)
-
     @property
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= BROADCAST_LIMIT_BYTES
@@ -67,16 +62,15 @@ def _size_of(value: str, kind: DataType) -> str:
     return f"({' + '.join([str(_SLOT_BYTES), *contents])})"
 
 
-def size_metrics(rows: DataFrame) -> dict[str, Column]:
-    """Aggregates that count the rows and the bytes they take in memory."""
+def size_in_memory(rows: DataFrame) -> Column:
+    """An aggregate for the bytes that the rows take once they are decompressed."""
     fields = " + ".join(_size_of(quoted(part.name), part.dataType) for part in rows.schema)
-    return {"count": F.count("*"), "size_bytes": F.expr(f"sum({_ROW_OVERHEAD_BYTES} + {fields})")}
+    return F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {fields}), 0)")
 
 
 def measure(rows: DataFrame) -> Measured:
     """Measure a table that is cheap to read. `Scratch.keep` measures a computed one."""
-    values = rows.agg(*aliased(size_metrics(rows))).first()
-    return Measured.from_metrics(rows, values.asDict())
+    return Measured(rows, *rows.agg(F.count("*"), size_in_memory(rows)).first())
 
 
 def lookup_join(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cauriflow.functions.columns import quoted
+from cauriflow.session import parallelism
 
 COPIES_PER_PORTION = 10_000
 
@@ -18,7 +19,7 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     return (
         rows.where(F.col(count) > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(parallelism(rows.sparkSession))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
         .drop(count, "_start", "_copy")
     )

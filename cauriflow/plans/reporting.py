@@ -10,6 +10,7 @@ from cauriflow.functions.measures import has_positive_amount, is_success, volume
 from cauriflow.functions.numeric import report_percent, truncated_quotient
 from cauriflow.functions.times import day_of
 from cauriflow.plans.cleaning import payment_time
+from cauriflow.session import parallelism
 from cauriflow.sources.files import write_text
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
@@ -64,7 +65,7 @@ def publish_day_reports(figures: DataFrame, folder: str) -> None:
     layout = {"pretty": "true", "ignoreNullFields": "false"}
     (
         figures.select("jour", F.to_json(F.struct("*"), layout))
-        .repartition(figures.sparkSession.sparkContext.defaultParallelism, "jour")
+        .repartition(parallelism(figures.sparkSession), "jour")
         .write.partitionBy("jour")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
@@ -95,6 +96,6 @@ def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     undated rows, add up to the run report.
     """
     scratch = Scratch(spark, "report-backfill")
-    figures = scratch.keep(figures_by_day(read_raw(spark, data_dir))).rows
+    figures = scratch.store(figures_by_day(read_raw(spark, data_dir)))
     publish_day_reports(figures, scratch.path("reports"))
     return figures

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.functions.measures import has_id, is_failure, is_success, volume
-from cauriflow.functions.times import month_label
+from cauriflow.functions.times import month_label, month_start
 from cauriflow.operators.joins import Measured, lookup_join
 from cauriflow.operators.ranking import greatest_rows
 from cauriflow.operators.skew import NO_HOT_KEYS, HotKeys
@@ -14,7 +14,7 @@ from cauriflow.plans.arrivals import DEFAULT_RUNS, arrival_run
 from cauriflow.plans.cleaning import clean, dated
 from cauriflow.sources.parquet import read_raw, read_raw_stage
 from cauriflow.sources.scratch import Scratch
-from cauriflow.sources.table_set import TableSet, Update, slices_of
+from cauriflow.sources.table_set import TableSet, Update
 
 CURRENT = "transactions_courantes"
 WITHOUT_ID = "lignes_sans_id"
@@ -47,32 +47,35 @@ def _newest_versions(rows: DataFrame, contested: Measured, order: Sequence[str])
 
 
 def _merge_newest(
-    update: Update, table: str, arriving: DataFrame, order: Sequence[str], slice_by: Column
+    update: Update, table: str, arriving: DataFrame, order: Sequence[str], time: str
 ) -> set[str]:
-    """Keep the greatest version of each id in a stored table; return the slices rewritten.
+    """Keep each id's greatest version in a table stored by month of `time`, which is never null.
 
-    Ids alone are compared to find those with several versions. Slices that neither get a row nor
-    hold an arriving id are not rewritten.
+    Ids alone are compared to find those with several versions. Only the months that get a row or
+    hold an arriving id are rewritten, and those are returned.
     """
 
-    def stored(slices: set[str] | None = None) -> DataFrame:
-        return update.read_or_empty(table, arriving.schema, slices)
+    def stored(months: set[str] | None = None) -> DataFrame:
+        return update.read_or_empty(table, arriving.schema, months)
 
-    def places(rows: DataFrame) -> DataFrame:
-        return rows.select("id_transaction", slice_by.alias("place"))
+    def ids_of(rows: DataFrame) -> DataFrame:
+        return rows.select("id_transaction", month_start(time).alias("month"))
 
     with Scratch(update.spark, "merge-versions") as scratch:
-        new = scratch.keep(places(arriving))
-        concerned = new.rows
-        if update.has(table):
-            known = scratch.keep(with_id_in(places(stored()), new, NO_HOT_KEYS))
-            concerned = concerned.union(known.rows)
-        affected = slices_of(concerned, F.col("place"))
-        versions = concerned.groupBy("id_transaction").count()
-        contested = scratch.keep(versions.where(F.col("count") > 1).drop("count"))
-
+        new = scratch.keep(ids_of(arriving), months=F.collect_set("month"))
+        contested = scratch.keep(
+            with_id_in(ids_of(stored()), new, NO_HOT_KEYS)
+            .unionByName(new.rows.drop("month"), allowMissingColumns=True)
+            .groupBy("id_transaction")
+            .agg(F.count("*").alias("versions"), F.max("month").alias("stored_in"))
+            .where(F.col("versions") > 1),
+            months=F.collect_set("stored_in"),
+        )
+        months = new.metrics["months"] + contested.metrics["months"]
+        affected = {f"{month.year:04d}-{month.month:02d}" for month in months}
         rows = stored(affected).unionByName(arriving, allowMissingColumns=True)
-        update.replace_slices(table, _newest_versions(rows, contested, order), slice_by, affected)
+        merged = _newest_versions(rows, contested, order)
+        update.replace_slices(table, merged, month_label(time), affected)
         return affected
 
 
@@ -83,7 +86,7 @@ def upsert_transactions(tables: TableSet, transactions: DataFrame, run: str) ->
     """
     with tables.update() as update:
         identified = clean(transactions.where(has_id()))
-        _merge_newest(update, CURRENT, identified, _VERSION_ORDER, month_label("recu_le"))
+        _merge_newest(update, CURRENT, identified, _VERSION_ORDER, "recu_le")
         set_aside_unidentified(update, transactions, run)
 
 
@@ -94,12 +97,11 @@ def refresh_monthly_summary(tables: TableSet, transactions: DataFrame) -> set[st
     month, in which case both months are redone.
     """
     arriving = dated(transactions.where(has_id())).select("id_transaction", *_CONTRIBUTION_ORDER)
-    month = month_label("date_heure")
     with tables.update() as update:
-        affected = _merge_newest(update, CONTRIBUTIONS, arriving, _CONTRIBUTION_ORDER, month)
+        affected = _merge_newest(update, CONTRIBUTIONS, arriving, _CONTRIBUTION_ORDER, "date_heure")
         summary = (
             update.read(CONTRIBUTIONS, affected)
-            .groupBy(month.alias("annee_mois"), "operateur")
+            .groupBy(month_label("date_heure").alias("annee_mois"), "operateur")
             .agg(
                 F.count("*").alias("nb_transactions"),
                 F.count_if(is_failure()).alias("nb_echecs"),

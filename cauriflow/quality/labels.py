@@ -91,4 +91,4 @@ def zone_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     regions = read_table(spark, data_dir, REGIONS)
     unknown = unknown_zone_labels(read_raw(spark, data_dir), regions)
-    return nearest_zones(Scratch(spark, "label-repair").keep(unknown).rows, regions)
+    return nearest_zones(Scratch(spark, "label-repair").store(unknown), regions)

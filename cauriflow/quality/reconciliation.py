@@ -85,7 +85,7 @@ def classify_ids(transactions: DataFrame, star: Star) -> DataFrame:
 
 def reconcile(transactions: DataFrame, star: Star, differences: str, scratch: Scratch) -> DataFrame:
     """Write the ids that do not conform to `differences`; return totals per month and class."""
-    classified = scratch.keep(classify_ids(transactions, star)).rows
+    classified = scratch.store(classify_ids(transactions, star))
     write_table(classified.where(F.col("classe") != CONFORMING), differences)
     return classified.groupBy("annee_mois", "classe").agg(
         F.count("*").alias("nb_ids"), F.sum("ecart_fcfa").alias("ecart_fcfa")

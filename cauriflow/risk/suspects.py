@@ -70,14 +70,14 @@ def pass_throughs(transactions: DataFrame, scratch: Scratch, within: int = HOUR)
     """Wallets that transfer or withdraw 80% to 100% of a received transfer soon afterwards."""
     kind = F.col("type_transaction")
     between_two = F.col("id_expediteur") != F.col("id_beneficiaire")
-    movements = scratch.keep(
+    movements = scratch.store(
         dated_successes(transactions.where(kind.isin(TRANSFER, WITHDRAWAL) & between_two)).select(
             "id_expediteur",
             F.when(kind == TRANSFER, F.col("id_beneficiaire")).alias("recipient"),
             epoch_second("date_heure").alias("second"),
             F.col("montant_fcfa").alias("amount"),
         )
-    ).rows
+    )
     receipts = (
         movements.dropna(subset=["recipient"])
         .withColumnsRenamed({"recipient": "id_portefeuille", "amount": "high"})

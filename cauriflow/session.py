@@ -16,3 +16,12 @@ def get_session(name: str = "cauriflow", settings: dict[str, str] | None = None)
     """Return the running session or start one. Results never depend on these settings."""
     chosen = RECOMMENDED_SETTINGS | (settings or {})
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """A number of partitions for where Spark cannot adapt it: one per core of the cluster.
+
+    A cluster that allocates executors on demand may have hardly any yet, so it gets at least 200.
+    """
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(spark.sparkContext.defaultParallelism, 200 if grows else 1)

@@ -33,7 +33,7 @@ def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
     A large file is read by many tasks. Each split counts its own lines, and only the counts are
     brought together to find the number at which a split starts.
     """
-    scanned = scratch.keep(text.withColumn("serial", F.monotonically_increasing_id())).rows
+    scanned = scratch.store(text.withColumn("serial", F.monotonically_increasing_id()))
     splits = Window.partitionBy("nom_fichier").orderBy("split")
     earlier = splits.rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))

@@ -148,13 +148,13 @@ def _sort_out(split: DataFrame, columns: Iterable[str], scratch: Scratch) -> Par
     typed = F.struct(*aliased(fields | numbers))
     sound = F.col("raison").isNull()
     # Keeping the outcome lets both results share one pass of the parser.
-    outcomes = scratch.keep(
+    outcomes = scratch.store(
         split.withColumn("raison", _fault(amount, fee)).select(
             "raison",
             F.when(sound, typed).alias("record"),
             F.when(~sound, F.col("line")).alias("line"),
         )
-    ).rows
+    )
     return ParsedLines(
         records=outcomes.where(sound).select("record.*"),
         faults=outcomes.where(~sound).select("line.*", "raison"),

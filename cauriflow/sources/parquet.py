@@ -1,10 +1,13 @@
 """Parquet tables and stages."""
 
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cauriflow.functions.columns import aliased
-from cauriflow.operators.joins import Measured, size_metrics
 from cauriflow.schemas import RAW, TABLE_SCHEMAS
 
 
@@ -36,17 +39,27 @@ def read_like(rows: DataFrame, *paths: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(*paths)
 
 
-def empty_table(spark: SparkSession, schema) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer can remove from a plan."""
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
-def write_table(rows: DataFrame, path: str, /, **metrics: Column) -> Measured:
-    """Overwrite a table and return it read back, measured in the pass that wrote it."""
+@dataclass(frozen=True)
+class Written:
+    """A table as read back, with its row count and other metrics from the pass that wrote it."""
+
+    rows: DataFrame
+    count: int
+    metrics: dict[str, Any]
+
+
+def write_table(rows: DataFrame, path: str, /, **metrics: Column) -> Written:
+    """Overwrite a table, computing the aggregates in `metrics` on the way."""
     observation = Observation()
-    observed = rows.observe(observation, *aliased(size_metrics(rows) | metrics))
+    observed = rows.observe(observation, *aliased({"count": F.count("*")} | metrics))
     observed.write.mode("overwrite").parquet(path)
-    return Measured.from_metrics(read_like(rows, path), observation.get)
+    values = observation.get
+    return Written(read_like(rows, path), values["count"], values)
 
 
 def write_partitions(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> None:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cauriflow.errors import SettingError
-from cauriflow.operators.joins import Measured
+from cauriflow.operators.joins import Measured, size_in_memory
 from cauriflow.sources.files import locate
 from cauriflow.sources.parquet import read_like, write_table
 
@@ -51,10 +51,20 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
-    def keep(self, rows: DataFrame, /, **metrics: Column) -> Measured:
+    def _new_path(self) -> str:
+        return self.path(f"kept-{next(self._numbers)}")
+
+    def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back. This cuts lineage and survives executor loss."""
-        path = self.path(f"kept-{next(self._numbers)}")
-        kept = write_table(rows, path, **metrics)
+        path = self._new_path()
+        rows.write.parquet(path)
+        return read_like(rows, path)
+
+    def keep(self, rows: DataFrame, /, **metrics: Column) -> Measured:
+        """Store rows and, in the same pass, measure them and compute further aggregates."""
+        path = self._new_path()
+        written = write_table(rows, path, size_bytes=size_in_memory(rows), **metrics)
+        kept = Measured(written.rows, written.count, written.metrics["size_bytes"], written.metrics)
         self._paths[kept] = path
         return kept
 

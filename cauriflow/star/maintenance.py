@@ -42,19 +42,18 @@ def upsert_facts(
     with Scratch(tables.spark, "upsert-facts") as scratch, tables.update() as update:
         newest = scratch.keep(greatest_rows(versions, ["id_transaction"], _VERSION_ORDER))
         extend_dimensions(update, labels_of(newest.rows), regions)
-        arriving = scratch.keep(Star(update.read).facts_for(newest.rows))
-        _replace_facts(update, arriving)
+        _replace_facts(update, Star(update.read).facts_for(newest.rows), ids=newest)
         set_aside_unidentified(update, transactions, run)
 
 
-def _replace_facts(update: Update, arriving: Measured) -> None:
+def _replace_facts(update: Update, arriving: DataFrame, ids: Measured) -> None:
     def stored(slices: set[str] | None = None) -> DataFrame:
         return update.read_or_empty(FACTS, TABLE_SCHEMAS[FACTS], slices)
 
-    replaced = with_id_in(stored().select(*_PLACE_COLUMNS), arriving)
-    affected = slices_of(replaced.union(arriving.rows.select(*_PLACE_COLUMNS)), fact_slice())
-    staying = without_id_in(stored(affected), arriving)
-    merged = staying.unionByName(arriving.rows, allowMissingColumns=True)
+    replaced = with_id_in(stored().select(*_PLACE_COLUMNS), ids)
+    affected = slices_of(replaced.union(arriving.select(*_PLACE_COLUMNS)), fact_slice())
+    staying = without_id_in(stored(affected), ids)
+    merged = staying.unionByName(arriving, allowMissingColumns=True)
     update.replace_slices(FACTS, merged, fact_slice(), affected)
 
 

@@ -137,13 +137,13 @@ def _best(name: str, candidates: DataFrame, score: str, *labels: str) -> DataFra
 
 def headline_figures(star: Star, scratch: Scratch) -> DataFrame:
     """The four figures, all from one pass that totals the facts per operator and zone key."""
-    cells = scratch.keep(
+    cells = scratch.store(
         star.facts.groupBy("id_operateur", "id_zone_exp").agg(
             volume(is_success()).alias("volume"),
             F.count_if(is_success()).alias("successes"),
             F.count("id_transaction").alias("identified"),
         )
-    ).rows
+    )
     sums = {name: F.sum(name) for name in ("volume", "successes", "identified")}
     operators = totals_by_label(star, cells, {"id_operateur": ["nom_operateur"]}, **sums)
     zones = totals_by_label(star, cells, {"id_zone_exp": ["nom_zone", "region"]}, **sums)

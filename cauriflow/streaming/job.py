@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cauriflow.session import parallelism
 from cauriflow.sources.files import is_mounted
 from cauriflow.sources.table_set import TableSet, Update
 
@@ -73,7 +74,7 @@ class StreamJob:
         The number of state partitions is fixed at the first start and never adapts, so it
         defaults to the cluster's cores instead of Spark's 200.
         """
-        wanted = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        wanted = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
         if is_mounted(self.spark, self.folder):
             wanted |= _MOUNTED_CHECKPOINTS
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

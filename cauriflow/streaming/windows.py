@@ -54,7 +54,7 @@ def _publish_hours(changed: DataFrame, update: Update) -> None:
     """Put the changed hours in place of their stored figures."""
     month = month_label("debut")
     with Scratch(update.spark, "publish-hours") as scratch:
-        changed = scratch.keep(changed).rows
+        changed = scratch.store(changed)
         months = slices_of(changed, month)
         stored = update.read_or_empty(HOURLY_VOLUME, changed.schema, months)
         unchanged = null_safe_join(stored, changed, ["debut", "zone_expediteur"], "left_anti")
