@@ -22,7 +22,7 @@ from cauriflow.streaming import alerts, ingestion, summaries, windows
 from cauriflow.streaming.feed import Feed
 from cauriflow.streaming.job import StreamJob, await_all
 
-_WAREHOUSE_HELP = f"'jdbc:...' or 'catalog:DATABASE'; by default ${ADDRESS_VARIABLE}"
+_WAREHOUSE_HELP = f"jdbc:URL, catalog:DATABASE or parquet:FOLDER; by default ${ADDRESS_VARIABLE}"
 _STAR_HELP = "folder of the stored star"
 _TABLE_SET_HELP = "folder of a stored star or of a streaming job"
 _INTERVAL_HELP = "keep running and look this often, such as '1 minute'"
@@ -43,10 +43,11 @@ _STREAMS = {
 
 def list_jobs(options: argparse.Namespace) -> None:
     """List the ready-made jobs."""
+    listing = ""
     for package in JOB_PACKAGES:
-        print(package)
-        for name, job in jobs_in(package).items():
-            print(f"  {name:<30}{purpose(job)}")
+        lines = (f"  {name:<30}{purpose(job)}\n" for name, job in jobs_in(package).items())
+        listing += f"{package}\n{''.join(lines)}"
+    print(listing, end="")
 
 
 def run(options: argparse.Namespace) -> None:

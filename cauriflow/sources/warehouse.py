@@ -1,6 +1,7 @@
-"""The warehouse: a SQL database reached by JDBC, or a database in Spark's table catalog.
+"""The warehouse: a SQL database, a database in Spark's table catalog, or a folder of tables.
 
-An address is a JDBC URL such as `jdbc:postgresql://host/db`, or `catalog:` and a database name.
+An address is a JDBC URL such as `jdbc:postgresql://host/db`, or `catalog:` and a database name, or
+`parquet:` and a folder.
 """
 
 import os
@@ -15,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from cauriflow.errors import SettingError
 from cauriflow.functions.columns import quoted
+from cauriflow.sources.parquet import table_path
 
 ADDRESS_VARIABLE = "CAURIFLOW_WAREHOUSE"
-_CATALOG_PREFIX = "catalog:"
 
 
 class Warehouse(Protocol):
@@ -31,8 +32,27 @@ class Warehouse(Protocol):
         """Read a whole table. A database is read in parallel ranges of the integer `split_on`."""
 
 
+@dataclass(frozen=True)
+class FolderWarehouse:
+    """Each table is `NAME.parquet` in the folder, which can thus serve as a job's data folder."""
+
+    spark: SparkSession
+    folder: str
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        rows.write.mode("append").parquet(table_path(self.folder, table))
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        rows.write.mode("overwrite").parquet(table_path(self.folder, table))
+
+    def read(self, table: str, split_on: str | None = None) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.folder, table), mergeSchema=True)
+
+
 @dataclass(frozen=True)
 class CatalogWarehouse:
+    """Its tables outlive the session only if Spark is configured with a metastore."""
+
     spark: SparkSession
     database: str
 
@@ -40,7 +60,14 @@ class CatalogWarehouse:
         return ".".join(map(quoted, [*self.database.split("."), table]))
 
     def append(self, rows: DataFrame, table: str) -> None:
-        rows.write.format("parquet").mode("append").saveAsTable(self._name(table))
+        """New columns are added to the table, and those that the rows lack are null."""
+        name = self._name(table)
+        if self.spark.catalog.tableExists(name):
+            stored = self.spark.table(name)
+            rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+            if added := rows.schema[len(stored.columns) :]:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
+        rows.write.format("parquet").mode("append").saveAsTable(name)
 
     def replace(self, rows: DataFrame, table: str) -> None:
         rows.write.format("parquet").mode("overwrite").saveAsTable(self._name(table))
@@ -55,7 +82,10 @@ class CatalogWarehouse:
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
-    """`connections` caps the parallel connections; `options` go to Spark's JDBC source."""
+    """`connections` caps the parallel connections; `options` go to Spark's JDBC source.
+
+    An existing table is never altered, so a column that is new must first be added to it.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -111,13 +141,16 @@ def connect(spark: SparkSession, address: Warehouse | str | None = None) -> Ware
     if not isinstance(address, str | None):
         return address
     address = (os.environ.get(ADDRESS_VARIABLE, "") if address is None else address).strip()
-    if not address or address == _CATALOG_PREFIX:
+    if not address:
         raise SettingError(f"the warehouse address is empty: pass one or set {ADDRESS_VARIABLE}")
-    if address.startswith("jdbc:"):
+    kind, _, place = address.partition(":")
+    if place and kind == "jdbc":
         return JdbcWarehouse(spark, address)
-    if address.startswith(_CATALOG_PREFIX):
-        return CatalogWarehouse(spark, address.removeprefix(_CATALOG_PREFIX))
-    raise SettingError("a warehouse address starts with 'jdbc:' or 'catalog:'")
+    if place and kind == "catalog":
+        return CatalogWarehouse(spark, place)
+    if place and kind == "parquet":
+        return FolderWarehouse(spark, place)
+    raise SettingError("a warehouse address is jdbc:URL, catalog:DATABASE or parquet:FOLDER")
 
 
 def create_catalog_database(spark: SparkSession, folder: str) -> str:
@@ -125,4 +158,4 @@ def create_catalog_database(spark: SparkSession, folder: str) -> str:
     database = f"entrepot_{uuid.uuid4().hex}"
     location = folder.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
-    return _CATALOG_PREFIX + database
+    return f"catalog:{database}"

@@ -113,9 +113,11 @@ def test_a_password_in_the_address_is_not_shown(spark):
     assert "made-up" not in repr(connect(spark, "jdbc:postgresql://host/db?password=made-up"))
 
 
-@pytest.fixture(params=["catalog", "jdbc"])
+@pytest.fixture(params=["parquet", "catalog", "jdbc"])
 def warehouse(request, spark, tmp_path):
     """The SQL database is Derby, which ships with Spark and lives in the session's own memory."""
+    if request.param == "parquet":
+        return connect(spark, f"parquet:{tmp_path}")
     if request.param == "jdbc":
         return connect(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     return connect(spark, create_catalog_database(spark, str(tmp_path / "it's here")))
@@ -137,6 +139,14 @@ def test_rows_survive_a_warehouse_unchanged_and_appends_add_up(spark, warehouse)
     assert bag(warehouse.read("payments", split_on="heure")) == bag(rows.union(rows))
 
 
+@pytest.mark.parametrize("warehouse", ["parquet", "catalog"], indirect=True)
+def test_a_later_load_may_add_and_lack_columns(spark, warehouse):
+    warehouse.append(table(spark, "memo string, amount bigint", [("rent", 1)]), "payments")
+    warehouse.append(table(spark, "amount bigint, channel string", [(2, "USSD")]), "payments")
+    stored = bag(warehouse.read("payments"), "amount", "memo", "channel")
+    assert stored == bag([(1, "rent", None), (2, None, "USSD")])
+
+
 def test_a_star_gives_the_same_facts_and_reports_from_a_warehouse(spark, awkward_dir, warehouse):
     star = Star.in_folder(spark, awkward_dir)
     for _ in range(2):
