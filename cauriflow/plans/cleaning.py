@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from cauriflow.errors import DataError
-from cauriflow.functions.columns import non_empty, quoted
+from cauriflow.functions.columns import non_empty
 from cauriflow.functions.measures import has_positive_amount, is_success
 from cauriflow.functions.numeric import fee_rate_percent
 from cauriflow.functions.times import is_weekend, parse_local_time, parse_time_as
@@ -38,8 +38,7 @@ def keep_positive_amounts(rows: DataFrame) -> DataFrame:
 
 def blank_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every column, known or not."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: non_empty(quoted(name)) for name in texts})
+    return rows.replace("", None)
 
 
 def fill_gaps(rows: DataFrame) -> DataFrame:

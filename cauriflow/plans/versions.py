@@ -62,17 +62,16 @@ def _merge_newest(
         return rows.select("id_transaction", month_start(time).alias("month"))
 
     with Scratch(update.spark, "merge-versions") as scratch:
-        new = scratch.keep(ids_of(arriving), months=F.collect_set("month"))
+        new = scratch.keep(ids_of(arriving), months=F.collect_set(month_label("month")))
         contested = scratch.keep(
             with_id_in(ids_of(stored()), new, NO_HOT_KEYS)
             .unionByName(new.rows.drop("month"), allowMissingColumns=True)
             .groupBy("id_transaction")
             .agg(F.count("*").alias("versions"), F.max("month").alias("stored_in"))
             .where(F.col("versions") > 1),
-            months=F.collect_set("stored_in"),
+            months=F.collect_set(month_label("stored_in")),
         )
-        months = new.metrics["months"] + contested.metrics["months"]
-        affected = {f"{month.year:04d}-{month.month:02d}" for month in months}
+        affected = {*new.metrics["months"], *contested.metrics["months"]}
         rows = stored(affected).unionByName(arriving, allowMissingColumns=True)
         merged = _newest_versions(rows, contested, order)
         update.replace_slices(table, merged, month_label(time), affected)

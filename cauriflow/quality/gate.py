@@ -29,7 +29,7 @@ def _anomalies() -> dict[str, Column]:
     }
 
 
-def judge_batches(raw: DataFrame, max_percent: float = MAX_ANOMALY_PERCENT) -> DataFrame:
+def assess_batches(raw: DataFrame, max_percent: float = MAX_ANOMALY_PERCENT) -> DataFrame:
     """Account for every raw row of each batch and say whether the batch may be published."""
     counts = (
         with_batch_day(raw)
@@ -57,7 +57,7 @@ def gate_batches(
     A batch that is gated again is replaced in all three tables at once, also if its verdict has
     changed. Other batches are untouched.
     """
-    verdicts = scratch.keep(judge_batches(raw, max_percent))
+    verdicts = scratch.keep(assess_batches(raw, max_percent))
     day = F.col("jour_lot")
     clean_rows = with_batch_day(clean(raw))
 

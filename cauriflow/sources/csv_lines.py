@@ -62,27 +62,25 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     A very long file is restored as several parts, each under its header, so that no single task
     has to write it.
     """
-    with Scratch(lines.sparkSession, "restore-files") as scratch:
-        files = scratch.keep(first_lines(lines, F.max("num_ligne").alias("last")))
-
-        def part_of(number: str) -> Column:
-            return truncated_quotient(F.col(number) - F.col("num_entete"), LINES_PER_RESTORED_FILE)
-
-        body = lookup_join(lines, files, "nom_fichier", "inner").select(
-            "nom_fichier", part_of("num_ligne").alias("partie"), "num_ligne", "ligne"
-        )
-        further_headers = files.rows.where(part_of("last") > 0).select(
-            "nom_fichier",
-            F.explode(F.sequence(F.lit(1), part_of("last"))).alias("partie"),
-            F.col("num_entete").alias("num_ligne"),
-            F.col("entete").alias("ligne"),
-        )
-        (
-            body.unionByName(further_headers)
-            .repartition("nom_fichier", "partie")
-            .sortWithinPartitions("nom_fichier", "partie", "num_ligne")
-            .drop("num_ligne")
-            .write.partitionBy("nom_fichier", "partie")
-            .mode("append")
-            .text(folder)
-        )
+
+    def part_of(number: str) -> Column:
+        return truncated_quotient(number, LINES_PER_RESTORED_FILE)
+
+    first_part, last_part = part_of("num_entete"), part_of("last")
+    further_headers = (
+        first_lines(lines, F.max("num_ligne").alias("last"))
+        .where(last_part > first_part)
+        .withColumn("partie", F.explode(F.sequence(first_part + 1, last_part)))
+        .withColumnsRenamed({"num_entete": "num_ligne", "entete": "ligne"})
+        .drop("last")
+    )
+    (
+        lines.withColumn("partie", part_of("num_ligne"))
+        .unionByName(further_headers)
+        .repartition("nom_fichier", "partie")
+        .sortWithinPartitions("nom_fichier", "partie", "num_ligne")
+        .drop("num_ligne")
+        .write.partitionBy("nom_fichier", "partie")
+        .mode("append")
+        .text(folder)
+    )
