@@ -8,9 +8,11 @@ table expressions in `shared_definitions.sql`.
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+from cauriflow.jobs import JOB_PACKAGES
+
 
 def _statements() -> dict[str, Traversable]:
-    packages = (folder for folder in files(__package__).iterdir() if folder.is_dir())
+    packages = (files(__package__).joinpath(name) for name in JOB_PACKAGES)
     return {
         file.name.removesuffix(".sql"): file
         for package in packages

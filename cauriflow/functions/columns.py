@@ -1,6 +1,6 @@
 """Helpers for naming and selecting columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -15,6 +15,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any letter case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null if it is empty. White space is not empty."""
     return F.when(as_column(text) != "", as_column(text))

@@ -6,29 +6,35 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cauriflow.functions.columns import unused_name
+
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 2_000
 MAX_SALTS = 1_024
 
-_SALT = "_salt"
-
 
 class HotKeys:
     """The heaviest keys of a table, counted when they are first needed and then remembered.
 
     A key that is left out has at most `HOT_KEY_ROWS` rows, or less than one in `MAX_HOT_KEYS` of
     all rows. Which keys count as hot changes only how work is spread, never a result.
+    A table that already holds the counts names their column as `weight`.
     """
 
-    def __init__(self, rows: DataFrame | None = None, *keys: str):
+    def __init__(self, rows: DataFrame | None = None, *keys: str, weight: str | None = None):
         self._rows = rows
         self._keys = keys
+        self._weight = weight
 
     @cached_property
     def _rows_by_hash(self) -> dict[int, int]:
         if self._rows is None:
             return {}
-        counts = self._rows.groupBy(F.xxhash64(*self._keys)).count()
+        key = F.xxhash64(*self._keys)
+        if self._weight:
+            counts = self._rows.select(key, F.col(self._weight).alias("count"))
+        else:
+            counts = self._rows.groupBy(key).count()
         heavy = counts.where(F.col("count") > HOT_KEY_ROWS)
         return dict(heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
@@ -65,7 +71,8 @@ def salted_join(
     if not hot.exist:
         return rows.join(lookup, list(keys), how)
     is_hot = hot.include(*keys)
+    salt = unused_name("_salt", rows, lookup)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
-    spread = rows.withColumn(_SALT, F.when(is_hot, task_salt(hot.salts)).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(every_salt))
-    return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    spread = rows.withColumn(salt, F.when(is_hot, task_salt(hot.salts)).otherwise(0))
+    repeated = lookup.withColumn(salt, F.explode(every_salt))
+    return spread.join(repeated, [*keys, salt], how).drop(salt)
