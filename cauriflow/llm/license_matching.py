@@ -10,16 +10,19 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import zstandard
 
+from cauriflow.errors import SettingError
 from cauriflow.llm.license_templates import CUES, DECISIVE_WORDS, NEGATIONS, TEMPLATES, Template
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _NEGATION_REACH = 2
-_LEVEL = 6
+# This strategy leaves literals uncoded, so that sizes differ by what the dictionary matches alone.
+_SETTINGS = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4}
 
 
 @dataclass(frozen=True)
@@ -32,9 +35,21 @@ class Catalogue:
 
     templates: tuple[Template, ...] = TEMPLATES
     cues: tuple[str, ...] = CUES
-    min_saving: float = 0.25
+    min_saving: float = 0.15
     max_changed: float = 0.12
 
+    def __post_init__(self):
+        wordings = [plain_words(template.wording) for template in self.templates]
+        if not (self.cues and wordings and all(map(self.has_cue, wordings))):
+            raise SettingError("a catalogue needs templates, and a cue in each of them")
+
+    @cached_property
+    def _any_cue(self) -> re.Pattern:
+        return re.compile("|".join(re.escape(" ".join(plain_words(cue))) for cue in self.cues))
+
+    def has_cue(self, words: Sequence[str]) -> bool:
+        return bool(words and self._any_cue.search(" ".join(words)))
+
 
 class Difference(NamedTuple):
     """A template's word and the block's word in its place. A missing one is empty."""
@@ -99,7 +114,8 @@ def _spelt(words: Sequence[str]) -> bytes:
 def _primed(words: Sequence[str]) -> zstandard.ZstdCompressor:
     content = f" {' '.join(words)} ".encode() + bytes(16)
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(_LEVEL, dictionary)
+    settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 class _Dictionary:
@@ -158,9 +174,11 @@ class LicenseMatcher:
         for step in self._by_step:
             for first in range(0, max(len(words) - step, 1), step):
                 stretch = words[first : first + 2 * step]
+                if not self._catalogue.has_cue(stretch):
+                    continue
                 for saving, winner in self._winners(stretch, step):
-                    for start, end, differences in self._confirmed(stretch, winner):
-                        yield Notice(winner.license, first + start, first + end, saving, differences)
+                    for start, end, changes in self._confirmed(stretch, winner):
+                        yield Notice(winner.license, first + start, first + end, saving, changes)
 
     def notices(self, block: str) -> list[Notice]:
         """The notices in a block, in order. They share no word, and a negated one does not count.

@@ -12,16 +12,32 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # A line with one of these is a candidate. In no wording are they far apart.
 CUES = (
-    "licen", "copyright", "rights", "permission", "warrant", "liab", "damages", "redistribut",
-    "public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl", "software",
+    "licen",
+    "copyright",
+    "rights",
+    "permission",
+    "warrant",
+    "liab",
+    "damages",
+    "redistribut",
+    "software",
+    "public domain",
+    "creative commons",
+    "cc by",
+    "cc-by",
+    "cc0",
+    "gpl",
 )
 
 # Words that make a notice another license, or none. Version numbers count as well.
 NEGATIONS = frozenset({"not", "never", "neither", "nor"})
-DECISIVE_WORDS = NEGATIONS | {
-    "apache", "mit", "isc", "bsd", "mozilla", "eclipse", "gnu", "lesser", "affero", "gpl", "lgpl",
-    "agpl", "nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike", "no", "non",
-}
+DECISIVE_WORDS = (
+    NEGATIONS
+    | {"no", "non"}
+    | {"apache", "mit", "isc", "bsd", "mozilla", "eclipse"}
+    | {"gnu", "lesser", "affero", "gpl", "lgpl", "agpl"}
+    | {"nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike"}
+)
 
 # The published license texts and the file headers that their stewards recommend.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cauriflow.errors import SettingError
-from cauriflow.llm.license_matching import Catalogue, LicenseMatcher, plain_words
+from cauriflow.llm.license_matching import Catalogue, LicenseMatcher
 from cauriflow.llm.ragged import Ragged
 from cauriflow.llm.rows import attach, digest, let, text_digest, valid_text
 from cauriflow.llm.spans import merged_spans, or_empty, span
@@ -86,9 +85,6 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFr
     text has no notices. Of templates that tie, the first in the catalogue is taken. An empty table
     gives an empty result.
     """
-    wordings = [plain_words(template.wording) for template in catalogue.templates]
-    if not (catalogue.cues and wordings and all(wordings)):
-        raise SettingError("a catalogue needs cues, and templates that have words")
 
     def match(blocks: Ragged) -> pa.Array:
         texts = map(bytes.decode, blocks.as_binary().to_pylist())
