@@ -25,14 +25,14 @@ _NIBBLE = 16
 
 # A merge that would join the end of the previous token to this token, with its rank.
 _Threat = tuple[bytes, int]
-# The bytes of the open token, the threats to its start, and the tokens before it less those counted.
+# The open token so far, the threats to its start, and the tokens before it less those counted.
 _Guess = tuple[bytes, tuple[_Threat, ...], int]
 # The last token of the encoding so far, and the guesses by which a longer token is still open.
 _State = tuple[bytes, tuple[_Guess, ...]]
 
 
 def check_compilable(vocabulary: Vocabulary) -> None:
-    """Each token must come from one merge of earlier tokens, as in any vocabulary that BPE learnt."""
+    """Each token must come from one merge of earlier tokens, as in any that BPE learnt."""
     ranks = np.arange(len(vocabulary.results))
     made_at = np.full(len(vocabulary.spellings), NO_MERGE)
     made_at[vocabulary.byte_ids], made_at[vocabulary.results] = -1, ranks
@@ -61,7 +61,7 @@ class _MergeRules:
         return len(spelling) == 1 or spelling in self._merge_of
 
     def _edge(self, token: bytes, side: int) -> Iterator[tuple[bytes, int]]:
-        """The tokens that were at one edge of a token as it formed, and the rank that ended each."""
+        """The tokens at one edge of a token as it formed, and the rank that ended each."""
         yield token, NO_MERGE
         while merge := self._merge_of.get(token):
             token = merge[side]

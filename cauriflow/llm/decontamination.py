@@ -55,7 +55,7 @@ def words() -> Column:
 
 
 def _shingles(texts: DataFrame, widths: Column, widest: int) -> DataFrame:
-    """For each `position` in `words` and each `width`, the hash of the `shingle` that starts there."""
+    """For each `position` in `words` and each `width`, the hash of the `shingle` there."""
     position, width = F.col("position"), F.col("width")
     # An inner explode would make Spark split each text once more, to test whether it has words.
     positions = texts.select("*", F.posexplode_outer("words").alias("position", "word"))

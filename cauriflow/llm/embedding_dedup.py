@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings, by an epsilon grid order join (Böhm, Braunmüller, Krebs, Kriegel, 2001).
+"""Near-duplicate embeddings, by an epsilon grid order join (Böhm et al., 2001).
 
 Unit vectors with a cosine of at least c lie within epsilon = sqrt(2 - 2c) of each other, and no
 projection on orthogonal axes moves them further apart. The vectors are sorted by the cells of an
@@ -47,7 +47,8 @@ class Grid:
     block_rows: int = 2048
 
     def __post_init__(self):
-        if not -1 <= self.min_cosine <= 1 or min(self.dimensions, self.fit_rows, self.block_rows) < 1:
+        sizes = (self.dimensions, self.fit_rows, self.block_rows)
+        if not -1 <= self.min_cosine <= 1 or min(sizes) < 1:
             raise SettingError(f"{self} needs a cosine between -1 and 1 and positive sizes")
 
     @property
@@ -151,7 +152,7 @@ def _near_blocks(sequence: DataFrame, grid: Grid, scratch: Scratch) -> Measured:
 def join_intervals(
     vectors: np.ndarray, points: np.ndarray, one: slice, other: slice, grid: Grid
 ) -> Iterator[tuple[slice, slice, np.ndarray]]:
-    """Halve two intervals, which are equal or in order, and compare the short parts that are near."""
+    """Halve two intervals, equal or in order, and compare the short parts that are near."""
     if one.start >= other.stop - 1:
         return
     below = points[other].min(axis=0) - points[one].max(axis=0)
@@ -200,7 +201,7 @@ def embedding_classes(embeddings: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Link the rows with equal `label` whose `embedding`s reach the cosine, and group them.
 
     These columns are added or replaced: `n_links` (the other rows linked directly), `component_id`
-    (the smallest `vec_id` that links lead to, its own included) and `kept` (whether that is its id).
+    (the smallest `vec_id` that links lead to, its own included) and `kept` (if that is its id).
 
     A row links with nothing if its label is null, or if its vector is null, empty, zero, or holds
     a null or non-finite value. Vectors of different lengths are not linked. Repeated rows are

@@ -79,12 +79,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat ten words of a benchmark item, and of which."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    items_as_text = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(read_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
-        _sha256_of_list(F.sort_array(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
+        _sha256_of_list(items_as_text).alias("items_sha256"),
         "contaminated",
     )
 

@@ -167,4 +167,5 @@ def train_toxicity(
         sample = first_rows(described.distinct(), training.max_rows, "lot").toArrow().sort_by("lot")
     rows = Ragged.from_arrow(sample["features"].combine_chunks())
     verdicts = sample["toxic"].to_numpy()
-    return ToxicityModel(terms, FactorizationMachine.fit(rows, verdicts, len(terms), training.fitting))
+    machine = FactorizationMachine.fit(rows, verdicts, len(terms), training.fitting)
+    return ToxicityModel(terms, machine)

@@ -62,7 +62,7 @@ class Vocabulary:
         return np.where(pairs[places] == wanted, ranks[places], NO_MERGE)
 
     def merge_word(self, word: np.ndarray) -> list[int]:
-        """The ids of one word: merge the pair of lowest rank, leftmost first, until none is left."""
+        """The ids of one word: merge the pair of lowest rank, leftmost first, while any can."""
         ids: list[int | None] = [None, *self.byte_ids[word].tolist(), None]
         before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
         waiting: list[tuple[int, int]] = []
@@ -163,9 +163,8 @@ def load_vocabulary(path: str) -> Vocabulary:
     by_id = {token: spelling for spelling, token in by_spelling.items()} | specials
     with_blank = [by_id.get(token, b"") for token in range(max(by_id) + 2)]
     spellings = Ragged.from_rows(with_blank, np.uint8)
-    merges = [
-        pair.split(" ") if isinstance(pair, str) else pair for pair in description["model"]["merges"]
-    ]
+    listed = description["model"]["merges"]
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in listed]
     return Vocabulary(
         spelling_bytes=spellings.values,
         spelling_offsets=spellings.offsets,
