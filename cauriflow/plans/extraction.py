@@ -5,12 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cauriflow.concurrency import concurrently
 from cauriflow.errors import DataError
 from cauriflow.plans.metrics import record_metrics
 from cauriflow.schemas import CSV_LINES
-from cauriflow.sources.csv_lines import number_lines, restore_files, scan_text
-from cauriflow.sources.csv_records import KNOWN_COLUMNS, parse_lines, parse_multiline_files
-from cauriflow.sources.parquet import read_table, write_table
+from cauriflow.session import steady_splits
+from cauriflow.sources.csv_lines import hidden_deliveries, restore_files, scan_text, scanned_lines
+from cauriflow.sources.csv_records import (
+    KNOWN_COLUMNS,
+    hidden_faults,
+    parse_lines,
+    parse_multiline_files,
+)
+from cauriflow.sources.parquet import Written, read_table, write_table
 from cauriflow.sources.scratch import Scratch
 
 
@@ -30,26 +37,42 @@ def write_raw_stage(
 ) -> RawStage:
     """Overwrite the raw stage from the CSV files under `deliveries` and record its row count.
 
-    Lines that cannot be typed go to `quarantine` with their file, number and reason. In strict
-    mode one such line stops the job before the previous stage is touched. A record is one line,
-    unless `multiline` allows line breaks in quoted fields.
+    Lines that cannot be typed go to `quarantine` with their file, number and reason, and so do the
+    names of files that Spark cannot read. In strict mode one such fault stops the job before the
+    previous stage is touched. A record is one line, unless `multiline` allows line breaks in quoted
+    fields. Each line is written once, straight to its place.
     """
-    with Scratch(spark, "extraction") as scratch:
+    with Scratch(spark, "extraction") as scratch, steady_splits(spark):
         if multiline:
-            parsed = parse_multiline_files(spark, deliveries, scratch)
+            parsed = parse_multiline_files(spark, deliveries)
         else:
-            parsed = parse_lines(number_lines(scan_text(spark.read, deliveries), scratch), scratch)
-        faults = write_table(parsed.faults, quarantine)
-        if strict and faults.count:
-            fault = faults.rows.orderBy("nom_fichier", "num_ligne").first()
-            raise DataError(
-                f"{fault.raison} in line {fault.num_ligne} of {fault.nom_fichier}; "
-                f"all {faults.count} unreadable lines are in {quarantine}"
-            )
-        written = write_table(parsed.records, raw_stage)
-    metrics = {"nb_lignes_rejetees": faults.count, "nb_lignes_brutes": written.count}
+            parsed = parse_lines(scanned_lines(scan_text(spark.read, deliveries)), scratch)
+        outputs = {quarantine: parsed.faults, raw_stage: parsed.records}
+        if hidden := hidden_deliveries(spark, deliveries):
+            outputs[quarantine] = parsed.faults.unionByName(hidden_faults(spark, hidden))
+
+        def write(path: str) -> Written:
+            return write_table(outputs[path], path)
+
+        if strict:
+            faults = write(quarantine)
+            _require_no_faults(faults, quarantine)
+            records = write(raw_stage)
+        else:
+            faults, records = concurrently(spark, write, outputs).values()
+    metrics = {"nb_lignes_rejetees": faults.count, "nb_lignes_brutes": records.count}
     record_metrics(spark, raw_stage, metrics)
-    return RawStage(written.rows, metrics)
+    return RawStage(records.rows, metrics)
+
+
+def _require_no_faults(faults: Written, quarantine: str) -> None:
+    if faults.count:
+        fault = faults.rows.orderBy("nom_fichier", "num_ligne").first()
+        line = "" if fault.num_ligne is None else f"line {fault.num_ligne} of "
+        raise DataError(
+            f"{fault.raison} in {line}{fault.nom_fichier}; "
+            f"all {faults.count} faults are in {quarantine}"
+        )
 
 
 def extract_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.schemas import CSV_LINES
-from cauriflow.sources.csv_lines import first_lines
+from cauriflow.sources.csv_lines import archived_lines, first_lines
 from cauriflow.sources.csv_records import (
     BYTE_ORDER_MARK,
     KNOWN_COLUMNS,
@@ -42,7 +42,7 @@ def header_drift(lines: DataFrame, expected: Sequence[str] = EXPECTED_HEADER) ->
 def quarantine_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     """Overwrite `quarantine` with the lines that extraction would set aside, and return them."""
     with Scratch(lines.sparkSession, "quarantine-lines") as scratch:
-        return write_table(parse_lines(lines, scratch).faults, quarantine).rows
+        return write_table(parse_lines(archived_lines(lines), scratch).faults, quarantine).rows
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

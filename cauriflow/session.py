@@ -1,5 +1,10 @@
 """A Spark session with the settings that suit these jobs."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -11,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SPLIT_TARGET = "spark.sql.files.minPartitionNum"
+_split_holders: WeakKeyDictionary[SparkSession, int] = WeakKeyDictionary()
+_split_lock = threading.Lock()
+
 
 def get_session(name: str = "cauriflow", settings: dict[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Results never depend on these settings."""
@@ -25,3 +34,25 @@ def parallelism(spark: SparkSession) -> int:
     """
     grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
     return max(spark.sparkContext.defaultParallelism, 200 if grows else 1)
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Make all scans of the same files split them alike, even as executors come and go.
+
+    Unless the session sets it, Spark aims at one split for each core that it has at the moment.
+    """
+    with _split_lock:
+        lends = spark in _split_holders or spark.conf.get(_SPLIT_TARGET, None) is None
+        if lends and spark not in _split_holders:
+            spark.conf.set(_SPLIT_TARGET, parallelism(spark))
+        if lends:
+            _split_holders[spark] = _split_holders.get(spark, 0) + 1
+    try:
+        yield
+    finally:
+        with _split_lock:
+            if lends and (others := _split_holders.pop(spark) - 1):
+                _split_holders[spark] = others
+            elif lends:
+                spark.conf.unset(_SPLIT_TARGET)

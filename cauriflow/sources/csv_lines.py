@@ -1,19 +1,41 @@
-"""Delivered CSV files as a table of numbered lines: `nom_fichier`, `num_ligne`, `ligne`.
+"""Delivered CSV files as lines of text, each of which can be traced to its file and number.
 
 Deliveries differ in their headers, and a faulty line must be reported with its number and its
 original text. Spark's CSV source offers neither, so files are first read as lines.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from dataclasses import dataclass
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cauriflow.functions.columns import non_empty
 from cauriflow.functions.numeric import truncated_quotient
-from cauriflow.operators.joins import lookup_join
-from cauriflow.sources.scratch import Scratch
+from cauriflow.operators.joins import lookup_join, measure
+from cauriflow.sources.files import locate
 
 LINES_PER_RESTORED_FILE = 250_000
 
+_RESTORED_PATH = r"/nom_fichier=([^/]+)/apres_ligne=(\d+)/[^/]+\z"
+# What Spark's own writers leave beside their data.
+_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata")
+
+
+@dataclass(frozen=True)
+class Lines:
+    """Lines, and the stretches of one file each that they form. Both have the columns `keys`.
+
+    A line has its text `ligne` and a `serial`. A stretch has its `nom_fichier`, the file's header
+    `entete`, the serial at which its data start, `first_data`, and the `offset` from a serial to
+    the number of its line.
+    """
+
+    rows: DataFrame
+    stretches: DataFrame
+    keys: tuple[str, ...]
+
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of all files under a folder, each with its file and the start of its split."""
@@ -21,34 +43,62 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     value = F.col("value")
     without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
     return text.select(
-        F.col("_metadata.file_path").alias("nom_fichier"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         without_return.otherwise(value).alias("ligne"),
     )
 
 
-def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
-    """Number the lines from `scan_text` within their files, without shuffling them.
+def hidden_deliveries(spark: SparkSession, folder: str) -> list[str]:
+    """The paths under a folder that Spark cannot read, because their name starts with `_`.
 
-    A large file is read by many tasks. Each split counts its own lines, and only the counts are
-    brought together to find the number at which a split starts.
+    Names that start with a dot are by custom unfinished uploads or checksums, and are not listed.
     """
-    scanned = scratch.store(text.withColumn("serial", F.monotonically_increasing_id()))
-    splits = Window.partitionBy("nom_fichier").orderBy("split")
-    earlier = splits.rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
-    offsets = (
-        scanned.groupBy("nom_fichier", "split")
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
-        .select("nom_fichier", "split", (lines_before + 1 - F.col("first")).alias("offset"))
+    hidden = []
+    for depth in count():
+        system, everything = locate(spark, folder + "/*" * depth)
+        if not system.globStatus(everything):
+            return sorted(path for path in hidden if set(_MARKERS).isdisjoint(path.split("/")))
+        matches = system.globStatus(everything, spark._jvm.org.apache.hadoop.fs.GlobFilter("_*"))
+        hidden += [status.getPath().toString() for status in matches or ()]
+
+
+def scanned_lines(text: DataFrame) -> Lines:
+    """Number the lines from `scan_text` without storing, sorting or shuffling them.
+
+    A large file is read by many tasks. Each split gives only its first line and its count, from
+    which follow its header and the number at which it starts. Every scan of the text must be split
+    alike, as it is in a micro-batch or within `steady_splits`.
+    """
+    rows = text.withColumn("serial", F.monotonically_increasing_id())
+    splits = rows.groupBy("path", "split").agg(
+        F.count("*").alias("lines"),
+        F.min("serial").alias("first"),
+        F.min_by("ligne", "serial").alias("first_line"),
+        # With a set among the aggregates Spark hashes; for text alone it would sort every line.
+        F.collect_set("split")[0].alias("start"),
     )
-    return lookup_join(scanned, scratch.keep(offsets), ["nom_fichier", "split"], "inner").select(
-        "nom_fichier", (F.col("serial") + F.col("offset")).alias("num_ligne"), "ligne"
+    so_far = Window.partitionBy("path").orderBy("start")
+    lines_before = F.sum("lines").over(so_far) - F.col("lines")
+    name, skipped = (non_empty(F.regexp_extract("path", _RESTORED_PATH, part)) for part in (1, 2))
+    stretches = splits.select(
+        "path",
+        "split",
+        F.coalesce(_unescaped(_unescaped(name)), "path").alias("nom_fichier"),
+        F.first("first_line").over(so_far).alias("entete"),
+        (F.col("first") + (lines_before == 0).cast("long")).alias("first_data"),
+        (F.zeroifnull(skipped.cast("long")) + lines_before + 1 - F.col("first")).alias("offset"),
     )
+    return Lines(rows, stretches, ("path", "split"))
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo one layer of percent signs: a folder's name has one, and its URL another."""
+    return F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def first_lines(lines: DataFrame, *further: Column) -> DataFrame:
-    """Per file: its first line's number `num_entete` and text `entete`, and more aggregates."""
+    """Per archived file: its first line's number `num_entete` and text `entete`, and more."""
     return lines.groupBy("nom_fichier").agg(
         F.min("num_ligne").alias("num_entete"),
         F.min_by("ligne", "num_ligne").alias("entete"),
@@ -56,31 +106,41 @@ def first_lines(lines: DataFrame, *further: Column) -> DataFrame:
     )
 
 
+def archived_lines(lines: DataFrame) -> Lines:
+    """Lines from a table with `nom_fichier`, `num_ligne` and `ligne`."""
+    places = {"first_data": F.col("num_entete") + 1, "offset": F.lit(0)}
+    stretches = first_lines(lines).withColumns(places)
+    return Lines(lines.withColumnRenamed("num_ligne", "serial"), stretches, ("nom_fichier",))
+
+
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write archived lines back as CSV files, added to those that the folder already holds.
 
     A very long file is restored as several parts, each under its header, so that no single task
-    has to write it.
+    has to write it. A part's folders name the file and the data lines before it, so its lines are
+    still reported under their delivered name and number.
     """
 
-    def part_of(number: str) -> Column:
-        return truncated_quotient(number, LINES_PER_RESTORED_FILE)
+    def lines_before_part(number: str) -> Column:
+        part = truncated_quotient(F.greatest(F.col(number) - 2, F.lit(0)), LINES_PER_RESTORED_FILE)
+        return part * LINES_PER_RESTORED_FILE
 
-    first_part, last_part = part_of("num_entete"), part_of("last")
-    further_headers = (
-        first_lines(lines, F.max("num_ligne").alias("last"))
-        .where(last_part > first_part)
-        .withColumn("partie", F.explode(F.sequence(first_part + 1, last_part)))
-        .withColumnsRenamed({"num_entete": "num_ligne", "entete": "ligne"})
-        .drop("last")
+    parts = lines.withColumn("apres_ligne", lines_before_part("num_ligne"))
+    first, last = lines_before_part("num_ligne"), lines_before_part("last")
+    extents = lines.groupBy("nom_fichier").agg(
+        F.min("num_ligne").alias("num_ligne"), F.max("num_ligne").alias("last")
     )
+    if not lines.where(F.col("num_ligne") > LINES_PER_RESTORED_FILE + 1).isEmpty():
+        long_files = measure(extents.where(last > first))
+        headers = lookup_join(lines, long_files, ["nom_fichier", "num_ligne"], "inner")
+        further = F.sequence(first + LINES_PER_RESTORED_FILE, last, F.lit(LINES_PER_RESTORED_FILE))
+        repeated = headers.withColumn("apres_ligne", F.explode(further)).drop("last")
+        parts = parts.unionByName(repeated)
     (
-        lines.withColumn("partie", part_of("num_ligne"))
-        .unionByName(further_headers)
-        .repartition("nom_fichier", "partie")
-        .sortWithinPartitions("nom_fichier", "partie", "num_ligne")
+        parts.repartition("nom_fichier", "apres_ligne")
+        .sortWithinPartitions("nom_fichier", "apres_ligne", "num_ligne")
         .drop("num_ligne")
-        .write.partitionBy("nom_fichier", "partie")
+        .write.partitionBy("nom_fichier", "apres_ligne")
         .mode("append")
         .text(folder)
     )

@@ -1,15 +1,14 @@
 """Typed transactions from numbered CSV lines, each file read by its own header."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauriflow.errors import DataError
 from cauriflow.functions.columns import aliased, quoted
 from cauriflow.operators.joins import lookup_join
-from cauriflow.sources.csv_lines import first_lines
+from cauriflow.sources.csv_lines import Lines
 from cauriflow.sources.scratch import Scratch
 
 # The columns that every raw stage has. Any others pass through as text.
@@ -50,6 +49,8 @@ MISSING_VALUE_TOKENS = (
 
 BYTE_ORDER_MARK = "\ufeff"
 MAX_COLUMNS = 500
+UNUSABLE_HEADER = "entete_inutilisable"
+HIDDEN_NAME = "nom_masque"
 
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _NONZERO_FRACTION = r"\.0*[1-9]"
@@ -92,16 +93,25 @@ def header_names(files: DataFrame) -> DataFrame:
 
 
 def _stage_columns(headers: DataFrame) -> dict[str, str]:
-    """Map every header name to its column in the stage: known ones first, the rest sorted.
+    """Map header names to their columns in the stage: known ones first, the rest sorted.
 
+    The stage takes at most `MAX_COLUMNS` further names. Headers that have a known name get their
+    room first, and then the narrower ones, so a file without a header cannot crowd out a sound one.
     Spark ignores case in column names, so a name that differs from another only by case, or is
     empty, gets underscores appended.
     """
-    found = headers.select(F.explode("noms")).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise DataError(f"the deliveries name over {MAX_COLUMNS} columns: are headers missing?")
+    known = F.lit(list(KNOWN_COLUMNS))
+    claim = F.struct(~F.arrays_overlap("noms", known), F.size("noms"), F.xxhash64("noms"))
+    claims = (
+        headers.select(F.explode(F.array_except("noms", known)).alias("name"), claim.alias("claim"))
+        .groupBy("name")
+        .agg(F.min("claim").alias("claim"))
+        .orderBy("claim", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    refused = [row.claim for row in claims[MAX_COLUMNS:]]
     columns = {name: name for name in KNOWN_COLUMNS}
-    for name in sorted({name for (name,) in found} - set(KNOWN_COLUMNS)):
+    for name in sorted(row.name for row in claims if row.claim not in refused):
         taken = {"", *(column.lower() for column in columns.values())}
         columns[name] = name
         while columns[name].lower() in taken:
@@ -116,7 +126,7 @@ def _whole_number(text: Column) -> Column:
 def _fault(amount: Column, fee: Column) -> Column:
     """The first reason why a line cannot be typed, or null."""
     return (
-        F.when(F.col("overfull"), "champs_en_trop")
+        F.when(F.col("misfit").isNotNull(), F.col("misfit"))
         .when(~amount.rlike(_NUMBER), "montant_illisible")
         .when(amount.rlike(_NONZERO_FRACTION), "montant_fractionnaire")
         .when(amount.isNotNull() & _whole_number(amount).isNull(), "montant_illisible")
@@ -136,8 +146,8 @@ class ParsedLines:
     faults: DataFrame
 
 
-def _sort_out(split: DataFrame, columns: Iterable[str], scratch: Scratch) -> ParsedLines:
-    """Type the array `values` as `columns`, or keep the `line` if that fails or it is `overfull`.
+def _sort_out(split: DataFrame, columns: Iterable[str]) -> ParsedLines:
+    """Type the array `values` as `columns`, or keep the `line` if that fails or it is a `misfit`.
 
     The fields come as one array because an expression per column makes Spark generate a method
     too long for the JVM to compile.
@@ -145,46 +155,55 @@ def _sort_out(split: DataFrame, columns: Iterable[str], scratch: Scratch) -> Par
     fields = {column: F.col("values")[index] for index, column in enumerate(columns)}
     amount, fee = fields["montant_fcfa"], fields["frais_fcfa"]
     numbers = {"montant_fcfa": _whole_number(amount), "frais_fcfa": fee.try_cast("double")}
-    typed = F.struct(*aliased(fields | numbers))
+    # A generator of one row keeps Spark from copying the whole parser into the filters below.
+    judged = split.withColumn("raison", F.explode(F.array(_fault(amount, fee))))
     sound = F.col("raison").isNull()
-    # Keeping the outcome lets both results share one pass of the parser.
-    outcomes = scratch.store(
-        split.withColumn("raison", _fault(amount, fee)).select(
-            "raison",
-            F.when(sound, typed).alias("record"),
-            F.when(~sound, F.col("line")).alias("line"),
-        )
-    )
     return ParsedLines(
-        records=outcomes.where(sound).select("record.*"),
-        faults=outcomes.where(~sound).select("line.*", "raison"),
+        records=judged.where(sound).select(*aliased(fields | numbers)),
+        faults=judged.where(~sound).select("line.*", "raison"),
     )
 
 
-def parse_lines(lines: DataFrame, scratch: Scratch) -> ParsedLines:
+def parse_lines(lines: Lines, scratch: Scratch) -> ParsedLines:
     """Bind fields by name, null the missing-value tokens and type amounts and fees.
 
-    Absent columns and the missing ends of short lines are null. Nothing is trimmed.
+    Absent columns and the missing ends of short lines are null. Nothing is trimmed. If a file has
+    names for which the stage has no room, all its lines are faults. Only headers are stored.
     """
-    headers = scratch.keep(header_names(first_lines(lines)), width=F.max(F.size("noms")))
+    width = F.size("noms")
+    widest = F.max(F.when(width <= MAX_COLUMNS + len(KNOWN_COLUMNS), width))
+    headers = scratch.keep(header_names(lines.stretches), widest=F.coalesce(widest, F.lit(0)))
     columns = _stage_columns(headers.rows)
-    places = F.transform(
-        F.lit(list(columns)), lambda name: F.array_position("noms", name).cast("int") - 1
-    )
-    layouts = headers.select(
-        "nom_fichier", "num_entete", F.size("noms").alias("width"), places.alias("places")
-    )
-    filled = lookup_join(lines.where(~is_blank("ligne")), layouts, "nom_fichier", "inner")
-    data_lines = filled.where(F.col("num_ligne") > F.col("num_entete"))
-    split = split_fields(data_lines, F.col("ligne"), headers.metrics["width"] or 0).select(
+    names = F.lit(list(columns))
+    has_room = F.size(F.array_except("noms", names)) == 0
+    layout = {
+        "width": width,
+        "usable": has_room & (width <= headers.metrics["widest"]),
+        "places": F.transform(names, lambda name: F.array_position("noms", name).cast("int") - 1),
+    }
+    layouts = headers.bounding(headers.rows.withColumns(layout).drop("entete", "noms"))
+    filled = lookup_join(lines.rows.where(~is_blank("ligne")), layouts, lines.keys, "inner")
+    data_lines = filled.where(F.col("serial") >= F.col("first_data"))
+    overfull = F.col("champs").isNull() | (F.size("champs") > F.col("width"))
+    split = split_fields(data_lines, F.col("ligne"), headers.metrics["widest"]).select(
         F.transform("places", lambda at: _unless_missing(F.get("champs", at))).alias("values"),
-        F.struct(*lines.columns).alias("line"),
-        (F.col("champs").isNull() | (F.size("champs") > F.col("width"))).alias("overfull"),
+        F.struct("nom_fichier", F.expr("serial + offset AS num_ligne"), "ligne").alias("line"),
+        F.when(~F.col("usable"), UNUSABLE_HEADER).when(overfull, "champs_en_trop").alias("misfit"),
+    )
+    return _sort_out(split, columns.values())
+
+
+def hidden_faults(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One fault for each of the `hidden_deliveries`, without a line."""
+    return spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(paths))).alias("nom_fichier"),
+        F.lit(None).cast("long").alias("num_ligne"),
+        F.lit(None).cast("string").alias("ligne"),
+        F.lit(HIDDEN_NAME).alias("raison"),
     )
-    return _sort_out(split, columns.values(), scratch)
 
 
-def parse_multiline_files(spark: SparkSession, folder: str, scratch: Scratch) -> ParsedLines:
+def parse_multiline_files(spark: SparkSession, folder: str) -> ParsedLines:
     """The same for files in which quoted fields hold line breaks.
 
     Such files cannot be split or numbered: each is read by one task, all must have the same
@@ -208,5 +227,5 @@ def parse_multiline_files(spark: SparkSession, folder: str, scratch: Scratch) ->
     )
     fields = absent | delivered
     values = F.transform(F.array(*fields.values()), _unless_missing)
-    split = texts.select(values.alias("values"), line.alias("line"), F.lit(False).alias("overfull"))
-    return _sort_out(split, fields, scratch)
+    misfit = F.lit(None).cast("string").alias("misfit")
+    return _sort_out(texts.select(values.alias("values"), line.alias("line"), misfit), fields)

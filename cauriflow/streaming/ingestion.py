@@ -11,35 +11,55 @@ from cauriflow.errors import DrillInterruption
 from cauriflow.functions.measures import has_id
 from cauriflow.plans.cleaning import DERIVED_COLUMNS, clean
 from cauriflow.schemas import CSV_LINES, FACTS, RAW, REGIONS, TABLE_SCHEMAS
-from cauriflow.sources.csv_lines import number_lines, restore_files, scan_text
-from cauriflow.sources.csv_records import KNOWN_COLUMNS, parse_lines
+from cauriflow.sources.csv_lines import hidden_deliveries, restore_files, scan_text, scanned_lines
+from cauriflow.sources.csv_records import KNOWN_COLUMNS, hidden_faults, parse_lines
 from cauriflow.sources.parquet import empty_table, read_raw, read_table
 from cauriflow.sources.scratch import Scratch
 from cauriflow.sources.table_set import Update
 from cauriflow.star.build import extend_dimensions
 from cauriflow.star.dimensions import checked_regions, labels_of
 from cauriflow.star.model import Star, fact_slice
-from cauriflow.streaming.feed import Feed
+from cauriflow.streaming.feed import Feed, arriving_files
 from cauriflow.streaming.job import LARGE_STATE, StreamJob, await_all
 from cauriflow.streaming.replays import replay
 
 CLEAN_STAGE = "transactions_propres"
 QUARANTINE = "quarantaine"
 VERSIONS = "versions"
+CSV_BYTES_PER_BATCH = 256 * 1024**3
 
 _VERSION_COLUMNS = ("id_transaction", "date_heure", "montant_fcfa", "statut")
 
 
-def start_csv_ingestion(job: StreamJob, deliveries: str) -> list[StreamingQuery]:
-    """Clean the CSV files not yet seen, each by its own header, and append them to the stage."""
+def start_csv_ingestion(
+    job: StreamJob, deliveries: str, bytes_per_batch: int = CSV_BYTES_PER_BATCH
+) -> list[StreamingQuery]:
+    """Clean the CSV files not yet seen, each by its own header, and append them to the stage.
+
+    A backlog is taken in batches of whole files, so that a failure repeats only one of them. A file
+    whose name Spark cannot read is noted in the quarantine, once.
+    """
+
+    def unreported(notes: dict) -> list[str]:
+        return sorted(set(hidden_deliveries(job.spark, deliveries)) - set(notes.get("hidden", ())))
+
+    def report_hidden(update: Update) -> None:
+        if paths := unreported(update.notes):
+            update.append(QUARANTINE, hidden_faults(job.spark, paths))
+            update.notes.setdefault("hidden", []).extend(paths)
 
     def ingest(text: DataFrame, update: Update) -> None:
         with Scratch(update.spark, "ingest-csv") as scratch:
-            parsed = parse_lines(number_lines(text, scratch), scratch)
+            parsed = parse_lines(scanned_lines(text), scratch)
             update.append(QUARANTINE, parsed.faults)
             update.append(CLEAN_STAGE, clean(parsed.records))
+        report_hidden(update)
 
-    return [job.update_tables(scan_text(job.spark.readStream, deliveries), CLEAN_STAGE, ingest)]
+    if unreported(job.tables.current().notes):
+        with job.tables.update() as update:
+            report_hidden(update)
+    reader = arriving_files(job.spark).option("maxBytesPerTrigger", bytes_per_batch)
+    return [job.update_tables(scan_text(reader, deliveries), CLEAN_STAGE, ingest)]
 
 
 def start_deduplication(job: StreamJob, feed: Feed) -> list[StreamingQuery]:

@@ -7,7 +7,8 @@ import pytest
 from cauriflow.errors import DataError
 from cauriflow.plans.extraction import RawStage, write_raw_stage
 from cauriflow.plans.metrics import recorded_metrics
-from cauriflow.sources.csv_records import MISSING_VALUE_TOKENS
+from cauriflow.sources.csv_lines import restore_files
+from cauriflow.sources.csv_records import HIDDEN_NAME, MISSING_VALUE_TOKENS, UNUSABLE_HEADER
 from tests.rows import bag, tuples
 
 
@@ -90,3 +91,46 @@ def test_records_may_span_lines_on_request(spark, tmp_path):
         [('one\n"two"', 5, None), (None, 6, None)]
     )
     assert stage.metrics["nb_lignes_rejetees"] == 1
+
+
+def quarantined(spark, folder: Path) -> list[tuple]:
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    faults = tuples(quarantine, "nom_fichier", "num_ligne", "raison")
+    return sorted((name.rpartition("/in/")[2], *rest) for name, *rest in faults)
+
+
+def test_an_unusable_header_sets_aside_only_its_own_file(spark, tmp_path):
+    def names(prefix: str, count: int) -> str:
+        return ",".join(f"{prefix}{number}" for number in range(count))
+
+    files = {
+        "good.csv": f"montant_fcfa,{names('extra', 3)}\n5,a\n",
+        "wide.csv": f"montant_fcfa,{names('c', 600)}\n6\n7\n",
+        "headerless.csv": f"{names('v', 499)}\n8\n",
+    }
+    stage = extract(spark, tmp_path, files).rows
+    assert tuples(stage, "montant_fcfa", "extra0") == [(5, "a")] and len(stage.columns) == 12
+    lines = [("headerless.csv", 2), ("wide.csv", 2), ("wide.csv", 3)]
+    assert quarantined(spark, tmp_path) == [(*line, UNUSABLE_HEADER) for line in lines]
+
+
+def test_a_file_that_spark_would_pass_over_is_reported(spark, tmp_path):
+    (tmp_path / "in" / "week").mkdir(parents=True)
+    files = dict.fromkeys(["a.csv", "week/_d.csv", "_SUCCESS", ".partial"], "montant_fcfa\n1\n")
+    assert extract(spark, tmp_path, files).metrics["nb_lignes_brutes"] == 1
+    assert quarantined(spark, tmp_path) == [("week/_d.csv", None, HIDDEN_NAME)]
+    with pytest.raises(DataError, match="_d.csv"):
+        extract(spark, tmp_path, {}, strict=True)
+
+
+def test_a_restored_line_keeps_its_delivered_name_and_number(spark, tmp_path):
+    name = "week 1/big+50%.csv"
+    archive = spark.range(1, 250_010).selectExpr(
+        f"'{name}' AS nom_fichier",
+        "id AS num_ligne",
+        "if(id = 1, 'montant_fcfa', if(id IN (9, 250005), 'x', '1')) AS ligne",
+    )
+    restore_files(archive, str(tmp_path / "in"))
+    assert len(list((tmp_path / "in").glob("*/*/part-*"))) == 2
+    assert extract(spark, tmp_path, {}).metrics["nb_lignes_brutes"] == 250_006
+    assert quarantined(spark, tmp_path) == [(name, at, "montant_illisible") for at in (9, 250_005)]
