@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cauriflow.functions.columns import quoted
 from cauriflow.session import parallelism
 
 COPIES_PER_PORTION = 10_000
@@ -23,18 +22,3 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
         .drop(count, "_start", "_copy")
     )
-
-
-def missing_rows(wanted: DataFrame, present: DataFrame) -> DataFrame:
-    """Each row as many times as `wanted` holds it more often than `present` does.
-
-    That is what `exceptAll` gives, but it makes all copies of a row in the memory of one task.
-    """
-    columns = [quoted(name) for name in wanted.columns]
-    balance = (
-        wanted.withColumn("_lacking", F.lit(1))
-        .union(present.select(*columns, F.lit(-1)))
-        .groupBy(*columns)
-        .agg(F.sum("_lacking").alias("_lacking"))
-    )
-    return repeat_rows(balance, "_lacking")

@@ -1,7 +1,9 @@
 """The daily job: extraction, cleaning, load and report, resumable after a failure."""
 
+import logging
+import re
 from contextlib import suppress
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import reduce
 from typing import Any, Literal, get_args
@@ -9,18 +11,32 @@ from typing import Any, Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauriflow.errors import DrillInterruption
+from cauriflow.errors import DataError, DrillInterruption, SettingError
 from cauriflow.functions.measures import total
 from cauriflow.plans.cleaning import write_clean_stage
 from cauriflow.plans.extraction import write_raw_stage
 from cauriflow.plans.journal import DEFAULT_LEASE, RunJournal
-from cauriflow.plans.loading import FLAT_TABLE, complete_load, load_clean_stage, rows_of_run
+from cauriflow.plans.loading import (
+    FLAT_TABLE,
+    PreparedLoad,
+    commit_load,
+    load_clean_stage,
+    prepare_load,
+)
 from cauriflow.plans.reporting import HISTORY_RUN_TIME, publish_report, read_report
 from cauriflow.schemas import CSV_LINES, RAW
 from cauriflow.sources.csv_lines import restore_files
+from cauriflow.sources.files import NumberedRecord, exists, make_folder, move_to_new_path
 from cauriflow.sources.parquet import read_table, table_path, write_table
 from cauriflow.sources.scratch import Scratch
-from cauriflow.sources.warehouse import Warehouse, connect, create_catalog_database
+from cauriflow.sources.warehouse import (
+    CatalogWarehouse,
+    Warehouse,
+    connect,
+    create_catalog_database,
+)
+
+logger = logging.getLogger(__name__)
 
 SourceFormat = Literal["csv", "multiline-csv", "parquet"]
 SOURCE_FORMATS = get_args(SourceFormat)
@@ -28,10 +44,10 @@ SOURCE_FORMATS = get_args(SourceFormat)
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One day's run. `stages` receives the raw and clean stages, the quarantine and the journal.
+    """One run. `stages` receives the raw and clean stages, the quarantines and the journal.
 
-    A run is identified by the day of `run_time`: running the same day again resumes it, and does
-    nothing once it is complete.
+    A run is known by its `name`, by default the day of `run_time`. Starting it again resumes it.
+    Once it is complete, a further start says so, and is refused if the source has changed since.
     """
 
     source: str
@@ -42,52 +58,98 @@ class DailyRun:
     source_format: SourceFormat = "csv"
     time_format: str | None = None
     run_time: datetime = field(default_factory=datetime.now)
+    name: str | None = None
     strict: bool = False
     lease: timedelta = DEFAULT_LEASE
 
+    def __post_init__(self):
+        if not re.fullmatch(r"[^\W_][\w.-]*", self.run_id):
+            raise SettingError("a run's name has letters, digits, and after those . - or _")
+
     @property
-    def run_id(self) -> int:
-        return int(f"{self.run_time:%Y%m%d}")
+    def run_id(self) -> str:
+        return self.name or f"{self.run_time:%Y%m%d}"
 
-    def stage(self, name: str) -> str:
-        """Each run has its own stages, so that it can be resumed even after a later one."""
-        return f"{self.stages}/{self.run_id}/{name}"
+    @property
+    def quarantine(self) -> str:
+        return f"{self.stages}/quarantine/{self.run_id}"
+
+    @property
+    def _set_aside(self) -> str:
+        return f"{self.stages}/unfinished/{self.run_id}"
+
+    def stage(self, spark: SparkSession, name: str) -> str:
+        """All runs overwrite the same stages, except one that was overtaken while unfinished."""
+        return f"{self._set_aside if exists(spark, self._set_aside) else self.stages}/{name}"
 
     def journal(self, spark: SparkSession) -> RunJournal:
         return RunJournal(spark, f"{self.stages}/journal", self.run_id, self.lease)
 
+    def _is_complete(self, spark: SparkSession) -> bool:
+        return self.journal(spark).step("rapport")["finished"]
+
+    def _claim_stages(self, spark: SparkSession) -> None:
+        """Take the stages over, after setting aside those that an unfinished run still needs."""
+        record = NumberedRecord(spark, f"{self.stages}/journal/stages")
+        revision, held = record.read()
+        holder = replace(self, name=held.get("run_id", self.run_id))
+        is_overtaken = holder.run_id != self.run_id and not holder._is_complete(spark)
+        if held and (is_overtaken or exists(spark, holder._set_aside)):
+            make_folder(spark, holder._set_aside)
+            for name in ("raw", "clean"):
+                if exists(spark, f"{self.stages}/{name}"):
+                    move_to_new_path(spark, f"{self.stages}/{name}", holder.stage(spark, name))
+        record.write({} if exists(spark, self._set_aside) else {"run_id": self.run_id}, revision)
+
+    def _source_fingerprint(self, spark: SparkSession) -> int | None:
+        """A hash of the names, sizes and times of the source's files. No content is read."""
+        files = spark.read.load(self.source, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def run(self, spark: SparkSession) -> dict[str, Any]:
         """Do the unfinished steps in order and return the metrics of all. A failure stops it."""
         warehouse = connect(spark, self.warehouse)
-        raw_stage, clean_stage = self.stage("raw"), self.stage("clean")
 
-        def extract(attempt: int) -> dict[str, int]:
+        def extract() -> dict[str, int]:
+            journal.note("extraction", source=self._source_fingerprint(spark))
             if self.source_format == "parquet":
                 copied = write_table(spark.read.parquet(self.source), raw_stage)
                 return {"nb_lignes_rejetees": 0, "nb_lignes_brutes": copied.count}
             multiline = self.source_format == "multiline-csv"
             return write_raw_stage(
-                spark, self.source, raw_stage, self.stage("quarantine"), self.strict, multiline
+                spark, self.source, raw_stage, self.quarantine, self.strict, multiline
             ).metrics
 
-        def transform(attempt: int) -> dict[str, int]:
+        def transform() -> dict[str, int]:
             stage = write_clean_stage(spark, raw_stage, clean_stage, self.strict, self.time_format)
             return stage.metrics
 
-        def load(attempt: int) -> dict[str, int]:
-            write = load_clean_stage if attempt == 1 else complete_load
-            loaded = write(spark, clean_stage, warehouse, self.table, self.run_id)
-            return {"nb_lignes_chargees": loaded}
+        def load() -> dict[str, Any]:
+            # Only a load that the journal names is ever committed, and it names at most one.
+            if "load" not in journal.step("chargement"):
+                prepared = prepare_load(spark, clean_stage, warehouse, self.table)
+                journal.note("chargement", load=asdict(prepared))
+            noted = PreparedLoad(**journal.step("chargement")["load"])
+            return commit_load(noted, warehouse, self.table)
 
-        def report(attempt: int) -> dict[str, Any]:
+        def report() -> dict[str, Any]:
             return publish_report(spark.read.parquet(raw_stage), self.report, self.run_time)
 
         with self.journal(spark) as journal:
+            was_complete = self._is_complete(spark)
+            if not was_complete:
+                self._claim_stages(spark)
+            elif journal.step("extraction")["source"] == self._source_fingerprint(spark):
+                logger.warning("run %s was already complete; nothing is done", self.run_id)
+            else:
+                raise DataError(f"run {self.run_id} has finished on other input: name a new run")
+            raw_stage, clean_stage = self.stage(spark, "raw"), self.stage(spark, "clean")
             return (
                 journal.run_step("extraction", extract)
                 | journal.run_step("transformation", transform)
                 | journal.run_step("chargement", load)
                 | journal.run_step("rapport", report)
+                | {"deja_termine": was_complete}
             )
 
 
@@ -127,30 +189,21 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _StopsAfterWriting:
+class _StopsAfterWriting(CatalogWarehouse):
     """A warehouse whose connection is lost once the rows are in, for the restart drill."""
 
-    warehouse: Warehouse
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        self.warehouse.append(rows, table)
+    def commit(self, load: str, table: str) -> None:
+        super().commit(load, table)
         raise DrillInterruption("stopped before the load counted as finished")
 
-    def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        return self.warehouse.read(table, split_on)
-
 
 def audit_run(spark: SparkSession, daily: DailyRun) -> DataFrame:
-    """Per step of a completed run, its attempts and the rows and volume in its output."""
+    """Per step of the latest run, its attempts and the rows and volume now in its output."""
     steps = daily.journal(spark).steps()
     outputs = {
-        "extraction": (spark.read.parquet(daily.stage("raw")), "montant_fcfa"),
-        "transformation": (spark.read.parquet(daily.stage("clean")), "montant_fcfa"),
-        "chargement": (
-            rows_of_run(connect(spark, daily.warehouse), daily.table, daily.run_id),
-            "montant_fcfa",
-        ),
+        "extraction": (spark.read.parquet(daily.stage(spark, "raw")), "montant_fcfa"),
+        "transformation": (spark.read.parquet(daily.stage(spark, "clean")), "montant_fcfa"),
+        "chargement": (connect(spark, daily.warehouse).read(daily.table), "montant_fcfa"),
         "rapport": (read_report(spark, daily.report), "volume_total_fcfa"),
     }
     totals = [
@@ -174,6 +227,29 @@ def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch = Scratch(spark, "daily-restart")
     daily = _history_run(spark, scratch, table_path(data_dir, RAW), "parquet")
     with suppress(DrillInterruption):
-        replace(daily, warehouse=_StopsAfterWriting(daily.warehouse)).run(spark)
+        replace(daily, warehouse=_StopsAfterWriting(spark, daily.warehouse.database)).run(spark)
     daily.run(spark)
     return audit_run(spark, daily)
+
+
+def warehouse_shared_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the plain load and then the daily run append to one table, and total it by origin.
+
+    The table keeps the columns and types that the first load gave it. Rows from the CSV files are
+    those without an arrival stamp.
+    """
+    scratch = Scratch(spark, "shared-load")
+    daily = _history_run(spark, scratch, scratch.path("deliveries"), "csv")
+    write_clean_stage(spark, table_path(data_dir, RAW), scratch.path("clean"))
+    load_clean_stage(spark, scratch.path("clean"), daily.warehouse)
+    restore_files(read_table(spark, data_dir, CSV_LINES), daily.source)
+    daily.run(spark)
+    loaded = daily.warehouse.read(daily.table)
+    origin = F.when(F.col("recu_le").isNull(), CSV_LINES).otherwise(RAW)
+    return loaded.groupBy(origin.alias("origine"), "operateur").agg(
+        F.count("*").alias("nb_lignes"),
+        total("montant_fcfa").alias("volume_fcfa"),
+        total("frais_fcfa").alias("frais_total_fcfa"),
+        F.count_distinct("id_expediteur").alias("nb_expediteurs"),
+        F.lit(len(loaded.columns)).alias("nb_colonnes"),
+    )

@@ -4,7 +4,9 @@ Starting and retrying runs is left to whatever scheduler is in use. The journal
 safe: it skips finished steps, counts attempts and keeps two runs from overlapping.
 """
 
+import threading
 import time
+import uuid
 from collections.abc import Callable
 from datetime import timedelta
 from typing import Any
@@ -15,54 +17,88 @@ from cauriflow.errors import ConcurrentRunError, RetriesExhaustedError
 from cauriflow.sources.files import NumberedRecord
 
 MAX_RETRIES = 3
-DEFAULT_LEASE = timedelta(hours=2)
+DEFAULT_LEASE = timedelta(minutes=15)
+
+_RENEWALS_PER_LEASE = 4
 
 
 class RunJournal:
     """The steps of one run. Entering it takes the lease that all runs in `folder` share.
 
-    The lease is renewed before every step and lapses by itself, so a killed run does not block
-    its own restart for ever. Choose it longer than the longest step.
+    The lease is renewed in the background, however long a step takes, and lapses once the run is
+    killed, so `lease` is how long a restart may have to wait. If a renewal fails, the run's Spark
+    jobs are cancelled and it records nothing further.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, run_id: int, lease: timedelta = DEFAULT_LEASE
+        self, spark: SparkSession, folder: str, run_id: str, lease: timedelta = DEFAULT_LEASE
     ):
+        self._context = spark.sparkContext
         self._run_id = run_id
+        self._job_tag = f"run-{uuid.uuid4().hex}"
         self._lease_seconds = lease.total_seconds()
         self._lease = NumberedRecord(spark, f"{folder}/lease")
         self._lease_revision = 0
+        self._lease_lock = threading.Lock()
+        self._lease_failure: Exception | None = None
+        self._ended = threading.Event()
+        self._renewer = threading.Thread(target=self._keep_renewing, daemon=True)
         self._steps = NumberedRecord(spark, f"{folder}/runs/{run_id}")
 
     def __enter__(self) -> "RunJournal":
         self._lease_revision, holder = self._lease.read()
         if holder.get("until", 0) > time.time():
             raise ConcurrentRunError(f"run {holder['run_id']} is still active")
-        self._hold_lease(time.time() + self._lease_seconds)
+        self._hold_lease(self._lease_seconds)
+        self._context.addJobTag(self._job_tag)
+        self._renewer.start()
         return self
 
     def __exit__(self, *failure) -> None:
+        self._ended.set()
+        self._renewer.join()
+        self._context.removeJobTag(self._job_tag)
         self._hold_lease(0)
 
-    def _hold_lease(self, until: float) -> None:
-        holder = {"run_id": self._run_id, "until": until}
-        self._lease_revision = self._lease.write(holder, after=self._lease_revision)
+    def _hold_lease(self, seconds: float) -> None:
+        with self._lease_lock:
+            if self._lease_failure is None:
+                holder = {"run_id": self._run_id, "until": seconds and time.time() + seconds}
+                try:
+                    self._lease_revision = self._lease.write(holder, after=self._lease_revision)
+                    return
+                except Exception as failure:
+                    self._lease_failure = failure
+            raise ConcurrentRunError(f"run {self._run_id} lost its lease") from self._lease_failure
+
+    def _keep_renewing(self) -> None:
+        while not self._ended.wait(self._lease_seconds / _RENEWALS_PER_LEASE or None):
+            try:
+                self._hold_lease(self._lease_seconds)
+            except ConcurrentRunError:
+                self._context.cancelJobsWithTag(self._job_tag)
 
     def steps(self) -> dict[str, dict[str, Any]]:
-        """Per step begun: its `attempts`, whether it `finished`, and then its `metrics`."""
+        """Per step begun: its `attempts`, whether it `finished`, and what was noted of it."""
         return self._steps.read()[1]
 
-    def run_step(self, name: str, action: Callable[[int], dict[str, Any]]) -> dict[str, Any]:
-        """Call `action` with the number of the attempt, unless the step has already finished."""
+    def step(self, name: str) -> dict[str, Any]:
+        return self.steps().get(name, {"attempts": 0, "finished": False})
+
+    def note(self, name: str, **facts: Any) -> None:
+        """Record facts about a step, provided that this run still holds the lease."""
         revision, steps = self._steps.read()
-        step = steps.setdefault(name, {"attempts": 0, "finished": False})
+        self._hold_lease(self._lease_seconds)
+        self._steps.write(steps | {name: steps.get(name, {}) | facts}, after=revision)
+
+    def run_step(self, name: str, action: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+        """Call `action` and record the metrics it returns, unless the step has already finished."""
+        step = self.step(name)
         if step["finished"]:
             return step["metrics"]
         if step["attempts"] > MAX_RETRIES:
             raise RetriesExhaustedError(f"step {name} has failed {step['attempts']} times")
-        self._hold_lease(time.time() + self._lease_seconds)
-        step["attempts"] += 1
-        revision = self._steps.write(steps, after=revision)
-        step.update(metrics=action(step["attempts"]), finished=True)
-        self._steps.write(steps, after=revision)
-        return step["metrics"]
+        self.note(name, attempts=step["attempts"] + 1, finished=False)
+        metrics = action()
+        self.note(name, metrics=metrics, finished=True)
+        return metrics

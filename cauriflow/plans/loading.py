@@ -1,12 +1,13 @@
 """From the clean stage to the flat warehouse table."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cauriflow.errors import DataError
-from cauriflow.operators.multisets import missing_rows
+from cauriflow.functions.columns import quoted
 from cauriflow.plans.cleaning import write_clean_stage
 from cauriflow.plans.metrics import record_metrics
 from cauriflow.schemas import RAW
@@ -17,11 +18,48 @@ from cauriflow.sources.warehouse import Warehouse, connect, create_catalog_datab
 logger = logging.getLogger(__name__)
 
 FLAT_TABLE = "transactions_mobile_money"
-RUN_COLUMN = "id_execution"
 
 
-def _stamp(rows: DataFrame, run_id: int) -> DataFrame:
-    return rows.withColumn(RUN_COLUMN, F.lit(run_id).cast("long"))
+@dataclass(frozen=True)
+class PreparedLoad:
+    """A load that awaits its commit, with its rows and the columns for which there was no place."""
+
+    name: str
+    count: int
+    left_out: list[str]
+
+
+def fit_to_table(rows: DataFrame, layout: StructType) -> tuple[DataFrame, list[str]]:
+    """The rows in a table's columns and types, and the names of theirs that the table lacks.
+
+    Columns are bound by name, in any case. Absent ones are null, as is a value of no such type.
+    """
+    delivered = {name.lower(): name for name in rows.columns}
+    columns = []
+    for part in layout:
+        name = delivered.pop(part.name.lower(), None)
+        value = F.lit(None) if name is None else F.col(quoted(name))
+        columns.append(value.try_cast(part.dataType).alias(part.name))
+    return rows.select(*columns), list(delivered.values())
+
+
+def prepare_load(
+    spark: SparkSession, clean_stage: str, warehouse: Warehouse, table: str = FLAT_TABLE
+) -> PreparedLoad:
+    """Write the clean stage aside in the warehouse, in the form of the table if that exists."""
+    rows, left_out = spark.read.parquet(clean_stage), []
+    if warehouse.has(table):
+        rows, left_out = fit_to_table(rows, warehouse.read(table).schema)
+    if left_out:
+        logger.warning("%s lacks the delivered columns %s", table, ", ".join(left_out))
+    return PreparedLoad(warehouse.prepare(rows, table), rows.count(), left_out)
+
+
+def commit_load(load: PreparedLoad, warehouse: Warehouse, table: str = FLAT_TABLE) -> dict:
+    """Add a prepared load to the table, at most once, and return its metrics."""
+    warehouse.commit(load.name, table)
+    logger.info("loaded %d rows into %s", load.count, table)
+    return {"nb_lignes_chargees": load.count, "colonnes_non_chargees": load.left_out}
 
 
 def load_clean_stage(
@@ -29,45 +67,13 @@ def load_clean_stage(
     clean_stage: str,
     warehouse: Warehouse | str | None = None,
     table: str = FLAT_TABLE,
-    run_id: int | None = None,
-) -> int:
-    """Append the clean stage to a warehouse table and return the number of rows loaded.
+) -> dict:
+    """Append the clean stage to a warehouse table, which keeps its rows, columns and types.
 
-    Nothing is replaced, so loading twice adds every row twice. A `run_id` is stored with each row
-    in one more column, which lets `complete_load` repair an interrupted load.
+    An absent table is created. Nothing is replaced, so loading twice adds every row twice.
     """
     target = connect(spark, warehouse)
-    rows = spark.read.parquet(clean_stage)
-    target.append(rows if run_id is None else _stamp(rows, run_id), table)
-    loaded = rows.count()
-    logger.info("loaded %d rows into %s", loaded, table)
-    return loaded
-
-
-def rows_of_run(warehouse: Warehouse, table: str, run_id: int) -> DataFrame:
-    return warehouse.read(table, split_on="heure").where(F.col(RUN_COLUMN) == run_id)
-
-
-def complete_load(
-    spark: SparkSession, clean_stage: str, warehouse: Warehouse, table: str, run_id: int
-) -> int:
-    """Append what an interrupted load has left out and return the rows that the run now has.
-
-    A database commits task by task, so any part of the stage may have arrived. The difference is
-    taken with multiplicity: a row that the stage holds three times ends up there three times.
-    """
-    wanted = _stamp(spark.read.parquet(clean_stage), run_id)
-    # An empty append creates the table if the load stopped even before that.
-    warehouse.append(wanted.limit(0), table)
-    expected, loaded = wanted.count(), rows_of_run(warehouse, table, run_id).count()
-    if loaded < expected:
-        with Scratch(spark, "complete-load") as scratch:
-            missing = scratch.keep(missing_rows(wanted, rows_of_run(warehouse, table, run_id)))
-            warehouse.append(missing.rows, table)
-        loaded = rows_of_run(warehouse, table, run_id).count()
-    if loaded != expected:
-        raise DataError(f"{table} holds {loaded} rows of run {run_id}, the clean stage {expected}")
-    return loaded
+    return commit_load(prepare_load(spark, clean_stage, target, table), target, table)
 
 
 def control_totals(loaded: DataFrame) -> DataFrame:
@@ -93,5 +99,5 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_stage = scratch.path("clean")
     stage = write_clean_stage(spark, table_path(data_dir, RAW), clean_stage)
     loaded = load_clean_stage(spark, clean_stage, warehouse)
-    record_metrics(spark, clean_stage, stage.metrics | {"nb_lignes_chargees": loaded})
+    record_metrics(spark, clean_stage, stage.metrics | loaded)
     return control_totals(warehouse.read(FLAT_TABLE))

@@ -45,6 +45,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that Spark wrote in one folder, as far as they are still there, to another."""
+    make_folder(spark, target)
+    for name in list_names(spark, source):
+        is_data = not name.startswith(("_", "."))
+        if is_data and not move_to_new_path(spark, f"{source}/{name}", f"{target}/{name}"):
+            raise OSError(f"{source}/{name} cannot be moved to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)

@@ -1,14 +1,21 @@
 """The warehouse: a SQL database, a database in Spark's table catalog, or a folder of tables.
 
-An address is a JDBC URL such as `jdbc:postgresql://host/db`, or `catalog:` and a database name, or
-`parquet:` and a folder.
+An address is `postgresql://user:password@host/database`, or any JDBC URL, or `catalog:` and a
+database name, or `parquet:` and a folder.
+
+Rows reach a table in two steps. `prepare` does the long work of writing them aside, where no reader
+looks. `commit` then moves them in, and can be repeated after any failure without doubling a row.
 """
 
+import json
 import os
 import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
-from typing import Protocol
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,41 +23,88 @@ from pyspark.sql.types import StructType
 
 from cauriflow.errors import SettingError
 from cauriflow.functions.columns import quoted
+from cauriflow.sources.files import exists, move_data_files
 from cauriflow.sources.parquet import table_path
 
 ADDRESS_VARIABLE = "CAURIFLOW_WAREHOUSE"
+DEFAULT_CONNECTIONS = 16
 
 
-class Warehouse(Protocol):
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add all rows and columns to a table, creating it if it is absent."""
-
-    def replace(self, rows: DataFrame, table: str) -> None:
-        """Make the rows a table's whole content, creating it if it is absent."""
+class Warehouse(ABC):
+    @abstractmethod
+    def has(self, table: str) -> bool:
+        """Whether the table exists."""
 
+    @abstractmethod
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """Read a whole table. A database is read in parallel ranges of the integer `split_on`."""
 
+    @abstractmethod
+    def prepare(self, rows: DataFrame, table: str) -> str:
+        """Write rows aside for a table, which need not exist, and return the name of the load."""
+
+    @abstractmethod
+    def commit(self, load: str, table: str) -> None:
+        """Add to the table whatever it has not yet received of a prepared load."""
+
+    @abstractmethod
+    def replace(self, contents: Mapping[str, DataFrame]) -> None:
+        """Give tables new contents. Old rows of one are never seen beside new rows of another."""
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        self.commit(self.prepare(rows, table), table)
+
+
+class _ParquetWarehouse(Warehouse):
+    """A warehouse in which each table is a folder, so that committing only renames files."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def _folder(self, table: str) -> str: ...
+
+    @abstractmethod
+    def _overwrite(self, rows: DataFrame, table: str) -> None: ...
+
+    def prepare(self, rows: DataFrame, table: str) -> str:
+        load = f"{self._folder(table).rpartition('/')[0]}/_chargements/{uuid.uuid4().hex}"
+        rows.write.parquet(load)
+        return load
+
+    def commit(self, load: str, table: str) -> None:
+        move_data_files(self.spark, load, self._folder(table))
+
+    def replace(self, contents: Mapping[str, DataFrame]) -> None:
+        """The tables are emptied only once all are prepared. For a moment they are then empty."""
+        loads = {table: self.prepare(rows, table) for table, rows in contents.items()}
+        for table, rows in contents.items():
+            self._overwrite(rows.limit(0), table)
+        for table, load in loads.items():
+            self.commit(load, table)
+
 
 @dataclass(frozen=True)
-class FolderWarehouse:
+class FolderWarehouse(_ParquetWarehouse):
     """Each table is `NAME.parquet` in the folder, which can thus serve as a job's data folder."""
 
     spark: SparkSession
     folder: str
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        rows.write.mode("append").parquet(table_path(self.folder, table))
+    def _folder(self, table: str) -> str:
+        return table_path(self.folder, table)
 
-    def replace(self, rows: DataFrame, table: str) -> None:
-        rows.write.mode("overwrite").parquet(table_path(self.folder, table))
+    def _overwrite(self, rows: DataFrame, table: str) -> None:
+        rows.write.mode("overwrite").parquet(self._folder(table))
+
+    def has(self, table: str) -> bool:
+        return exists(self.spark, self._folder(table))
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.folder, table), mergeSchema=True)
+        return self.spark.read.parquet(self._folder(table), mergeSchema=True)
 
 
 @dataclass(frozen=True)
-class CatalogWarehouse:
+class CatalogWarehouse(_ParquetWarehouse):
     """Its tables outlive the session only if Spark is configured with a metastore."""
 
     spark: SparkSession
@@ -59,37 +113,53 @@ class CatalogWarehouse:
     def _name(self, table: str) -> str:
         return ".".join(map(quoted, [*self.database.split("."), table]))
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """New columns are added to the table, and those that the rows lack are null."""
-        name = self._name(table)
-        if self.spark.catalog.tableExists(name):
-            stored = self.spark.table(name)
-            rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
-            if added := rows.schema[len(stored.columns) :]:
-                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        rows.write.format("parquet").mode("append").saveAsTable(name)
-
-    def replace(self, rows: DataFrame, table: str) -> None:
+    def _folder(self, table: str) -> str:
+        (text,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(table)} AS JSON").first()
+        description = json.loads(text)
+        is_laid_out = "partition_columns" in description or "num_buckets" in description
+        if description.get("provider", "").lower() != "parquet" or is_laid_out:
+            raise SettingError(f"{table} must be a Parquet table without partitions or buckets")
+        return description["location"]
+
+    def _overwrite(self, rows: DataFrame, table: str) -> None:
         rows.write.format("parquet").mode("overwrite").saveAsTable(self._name(table))
 
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self._name(table))
+
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         return self.spark.table(self._name(table))
 
+    def prepare(self, rows: DataFrame, table: str) -> str:
+        """Columns that are new are added to the table."""
+        if not self.has(table):
+            self.spark.catalog.createTable(self._name(table), None, "parquet", rows.schema)
+        known = {name.lower() for name in self.read(table).columns}
+        if added := StructType([part for part in rows.schema if part.name.lower() not in known]):
+            columns = added.toNullable().toDDL()
+            self.spark.sql(f"ALTER TABLE {self._name(table)} ADD COLUMNS ({columns})")
+        return super().prepare(rows, table)
+
+    def commit(self, load: str, table: str) -> None:
+        super().commit(load, table)
+        self.spark.catalog.refreshTable(self._name(table))
+
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Make existing Parquet files a table of this database, without copying or owning them."""
         self.spark.catalog.createTable(self._name(table), path, "parquet", schema)
 
 
 @dataclass(frozen=True)
-class JdbcWarehouse:
+class JdbcWarehouse(Warehouse):
     """`connections` caps the parallel connections; `options` go to Spark's JDBC source.
 
-    An existing table is never altered, so a column that is new must first be added to it.
+    A load is a table of its own, which one transaction copies into its target and drops. An
+    existing table is never altered, so a column that is new must first be added to it.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
-    connections: int = 16
+    connections: int = DEFAULT_CONNECTIONS
     batch_rows: int = 5_000
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
@@ -100,15 +170,61 @@ class JdbcWarehouse:
             "batchsize": str(self.batch_rows),
             "fetchsize": str(self.batch_rows),
             "preferTimestampNTZ": "true",
-            "truncate": "true",
         } | self.options
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        rows.write.jdbc(self.url, table, "append", self._properties)
+    @property
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
-    def replace(self, rows: DataFrame, table: str) -> None:
-        """Where the database allows it the table is emptied, so that indexes and grants stay."""
-        rows.write.jdbc(self.url, table, "overwrite", self._properties)
+    @property
+    def _source(self):
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    def _source_options(self, table: str):
+        properties = self.spark._jvm.PythonUtils.toScalaMap(self._properties)
+        return self._source.JdbcOptionsInWrite(self.url, table, properties)
+
+    @contextmanager
+    def _transaction(self, table: str) -> Iterator:
+        connection = self._dialect.createConnectionFactory(self._source_options(table)).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _execute(self, table: str, statements: list[str]) -> None:
+        with self._transaction(table) as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    def _moving(self, load: str, table: str) -> list[str]:
+        columns = ", ".join(map(self._dialect.quoteIdentifier, self.read(load).columns))
+        copying = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {load}"
+        return [copying, f"DROP TABLE {load}"]
+
+    def has(self, table: str) -> bool:
+        with self._transaction(table) as connection:
+            return self._source.JdbcUtils.tableExists(connection, self._source_options(table))
+
+    def prepare(self, rows: DataFrame, table: str) -> str:
+        load = f"{table}_{uuid.uuid4().hex[:16]}"
+        rows.write.jdbc(self.url, load, "errorifexists", self._properties)
+        rows.limit(0).write.jdbc(self.url, table, "append", self._properties)
+        return load
+
+    def commit(self, load: str, table: str) -> None:
+        if self.has(load):
+            self._execute(table, self._moving(load, table))
+
+    def replace(self, contents: Mapping[str, DataFrame]) -> None:
+        """All tables change in one transaction, and keep their indexes and grants."""
+        statements = [f"DELETE FROM {table}" for table in reversed(contents)]
+        for table, rows in contents.items():
+            statements += self._moving(self.prepare(rows, table), table)
+        self._execute(next(iter(contents)), statements)
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         ranges = self._ranges(table, split_on) if split_on and self.connections > 1 else None
@@ -120,8 +236,7 @@ class JdbcWarehouse:
         The database counts the rows per value. Ranges of equal width would leave nearly all rows
         to one connection as soon as a single key lies far out.
         """
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(split_on)
+        column = self._dialect.quoteIdentifier(split_on)
         counting = f"SELECT {column} AS v, COUNT(*) AS n FROM {table} GROUP BY {column}"
         counts = self.read(f"({counting}) counts")
         shares = [part / self.connections for part in range(1, self.connections)]
@@ -133,7 +248,26 @@ class JdbcWarehouse:
         return [f"{column} IS NULL OR {column} <= {bounds[0]}", *inner, f"{column} > {bounds[-1]}"]
 
 
-def connect(spark: SparkSession, address: Warehouse | str | None = None) -> Warehouse:
+def _postgresql(spark: SparkSession, place: str, connections: int) -> JdbcWarehouse:
+    """JDBC takes the user and the password as properties instead of in front of the host."""
+    try:
+        parts = urlsplit(place)
+    except ValueError:
+        raise SettingError("the postgresql address is malformed") from None
+    host, query = parts.netloc.rpartition("@")[2], f"?{parts.query}" if parts.query else ""
+    if not host:
+        raise SettingError("the postgresql address names no host")
+    login = {"user": parts.username, "password": parts.password}
+    options = {name: unquote(value) for name, value in login.items() if value}
+    url = f"jdbc:postgresql://{host}{parts.path or '/'}{query}"
+    return JdbcWarehouse(spark, url, connections, options=options)
+
+
+def connect(
+    spark: SparkSession,
+    address: Warehouse | str | None = None,
+    connections: int = DEFAULT_CONNECTIONS,
+) -> Warehouse:
     """Open the warehouse at `address`, by default the one named by `CAURIFLOW_WAREHOUSE`.
 
     Nothing is read or written yet. Errors do not repeat the address, which may hold a password.
@@ -143,14 +277,18 @@ def connect(spark: SparkSession, address: Warehouse | str | None = None) -> Ware
     address = (os.environ.get(ADDRESS_VARIABLE, "") if address is None else address).strip()
     if not address:
         raise SettingError(f"the warehouse address is empty: pass one or set {ADDRESS_VARIABLE}")
+    if connections < 1:
+        raise SettingError("a database needs at least one connection")
     kind, _, place = address.partition(":")
+    if kind.partition("+")[0] in ("postgresql", "postgres"):
+        return _postgresql(spark, place, connections)
     if place and kind == "jdbc":
-        return JdbcWarehouse(spark, address)
+        return JdbcWarehouse(spark, address, connections)
     if place and kind == "catalog":
         return CatalogWarehouse(spark, place)
     if place and kind == "parquet":
         return FolderWarehouse(spark, place)
-    raise SettingError("a warehouse address is jdbc:URL, catalog:DATABASE or parquet:FOLDER")
+    raise SettingError("a warehouse address starts with postgresql://, jdbc:, catalog: or parquet:")
 
 
 def create_catalog_database(spark: SparkSession, folder: str) -> str:

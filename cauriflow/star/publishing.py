@@ -64,10 +64,9 @@ def publish_sql_reports(
 
 
 def load_star(star: Star, warehouse: Warehouse) -> None:
-    """Replace the star's tables in a warehouse. The dimensions go first, then their facts."""
-    for dimension in DIMENSIONS.values():
-        warehouse.replace(star.read(dimension.table), dimension.table)
-    warehouse.replace(star.facts.select(*FACT_COLUMNS), FACTS)
+    """Replace the star's tables in a warehouse together, so that old facts never meet new keys."""
+    dimensions = {dimension.table: star.read(dimension.table) for dimension in DIMENSIONS.values()}
+    warehouse.replace(dimensions | {FACTS: star.facts.select(*FACT_COLUMNS)})
 
 
 def export_snapshot(star: Star, target: str) -> DataFrame:

@@ -1,31 +1,50 @@
 """The daily run: what it writes, and how it recovers from failures."""
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from cauriflow.errors import ConcurrentRunError, RetriesExhaustedError, SettingError
+from cauriflow.errors import ConcurrentRunError, DataError, RetriesExhaustedError, SettingError
 from cauriflow.plans.daily_run import DailyRun
 from cauriflow.plans.journal import RunJournal
 from cauriflow.plans.loading import load_clean_stage
+from cauriflow.sources.files import NumberedRecord
 from cauriflow.sources.warehouse import Warehouse, connect, create_catalog_database
 from tests.rows import bag, payment, raw_table
 
 CLEAN_IDS = [("T1",), ("T1",), ("T1",), ("T2",), (None,)]
+NEXT_DAY = datetime(2024, 2, 2, 6)
+
+
+def lose_connection() -> None:
+    raise ConnectionError
 
 
 @dataclass
-class BreaksOff:
-    """A warehouse that takes some rows of a load and then loses its connection."""
+class Disturbed:
+    """A warehouse in which something happens just after one of its steps."""
 
     warehouse: Warehouse
-    rows_taken: int
+    step: str
+    event: Callable[[], None] = lose_connection
+
+    def __getattr__(self, name: str):
+        def call(*arguments):
+            result = getattr(self.warehouse, name)(*arguments)
+            if name == self.step:
+                self.event()
+            return result
 
-    def append(self, rows, table):
-        self.warehouse.append(rows.limit(self.rows_taken), table)
-        raise ConnectionError
+        return call
+
+
+def break_off(spark, daily: DailyRun, step: str) -> None:
+    with pytest.raises(ConnectionError):
+        replace(daily, warehouse=Disturbed(daily.warehouse, step)).run(spark)
 
 
 @pytest.fixture
@@ -49,16 +68,37 @@ def loaded_ids(daily: DailyRun):
 def test_the_same_day_loads_once_and_the_next_day_appends(spark, daily):
     metrics = daily.run(spark)
     assert (metrics["nb_lignes_brutes"], metrics["nb_lignes_chargees"]) == (6, 5)
-    assert daily.run(spark) == metrics
+    assert not metrics["deja_termine"] and daily.run(spark) == metrics | {"deja_termine": True}
     assert loaded_ids(daily) == bag(CLEAN_IDS)
-    replace(daily, run_time=datetime(2024, 2, 2, 6)).run(spark)
+    replace(daily, run_time=NEXT_DAY).run(spark)
     assert loaded_ids(daily) == bag(CLEAN_IDS * 2)
+    stored = {file.parent for file in Path(daily.stages).rglob("*.parquet")}
+    assert stored == {Path(daily.stages, "raw"), Path(daily.stages, "clean")}
 
 
-@pytest.mark.parametrize("rows_taken", [0, 2, 5])
-def test_a_restart_completes_an_interrupted_load(spark, daily, rows_taken):
-    with pytest.raises(ConnectionError):
-        replace(daily, warehouse=BreaksOff(daily.warehouse, rows_taken)).run(spark)
+def test_new_input_for_a_complete_run_is_refused_until_it_is_named(spark, daily):
+    daily.run(spark)
+    raw_table(spark, payment("T9")).write.mode("overwrite").parquet(daily.source)
+    with pytest.raises(DataError, match="name a new run"):
+        daily.run(spark)
+    replace(daily, name="20240201-evening").run(spark)
+    assert loaded_ids(daily) == bag([*CLEAN_IDS, ("T9",)])
+    with pytest.raises(SettingError):
+        replace(daily, name="../elsewhere")
+
+
+def test_an_overtaken_run_is_resumed_from_its_own_stages(spark, daily):
+    break_off(spark, daily, "has")
+    raw_table(spark, payment("T9")).write.mode("overwrite").parquet(daily.source)
+    replace(daily, run_time=NEXT_DAY).run(spark)
+    assert daily.run(spark)["nb_lignes_brutes"] == 6
+    assert loaded_ids(daily) == bag([*CLEAN_IDS, ("T9",)])
+    assert spark.read.parquet(f"{daily.stages}/clean").count() == 1
+
+
+@pytest.mark.parametrize("last_step", ["has", "prepare", "commit"])
+def test_a_restart_completes_an_interrupted_load(spark, daily, last_step):
+    break_off(spark, daily, last_step)
     assert not Path(daily.report).exists()
 
     daily.run(spark)
@@ -69,23 +109,52 @@ def test_a_restart_completes_an_interrupted_load(spark, daily, rows_taken):
 
 def test_a_step_is_given_up_after_three_retries(spark, daily):
     for _ in range(4):
-        with pytest.raises(ConnectionError):
-            replace(daily, warehouse=BreaksOff(daily.warehouse, 0)).run(spark)
+        break_off(spark, daily, "has")
     with pytest.raises(RetriesExhaustedError):
         daily.run(spark)
 
 
 def test_a_second_run_is_refused_while_one_is_active(spark, daily):
     with daily.journal(spark), pytest.raises(ConcurrentRunError):
-        replace(daily, run_time=datetime(2024, 2, 2, 6)).run(spark)
+        replace(daily, run_time=NEXT_DAY).run(spark)
+
+
+def test_a_load_that_outlasts_the_lease_still_keeps_a_second_run_out(spark, daily):
+    def try_again_late() -> None:
+        time.sleep(3)
+        with pytest.raises(ConcurrentRunError):
+            daily.run(spark)
+
+    slow = Disturbed(daily.warehouse, "prepare", try_again_late)
+    replace(daily, warehouse=slow, lease=timedelta(seconds=2)).run(spark)
+    assert loaded_ids(daily) == bag(CLEAN_IDS)
+
+
+def test_a_run_that_is_taken_over_during_its_load_doubles_no_row(spark, daily):
+    stalled = Disturbed(daily.warehouse, "prepare", lambda: daily.run(spark))
+    with pytest.raises(ConcurrentRunError):
+        replace(daily, warehouse=stalled, lease=timedelta(0)).run(spark)
+    assert loaded_ids(daily) == bag(CLEAN_IDS)
+
+
+def test_a_step_is_cancelled_when_its_lease_cannot_be_renewed(spark, tmp_path):
+    def endless_after_a_takeover() -> dict:
+        lease = NumberedRecord(spark, f"{tmp_path}/lease")
+        lease.write({}, after=lease.read()[0])
+        return {"rows": spark.range(10**11, numPartitions=1).where("hash(id) = 0").count()}
+
+    journal, began = RunJournal(spark, str(tmp_path), "1", timedelta(seconds=4)), time.time()
+    with pytest.raises(ConcurrentRunError), journal:
+        journal.run_step("first", endless_after_a_takeover)
+    assert time.time() - began < 60 and not journal.step("first")["finished"]
 
 
 def test_a_run_whose_lease_lapsed_is_taken_over_and_cannot_go_on(spark, tmp_path):
-    stalled = RunJournal(spark, str(tmp_path), 1, lease=timedelta(0))
+    stalled = RunJournal(spark, str(tmp_path), "1", lease=timedelta(0))
     with pytest.raises(ConcurrentRunError), stalled:
-        with RunJournal(spark, str(tmp_path), 1) as successor:
-            successor.run_step("first", lambda attempt: {})
-        stalled.run_step("second", lambda attempt: {})
+        with RunJournal(spark, str(tmp_path), "1") as successor:
+            successor.run_step("first", dict)
+        stalled.run_step("second", dict)
     assert list(successor.steps()) == ["first"]
 
 
