@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.errors import DataError
-from cauriflow.functions.times import day_of, month_label
+from cauriflow.functions.times import day_of, month_label, start_of
 from cauriflow.operators.joins import lookup_join
 from cauriflow.plans.cleaning import clean
 from cauriflow.sources.parquet import read_like, read_raw_stage, write_partitions
@@ -32,7 +32,8 @@ def load_batches(clean_rows: DataFrame, target: str) -> None:
 
 def latest_batches(rows: DataFrame, count: int) -> DataFrame:
     days = with_batch_day(rows).select("jour_lot").distinct().orderBy(F.desc("jour_lot"))
-    return rows.where(batch_day() >= days.limit(count).agg(F.min("jour_lot")).scalar())
+    (since,) = days.limit(count).agg(F.min("jour_lot")).first()
+    return rows.where(F.col("recu_le") >= start_of(since))
 
 
 def compact_by_month(

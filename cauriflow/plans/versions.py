@@ -10,7 +10,7 @@ from cauriflow.functions.times import month_label, month_start
 from cauriflow.operators.joins import Measured, lookup_join
 from cauriflow.operators.ranking import greatest_rows
 from cauriflow.operators.skew import NO_HOT_KEYS, HotKeys
-from cauriflow.plans.arrivals import DEFAULT_RUNS, arrival_run
+from cauriflow.plans.arrivals import arrival_periods
 from cauriflow.plans.cleaning import clean, dated
 from cauriflow.sources.parquet import read_raw, read_raw_stage
 from cauriflow.sources.scratch import Scratch
@@ -62,12 +62,15 @@ def _merge_newest(
         return rows.select("id_transaction", month_start(time).alias("month"))
 
     with Scratch(update.spark, "merge-versions") as scratch:
-        new = scratch.keep(ids_of(arriving), months=F.collect_set(month_label("month")))
+        # Counting the arriving ids first leaves a hot one a row for each month, not for each copy.
+        counted = ids_of(arriving).groupBy("id_transaction", "month").count()
+        new = scratch.keep(counted, months=F.collect_set(month_label("month")))
         contested = scratch.keep(
             with_id_in(ids_of(stored()), new, NO_HOT_KEYS)
+            .withColumn("count", F.lit(1))
             .unionByName(new.rows.drop("month"), allowMissingColumns=True)
             .groupBy("id_transaction")
-            .agg(F.count("*").alias("versions"), F.max("month").alias("stored_in"))
+            .agg(F.sum("count").alias("versions"), F.max("month").alias("stored_in"))
             .where(F.col("versions") > 1),
             months=F.collect_set(month_label("stored_in")),
         )
@@ -119,9 +122,8 @@ def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = TableSet(spark, Scratch(spark, "transactions-upsert").path("tables"))
     raw = read_raw_stage(spark, data_dir)
-    run = arrival_run(raw)
-    for number in range(DEFAULT_RUNS):
-        upsert_transactions(tables, raw.where(run == number), run=f"run-{number}")
+    for number, period in enumerate(arrival_periods(raw)):
+        upsert_transactions(tables, raw.where(period), run=f"run-{number}")
     return tables.read(CURRENT).select("id_transaction", *_VERSION_ORDER)
 
 
@@ -133,7 +135,6 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = TableSet(spark, Scratch(spark, "monthly-summary").path("tables"))
     raw = read_raw(spark, data_dir)
-    run = arrival_run(raw)
-    for number in range(DEFAULT_RUNS):
-        refresh_monthly_summary(tables, raw.where(run == number))
+    for period in arrival_periods(raw):
+        refresh_monthly_summary(tables, raw.where(period))
     return tables.read(MONTHLY_SUMMARY)

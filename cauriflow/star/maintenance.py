@@ -22,6 +22,7 @@ from cauriflow.star.model import FACT_COLUMNS, Star, fact_slice
 
 APPLIED_NOTICES = "avis_appliques"
 WAITING_NOTICES = "avis_en_attente"
+APPLIED_VERSIONS = "versions_appliquees"
 
 _VERSION_ORDER = ("recu_le", "statut", "montant_fcfa", "date_heure", "operateur", "zone_expediteur")
 _PLACE_COLUMNS = ("id_transaction", "id_date")
@@ -33,19 +34,44 @@ def upsert_facts(
 ) -> None:
     """Merge transactions into a stored star: each id's newest row replaces all facts of that id.
 
-    New members and facts are published in one step. Only the months that gain or lose a fact are
-    rewritten. New zones get their region from `regions`, if that is given.
+    An older row never replaces a newer one, and a status that a notice gave stays, so runs may come
+    in any order or twice. New members and facts are published in one step. Only the months that
+    gain or lose a fact are rewritten. New zones get their region from `regions`, if that is given.
     """
-    no_regions = empty_table(tables.spark, TABLE_SCHEMAS[REGIONS])
+    with tables.update() as update:
+        apply_deliveries(update, transactions, run, regions)
+
+
+def apply_deliveries(
+    update: Update, transactions: DataFrame, run: str, regions: DataFrame | None = None
+) -> None:
+    """`upsert_facts` as a part of a larger update."""
+    no_regions = empty_table(update.spark, TABLE_SCHEMAS[REGIONS])
     regions = no_regions if regions is None else checked_regions(regions)
     versions = clean(transactions.where(has_id())).select("id_transaction", *_VERSION_ORDER)
-    with Scratch(tables.spark, "upsert-facts") as scratch, tables.update() as update:
-        newest = scratch.keep(greatest_rows(versions, ["id_transaction"], _VERSION_ORDER))
+    with Scratch(update.spark, "upsert-facts") as scratch:
+        newest = _newer_than_applied(update, versions, scratch)
         extend_dimensions(update, labels_of(newest.rows), regions)
-        _replace_facts(update, Star(update.read).facts_for(newest.rows), ids=newest)
+        arriving = Star(update.read).facts_for(newest.rows)
+        if update.has(APPLIED_NOTICES):
+            deciding = _latest(scratch, with_id_in(update.read(APPLIED_NOTICES), newest))
+            arriving = _settle(arriving, deciding)
+        _replace_facts(update, arriving, ids=newest)
+        update.append(APPLIED_VERSIONS, newest.rows)
         set_aside_unidentified(update, transactions, run)
 
 
+def _newer_than_applied(update: Update, versions: DataFrame, scratch: Scratch) -> Measured:
+    """Each id's newest arriving version, unless the star has had the same or a newer one."""
+    newest = scratch.keep(greatest_rows(versions, ["id_transaction"], _VERSION_ORDER))
+    if not update.has(APPLIED_VERSIONS):
+        return newest
+    applied = with_id_in(update.read(APPLIED_VERSIONS), newest).withColumn("applied", F.lit(True))
+    rivals = newest.rows.unionByName(applied, allowMissingColumns=True)
+    winners = greatest_rows(rivals, ["id_transaction"], [*_VERSION_ORDER, "applied"])
+    return scratch.keep(winners.where(F.col("applied").isNull()).drop("applied"))
+
+
 def _replace_facts(update: Update, arriving: DataFrame, ids: Measured) -> None:
     def stored(slices: set[str] | None = None) -> DataFrame:
         return update.read_or_empty(FACTS, TABLE_SCHEMAS[FACTS], slices)
@@ -75,16 +101,24 @@ def merge_statuses(tables: TableSet, notices: DataFrame) -> None:
     Notices without a fact wait for a later run. Applied ones are remembered, so that an older
     notice that arrives later cannot undo a newer one.
     """
-    usable = notices.where(has_id() & non_empty("statut").isNotNull()).select(*_NOTICE_COLUMNS)
-    with Scratch(tables.spark, "merge-statuses") as scratch, tables.update() as update:
+    with tables.update() as update:
+        apply_notices(update, notices)
 
-        def latest(*candidates: DataFrame) -> Measured:
-            together = reduce(DataFrame.unionByName, candidates)
-            return scratch.keep(greatest_rows(together, ["id_transaction"], ["emis_le", "id_avis"]))
 
-        deciding = latest(usable, update.read_or_empty(WAITING_NOTICES, usable.schema))
+def _latest(scratch: Scratch, *notices: DataFrame) -> Measured:
+    together = reduce(DataFrame.unionByName, notices)
+    return scratch.keep(greatest_rows(together, ["id_transaction"], ["emis_le", "id_avis"]))
+
+
+def apply_notices(update: Update, notices: DataFrame | None = None) -> None:
+    """`merge_statuses` as a part of a larger update. Waiting notices are always tried."""
+    notices = empty_table(update.spark, TABLE_SCHEMAS[NOTICES]) if notices is None else notices
+    usable = notices.where(has_id() & non_empty("statut").isNotNull()).select(*_NOTICE_COLUMNS)
+    with Scratch(update.spark, "merge-statuses") as scratch:
+        deciding = _latest(scratch, usable, update.read_or_empty(WAITING_NOTICES, usable.schema))
         if update.has(APPLIED_NOTICES):
-            deciding = latest(deciding.rows, with_id_in(update.read(APPLIED_NOTICES), deciding))
+            earlier = with_id_in(update.read(APPLIED_NOTICES), deciding)
+            deciding = _latest(scratch, deciding.rows, earlier)
         places = update.read(FACTS).select(*_PLACE_COLUMNS)
         matched = scratch.keep(with_id_in(places, deciding).distinct())
         affected = slices_of(matched.rows, fact_slice())
