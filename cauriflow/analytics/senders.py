@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cauriflow.functions.columns import aliased
-from cauriflow.functions.measures import total
+from cauriflow.functions.measures import is_success, total
 from cauriflow.functions.numeric import percent, rounded_quotient
 from cauriflow.functions.times import day_of, month_label, month_number, month_start
 from cauriflow.operators.joins import lookup_join
 from cauriflow.operators.ordered import Running, amount_block, cumulate
 from cauriflow.plans.cleaning import dated_successes, successes
+from cauriflow.quality.times import with_repaired_times
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 
@@ -81,7 +82,8 @@ def growth_sources(transactions: DataFrame) -> DataFrame:
     """Five signed parts that add up to each month's change in volume on the calendar month before.
 
     They are new senders, senders back from a pause, rises and falls of the senders active in both
-    months, and senders who left.
+    months, and senders who left. Times are repaired first, and every month from the first to the
+    last has a row, so all changes add up to the last month's volume.
     """
     before, change = F.col("before"), F.col("change")
     parts = {
@@ -91,7 +93,7 @@ def growth_sources(transactions: DataFrame) -> DataFrame:
         "baisses_fcfa": total("change", change < 0),
     }
     months = (
-        _monthly_volumes(transactions)
+        _monthly_volumes(with_repaired_times(transactions.where(is_success())))
         .withColumns(
             {
                 "before": F.sum("volume").over(_sender_months(-1, -1)),
@@ -108,7 +110,14 @@ def growth_sources(transactions: DataFrame) -> DataFrame:
         )
     )
     month_before = Window.orderBy(month_number("month")).rangeBetween(-1, -1)
-    return months.select(
+    next_active = F.lead("month").over(Window.orderBy("month"))
+    until = F.coalesce(F.add_months(next_active, -1), "month")
+    figures = [name for name in months.columns if name != "month"]
+    spanned = months.withColumn("span", F.sequence("month", until, F.expr("INTERVAL 1 MONTH")))
+    gap_free = spanned.select(F.posexplode("span").alias("idle", "month"), *figures).withColumns(
+        {name: F.when(F.col("idle") == 0, F.col(name)).otherwise(0) for name in figures}
+    )
+    return gap_free.select(
         month_label("month").alias("annee_mois"),
         "volume_fcfa",
         *parts,

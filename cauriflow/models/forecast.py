@@ -12,36 +12,44 @@ from pyspark.sql import functions as F
 
 from cauriflow.functions.times import day_of
 from cauriflow.plans.cleaning import dated_successes
+from cauriflow.quality.times import is_plausible
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 
 # The archived history is forecast for its last month, so that the outcome can be shown beside it.
 FIRST_FORECAST_DAY = date(2024, 6, 1)
 FORECAST_DAYS = 30
-HISTORY_DAYS = 140
 
 _MAX_MEAN_AMOUNT_FACTOR = 4
 _DAYS_PER_MONTH_PART = 3
 
 
 def daily_volumes(transactions: DataFrame) -> DataFrame:
-    """Successful volume and payments per operator and day."""
+    """Successful volume and payments per operator and day, and whether any time is `plausible`."""
     return (
         dated_successes(transactions)
         .where(F.col("operateur").isNotNull())
         .groupBy("operateur", day_of("date_heure").alias("jour"))
-        .agg(F.sum("montant_fcfa").alias("volume_reel_fcfa"), F.count("*").alias("payments"))
+        .agg(
+            F.sum("montant_fcfa").alias("volume_reel_fcfa"),
+            F.count("*").alias("payments"),
+            F.bool_or(is_plausible()).alias("plausible"),
+        )
     )
 
 
 def _gap_free(daily: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Every day from an operator's recent history to the end of the forecast."""
-    start = F.greatest("since", F.lit(first_day - timedelta(HISTORY_DAYS)))
-    calendar = F.sequence(start, F.lit(first_day + timedelta(days - 1)))
+    """Every day of an operator's whole history and of the forecast.
+
+    The history starts with the first day that arrival stamps bear out, if any does. A payment in
+    the wrong year would otherwise put months of zeros in front of it.
+    """
+    calendar = F.sequence("since", F.lit(first_day + timedelta(days - 1)))
+    since = F.coalesce(F.min(F.when(F.col("plausible"), F.col("jour"))), F.min("jour"))
     return (
         daily.where(F.col("jour") < first_day)
         .groupBy("operateur")
-        .agg(F.min("jour").alias("since"))
+        .agg(since.alias("since"))
         .select("operateur", F.explode(calendar).alias("jour"))
         .join(daily, ["operateur", "jour"], "left")
         .fillna(0, ["volume_reel_fcfa", "payments"])

@@ -6,4 +6,4 @@ SELECT mois_recu AS annee_mois, operateur, n AS nb_lignes,
 FROM (
   SELECT strftime(recu_le, '%Y-%m') AS mois_recu, operateur, count(*) AS n,
          list_sort(list(date_sub('second', date_heure, recu_le))) AS delais
-  FROM datees WHERE recu_le >= date_heure GROUP BY ALL)
+  FROM datees WHERE date_heure BETWEEN recu_le - INTERVAL 90 DAY AND recu_le GROUP BY ALL)

@@ -9,6 +9,7 @@ from cauriflow.functions.times import month_label, seconds_between
 from cauriflow.operators.quantiles import exact_percentiles
 from cauriflow.plans.batches import batch_day
 from cauriflow.plans.cleaning import blank_to_null, clean, dated
+from cauriflow.quality.times import is_plausible
 from cauriflow.schemas import SUCCESS
 from cauriflow.sources.parquet import read_raw
 
@@ -24,11 +25,11 @@ _MISSING = "(absent)"
 def arrival_delays(transactions: DataFrame) -> DataFrame:
     """Exact percentiles of the delay per month of arrival and operator.
 
-    Rows dated after their own arrival have a wrong clock and are left out.
+    Rows dated after their arrival, or months before it, have a wrong clock and are left out.
     """
     delays = (
         dated(transactions)
-        .where(F.col("recu_le") >= F.col("date_heure"))
+        .where(is_plausible())
         .select(
             month_label("recu_le").alias("annee_mois"),
             "operateur",

@@ -1,19 +1,5 @@
-WITH lectures AS (
-  SELECT nullif(id_transaction, '') AS id_transaction, recu_le, nullif(date_heure, '') AS texte,
-         CASE WHEN strftime(try_cast(texte AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = texte
-               AND length(texte) = 19 AND texte >= '0001'
-              THEN try_cast(texte AS TIMESTAMP) END AS lue,
-         [essai FOR essai IN [
-            {nom: 'aucun', instant: lue},
-            {nom: 'autre_format', instant: try_strptime(texte, [
-               '%d/%m/%Y %Hh%M', '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S', '%Y-%m-%dT%H:%M:%S'])},
-            {nom: 'heure_en_avance', instant: lue - INTERVAL 1 HOUR},
-            {nom: 'annee_fausse', instant: lue + INTERVAL 1 YEAR},
-            {nom: 'annee_fausse', instant: lue - INTERVAL 1 YEAR}]
-          IF essai.instant BETWEEN recu_le - INTERVAL 90 DAY AND recu_le][1] AS retenu
-  FROM transactions_brutes WHERE montant_fcfa > 0)
 SELECT id_transaction, recu_le, texte,
        CASE WHEN retenu IS NOT NULL THEN retenu.nom WHEN texte IS NULL THEN 'absente'
             WHEN lue IS NULL THEN 'illisible' ELSE 'invraisemblable' END AS defaut,
-       coalesce(retenu.instant, recu_le) AS date_proposee, retenu IS NULL AS estimee
-FROM lectures WHERE defaut <> 'aucun'
+       date_heure AS date_proposee, retenu IS NULL AS estimee
+FROM reparees WHERE defaut <> 'aucun'

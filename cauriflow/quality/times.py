@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauriflow.functions.columns import non_empty
+from cauriflow.functions.columns import ColumnOrName, as_column, non_empty
 from cauriflow.functions.times import DAY, HOUR, duration, parse_time_as
-from cauriflow.plans.cleaning import clean
+from cauriflow.plans.cleaning import clean, enrich
 from cauriflow.sources.parquet import read_raw
 
 # Other ways in which exporting tools write a time, as Spark datetime patterns.
@@ -18,32 +18,57 @@ OTHER_TIME_FORMATS = (
 MAX_PLAUSIBLE_DELAY = 90 * DAY
 
 
-def _if_plausible(time: Column) -> Column:
-    """The time, if a payment made then can have arrived when this row did."""
+def is_plausible(time: ColumnOrName = "date_heure") -> Column:
+    """Whether a payment made then can have arrived when this row did."""
     arrival = F.col("recu_le")
-    return F.when(time.between(arrival - duration(MAX_PLAUSIBLE_DELAY), arrival), time)
+    return as_column(time).between(arrival - duration(MAX_PLAUSIBLE_DELAY), arrival)
 
 
-def propose_times(raw: DataFrame) -> DataFrame:
-    """The clean rows without a plausible time, each with its `defaut` and a `date_proposee`.
+def _if_plausible(time: Column) -> Column:
+    return F.when(is_plausible(time), time)
 
-    A repair is accepted only if it fits the arrival stamp. Where none does, that stamp is proposed
-    as an estimate, since most rows arrive within minutes.
+
+def _repairs() -> dict[str, Column]:
+    """By defect, the time that `date_heure` or its `texte` meant, if that fits the arrival.
+
+    A wrong year may be one of the calendar or of 365 or 366 days; the nearest to the arrival wins.
     """
-    time, year = F.col("date_heure"), F.expr("INTERVAL 1 YEAR")
+    time = F.col("date_heure")
     readings = (parse_time_as("texte", pattern) for pattern in OTHER_TIME_FORMATS)
-    repairs = {
+    years = (F.expr("INTERVAL 1 YEAR"), duration(365 * DAY), duration(366 * DAY))
+    shifted = [moved for year in years for moved in (time + year, time - year)]
+    return {
         "autre_format": _if_plausible(F.when(time.isNull(), F.coalesce(*readings))),
         "heure_en_avance": _if_plausible(time - duration(HOUR)),
-        "annee_fausse": F.coalesce(_if_plausible(time + year), _if_plausible(time - year)),
+        "annee_fausse": F.greatest(*map(_if_plausible, shifted)),
     }
+
+
+def _with_time_text(transactions: DataFrame) -> DataFrame:
+    return clean(transactions.withColumn("texte", non_empty(F.col("date_heure").cast("string"))))
+
+
+def with_repaired_times(transactions: DataFrame) -> DataFrame:
+    """All clean rows, with the time of `propose_times` in place of any that is not plausible."""
+    repaired = F.coalesce(_if_plausible(F.col("date_heure")), *_repairs().values(), "recu_le")
+    rows = _with_time_text(transactions).withColumn("date_heure", repaired)
+    return enrich(rows.drop("texte"))
+
+
+def propose_times(raw: DataFrame) -> DataFrame:
+    """The clean rows without a plausible time, each with its `defaut` and a `date_proposee`.
+
+    A repair is accepted only if it fits the arrival stamp. Where none does, that stamp is proposed
+    as an estimate, since most rows arrive within minutes.
+    """
+    time, repairs = F.col("date_heure"), _repairs()
     defect = F.coalesce(
         *(F.when(F.col(name).isNotNull(), name) for name in repairs),
         F.when(F.col("texte").isNull(), "absente").when(time.isNull(), "illisible"),
         F.lit("invraisemblable"),
     )
     return (
-        clean(raw.withColumn("texte", non_empty("date_heure")))
+        _with_time_text(raw)
         .where(_if_plausible(time).isNull())
         .withColumns(repairs)
         .select(

@@ -1,6 +1,6 @@
 WITH jours AS (
   SELECT id_expediteur, date_heure::DATE AS jour, sum(montant_fcfa)::BIGINT AS volume_fcfa
-  FROM datees WHERE statut = 'Succès' GROUP BY ALL)
+  FROM reparees WHERE statut = 'Succès' GROUP BY ALL)
 SELECT j.*, (j.jour - max(a.jour))::INT AS jours_depuis_dernier,
        max(a.volume_fcfa) AS record_anterieur_fcfa,
        j.volume_fcfa > 3 * record_anterieur_fcfa AS inhabituel

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cauriflow.functions.measures import has_id, volume
+from cauriflow.functions.measures import has_id, is_success, volume
 from cauriflow.functions.times import day_of
 from cauriflow.plans.cleaning import dated_successes
+from cauriflow.quality.times import with_repaired_times
 from cauriflow.sources.parquet import read_raw
 
 REVIEW_THRESHOLD_FCFA = 200_000
@@ -37,12 +38,15 @@ def split_payments(transactions: DataFrame, threshold: int = REVIEW_THRESHOLD_FC
 
 
 def reactivations(transactions: DataFrame, silent_days: int = MIN_SILENT_DAYS) -> DataFrame:
-    """A sender's first day after a long silence, set against its largest day until then."""
+    """A sender's first day after a long silence, set against its largest day until then.
+
+    Times are repaired first, or a payment in the wrong year would look like a long silence.
+    """
     history = Window.partitionBy("id_expediteur").orderBy("jour")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     unusual = F.col("volume_fcfa") > F.col("record_anterieur_fcfa") * UNUSUAL_RETURN_FACTOR
     return (
-        dated_successes(transactions.where(F.col("id_expediteur").isNotNull()))
+        with_repaired_times(transactions.where(is_success() & F.col("id_expediteur").isNotNull()))
         .groupBy("id_expediteur", day_of("date_heure").alias("jour"))
         .agg(volume().alias("volume_fcfa"))
         .withColumns(

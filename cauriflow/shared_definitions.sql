@@ -22,6 +22,34 @@ WITH brutes AS (
   FROM brutes WHERE montant_fcfa > 0
 ), datees AS (
   SELECT *, strftime(date_heure, '%Y-%m') AS annee_mois FROM propres WHERE date_heure IS NOT NULL
+), reparees AS (
+  SELECT nullif(id_transaction, '') AS id_transaction, id_expediteur, montant_fcfa, statut, recu_le,
+         nullif(brute.date_heure, '') AS texte,
+         CASE WHEN strftime(try_cast(texte AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = texte
+               AND length(texte) = 19 AND texte >= '0001'
+              THEN try_cast(texte AS TIMESTAMP) END AS lue,
+         [essai FOR essai IN [
+            {nom: 'aucun', instant: lue},
+            {nom: 'autre_format', instant: try_strptime(texte, [
+               '%d/%m/%Y %Hh%M', '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S', '%Y-%m-%dT%H:%M:%S'])},
+            {nom: 'heure_en_avance', instant: lue - INTERVAL 1 HOUR},
+            {nom: 'annee_fausse', instant: list_max([lue + ecart::INTERVAL FOR ecart IN [
+               '1 year', '365 days', '366 days', '-1 year', '-365 days', '-366 days']
+               IF lue + ecart::INTERVAL <= recu_le])}]
+          IF essai.instant BETWEEN recu_le - INTERVAL 90 DAY AND recu_le][1] AS retenu,
+         coalesce(retenu['instant'], recu_le) AS date_heure
+  FROM transactions_brutes brute WHERE montant_fcfa > 0
+), comptabilises AS (
+  SELECT *, CASE WHEN isfinite(frais_fcfa) THEN trunc(frais_fcfa)::BIGINT ELSE 0 END AS frais,
+         CASE WHEN strftime(try_cast(date_heure AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = date_heure
+               AND try_cast(date_heure AS TIMESTAMP) BETWEEN recu_le - INTERVAL 720 HOUR AND recu_le
+              THEN try_cast(date_heure AS TIMESTAMP) ELSE recu_le END AS instant
+  FROM transactions_brutes WHERE montant_fcfa > 0 AND id_transaction <> ''
+  QUALIFY statut = 'Succès' AND row_number() OVER (
+    PARTITION BY id_transaction
+    ORDER BY recu_le DESC, nullif(statut, '') DESC, montant_fcfa DESC, nullif(date_heure, '') DESC,
+             nullif(type_transaction, '') DESC, id_expediteur DESC, id_beneficiaire DESC,
+             frais DESC) = 1
 ), etoile AS (
   SELECT f.*, nom_operateur, jour, mois, nom_mois, strftime(jour, '%Y-%m') AS annee_mois,
          nom_zone, region

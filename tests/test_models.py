@@ -129,6 +129,17 @@ def test_large_operators_are_forecast_closely(spark, data_root, scale, history_r
     assert len(totals) and (totals.error <= most_error * totals.volume_reel_fcfa).all()
 
 
+def test_a_forecast_uses_the_whole_history_but_not_a_wrong_year(spark):
+    def forecast_with(*further: dict) -> list[float]:
+        steady = [payment(at=datetime(2024, 1, 1) + timedelta(days)) for days in range(152)]
+        daily = forecast.daily_volumes(raw_table(spark, *steady, *further))
+        return sorted(frame(forecast.forecast_volumes(daily, date(2024, 6, 1))).volume_prevu_fcfa)
+
+    level = pytest.approx([1_000] * 30)
+    assert forecast_with(payment(date_heure="2023-01-08 10:00:00")) == level
+    assert forecast_with(payment(at=datetime(2024, 1, 2))) != level
+
+
 def test_a_forecast_ignores_the_future_a_freak_amount_and_a_wrong_year(spark):
     steady = [payment(at=datetime(2024, 3, 1) + timedelta(days)) for days in range(92)]
     odd = [
