@@ -101,7 +101,7 @@ def hotspots(transactions: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def recoveries(transactions: DataFrame, within: int = RETRY_SECONDS) -> DataFrame:
+def recoveries(transactions: DataFrame, scratch: Scratch, within: int = RETRY_SECONDS) -> DataFrame:
     """Failures per operator, recovered or lost.
 
     A failure is recovered if the same payment succeeds, with any operator, soon afterwards.
@@ -111,14 +111,17 @@ def recoveries(transactions: DataFrame, within: int = RETRY_SECONDS) -> DataFram
     def timed(rows: DataFrame) -> DataFrame:
         return dated(rows).select(*payment, "operateur", epoch_second("date_heure").alias("second"))
 
-    failures = (
+    failures = scratch.keep(
         timed(transactions.where(is_failure()))
         .groupBy(*payment, "operateur", "second")
         .agg(F.count("*").alias("rows"), volume().alias("volume"))
     )
+    retries = transactions.where(is_success())
+    if failures.fits_broadcast:
+        retries = lookup_join(retries, failures.select(*payment), payment, "left_semi")
     failed, recovered = total("rows"), total("rows", F.col("followed"))
     return (
-        mark_followed(failures, timed(transactions.where(is_success())), payment, within)
+        mark_followed(failures.rows, timed(retries), payment, within)
         .groupBy("operateur")
         .agg(
             failed.alias("nb_echecs"),
@@ -210,7 +213,7 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     A retry is a successful payment of the same amount between the same wallets, 1 to 600 seconds
     later.
     """
-    return recoveries(read_raw(spark, data_dir))
+    return recoveries(read_raw(spark, data_dir), Scratch(spark, "recoveries"))
 
 
 def pending_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cauriflow.operators.ordered import Running, amount_block, cumulate
+from cauriflow.operators.skew import HotKeys
 
 
 def exact_percentiles(
@@ -26,7 +27,27 @@ def exact_percentiles(
         _position=Running("_n"),
         nb_lignes=Running("_n", over="all"),
     )
+    return _values_at(positioned, keys, value, percentages)
 
+
+def percentiles_by_key(
+    rows: DataFrame, key: str, value: str, hot: HotKeys, **percentages: int
+) -> DataFrame:
+    """The same for many small groups, which take one shuffle. Only the `hot` get a histogram."""
+    group = Window.partitionBy(key)
+    places = {"_position": F.row_number().over(group.orderBy(value))}
+    ordinary = rows.where(~hot.include(key)) if hot.exist else rows
+    positioned = ordinary.withColumns(places | {"nb_lignes": F.count("*").over(group)})
+    found = _values_at(positioned, [key], value, percentages)
+    if not hot.exist:
+        return found
+    busy = rows.where(hot.include(key))
+    return found.unionByName(exact_percentiles(busy, [key], value, **percentages))
+
+
+def _values_at(
+    positioned: DataFrame, keys: Sequence[str], value: str, percentages: dict[str, int]
+) -> DataFrame:
     def first_reaching(percentage: int) -> Column:
         reached = F.col("_position") * 100 >= F.col("nb_lignes") * percentage
         return F.min(F.when(reached, F.col(value)))

@@ -18,6 +18,7 @@ from cauriflow.operators.skew import HotKeys
 
 _BLOCK = "_block"
 _LENT = "_lent"
+_PART = "_part"
 
 
 def _overlapping_blocks(rows: DataFrame, length: int, overlap: int) -> DataFrame:
@@ -106,16 +107,46 @@ class Timeline:
         return ordinary.withColumns(plain).unionByName(lookup_join(busy, per_second, moment))
 
 
-def close_successors(rows: DataFrame, keys: Sequence[str], identity: str, within: int) -> DataFrame:
+def _previous_in_ranges(
+    rows: DataFrame, keys: Sequence[str], identity: str, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add `previous` where a key has too many rows for one task.
+
+    The rows are cut into ranges of key, second and identity. Each range hands its last row on to
+    the key's next range, as a row that is lent and serves only as a predecessor.
+    """
+    moment = F.struct("second", identity)
+    ranged = rows.repartitionByRange(*keys, "second", identity)
+    parts = store(ranged.withColumn(_PART, F.spark_partition_id()))
+    handed_on = (
+        parts.groupBy(*keys, _PART)
+        .agg(F.max(moment).alias("last"))
+        .withColumn(_PART, F.lead(_PART).over(Window.partitionBy(*keys).orderBy(_PART)))
+        .select(*keys, _PART, "last.*", F.lit(True).alias(_LENT))
+    )
+    in_part = Window.partitionBy(*keys, _PART).orderBy("second", identity)
+    together = parts.unionByName(handed_on, allowMissingColumns=True)
+    return together.withColumn("previous", F.lag(moment).over(in_part)).drop(_PART)
+
+
+def close_successors(
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: str,
+    within: int,
+    hot: HotKeys,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """The rows that follow their key's previous row by at most `within` seconds.
 
     Rows are ordered by `second`, then by the unique `identity`. The added struct `previous` holds
-    these two columns of the predecessor. Every key is cut into blocks of ten times `within`.
+    these two columns of the predecessor. The rows of `hot` keys are spread over many tasks, even
+    if they all fall into one second.
     """
-    block = Window.partitionBy(*keys, _BLOCK).orderBy("second", identity)
-    return (
-        _overlapping_blocks(rows, length=10 * max(within, 1), overlap=within)
-        .withColumn("previous", F.lag(F.struct("second", identity)).over(block))
-        .where(~F.col(_LENT) & (F.col("second") - F.col("previous.second") <= within))
-        .drop(_BLOCK, _LENT)
-    )
+    history = Window.partitionBy(*keys).orderBy("second", identity)
+    ordinary = rows.where(~hot.include(*keys)) if hot.exist else rows
+    linked = ordinary.withColumn("previous", F.lag(F.struct("second", identity)).over(history))
+    if hot.exist:
+        bursts = _previous_in_ranges(rows.where(hot.include(*keys)), keys, identity, store)
+        linked = linked.unionByName(bursts.where(F.col(_LENT).isNull()).drop(_LENT))
+    return linked.where(F.col("second") - F.col("previous.second") <= within)

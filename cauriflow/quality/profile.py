@@ -1,5 +1,7 @@
 """A profile of every column of a table, and the rules that the clean stage must meet."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField, TimestampNTZType
@@ -14,19 +16,22 @@ _WHOLE_SECONDS = len("yyyy-MM-dd HH:mm:ss")
 
 
 def _cell(position: int, field: StructField) -> Column:
-    """A value in the one of three slots that holds its type without loss."""
+    """A value in the one of four slots that holds its type without loss."""
     value = F.col(quoted(field.name))
-    slots = {"whole": F.lit(None), "real": F.lit(None), "text": F.lit(None)}
+    slots = dict.fromkeys(("whole", "real", "time", "text"), F.lit(None))
     if isinstance(field.dataType, IntegralType):
         slots["whole"] = value
     elif isinstance(field.dataType, NumericType):
         slots["real"] = F.when(~F.isnan(value), value)
+    elif isinstance(field.dataType, TimestampNTZType):
+        slots["time"] = value
     else:
         slots["text"] = value
     return F.struct(
         F.lit(position).alias("position"),
         slots["whole"].cast("long").alias("whole"),
         slots["real"].cast("double").alias("real"),
+        slots["time"].cast("timestamp_ntz").alias("time"),
         slots["text"].cast("string").alias("text"),
     )
 
@@ -41,27 +46,25 @@ def profile_columns(table: DataFrame) -> DataFrame:
     values = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
     number = F.coalesce(F.col("whole").cast("double"), "real")
     text = F.nullif("text", F.lit(""))
+    is_typed = number.isNotNull() | F.col("time").isNotNull()
     counts = {
         "nb_lignes": total("n"),
-        "nb_nuls": total("n", number.isNull() & F.col("text").isNull()),
+        "nb_nuls": total("n", ~is_typed & F.col("text").isNull()),
         "nb_vides": total("n", F.col("text") == ""),
-        "nb_distincts": F.count_if(number.isNotNull() | text.isNotNull()),
+        "nb_distincts": F.count_if(is_typed | text.isNotNull()),
     }
-    figures = values.groupBy("position").agg(
-        *aliased(counts),
-        F.min(number).alias("min_nombre"),
-        F.max(number).alias("max_nombre"),
-        F.min(text).alias("min_texte"),
-        F.max(text).alias("max_texte"),
-    )
-    times = [i for i, field in enumerate(table.schema) if field.dataType == TimestampNTZType()]
 
-    def shown(extreme: str) -> Column:
-        to_the_second = F.left(extreme, F.lit(_WHOLE_SECONDS))
-        is_time = F.col("position").isin(times)
-        return F.when(is_time, to_the_second).otherwise(F.col(extreme)).alias(extreme)
+    def shown(extreme: Callable[[Column], Column]) -> Column:
+        to_the_second = F.left(extreme(F.col("time")).cast("string"), F.lit(_WHOLE_SECONDS))
+        return F.coalesce(extreme(text), to_the_second)
 
-    extremes = ["min_nombre", "max_nombre", shown("min_texte"), shown("max_texte")]
+    extremes = {
+        "min_nombre": F.min(number),
+        "max_nombre": F.max(number),
+        "min_texte": shown(F.min),
+        "max_texte": shown(F.max),
+    }
+    figures = values.groupBy("position").agg(*aliased(counts | extremes))
     names = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("position", "colonne")
     return (
         names.join(figures, "position", "left")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauriflow.functions.measures import has_id
+from cauriflow.functions.measures import has_id, is_success
 from cauriflow.functions.numeric import truncated_quotient
 from cauriflow.functions.times import HOUR, MINUTE, epoch_second
 from cauriflow.operators.joins import lookup_join
 from cauriflow.operators.proximity import next_in_range
-from cauriflow.operators.quantiles import exact_percentiles
+from cauriflow.operators.quantiles import percentiles_by_key
 from cauriflow.operators.ranking import least_rows
+from cauriflow.operators.skew import HotKeys
 from cauriflow.operators.timelines import close_successors
 from cauriflow.plans.cleaning import clean, dated_successes
 from cauriflow.schemas import TRANSFER, WITHDRAWAL
@@ -23,7 +24,7 @@ OUTLIER_SPREADS = 3
 _PASS_ON_BAND_RATIO = 1.24
 
 
-def double_debits(transactions: DataFrame, within: int = MINUTE) -> DataFrame:
+def double_debits(transactions: DataFrame, scratch: Scratch, within: int = MINUTE) -> DataFrame:
     """Payments that repeat the one before them within `within` seconds.
 
     Only the first delivery of an id counts, so that a redelivery raises no alarm.
@@ -35,7 +36,8 @@ def double_debits(transactions: DataFrame, within: int = MINUTE) -> DataFrame:
     payments = least_rows(
         deliveries.select("id_transaction", *delivery_order), ["id_transaction"], delivery_order
     ).withColumn("second", epoch_second("date_heure"))
-    return close_successors(payments, payment, "id_transaction", within).select(
+    hot = HotKeys(transactions.where(is_success()), *payment)
+    return close_successors(payments, payment, "id_transaction", within, hot, scratch.store).select(
         "id_transaction",
         *payment,
         "date_heure",
@@ -50,8 +52,9 @@ def outlying_amounts(transactions: DataFrame, scratch: Scratch) -> DataFrame:
         "id_transaction", "id_expediteur", "montant_fcfa"
     )
     lower, upper = F.col("q1_fcfa"), F.col("q3_fcfa")
-    quartiles = exact_percentiles(
-        payments, ["id_expediteur"], "montant_fcfa", q1_fcfa=25, q3_fcfa=75, largest=100
+    hot = HotKeys(payments, "id_expediteur")
+    quartiles = percentiles_by_key(
+        payments, "id_expediteur", "montant_fcfa", hot, q1_fcfa=25, q3_fcfa=75, largest=100
     )
     fences = (
         quartiles.withColumn("seuil_fcfa", upper + (upper - lower) * OUTLIER_SPREADS)
@@ -60,7 +63,7 @@ def outlying_amounts(transactions: DataFrame, scratch: Scratch) -> DataFrame:
         .drop("nb_lignes", "largest")
     )
     return (
-        lookup_join(payments, scratch.keep(fences), "id_expediteur", "inner")
+        lookup_join(payments, scratch.keep(fences), "id_expediteur", "inner", hot)
         .where(F.col("montant_fcfa") > F.col("seuil_fcfa"))
         .select(*payments.columns, lower, upper, "seuil_fcfa")
     )
@@ -105,7 +108,7 @@ def double_debit_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     A repeat has the same sender, recipient and amount. Each row names the payment before it and the
     seconds between them.
     """
-    return double_debits(read_raw(spark, data_dir))
+    return double_debits(read_raw(spark, data_dir), Scratch(spark, "double-debits"))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from cauriflow.functions.times import DAY, HOUR, WEEK
 from cauriflow.operators.fuzzy import edit_distance_join
 from cauriflow.operators.joins import lookup_join, measure
 from cauriflow.operators.keys import assign_keys, require_unique
-from cauriflow.operators.multisets import missing_rows
+from cauriflow.operators.multisets import repeat_rows
 from cauriflow.operators.ordered import Running, as_of_join, cumulate
 from cauriflow.operators.proximity import least_preceding, mark_followed, next_in_range
-from cauriflow.operators.quantiles import exact_percentiles
+from cauriflow.operators.quantiles import exact_percentiles, percentiles_by_key
 from cauriflow.operators.ranking import greatest_rows, top_ranked
 from cauriflow.operators.skew import HotKeys, salted_join
 from cauriflow.operators.timelines import Timeline, close_successors
@@ -25,6 +25,14 @@ from tests.rows import START, bag, table, tuples
 TIMED = "key bigint, second bigint, amount bigint"
 
 
+def unmerged_session(spark):
+    """A session that shuffles even small tables over all partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def timed_rows(seed: int, count: int, seconds) -> list[tuple]:
     """Rows of which one key holds half."""
     pick = random.Random(seed).choice
@@ -56,21 +64,18 @@ def test_only_heavy_keys_are_hot(spark):
 
 
 def test_a_salted_join_spreads_even_identical_rows(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session = unmerged_session(spark)
     copies = session.range(160_000, numPartitions=16).select((F.col("id") * 0).alias("id"))
     joined = salted_join(copies, session.range(9), ["id"], "inner", HotKeys(copies, "id"))
     per_task = dict(tuples(joined.groupBy(F.spark_partition_id()).count()))
     assert sum(per_task.values()) == 160_000 and max(per_task.values()) <= 50_000
 
 
-def test_missing_rows_are_counted_with_their_repeats(spark, monkeypatch):
+def test_rows_are_repeated_by_their_counts(spark, monkeypatch):
     monkeypatch.setattr("cauriflow.operators.multisets.COPIES_PER_PORTION", 4)
-    wanted = [(1, None, 1)] * 11 + [(2, 2, 2)] * 9 + [(3, 3, 3), (4, 4, 4)]
-    present = [(1, None, 1)] * 3 + [(3, 3, 3)] * 2 + [(5, 5, 5)]
-    missing = missing_rows(table(spark, TIMED, wanted), table(spark, TIMED, present))
-    assert bag(missing) == bag(wanted) - bag(present)
+    counted = [(1, None, 8), (2, 2, 9), (3, 3, -1), (4, 4, 1), (5, 5, 0)]
+    repeated = repeat_rows(table(spark, TIMED, counted), "amount")
+    assert bag(repeated) == bag([(1, None)] * 8 + [(2, 2)] * 9 + [(4, 4)])
 
 
 def test_keys_depend_only_on_the_set_of_labels(spark):
@@ -146,15 +151,25 @@ def test_trailing_and_running_sums_are_the_same_for_busy_and_quiet_keys(spark, s
     )
 
 
-def test_close_successors_are_found_across_blocks(spark):
+def test_close_successors_are_found_across_blocks(spark, scratch, any_size):
     rows = [(k, s, number) for number, (k, s, _) in enumerate(timed_rows(3, 300, range(900)))]
-    found = close_successors(table(spark, TIMED, rows), ["key"], "amount", within=6)
+    timed = table(unmerged_session(spark), TIMED, rows)
+    found = close_successors(timed, ["key"], "amount", 6, HotKeys(timed, "key"), scratch.store)
     ordered = sorted(rows)
     assert bag(found, "amount", "previous.amount") == bag(
         [(b[2], a[2]) for a, b in zip(ordered, ordered[1:]) if a[0] == b[0] and b[1] - a[1] <= 6]
     )
 
 
+def test_a_burst_within_one_second_is_spread_over_tasks(spark, scratch):
+    numbers = unmerged_session(spark).range(60_000, numPartitions=4)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "7 AS second", "id")
+    found = close_successors(rows, ["key"], "id", 60, HotKeys(rows, "key"), scratch.store)
+    correct = found.where("previous.id = id - 3")
+    per_task = dict(tuples(correct.groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == found.count() == 19_999 and max(per_task.values()) < 10_000
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_takes_the_nearest_state_including_the_same_instant(spark, forward):
     moments = sorted({(key, START + timedelta(seconds=second)) for key, second, _ in _spread()})
@@ -216,9 +231,12 @@ def test_least_preceding_looks_back_exactly_one_span(spark):
     assert bag(found) == bag(list(expected))
 
 
-def test_percentiles_are_values_at_their_positions(spark):
+def test_percentiles_are_values_at_their_positions(spark, any_size):
     rows = [(key or None, second, amount) for key, second, amount in _spread()]
-    computed = exact_percentiles(table(spark, TIMED, rows), ["key"], "second", a=1, b=50, c=100)
+    timed = table(spark, TIMED, rows)
+    computed = exact_percentiles(timed, ["key"], "second", a=1, b=50, c=100)
+    by_window = percentiles_by_key(timed, "key", "second", HotKeys(timed, "key"), a=1, b=50, c=100)
+    assert bag(by_window) == bag(computed)
 
     def expected(key):
         values = sorted(second for k, second, _ in rows if k == key)

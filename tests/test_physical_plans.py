@@ -3,10 +3,13 @@
 import pytest
 
 from cauriflow.analytics.agents import top_agents_per_zone
+from cauriflow.plans.arrivals import arrival_periods
+from cauriflow.plans.batches import latest_batches
 from cauriflow.plans.cleaning import clean
 from cauriflow.plans.reporting import report_figures
 from cauriflow.risk.sampling import audit_sample
 from cauriflow.risk.wallets import sender_velocity, wallet_statement
+from cauriflow.sources.csv_lines import scan_text, scanned_lines
 from cauriflow.sources.parquet import read_raw
 from cauriflow.star.model import Star
 from cauriflow.star.reports import operator_market_share, top_sender_zones
@@ -63,3 +66,20 @@ def test_dimensions_are_broadcast_only_while_small(spark, awkward_dir, plan, mon
     treat_tables_as_large(monkeypatch)
     steps = plan(star.labelled_facts())
     assert "Broadcast" not in steps and "_salt" in steps
+
+
+def test_the_bounds_of_a_run_reach_the_scan(spark, awkward_dir, plan):
+    def pushed(rows) -> str:
+        return plan(rows, "formatted").partition("PushedFilters")[2].splitlines()[0]
+
+    raw = read_raw(spark, awkward_dir)
+    runs = [clean(raw.where(period)) for period in arrival_periods(raw)]
+    assert sum(run.count() for run in runs) == clean(raw).count()
+    assert "GreaterThanOrEqual(recu_le" in pushed(runs[1]) and "LessThan(recu_le" in pushed(runs[1])
+    assert "GreaterThanOrEqual(recu_le" in pushed(latest_batches(clean(raw), 2))
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, plan):
+    (tmp_path / "a.csv").write_text("montant_fcfa\n1\n")
+    steps = plan(scanned_lines(scan_text(spark.read, str(tmp_path))).stretches)
+    assert "SortAggregate" not in steps and "Sort" not in steps.partition("partial_count")[2]
