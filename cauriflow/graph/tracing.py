@@ -2,7 +2,8 @@
 
 This is a breadth-first search in which a movement follows a transfer that its sender received in
 the day before. These links are never listed, as a busy wallet has quadratically many. Each step
-asks instead, per wallet and second, for the first fraud whose money arrived in that day.
+asks instead, per wallet and second, for the first fraud whose money arrived in that day. The
+movements are stored by period, and a step reads only those periods that its frontier can reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from cauriflow.operators.ranking import least_rows
 from cauriflow.operators.skew import HotKeys
 from cauriflow.plans.cleaning import dated_successes
 from cauriflow.schemas import INVESTIGATIONS, TRANSFER, WITHDRAWAL
-from cauriflow.sources.parquet import read_raw, read_table
+from cauriflow.sources.parquet import read_like, read_raw, read_table, write_partitions
 from cauriflow.sources.scratch import Scratch
 
 _WALLET_PERIOD = ("wallet", "period")
@@ -38,40 +39,46 @@ def _movements(transactions: DataFrame, within: int) -> DataFrame:
     )
 
 
-def _next_movements(
-    movements: DataFrame, frontier: Measured, visited: DataFrame, within: int, hot: HotKeys
-) -> DataFrame:
-    """The movements that follow one of the frontier and were not reached before."""
-    arrivals = frontier.where(F.col("recipient").isNotNull()).renamed(
-        recipient="wallet", second="second", period="period", id_origine="id_origine"
-    )
-    periods = F.explode(F.array("period", F.col("period") + 1)).alias("period")
-    in_reach = arrivals.select("wallet", periods)
-    in_reach = in_reach.bounding(in_reach.rows.distinct())
-    near = lookup_join(movements, in_reach, _WALLET_PERIOD, "left_semi", hot)
-    funded = least_preceding(near, arrivals.rows, "wallet", "id_origine", within)
-    fresh = funded.join(visited, list(_WALLET_SECOND), "left_anti")
-    return near.distinct().join(fresh, list(_WALLET_SECOND))
+def _within_reach(movements: DataFrame, arrivals: Measured, hot: HotKeys) -> DataFrame:
+    """The movements of the wallets that money reached, in that period or the next."""
+    periods = sorted({period + later for period in arrivals.metrics["periods"] for later in (0, 1)})
+    each_period = F.explode(F.array("period", F.col("period") + 1)).alias("period")
+    in_reach = arrivals.bounding(arrivals.rows.select("wallet", each_period).distinct())
+    nearby = movements.where(F.col("period").isin(periods))
+    return lookup_join(nearby, in_reach, _WALLET_PERIOD, "left_semi", hot).distinct()
 
 
 def trace_funds(
     transactions: DataFrame, investigations: DataFrame, scratch: Scratch, within: int = DAY
 ) -> DataFrame:
     """Per reachable id: the fewest steps from a fraud, and the first fraud that near."""
-    movements = scratch.keep(_movements(transactions, within))
-    hot = HotKeys(movements.rows, *_WALLET_PERIOD)
-    frauds = measure(investigations.where("fraude").select("id_transaction").distinct())
-    seeds = lookup_join(movements.rows, frauds, "id_transaction", "left_semi").distinct()
-    levels = [
-        scratch.keep(
-            seeds.withColumns({"id_origine": F.col("id_transaction"), "profondeur": F.lit(0)})
-        )
-    ]
-    while levels[-1].count:
-        # A fraud is reached by its id; other movements of its wallet and second may still follow.
-        visited = scratch.read_together(levels).where(F.col("profondeur") > 0)
-        found = _next_movements(movements.rows, levels[-1], visited, within, hot)
-        levels.append(scratch.keep(found.withColumn("profondeur", F.lit(len(levels)))))
+    passes_on = F.col("recipient").isNotNull()
+    levels: list[Measured] = []
+
+    def add_level(found: DataFrame) -> None:
+        periods = F.collect_set(F.when(passes_on, F.col("period")))
+        deep = found.withColumn("profondeur", F.lit(len(levels)))
+        levels.append(scratch.keep(deep, periods=periods))
+
+    with Scratch(transactions.sparkSession, "movements") as working:
+        movements = _movements(transactions, within)
+        write_partitions(movements, working.path("by-period"), "period")
+        movements = read_like(movements, working.path("by-period"))
+        hot = HotKeys(movements, *_WALLET_PERIOD)
+        frauds = measure(investigations.where("fraude").select("id_transaction").distinct())
+        seeds = lookup_join(movements, frauds, "id_transaction", "left_semi").distinct()
+        add_level(seeds.withColumn("id_origine", F.col("id_transaction")))
+        while levels[-1].metrics["periods"]:
+            arrivals = levels[-1].where(passes_on).renamed(
+                recipient="wallet", second="second", period="period", id_origine="id_origine"
+            )
+            near = working.keep(_within_reach(movements, arrivals, hot))
+            funded = least_preceding(near.rows, arrivals.rows, "wallet", "id_origine", within)
+            # A fraud is reached by its id; other movements of its wallet and second may follow.
+            visited = scratch.read_together(levels).where(F.col("profondeur") > 0)
+            fresh = funded.join(visited, list(_WALLET_SECOND), "left_anti")
+            add_level(near.rows.join(fresh, list(_WALLET_SECOND)))
+            working.release(near)
     reached = scratch.read_together(levels).select("id_transaction", "profondeur", "id_origine")
     return least_rows(reached, ["id_transaction"], ["profondeur", "id_origine"])
 

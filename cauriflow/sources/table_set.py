@@ -9,7 +9,7 @@ Superseded folders are never deleted here; `TableSet.superseded_folders` lists t
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from itertools import chain
+from itertools import chain, takewhile
 from typing import Any
 from urllib.parse import unquote
 
@@ -22,16 +22,28 @@ from cauriflow.sources.files import NumberedRecord, list_names
 from cauriflow.sources.parquet import empty_table
 
 MAX_SLICES = 100_000
+FOLDERS_PER_MERGE = 8
 
 _SLICE = "slice"
 _NULL_SLICE = "none"
 _ONLY_SLICE = "all"
+_GENERATION = "-merged-"
 
 
 def _slice_name(slice_by: Column) -> Column:
     return F.coalesce(slice_by.cast("string"), F.lit(_NULL_SLICE))
 
 
+def _generation(folder: str) -> int:
+    """How often the rows of a folder have been merged."""
+    return int(folder.split("/")[1].partition(_GENERATION)[2] or 0)
+
+
+def _newest_generation(folders: list[str]) -> list[str]:
+    newest = _generation(folders[-1])
+    return list(takewhile(lambda folder: _generation(folder) == newest, reversed(folders)))
+
+
 def slices_of(rows: DataFrame, slice_by: Column) -> set[str]:
     """The names of the slices that the rows belong to."""
     names = rows.select(_slice_name(slice_by)).distinct().take(MAX_SLICES + 1)
@@ -64,13 +76,16 @@ class Snapshot:
         """Read a whole table or some of its slices."""
         if not self.has(name):
             raise DataError(f"no table {name} has been published in {self._root}")
-        schema = StructType.fromJson(self._tables[name]["schema"])
         paths = [
             path
             for key, folders in self.folders(name).items()
             if slices is None or key in slices
             for path in folders
         ]
+        return self._read_folders(name, paths)
+
+    def _read_folders(self, name: str, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -119,6 +134,20 @@ class Update(Snapshot):
         for key, folder in written.items():
             table["slices"].setdefault(key, []).append(folder)
 
+    def merge_appended(self) -> None:
+        """Merge a slice's newest folders whenever `FOLDERS_PER_MERGE` are of the same generation.
+
+        The folders of a slice, and the times that a row is rewritten, then grow only with the
+        logarithm of the number of appends.
+        """
+        for name, table in self._tables.items():
+            for folders in table["slices"].values():
+                while len(due := _newest_generation(folders)) >= FOLDERS_PER_MERGE:
+                    rows = self._read_folders(name, [f"{self._root}/{folder}" for folder in due])
+                    merged = f"{name}/{uuid.uuid4().hex}{_GENERATION}{_generation(due[0]) + 1}"
+                    rows.hint("rebalance").write.parquet(f"{self._root}/{merged}")
+                    folders[-len(due) :] = [merged]
+
     def replace(
         self,
         name: str,
@@ -185,5 +214,7 @@ class TableSet:
     def update(self) -> Iterator[Update]:
         """Publish everything the block writes if it ends normally, and nothing otherwise."""
         revision, state = self._record.read()
-        yield Update(self.spark, self._root, state)
+        update = Update(self.spark, self._root, state)
+        yield update
+        update.merge_appended()
         self._record.write(state, after=revision)

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cauriflow.functions.measures import has_id, is_pending, total
-from cauriflow.functions.times import (
-    DAY,
-    MINUTE,
-    day_of,
-    epoch_second,
-    from_epoch_second,
-    period_number,
-)
+from cauriflow.functions.times import DAY, MINUTE, day_of, duration, epoch_second, period_number
 from cauriflow.operators.joins import lookup_join
 from cauriflow.operators.multisets import repeat_rows
 from cauriflow.operators.ordered import Running, cumulate
@@ -22,7 +15,7 @@ from cauriflow.plans.cleaning import clean, dated_successes
 from cauriflow.schemas import CANCELLED, FAILURE, NOTICES, SUCCESS
 from cauriflow.sources.parquet import read_raw, read_table
 from cauriflow.sources.scratch import Scratch
-from cauriflow.sources.table_set import Update
+from cauriflow.sources.table_set import Update, slices_of
 from cauriflow.streaming.feed import EVENT_TIME, Feed
 from cauriflow.streaming.job import LARGE_STATE, StreamJob
 from cauriflow.streaming.replays import replay
@@ -125,9 +118,15 @@ def _crossings(payments: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _check_limits(payments: DataFrame, update: Update, limit: int) -> None:
-    """Add a batch to the open days, alert on those it takes over the limit, forget closed ones."""
-    before = update.read_or_empty(OPEN_DAYS, _OPEN_DAYS_SCHEMA)
+def _check_limits(payments: DataFrame, update: Update, limit: int, sender_buckets: int) -> None:
+    """Add a batch to the open days, alert on those it takes over the limit, forget closed ones.
+
+    The open days are stored by day and bucket of senders. Only those with a payment are touched.
+    """
+    buckets = update.notes.setdefault("sender_buckets", sender_buckets)
+    day_slice = F.concat_ws("_", "jour", F.pmod(F.xxhash64("id_expediteur"), F.lit(buckets)))
+    touched = slices_of(payments, day_slice)
+    before = update.read_or_empty(OPEN_DAYS, _OPEN_DAYS_SCHEMA, touched)
     with Scratch(update.spark, "check-limits") as scratch:
         days = scratch.keep(
             before.unionByName(payments, allowMissingColumns=True)
@@ -139,32 +138,35 @@ def _check_limits(payments: DataFrame, update: Update, limit: int) -> None:
                 (total("rows") + F.count("montant_fcfa")).alias("rows"),
                 F.max("recu_le").alias("latest"),
             ),
-            latest=epoch_second(F.max("latest")),
+            oldest_open=day_of(F.max("latest") - duration(MAX_LATENESS_SECONDS)).cast("string"),
         )
         crossing = days.where((F.col("volume_before") <= limit) & (F.col("volume") > limit))
         crossing = crossing.select(*_SENDER_DAY, "volume_before", "rows_before")
         suspects = lookup_join(payments, crossing, _SENDER_DAY, "inner")
         update.append(LIMIT_ALERTS, _crossings(suspects, limit))
-        if days.metrics["latest"] is not None:
-            oldest = day_of(from_epoch_second(F.lit(days.metrics["latest"] - MAX_LATENESS_SECONDS)))
-            still_open = days.rows.where(F.col("jour") >= oldest)
-            update.replace(OPEN_DAYS, still_open.select(*before.columns))
+        if oldest := days.metrics["oldest_open"]:
+            stored = update.folders(OPEN_DAYS) if update.has(OPEN_DAYS) else ()
+            closed = {name for name in stored if name < oldest}
+            still_open = days.rows.where(F.col("jour") >= oldest).select(*before.columns)
+            update.replace_slices(OPEN_DAYS, still_open, day_slice, touched | closed)
 
 
 def start_limit_alerts(
-    job: StreamJob, feed: Feed, limit: int = DAILY_LIMIT_FCFA
+    job: StreamJob, feed: Feed, limit: int = DAILY_LIMIT_FCFA, sender_buckets: int = 8
 ) -> list[StreamingQuery]:
     """Alert, in the batch that shows it, when a sender's successes of one day exceed the limit.
 
-    The totals of the days that can still receive payments are kept in a table. A per-key state
-    function would pull all of a bulk payer's rows through one Python worker.
+    The totals of the days that can still receive payments are kept in a table, each day in as many
+    `sender_buckets` as the first start names. A per-key state function would pull all of a bulk
+    payer's rows through one Python worker.
     """
     payments = (
         dated_successes(feed.stream())
         .where(is_in_time() & F.col("id_expediteur").isNotNull())
         .select("id_expediteur", day_of("date_heure").alias("jour"), "recu_le", "montant_fcfa")
     )
-    return [job.update_tables(payments, LIMIT_ALERTS, partial(_check_limits, limit=limit))]
+    check = partial(_check_limits, limit=limit, sender_buckets=sender_buckets)
+    return [job.update_tables(payments, LIMIT_ALERTS, check)]
 
 
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cauriflow.errors import ConcurrentRunError, SettingError
 from cauriflow.plans.cleaning import clean
+from cauriflow.plans.loading import load_clean_stage
+from cauriflow.schemas import FACTS, OPERATORS
 from cauriflow.sources.scratch import Scratch, shared_folder
 from cauriflow.sources.table_set import TableSet
 from cauriflow.sources.warehouse import (
@@ -80,6 +82,17 @@ def test_compaction_merges_only_the_slices_that_were_appended_to(spark, tables):
     assert after.folders("sums")["a"] == before.folders("sums")["a"]
 
 
+def test_the_record_stays_short_over_many_appends(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cauriflow.sources.table_set.FOLDERS_PER_MERGE", 3)
+    tables, lengths = TableSet(spark, str(tmp_path)), []
+    for number in range(10):
+        with tables.update() as update:
+            update.append("sums", table(spark, LAYOUT, [("a", number)]), F.col("month"))
+        lengths.append(len(tables.current().folders("sums")["a"]))
+    assert lengths == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert bag(tables.read("sums")) == bag([("a", number) for number in range(10)])
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark, "neighbour").keep(spark.range(2))
     with Scratch(spark, "job") as scratch:
@@ -96,7 +109,7 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("address", [None, "", "  ", "catalog:", "somewhere"])
+@pytest.mark.parametrize("address", [None, "", "  ", "catalog:", "somewhere", "postgresql:"])
 def test_an_unusable_warehouse_address_is_refused(spark, monkeypatch, address):
     monkeypatch.delenv(ADDRESS_VARIABLE, raising=False)
     with pytest.raises(SettingError):
@@ -113,6 +126,25 @@ def test_a_password_in_the_address_is_not_shown(spark):
     assert "made-up" not in repr(connect(spark, "jdbc:postgresql://host/db?password=made-up"))
 
 
+# These addresses and passwords are made up for the test.
+@pytest.mark.parametrize(
+    ("address", "url", "login"),
+    [
+        ("postgresql://ada:made-up@host/db", "host/db", {"user": "ada", "password": "made-up"}),
+        ("postgres://ada@[::1]:6543", "[::1]:6543/", {"user": "ada"}),
+        (
+            "postgresql+psycopg2://ada.b:made-up%2F@x@host:5432/db?sslmode=require",
+            "host:5432/db?sslmode=require",
+            {"user": "ada.b", "password": "made-up/@x"},
+        ),
+    ],
+)
+def test_a_postgresql_address_becomes_a_jdbc_url_with_a_login(spark, address, url, login):
+    database = connect(spark, address, connections=3)
+    assert (database.url, database.options) == (f"jdbc:postgresql://{url}", login)
+    assert database.connections == 3 and "made-up" not in repr(database)
+
+
 @pytest.fixture(params=["parquet", "catalog", "jdbc"])
 def warehouse(request, spark, tmp_path):
     """The SQL database is Derby, which ships with Spark and lives in the session's own memory."""
@@ -156,6 +188,45 @@ def test_a_star_gives_the_same_facts_and_reports_from_a_warehouse(spark, awkward
     assert bag(failure_rates(loaded)) == bag(failure_rates(star))
 
 
+def test_a_load_shows_only_once_committed_and_is_committed_only_once(spark, warehouse):
+    warehouse.append(spark.range(1), "numbers")
+    load = warehouse.prepare(spark.range(3), "numbers")
+    assert warehouse.read("numbers").count() == 1
+    for _ in range(2):
+        warehouse.commit(load, "numbers")
+    assert bag(warehouse.read("numbers")) == bag([(0,), (0,), (1,), (2,)])
+
+
+def test_a_commit_that_stopped_between_two_files_is_completed(spark, tmp_path):
+    warehouse = connect(spark, f"parquet:{tmp_path}")
+    load = warehouse.prepare(spark.range(4, numPartitions=4), "numbers")
+    (tmp_path / "numbers.parquet").mkdir()
+    first = next(Path(load).glob("part-*"))
+    first.rename(tmp_path / "numbers.parquet" / first.name)
+    warehouse.commit(load, "numbers")
+    assert bag(warehouse.read("numbers")) == bag(spark.range(4))
+
+
+def test_a_stage_takes_the_form_of_a_table_that_another_loader_made(spark, warehouse, tmp_path):
+    warehouse.append(table(spark, "wallet bigint, memo string", [(1, "rent")]), "payments")
+    stage = table(spark, "channel string, Wallet string", [("USSD", "2"), ("app", "unknown")])
+    stage.write.parquet(f"{tmp_path}/clean")
+    metrics = load_clean_stage(spark, f"{tmp_path}/clean", warehouse, "payments")
+    assert metrics == {"nb_lignes_chargees": 2, "colonnes_non_chargees": ["channel"]}
+    assert bag(warehouse.read("payments")) == bag([(1, "rent"), (2, None), (None, None)])
+
+
+def test_a_failed_star_load_leaves_the_previous_star_whole(spark, awkward_dir, warehouse):
+    star = Star.in_folder(spark, awkward_dir)
+    load_star(star, warehouse)
+    unreadable = star.facts.withColumn("statut", F.raise_error("unreadable").cast("string"))
+    broken = Star(lambda name: unreadable if name == FACTS else star.read(name).limit(1))
+    with pytest.raises(Exception, match="unreadable"):
+        load_star(broken, warehouse)
+    for name in (FACTS, OPERATORS):
+        assert warehouse.read(name).count() == star.read(name).count()
+
+
 def test_a_far_out_key_does_not_leave_a_database_to_one_connection(spark):
     database = connect(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     keys = [(key,) for key in [*range(320), -(10**15), 10**15, None]]

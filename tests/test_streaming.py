@@ -1,7 +1,9 @@
 """Streaming jobs batch by batch. Every call of `run` is a restart from the checkpoint."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial, partialmethod
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -68,6 +70,33 @@ def test_each_csv_file_is_ingested_once(job, tmp_path):
     assert tuples(job.tables.read(ingestion.QUARANTINE), "num_ligne", "ligne") == [(5, "x")]
 
 
+def backdate(*files: Path) -> None:
+    month_ago = (datetime.now() - timedelta(days=30)).timestamp()
+    for file in files:
+        os.utime(file, (month_ago, month_ago))
+
+
+def test_an_old_file_is_ingested_and_a_hidden_one_reported_each_once(job, tmp_path):
+    deliveries = tmp_path / "deliveries"
+    deliveries.mkdir()
+    for amount, name in enumerate(["a.csv", "old.csv", "_d.csv", "c.csv"], start=1):
+        (deliveries / name).write_text(f"montant_fcfa\n{amount}\n")
+        if name == "old.csv":
+            backdate(deliveries / name)
+        await_all(ingestion.start_csv_ingestion(job, str(deliveries), bytes_per_batch=1))
+    assert bag(job.tables.read(ingestion.CLEAN_STAGE), "montant_fcfa") == bag([(1,), (2,), (4,)])
+    assert tuples(job.tables.read(ingestion.QUARANTINE), "raison") == [("nom_masque",)]
+
+
+def test_a_feed_admits_a_delivery_that_was_written_long_ago(spark, job, feed, run, tmp_path):
+    run(ingestion.start_deduplication, payment("T1"))
+    raw_table(spark, payment("T2")).write.parquet(f"{tmp_path}/late")
+    backdate(*(tmp_path / "late").iterdir())
+    feed.admit(f"{tmp_path}/late")
+    run(ingestion.start_deduplication)
+    assert bag(job.tables.read(ingestion.VERSIONS), "id_transaction") == bag([("T1",), ("T2",)])
+
+
 def test_a_copy_is_recognised_a_year_later(spark, job, run):
     run(ingestion.start_deduplication, payment("T1"), payment(None))
     again = payment("T1", recu_le=after(days=400))
@@ -165,6 +194,17 @@ def test_a_limit_alert_comes_once_in_the_batch_that_crosses_it(job, run):
     assert alerts_after((48, 600_000)) == crossing
 
 
+def test_a_small_batch_rewrites_one_slice_of_the_open_days_and_old_days_close(job, run):
+    def slices_after(*payments: dict) -> dict[str, list[str]]:
+        run(alerts.start_limit_alerts, *payments)
+        return job.tables.current().folders(alerts.OPEN_DAYS)
+
+    before = slices_after(*(payment(id_expediteur=sender) for sender in range(60)))
+    since = slices_after(payment(at=after(hours=1)))
+    assert len(before) == len(since) == 8 and sum(since[key] != before[key] for key in before) == 1
+    assert len(slices_after(payment(at=after(days=3)))) == 1
+
+
 @pytest.mark.parametrize("notices_first", [False, True])
 def test_timeouts_do_not_depend_on_which_feed_is_ahead(spark, tmp_path, job, feed, notices_first):
     eve_of_summer_time = datetime(2024, 3, 30, 12)
