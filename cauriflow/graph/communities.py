@@ -1,11 +1,13 @@
 """Circles of wallets that transfer mostly among themselves.
 
 This is the Louvain method (Blondel et al., 2008) as joins and aggregates. In a sweep, nodes move
-to the neighbouring community that raises modularity most. After a few sweeps the communities
+to the neighbouring community that raises modularity most. Once they have settled, the communities
 become the nodes of the next level. Only a hashed part of the nodes may move in any one sweep,
 since neighbours that all move at once would keep swapping places.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from cauriflow.operators.skew import HotKeys
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 
-SWEEPS_PER_LEVEL = 4
-MOVING_SHARE = 0.6
-MIN_LEVEL_GAIN = 0.02
+TOLERANCE = 0.005
+MOVING_SHARE = 0.7
+
+_SWEEPS_WITHOUT_PROGRESS = 4
 
 
 def _keep_edges(edges: DataFrame, scratch: Scratch) -> Measured:
@@ -42,12 +45,14 @@ def _modularity(edges: Measured, singletons: Measured) -> float:
 
 
 def _sweep(edges: Measured, members: Measured, hubs: HotKeys, seed: int) -> DataFrame:
-    """Let the nodes whose turn it is choose among their own and their neighbours' communities."""
+    """Let each node choose among its own and its neighbours' communities.
+
+    One that would rather be elsewhere is `restless`, and moves if it is its turn.
+    """
     masses = members.rows.groupBy("group").agg(F.sum("degree").alias("mass"))
     placed = lookup_join(members.rows, members.bounding(masses), "group", "inner")
     neighbours = members.bounding(placed.select(F.col("node").alias("target"), "group", "mass"))
-    may_move = F.xxhash64(F.lit(seed), "source") / 2.0**64 + 0.5 < MOVING_SHARE
-    outward = edges.rows.where(may_move & (F.col("source") != F.col("target")))
+    outward = edges.rows.where(F.col("source") != F.col("target"))
     moving = lookup_join(outward, neighbours, "target", "inner", hubs).select(
         F.col("source").alias("node"), "group", "mass", "weight", F.lit(False).alias("stays")
     )
@@ -62,37 +67,64 @@ def _sweep(edges: Measured, members: Measured, hubs: HotKeys, seed: int) -> Data
         )
     )
     gain = F.col("weight") - F.col("degree") / edges.metrics["weight"] * F.col("mass")
+    own = members.renamed(node="node", degree="degree", group="current")
+    has_turn = F.xxhash64(F.lit(seed), "node") / 2.0**64 + 0.5 < MOVING_SHARE
     return (
-        lookup_join(options, members.select("node", "degree"), "node", "inner", hubs)
-        .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, "stays", "group"))["group"].alias("group"))
+        lookup_join(options, own, "node", "inner", hubs)
+        .groupBy("node", "degree", "current")
+        .agg(F.max(F.struct(gain, "stays", "group"))["group"].alias("best"))
+        .select(
+            "node",
+            "degree",
+            F.when(has_turn, F.col("best")).otherwise(F.col("current")).alias("group"),
+            (F.col("best") != F.col("current")).alias("restless"),
+        )
     )
 
 
-def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def _settled(
+    graph: Measured,
+    members: Measured,
+    hubs: HotKeys,
+    level: int,
+    tolerance: float,
+    scratch: Scratch,
+) -> Measured | None:
+    """Sweep until hardly any node is restless, or their number stops falling. None if none was."""
+    history: list[int] = []
+    for sweep in count():
+        moved = _sweep(graph, members, hubs, seed=level << 16 | sweep)
+        previous, members = members, scratch.keep(moved, restless=F.count_if("restless"))
+        if sweep:
+            scratch.release(previous)
+        history.append(members.metrics["restless"])
+        circles = sweep - history.index(min(history)) >= _SWEEPS_WITHOUT_PROGRESS
+        if circles or history[-1] <= tolerance * history[0]:
+            return members if history[0] else None
+
+
+def find_communities(edges: DataFrame, scratch: Scratch, tolerance: float = TOLERANCE) -> DataFrame:
     """Every node of the edges with its community and that community's size.
 
-    Each edge has weight 1 and no direction. Levels are added while they raise modularity.
+    Each edge has weight 1 and no direction. A level has converged when the nodes that want to move
+    are down to the share `tolerance` of those that did at first. Levels are added until no
+    community wants to join another, or modularity no longer rises.
     """
     graph = _keep_edges(both_ways(edges).withColumn("weight", F.lit(1)), scratch)
     singletons = _keep_singletons(graph, scratch)
     levels: list[Measured] = []
-    gain = 1.0
-    while gain >= MIN_LEVEL_GAIN and graph.metrics["inside"] < graph.metrics["weight"]:
+    while graph.metrics["inside"] < graph.metrics["weight"]:
         hubs = HotKeys(graph.rows, "source")
-        members = singletons
-        for sweep in range(SWEEPS_PER_LEVEL):
-            seed = len(levels) * SWEEPS_PER_LEVEL + sweep
-            previous, members = members, scratch.keep(_sweep(graph, members, hubs, seed))
-            if previous is not singletons:
-                scratch.release(previous)
+        members = _settled(graph, singletons, hubs, len(levels), tolerance, scratch)
+        if members is None:
+            break
         coarse = _keep_edges(between_groups(graph.rows, members, hubs), scratch)
         coarse_singletons = _keep_singletons(coarse, scratch)
-        gain = _modularity(coarse, coarse_singletons) - _modularity(graph, singletons)
-        if gain > 0:
-            scratch.release(graph)
-            levels.append(members)
-            graph, singletons = coarse, coarse_singletons
+        if _modularity(coarse, coarse_singletons) <= _modularity(graph, singletons):
+            break
+        scratch.release(graph)
+        levels.append(members)
+        graph, singletons = coarse, coarse_singletons
     return final_groups(levels or [singletons], scratch, "id_communaute", "taille")
 
 

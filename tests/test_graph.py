@@ -87,6 +87,12 @@ def test_communities_are_repeatable_and_stay_within_components(spark, scratch, m
     assert bag(again) == bag(found)
 
 
+def test_isolated_pairs_leave_no_wallet_alone(spark, scratch):
+    pairs = [(2 * number, 2 * number + 1, 1) for number in range(2_000)]
+    found = communities.find_communities(table(spark, EDGES, pairs), scratch)
+    assert bag(found) == bag([(wallet, wallet - wallet % 2, 2) for wallet in range(4_000)])
+
+
 def traced_directly(rows: list, frauds: set[str]) -> list[tuple]:
     def follows(later, earlier) -> bool:
         return (
