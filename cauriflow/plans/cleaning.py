@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from cauriflow.errors import DataError
 from cauriflow.functions.columns import non_empty
-from cauriflow.functions.measures import has_positive_amount, is_success
+from cauriflow.functions.measures import has_fee, has_positive_amount, is_success
 from cauriflow.functions.numeric import fee_rate_percent
 from cauriflow.functions.times import is_weekend, parse_local_time, parse_time_as
 from cauriflow.plans.metrics import record_metrics
@@ -41,11 +41,18 @@ def blank_to_null(rows: DataFrame) -> DataFrame:
     return rows.replace("", None)
 
 
+def _whole_fee() -> Column:
+    return F.when(has_fee(), F.col("frais_fcfa").try_cast("long")).otherwise(0)
+
+
 def fill_gaps(rows: DataFrame) -> DataFrame:
-    """Cut fees to whole francs and put defaults for a missing fee, recipient zone or agent."""
+    """Cut fees to whole francs and put defaults for a missing fee, recipient zone or agent.
+
+    A fee that is infinite or beyond 64 bits is not missing, so it becomes null instead of 0.
+    """
     return rows.withColumns(
         {
-            "frais_fcfa": F.coalesce(F.col("frais_fcfa").try_cast("long"), F.lit(0)),
+            "frais_fcfa": _whole_fee(),
             "zone_beneficiaire": F.coalesce("zone_beneficiaire", F.lit(UNKNOWN_ZONE)),
             "id_agent": F.coalesce("id_agent", F.lit(NO_AGENT)),
         }
@@ -123,6 +130,13 @@ def require_valid_times(raw: DataFrame) -> None:
         raise DataError(f"date_heure {example.date_heure!r} is not a valid yyyy-MM-dd HH:mm:ss")
 
 
+def require_valid_fees(raw: DataFrame) -> None:
+    """Raise `DataError` if a row that cleaning keeps states a fee that is no amount of francs."""
+    example = keep_positive_amounts(raw).where(_whole_fee().isNull()).select("frais_fcfa").first()
+    if example is not None:
+        raise DataError(f"frais_fcfa {example.frais_fcfa} is out of range")
+
+
 @dataclass(frozen=True)
 class CleanStage:
     rows: DataFrame
@@ -138,14 +152,15 @@ def write_clean_stage(
 ) -> CleanStage:
     """Overwrite the clean stage from the raw one and record its row and column counts.
 
-    In strict mode an invalid time stops the job before the previous stage is touched. Times may
-    also follow `time_format`, a Spark datetime pattern such as `dd/MM/yyyy HH:mm`.
+    In strict mode an invalid time or fee stops the job before the previous stage is touched. Times
+    may also follow `time_format`, a Spark datetime pattern such as `dd/MM/yyyy HH:mm`.
     """
     raw = spark.read.parquet(raw_stage)
     if time_format:
         raw = standardize_times(raw, time_format)
     if strict:
         require_valid_times(raw)
+        require_valid_fees(raw)
     written = write_table(clean(raw), clean_stage)
     metrics = {"nb_lignes_propres": written.count, "nb_colonnes": len(written.rows.columns)}
     record_metrics(spark, clean_stage, metrics)

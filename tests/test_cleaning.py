@@ -63,6 +63,14 @@ def test_strict_cleaning_stops_at_a_time_it_cannot_read(spark, tmp_path):
     assert recorded_metrics(spark, stage) == {"nb_lignes_propres": 4, "nb_colonnes": 20}
 
 
+def test_a_fee_out_of_range_is_not_taken_for_a_missing_one(spark, tmp_path):
+    rows = raw_table(spark, *(payment(frais_fcfa=fee) for fee in (math.inf, -1e19, math.nan, None)))
+    assert tuples(clean(rows), "frais_fcfa") == [(None,), (None,), (0,), (0,)]
+    rows.write.parquet(f"{tmp_path}/raw")
+    with pytest.raises(DataError, match="frais_fcfa"):
+        write_clean_stage(spark, f"{tmp_path}/raw", f"{tmp_path}/clean", strict=True)
+
+
 def test_the_report_is_one_indented_object_that_replaces_the_last(spark, tmp_path):
     path = tmp_path / "report.json"
     failed_only = publish_report(raw_table(spark, payment(statut=FAILURE)), str(path))
