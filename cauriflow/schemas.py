@@ -26,6 +26,7 @@ REGIONS = "zones_regions"
 NOTICES = "avis_statut"
 AGENT_LOG = "journal_agents"
 INVESTIGATIONS = "enquetes"
+WALLETS = "portefeuilles"
 
 TABLE_SCHEMAS = {
     RAW: (
@@ -54,4 +55,8 @@ TABLE_SCHEMAS = {
     INVESTIGATIONS: (
         "id_enquete bigint, id_transaction string, ouvert_le timestamp_ntz, fraude boolean"
     ),
+    WALLETS: (
+        "id_portefeuille bigint, operateur string, type_portefeuille string, "
+        "solde_ouverture_fcfa bigint, porte_le timestamp_ntz, nouvel_operateur string"
+    ),
 }

@@ -31,6 +31,15 @@ _ODD_STATUSES = [None, "", "succès", unicodedata.normalize("NFD", SUCCESS)]
 _ZONES = ["Nordville", "Sudville", "Béréby"] * 3 + [None, "", "Inconnu", "bereby ", "Nordvile", "X"]
 _AMOUNTS = [800, 999, 1_000, 1_000, 1_000, 1_001, 1_250, 1_250, 20_000, 150_000, 250_000]
 _WALLETS = [1] * 6 + [2, 2, 3, 3, 4, 5, 6, 7, -8, 9_000_000_000_001, None]
+_WALLET_REGISTER = [
+    (1, "Alpha", "Entreprise", 5_000_000_000, datetime(2024, 3, 31, 2), "Béta"),
+    (2, "Béta", "Particulier", None, datetime(2024, 4, 1), None),
+    (3, "", "Particulier", 0, datetime(2023, 12, 1), "Gamma"),
+    (4, "Gamma", "", 1_000, None, "Alpha"),
+    (5, None, None, 20_000, datetime(2024, 7, 1), "Alpha"),
+    (-8, "Alpha", "Particulier", 999, datetime(2024, 6, 30, 23, 59, 59), ""),
+    (99, "Alpha", "Agent", 7, None, None),
+]
 
 
 def _instant(pick) -> datetime:
@@ -145,4 +154,4 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     }
     for rows in tables.values():
         chance.shuffle(rows)
-    return tables
+    return tables | {schemas.WALLETS: _WALLET_REGISTER}

@@ -24,7 +24,7 @@ from cauriflow.schemas import (
 )
 from cauriflow.sources.parquet import read_raw, read_table
 from cauriflow.sources.table_set import TableSet
-from cauriflow.star import build, dimensions, maintenance, publishing, reports
+from cauriflow.star import build, dimensions, maintenance, payment_types, publishing, reports
 from cauriflow.star.model import Star
 from tests.rows import bag, payment, raw_table, table, tuples
 
@@ -148,6 +148,30 @@ def test_notices_wait_for_their_fact_and_an_older_one_undoes_nothing(spark, stor
     assert stored.read(maintenance.WAITING_NOTICES).isEmpty()
 
 
+def test_a_retried_upsert_undoes_neither_a_cancellation_nor_a_correction(spark, stored):
+    def state() -> list[tuple]:
+        facts = stored.read(FACTS).where("id_transaction = 'T1'")
+        return tuples(facts, "montant_fcfa", "statut")
+
+    first, issued = raw_table(spark, payment("T1")), datetime(2024, 2, 1)
+    maintenance.upsert_facts(stored, first, "first")
+    cancellation = table(spark, NOTICES, [(1, "T1", CANCELLED, issued, issued)])
+    maintenance.merge_statuses(stored, cancellation)
+    maintenance.upsert_facts(stored, first, "first")
+    assert state() == [(1_000, CANCELLED)]
+    maintenance.upsert_facts(stored, raw_table(spark, payment("T1", issued, montant_fcfa=7)), "fix")
+    maintenance.upsert_facts(stored, first, "first")
+    assert state() == [(7, CANCELLED)]
+
+
+def test_a_second_type_backfill_changes_no_key(spark, stored):
+    payment_types.backfill_types(stored, raw_table(spark, payment("T1")))
+    facts, types = bag(stored.read(FACTS)), bag(stored.read(payment_types.TYPES))
+    payment_types.backfill_types(stored, raw_table(spark, payment("T9", type_transaction="New")))
+    assert bag(stored.read(FACTS)) == facts and bag(stored.read(payment_types.TYPES)) > types
+    assert len(bag(stored.read(payment_types.TYPES), "id_type")) == 3
+
+
 def test_repairing_duplicates_records_what_it_removed(spark, tmp_path):
     copied, anonymous = ("T1", 1, None, 1, 5, None), (None, 1, 1, 1, 7, SUCCESS)
     facts = table(spark, FACTS, [copied] * 3 + [anonymous] * 2)
