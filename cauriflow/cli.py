@@ -3,26 +3,35 @@
 import argparse
 import json
 import logging
+import os
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
+from pyspark.ml import PipelineModel
+
 from cauriflow.errors import ConcurrentRunError, DataError, RetriesExhaustedError, SettingError
 from cauriflow.jobs import JOB_PACKAGES, all_jobs, jobs_in, purpose
+from cauriflow.models import failures, fraud
 from cauriflow.plans.arrivals import stamp_arrival
 from cauriflow.plans.daily_run import SOURCE_FORMATS, DailyRun
-from cauriflow.plans.loading import FLAT_TABLE
+from cauriflow.plans.journal import DEFAULT_LEASE
+from cauriflow.plans.loading import FLAT_TABLE, load_clean_stage
+from cauriflow.plans.pseudonyms import SECRET_VARIABLE, export_pseudonymised
 from cauriflow.schemas import NOTICES, RAW, TABLE_SCHEMAS
 from cauriflow.session import get_session
 from cauriflow.sources.table_set import TableSet
-from cauriflow.sources.warehouse import ADDRESS_VARIABLE, connect
-from cauriflow.star import build, maintenance, publishing
+from cauriflow.sources.warehouse import ADDRESS_VARIABLE, DEFAULT_CONNECTIONS, Warehouse, connect
+from cauriflow.star import build, maintenance, publishing, refresh
 from cauriflow.star.model import Star
 from cauriflow.streaming import alerts, ingestion, summaries, windows
 from cauriflow.streaming.feed import Feed
 from cauriflow.streaming.job import StreamJob, await_all
 
-_WAREHOUSE_HELP = f"jdbc:URL, catalog:DATABASE or parquet:FOLDER; by default ${ADDRESS_VARIABLE}"
+_WAREHOUSE_HELP = (
+    "postgresql://USER:PASSWORD@HOST/DATABASE, jdbc:URL, catalog:DATABASE or parquet:FOLDER; "
+    f"by default ${ADDRESS_VARIABLE}"
+)
 _STAR_HELP = "folder of the stored star"
 _TABLE_SET_HELP = "folder of a stored star or of a streaming job"
 _INTERVAL_HELP = "keep running and look this often, such as '1 minute'"
@@ -39,6 +48,7 @@ _STREAMS = {
     "limit-alerts": (alerts.start_limit_alerts, None),
     "pending-timeouts": (alerts.start_pending_timeouts, "notices"),
 }
+_SCORERS = {"failure": failures.predict_failures, "fraud": fraud.score_fraud}
 
 
 def list_jobs(options: argparse.Namespace) -> None:
@@ -59,22 +69,34 @@ def run(options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return connect(get_session(), options.warehouse, options.connections)
+
+
 def daily(options: argparse.Namespace) -> None:
-    """Extract, clean, load and report; start it again on the same day to resume it."""
+    """Extract, clean, load and report; start the same run again to resume it."""
     daily_run = DailyRun(
         source=options.source,
         source_format=options.source_format,
         stages=options.stages,
         report=options.report,
-        warehouse=options.warehouse,
+        warehouse=_warehouse(options),
         table=options.table,
         run_time=options.run_time,
+        name=options.run,
+        lease=timedelta(seconds=options.lease),
         time_format=options.time_format,
         strict=options.strict,
     )
     print(json.dumps(daily_run.run(get_session()), indent=2))
 
 
+def load(options: argparse.Namespace) -> None:
+    """Append a clean stage to the warehouse table."""
+    metrics = load_clean_stage(get_session(), options.stage, _warehouse(options), options.table)
+    print(json.dumps(metrics, indent=2))
+
+
 def ingest(options: argparse.Namespace) -> None:
     """Clean the CSV files that have arrived since the last call."""
     job = StreamJob(get_session(), options.folder, options.interval)
@@ -125,18 +147,26 @@ def merge_statuses(options: argparse.Namespace) -> None:
     maintenance.merge_statuses(TableSet(spark, options.star), spark.read.parquet(options.notices))
 
 
+def refresh_star(options: argparse.Namespace) -> None:
+    """Apply a run's transactions and notices to a stored star at once, and publish its reports."""
+    spark = get_session()
+    transactions = stamp_arrival(spark.read.parquet(options.transactions), options.run_time)
+    notices = spark.read.parquet(options.notices) if options.notices else None
+    tables = TableSet(spark, options.star)
+    refresh.refresh_star(tables, options.run, transactions, notices, options.reports)
+
+
 def load_star(options: argparse.Namespace) -> None:
     """Replace the star's four tables in the warehouse by those of a stored star."""
-    spark = get_session()
-    warehouse = connect(spark, options.warehouse)
-    publishing.load_star(Star.in_tables(TableSet(spark, options.star)), warehouse)
+    warehouse = _warehouse(options)
+    publishing.load_star(Star.in_tables(TableSet(get_session(), options.star)), warehouse)
 
 
 def _chosen_star(options: argparse.Namespace) -> Star:
     spark = get_session()
     if options.star:
         return Star.in_tables(TableSet(spark, options.star))
-    return Star.in_warehouse(connect(spark, options.warehouse))
+    return Star.in_warehouse(_warehouse(options))
 
 
 def sql_reports(options: argparse.Namespace) -> None:
@@ -150,6 +180,30 @@ def export(options: argparse.Namespace) -> None:
     publishing.export_snapshot(_chosen_star(options), options.output)
 
 
+def pseudonymise(options: argparse.Namespace) -> None:
+    """Export transactions with tokens for wallets and agents, keyed by $CAURIFLOW_EXPORT_SECRET."""
+    secret = os.environ.get(SECRET_VARIABLE, "")
+    export_pseudonymised(get_session(), options.transactions, options.output, secret)
+
+
+def train(options: argparse.Namespace) -> None:
+    """Learn to predict failures or fraud, and save the model."""
+    read = get_session().read.parquet
+    if options.kind == "failure":
+        failures.train_failure_model(read(options.transactions), options.model)
+    elif options.cases:
+        fraud.train_on_cases(read(options.transactions), read(options.cases), options.model)
+    else:
+        raise SettingError("a fraud model needs --cases")
+
+
+def score(options: argparse.Namespace) -> None:
+    """Score transactions with a saved model."""
+    transactions = get_session().read.parquet(options.transactions)
+    scored = _SCORERS[options.kind](PipelineModel.load(options.model), transactions)
+    scored.write.parquet(options.output)
+
+
 def compact(options: argparse.Namespace) -> None:
     """Merge the small folders that appends have left in stored tables."""
     TableSet(get_session(), options.folder).compact(options.max_folders)
@@ -174,11 +228,17 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(f"--{option}", required=True, help=text)
         return own
 
+    def with_warehouse(own: argparse.ArgumentParser, group=None) -> argparse.ArgumentParser:
+        (group or own).add_argument("--warehouse", help=_WAREHOUSE_HELP)
+        own.add_argument(
+            "--connections", type=int, default=DEFAULT_CONNECTIONS, help="to a SQL database at once"
+        )
+        return own
+
     def reading_a_star(own: argparse.ArgumentParser) -> argparse.ArgumentParser:
         places = own.add_mutually_exclusive_group()
         places.add_argument("--star", help=_STAR_HELP)
-        places.add_argument("--warehouse", help=_WAREHOUSE_HELP)
-        return own
+        return with_warehouse(own, places)
 
     command(list_jobs)
 
@@ -194,13 +254,22 @@ def _parser() -> argparse.ArgumentParser:
         stages="folder for the stages, the quarantine and the journal",
         report="JSON file to overwrite",
     )
-    own.add_argument("--warehouse", help=_WAREHOUSE_HELP)
-    own.add_argument("--table", default=FLAT_TABLE)
+    with_warehouse(own).add_argument("--table", default=FLAT_TABLE)
     own.add_argument("--source-format", choices=SOURCE_FORMATS, default="csv")
     own.add_argument("--time-format", help="Spark pattern of date_heure, if it is not the usual")
-    own.add_argument("--run-time", **run_time, help="its day names the run; by default now")
+    own.add_argument("--run-time", **run_time, help="for the report; by default now")
+    own.add_argument("--run", help="name of the run; by default the day of --run-time")
+    own.add_argument(
+        "--lease",
+        type=float,
+        default=DEFAULT_LEASE.total_seconds(),
+        help="seconds for which a killed run still blocks the next",
+    )
     own.add_argument("--strict", action="store_true", help="stop at an unreadable line or time")
 
+    own = command(load, stage="Parquet table of clean transactions")
+    with_warehouse(own).add_argument("--table", default=FLAT_TABLE)
+
     own = command(ingest, source="folder in which CSV files arrive", folder="folder of the job")
     own.add_argument("--interval", help=_INTERVAL_HELP)
 
@@ -217,12 +286,25 @@ def _parser() -> argparse.ArgumentParser:
     own = command(upsert_facts, **tables, run="name under which rows without an id are set aside")
     own.add_argument("--regions", help="Parquet lookup that gives new zones their region")
     own.add_argument("--run-time", **run_time, help="arrival of a table without recu_le")
+    own = command(refresh_star, **tables, run="name under which rows without an id are set aside")
+    own.add_argument("--notices", help="Parquet table of notices")
+    own.add_argument("--reports", help="folder for the five standard reports")
+    own.add_argument("--run-time", **run_time, help="arrival of a table without recu_le")
     command(merge_statuses, notices="Parquet table of notices", star=_STAR_HELP)
-    command(load_star, star=_STAR_HELP).add_argument("--warehouse", help=_WAREHOUSE_HELP)
+    with_warehouse(command(load_star, star=_STAR_HELP))
 
     own = reading_a_star(command(sql_reports, output="folder for one table per statement"))
     own.add_argument("--script", type=Path, help="by default the five standard reports")
     reading_a_star(command(export, output="folder of the snapshot"))
+    command(pseudonymise, transactions=tables["transactions"], output="folder of the export")
+
+    modelling = {"transactions": tables["transactions"], "model": "folder of the model"}
+    own = command(train, **modelling)
+    own.add_argument("kind", choices=_SCORERS)
+    own.add_argument("--cases", help="Parquet table of fraud investigations")
+    own = command(score, **modelling, output="new folder for the scores")
+    own.add_argument("kind", choices=_SCORERS)
+
     own = command(compact, folder=_TABLE_SET_HELP)
     own.add_argument("--max-folders", type=int, default=1, help="to tolerate in a table or month")
     command(superseded, folder=_TABLE_SET_HELP)

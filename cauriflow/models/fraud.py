@@ -92,6 +92,20 @@ def train_fraud_model(labelled: DataFrame, path: str) -> PipelineModel:
     return fit_classifier(examples, _FEATURES, examples.count(), _RIDGE, path)
 
 
+def train_on_cases(transactions: DataFrame, investigations: DataFrame, path: str) -> PipelineModel:
+    """Learn from all closed investigations, and save the model to a new `path`."""
+    with Scratch(transactions.sparkSession, "train-fraud") as scratch:
+        features = fraud_features(transactions, scratch)
+        labelled = scratch.store(features.join(verdicts(investigations), "id_transaction"))
+        return train_fraud_model(labelled, path)
+
+
+def score_fraud(model: PipelineModel, transactions: DataFrame) -> DataFrame:
+    """Each transaction id with its `score`, the chance of fraud."""
+    features = fraud_features(transactions, Scratch(transactions.sparkSession, "score-fraud"))
+    return with_probability(model, features, "score").select("id_transaction", "score")
+
+
 def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model on the earlier verdicts, and score every transaction id.
 

@@ -9,7 +9,17 @@ import pytest
 from cauriflow.cli import main
 from cauriflow.equivalent_sql import jobs_with_sql
 from cauriflow.jobs import JOB_PACKAGES, all_jobs, jobs_in, purpose
-from cauriflow.schemas import CANCELLED, DATES, FACTS, NOTICES, OPERATORS, REGIONS
+from cauriflow.schemas import (
+    CANCELLED,
+    DATES,
+    FACTS,
+    INVESTIGATIONS,
+    NOTICES,
+    OPERATORS,
+    RAW,
+    REGIONS,
+)
+from cauriflow.sources.parquet import table_path
 from cauriflow.sources.warehouse import ADDRESS_VARIABLE, create_catalog_database
 from tests.rows import payment, raw_table, table, tuples
 
@@ -59,9 +69,10 @@ def test_the_commands_take_a_delivery_to_published_reports(spark, tmp_path, monk
 
     command("daily", "--run-time=2024-02-08", source="day.csv", stages="stages", report="day.json")
     assert json.loads((tmp_path / "day.json").read_text())["nb_anomalies"] == 1
+    command("load", "--connections=2", stage="stages/clean")
     command("ingest", source="day*.csv", folder="ingested")
     command("build-star", transactions="further", regions="regions", star="star")
-    command("upsert-facts", "--run=day", transactions="stages/20240208/clean", star="star")
+    command("upsert-facts", "--run=day", transactions="stages/clean", star="star")
     command("merge-statuses", notices="avis", star="star")
     command("sql-reports", star="star", output="reports")
     for _ in range(2):
@@ -86,3 +97,14 @@ def test_a_delivery_reaches_a_streaming_job(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/job/sessions"), "nb_lignes") == [(2,)]
     with pytest.raises(SystemExit, match="--regions"):
         main(["stream", "star-load", feed, folder])
+
+
+@pytest.mark.parametrize(("kind", "column"), [("failure", "probabilite"), ("fraud", "score")])
+def test_a_model_is_saved_where_it_is_told_and_scores_from_there(
+    spark, awkward_dir, tmp_path, kind, column
+):
+    shared = [kind, f"--transactions={table_path(awkward_dir, RAW)}", f"--model={tmp_path}/model"]
+    main(["train", *shared, f"--cases={table_path(awkward_dir, INVESTIGATIONS)}"])
+    main(["score", *shared, f"--output={tmp_path}/scores"])
+    scores = [score for (score,) in tuples(spark.read.parquet(f"{tmp_path}/scores"), column)]
+    assert 0 <= min(scores) < max(scores) <= 1
