@@ -4,8 +4,9 @@ Each set is represented by `TOKENS` sampled tokens, its min-hashes, of which two
 with a probability equal to their Jaccard similarity. A bucket draws 1 / threshold of these
 positions on average and is split by the tokens there, so a pair at the threshold stays together in
 one child on average, while less similar pairs die out. Splitting ends at buckets that are small,
-or whose members are so alike that it would not shrink them. Runs with new draws are repeated until
-a pair at the threshold reaches such a leaf with the target probability.
+or whose members are so alike that it would not shrink them, or once the few large buckets that are
+left cost no more to compare than small ones might. Runs with new draws are repeated until a pair at
+the threshold reaches such a leaf with the target probability.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cauriflow.errors import SettingError
-from cauriflow.operators.joins import lookup_join
+from cauriflow.operators.joins import Measured, lookup_join
 from cauriflow.sources.scratch import Scratch
 
 TOKENS = 128
@@ -105,51 +106,54 @@ def _alike_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
     mean = sum(map(shared_tokens, range(_PROBES))) / (_PROBES * TOKENS)
-    judged = members.groupBy("path").agg(mean.alias("mean"))
-    return judged.where(F.col("mean") >= _ALIKE_SHARE * similarity.threshold).select("path")
+    judged = members.groupBy("path", "sets").agg(mean.alias("mean"))
+    return judged.where(F.col("mean") >= _ALIKE_SHARE * similarity.threshold).drop("mean")
 
 
 def _split(
-    sets: DataFrame, runs: range, similarity: Similarity, scratch: Scratch
+    sets: Measured, runs: range, similarity: Similarity, scratch: Scratch
 ) -> list[DataFrame]:
     """Make these runs side by side, and return the members of their leaves by depth."""
-    roots = sets.withColumn("path", F.explode(F.lit(list(runs)).cast("array<long>")))
+    roots = sets.rows.withColumn("path", F.explode(F.lit(list(runs)).cast("array<long>")))
     frontier = _children(roots, lambda at: F.col("tokens")[at], similarity)
     is_large = F.col("sets") > similarity.bucket_sets
+    large_pairs = F.coalesce(F.sum(F.when(is_large, F.pow("sets", 2))), F.lit(0))
+    affordable_pairs = sets.count * len(runs) * similarity.bucket_sets
     leaves = []
     while True:
         sizes = frontier.groupBy("path").agg(
             F.count("*").alias("sets"),
             F.ceil(F.sum("load") / similarity.block_shingles).cast("int").alias("blocks"),
         )
-        shared = scratch.keep(sizes.where(F.col("sets") > 1), large=F.count_if(is_large))
+        shared = scratch.keep(sizes.where(F.col("sets") > 1), pairs=large_pairs)
         sized = lookup_join(frontier, shared, "path", "inner")
-        if not shared.metrics["large"]:
+        if shared.metrics["pairs"] <= affordable_pairs:
             return [*leaves, sized]
         members = scratch.store(sized.withColumn("sketch", F.when(is_large, F.col("sketch"))))
         large = members.where(is_large)
-        alike = scratch.keep(_alike_buckets(large, similarity))
+        alike = scratch.keep(_alike_buckets(large, similarity), pairs=large_pairs)
         settled = lookup_join(large, alike, "path", "left_semi")
         leaves.append(members.where(~is_large).unionByName(settled))
-        if alike.count == shared.metrics["large"]:
+        if shared.metrics["pairs"] - alike.metrics["pairs"] <= affordable_pairs:
             return leaves
         # Below the roots, buckets are small enough for the sketch's one byte of each token.
         unsettled = lookup_join(large, alike, "path", "left_anti")
         frontier = _children(unsettled, lambda at: F.substring("sketch", at + 1, 1), similarity)
 
 
-def leaf_members(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def leaf_members(sets: Measured, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The leaves of enough runs: their `path`, their number of `blocks`, and each member's `key`.
 
     `sets` has a `key`, a number of `shingles`, the `tokens`, and a `sketch` of their lowest bytes.
     """
     least_load = -(-similarity.block_shingles // similarity.block_sets)
     load = F.least(F.greatest("shingles", F.lit(least_load)), F.lit(similarity.block_shingles))
+    loaded = sets.bounding(sets.rows.withColumn("load", load))
     leaves: list[DataFrame] = []
     runs, depth = 0, _EXPECTED_DEPTH
     while similarity.recall_after(runs, depth) < similarity.recall:
         further = range(runs, similarity.runs_for(depth))
-        by_depth = _split(sets.withColumn("load", load), further, similarity, scratch)
+        by_depth = _split(loaded, further, similarity, scratch)
         leaves += [members.select("path", "blocks", "key") for members in by_depth]
         runs, depth = further.stop, max(depth, len(by_depth))
     return reduce(DataFrame.union, leaves)

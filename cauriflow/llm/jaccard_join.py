@@ -3,7 +3,7 @@
 `chosen_paths` deals the distinct texts into leaves, and this module compares the members of each
 leaf by brute force, first on their sketches and then, for those that pass, exactly on their
 shingles. So texts are shuffled only if they probably have a link. A pair that meets in several
-leaves counts in the first alone, and a large leaf is cut into tiles, one for each two of its blocks.
+leaves counts in the first alone, and a large leaf is cut into tiles, one for each pair of blocks.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from cauriflow.llm.linkage import LINK_SCHEMA, LinkReport, link_classes
 from cauriflow.llm.ragged import Ragged, bounded_ranges
 from cauriflow.llm.rows import attach, keeping_columns, text_digest, text_or_empty
 from cauriflow.llm.workers import map_groups, map_rows
-from cauriflow.operators.joins import lookup_join
+from cauriflow.operators.joins import Measured, lookup_join
 from cauriflow.sources.scratch import Scratch
 
 _TILE = ["path", "low", "high"]
@@ -34,7 +34,7 @@ _MATRIX_CELLS = 1 << 22
 
 
 def _signatures(texts: Ragged, shingle_words: int) -> pa.Array:
-    """Each text's min-hashes. The low bits of a least hash are uniform, so they name its shingle."""
+    """Each text's min-hashes. The low bits of a least hash are uniform, and name its shingle."""
     shingles = shingle_hashes(texts, shingle_words)
     worded = np.flatnonzero(shingles.lengths)
     filled = shingles.joined(np.append(worded, len(texts)))
@@ -151,12 +151,12 @@ def _verify(
     yield report.rows()
 
 
-def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _links(docs: DataFrame, nodes: Measured, similarity: Similarity, scratch: Scratch) -> DataFrame:
     leaves = leaf_members(nodes.where(F.col("shingles") > 0), similarity, scratch)
     screen = partial(_screen, min_shared=similarity.min_shared_tokens)
-    candidates = scratch.store(map_groups(_tiles(leaves, nodes), _TILE, screen, _CANDIDATES))
+    candidates = scratch.store(map_groups(_tiles(leaves, nodes.rows), _TILE, screen, _CANDIDATES))
 
-    wanted = nodes.join(candidates.select("key").distinct(), "key", "left_semi")
+    wanted = nodes.rows.join(candidates.select("key").distinct(), "key", "left_semi")
     suspects = scratch.keep(wanted.select("key", "copies", "first_id"))
     keyed = docs.select(text_digest().alias("key"), "text")
     texts = lookup_join(keyed, suspects, "key", "inner").distinct()
@@ -189,8 +189,8 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """
     result = Scratch(docs.sparkSession, "near-duplicates")
     with Scratch(docs.sparkSession, "chosen-paths") as scratch:
-        nodes = scratch.store(_distinct_texts(docs, similarity))
-        classes = link_classes(nodes, _links(docs, nodes, similarity, scratch), result)
+        nodes = scratch.keep(_distinct_texts(docs, similarity))
+        classes = link_classes(nodes.rows, _links(docs, nodes, similarity, scratch), result)
     return attach(docs, text_digest(), classes, _membership)
 
 

@@ -7,6 +7,7 @@ rows it is linked to, and the `root` that stands for its component among those n
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ class LinkReport:
     def __init__(self, nodes: pa.RecordBatch):
         self._nodes = nodes
         self._copies = nodes["copies"].to_numpy()
+        self._key_ranks = pc.rank(nodes["key"]).to_numpy()
         self._n_links = np.zeros(len(nodes), np.int64)
         self._roots = np.full(len(nodes), -1)
 
@@ -32,7 +34,9 @@ class LinkReport:
         group = slice(first, first + len(linked))
         self._n_links[group] = np.einsum("ij,j->i", linked, self._copies[group])
         roots = self._roots[group]
-        for root in np.flatnonzero(self._n_links[group]).tolist():
+        with_links = np.flatnonzero(self._n_links[group])
+        # Taking the least key as the root makes most tasks agree on it.
+        for root in with_links[np.argsort(self._key_ranks[group][with_links])].tolist():
             frontier = [root] if roots[root] < 0 else []
             while len(frontier):
                 roots[frontier] = first + root
@@ -51,6 +55,16 @@ class LinkReport:
         )
 
 
+def _with_components(totals: Measured, scratch: Scratch) -> DataFrame:
+    """Add each node's `component`. Only the nodes with several roots connect anything further."""
+    rooted = totals.rows.withColumn("root", F.col("roots")[0])
+    if not totals.metrics["bridges"]:
+        return rooted.withColumn("component", F.col("root"))
+    bridges = rooted.select(F.col("root").alias("source"), F.explode("roots").alias("target"))
+    groups = scratch.keep(connected_groups(bridges, scratch).toDF("root", "group", "size"))
+    return lookup_join(rooted, groups, "root").withColumn("component", F.coalesce("group", "root"))
+
+
 def link_classes(nodes: DataFrame, reports: DataFrame, result: Scratch) -> Measured:
     """For each node with links or copies: `key`, `n_links`, `class_id` and `class_key`.
 
@@ -61,12 +75,13 @@ def link_classes(nodes: DataFrame, reports: DataFrame, result: Scratch) -> Measu
         "key", "first_id", (F.col("copies") - 1).alias("n_links"), F.col("key").alias("root")
     )
     with Scratch(nodes.sparkSession, "classes") as scratch:
-        links = scratch.store(reports.unionByName(own_copies))
-        edges = links.select(F.col("key").alias("source"), F.col("root").alias("target"))
-        components = connected_groups(edges, scratch).toDF("key", "component", "size").drop("size")
-        totals = links.groupBy("key", "first_id").agg(F.sum("n_links").alias("n_links"))
-        placed = totals.join(components, "key", "left")
-        members = scratch.store(placed.withColumn("component", F.coalesce("component", "key")))
+        by_node = reports.unionByName(own_copies).groupBy("key", "first_id")
+        roots = F.sort_array(F.collect_set("root"))
+        totals = scratch.keep(
+            by_node.agg(F.sum("n_links").alias("n_links"), roots.alias("roots")),
+            bridges=F.count_if(F.size("roots") > 1),
+        )
+        members = _with_components(totals, scratch)
 
         precedence = F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "key")
         leaders = scratch.keep(members.groupBy("component").agg(F.min(precedence).alias("leader")))
