@@ -5,6 +5,8 @@ A node is one distinct text or vector: its `key`, its number of `copies` and the
 rows it is linked to, and the `root` that stands for its component among those nodes.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +18,7 @@ from cauriflow.operators.joins import Measured, lookup_join
 from cauriflow.sources.scratch import Scratch
 
 LINK_SCHEMA = "key binary, first_id long, n_links long, root binary"
+BRIDGES_PER_TASK = 200_000
 
 
 class LinkReport:
@@ -55,14 +58,36 @@ class LinkReport:
         )
 
 
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[bytes, bytes] = {}
+
+    def find(node: bytes) -> bytes:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for bridges in batches:
+        for source, target in zip(bridges["source"].to_pylist(), bridges["target"].to_pylist()):
+            parents[find(source)] = find(target)
+    yield pa.record_batch({"root": list(parents), "group": list(map(find, parents))})
+
+
 def _with_components(totals: Measured, scratch: Scratch) -> DataFrame:
-    """Add each node's `component`. Only the nodes with several roots connect anything further."""
+    """Add each node's `component`. Only a node with several roots is a bridge between groups.
+
+    Bridges are contracted over the cluster, unless they are so few that one task does it at once.
+    """
     rooted = totals.rows.withColumn("root", F.col("roots")[0])
     if not totals.metrics["bridges"]:
         return rooted.withColumn("component", F.col("root"))
-    bridges = rooted.select(F.col("root").alias("source"), F.explode("roots").alias("target"))
-    groups = scratch.keep(connected_groups(bridges, scratch).toDF("root", "group", "size"))
-    return lookup_join(rooted, groups, "root").withColumn("component", F.coalesce("group", "root"))
+    further = F.explode(F.array_remove("roots", F.col("root")))
+    bridges = rooted.select(F.col("root").alias("source"), further.alias("target"))
+    if totals.metrics["bridges"] <= BRIDGES_PER_TASK:
+        groups = bridges.repartition(1).mapInArrow(_union_find, "root binary, group binary")
+    else:
+        groups = connected_groups(bridges, scratch).toDF("root", "group", "size")
+    grouped = lookup_join(rooted, scratch.keep(groups), "root")
+    return grouped.withColumn("component", F.coalesce("group", "root"))
 
 
 def link_classes(nodes: DataFrame, reports: DataFrame, result: Scratch) -> Measured:
@@ -79,7 +104,7 @@ def link_classes(nodes: DataFrame, reports: DataFrame, result: Scratch) -> Measu
         roots = F.sort_array(F.collect_set("root"))
         totals = scratch.keep(
             by_node.agg(F.sum("n_links").alias("n_links"), roots.alias("roots")),
-            bridges=F.count_if(F.size("roots") > 1),
+            bridges=F.sum(F.size("roots") - 1),
         )
         members = _with_components(totals, scratch)
 

@@ -31,7 +31,7 @@ def brute_force(rows: list) -> list[tuple]:
         if not (one and other and len(one) == len(other)) or None in one + other:
             return math.nan
         norms = math.hypot(*one) * math.hypot(*other)
-        return math.sumprod(one, other) / norms if 0 < norms < math.inf else math.nan
+        return np.dot(one, other) / norms if 0 < norms < math.inf else math.nan
 
     links = [
         {
@@ -66,6 +66,7 @@ def test_odd_rows_are_linked_as_by_brute_force(spark):
 
 def test_small_blocks_and_a_hot_vector_lose_no_link(spark, monkeypatch):
     treat_tables_as_large(monkeypatch)
+    monkeypatch.setattr("cauriflow.llm.linkage.BRIDGES_PER_TASK", 0)
     rows = scattered(400, 3, labels=3)
     rows += [(500 + copy, *rows[0][1:]) for copy in range(200)]
     assert classes(spark, rows, Grid(dimensions=2, fit_rows=50, block_rows=7)) == brute_force(rows)

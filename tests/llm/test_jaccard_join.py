@@ -73,6 +73,7 @@ def test_links_and_classes_are_those_of_brute_force(spark):
 def test_large_groups_are_split_and_each_link_counts_once(spark, monkeypatch, bucket_sets):
     if bucket_sets > 2:
         treat_tables_as_large(monkeypatch)
+        monkeypatch.setattr("cauriflow.llm.linkage.BRIDGES_PER_TASK", 0)
     monkeypatch.setattr("cauriflow.llm.chosen_paths._EXPECTED_DEPTH", 1)
     rows = [(n, edited(prose(1, 120), n, *[110][: n % 2])) for n in range(70)]
     rows += [(100 + n, prose(1, 120)) for n in range(80)]
