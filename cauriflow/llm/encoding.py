@@ -10,16 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cauriflow.functions.columns import ColumnOrName, as_column
 from cauriflow.llm.lexicon import Lexicon
 from cauriflow.llm.ragged import Ragged
-from cauriflow.llm.rows import first_rows, valid_text
+from cauriflow.llm.rows import valid_text
 from cauriflow.llm.spans import or_empty
 from cauriflow.llm.vocabulary import Vocabulary, default_tokenizer, load_vocabulary
 from cauriflow.llm.workers import SLICE_VALUES, Mapped, map_rows, ship_package
+from cauriflow.sources.scratch import Scratch
 
 LEXICON_WORDS = 100_000
 MAX_WORD_BYTES = 64
@@ -53,6 +54,18 @@ def count_words(docs: DataFrame, vocabulary: Mapped[Vocabulary]) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The words from the lowest count that at most `limit` words reach.
+
+    That count is read off a histogram. Taking the top words instead would merge those of every
+    task in a single one.
+    """
+    as_frequent = F.sum("words").over(Window.orderBy(F.desc("count")))
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+    fitting = histogram.withColumn("words", as_frequent).where(F.col("words") <= limit)
+    return counts.where(F.col("count") >= fitting.agg(F.min("count")).first()[0])
+
+
 def encode_texts(texts: Ragged, vocabulary: Vocabulary, lexicon: Lexicon) -> Ragged:
     """The ids of a slice of texts. Each distinct word is looked up, or else merged, once."""
     words = vocabulary.splitter.words(texts)
@@ -84,16 +97,16 @@ class Codec:
     ) -> "Codec":
         """A codec whose lexicon has the most frequent of the words that recur in `text`.
 
-        Only those `lexicon_words` words, of at most `MAX_WORD_BYTES` each, leave the cluster. Ties
-        go to the smaller word. An empty table gives a lexicon of just the special tokens.
+        At most `lexicon_words` words, of at most `MAX_WORD_BYTES` each, leave the cluster. Words
+        that tie are all taken or all left. An empty table gives a lexicon of the special tokens.
         """
         spark = docs.sparkSession
         vocabulary = load_vocabulary(tokenizer or default_tokenizer())
         shipped = Mapped.ship(spark, vocabulary)
         worthwhile = (F.col("count") > 1) & (F.length("word") <= MAX_WORD_BYTES)
-        counts = count_words(docs, shipped).where(worthwhile)
-        most = first_rows(counts, lexicon_words, F.desc("count"), "word")
-        frequent = most.toArrow()["word"].combine_chunks()
+        with Scratch(spark, "word-counts") as scratch:
+            counts = scratch.store(count_words(docs, shipped).where(worthwhile))
+            frequent = most_frequent(counts, lexicon_words).toArrow()["word"].combine_chunks()
         ids = vocabulary.merge_words(Ragged.from_arrow(frequent)).as_lists().to_pylist()
         entries = dict(zip(frequent.to_pylist(), map(tuple, ids))) | vocabulary.specials
         return cls(spark, shipped, Mapped.ship(spark, Lexicon.compile(entries)))
