@@ -2,13 +2,13 @@
 
 This is the Louvain method (Blondel et al., 2008) as joins and aggregates. In a sweep, nodes move
 to the neighbouring community that raises modularity most. Once they have settled, the communities
-become the nodes of the next level. Only a hashed part of the nodes may move in any one sweep,
-since neighbours that all move at once would keep swapping places.
+become the nodes of the next level. Only a part of the nodes may move in any one sweep, since
+neighbours that all move at once would keep swapping places.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.functions.measures import total
@@ -18,7 +18,7 @@ from cauriflow.operators.skew import HotKeys
 from cauriflow.sources.parquet import read_raw
 from cauriflow.sources.scratch import Scratch
 
-TOLERANCE = 0.005
+TOLERANCE = 0.01
 MOVING_SHARE = 0.7
 
 _SWEEPS_WITHOUT_PROGRESS = 4
@@ -44,7 +44,14 @@ def _modularity(edges: Measured, singletons: Measured) -> float:
     return edges.metrics["inside"] / weight - singletons.metrics["squares"] / weight**2
 
 
-def _sweep(edges: Measured, members: Measured, hubs: HotKeys, seed: int) -> DataFrame:
+def _turns(level: int, sweep: int) -> Column:
+    """Who may move: at first, while all are alone, those that pick a smaller node; then by lot."""
+    if not sweep:
+        return F.col("best") < F.col("current")
+    return F.xxhash64(F.lit(level), F.lit(sweep), "node") / 2.0**64 + 0.5 < MOVING_SHARE
+
+
+def _sweep(edges: Measured, members: Measured, hubs: HotKeys, has_turn: Column) -> DataFrame:
     """Let each node choose among its own and its neighbours' communities.
 
     One that would rather be elsewhere is `restless`, and moves if it is its turn.
@@ -68,7 +75,6 @@ def _sweep(edges: Measured, members: Measured, hubs: HotKeys, seed: int) -> Data
     )
     gain = F.col("weight") - F.col("degree") / edges.metrics["weight"] * F.col("mass")
     own = members.renamed(node="node", degree="degree", group="current")
-    has_turn = F.xxhash64(F.lit(seed), "node") / 2.0**64 + 0.5 < MOVING_SHARE
     return (
         lookup_join(options, own, "node", "inner", hubs)
         .groupBy("node", "degree", "current")
@@ -93,22 +99,22 @@ def _settled(
     """Sweep until hardly any node is restless, or their number stops falling. None if none was."""
     history: list[int] = []
     for sweep in count():
-        moved = _sweep(graph, members, hubs, seed=level << 16 | sweep)
+        moved = _sweep(graph, members, hubs, _turns(level, sweep))
         previous, members = members, scratch.keep(moved, restless=F.count_if("restless"))
         if sweep:
             scratch.release(previous)
         history.append(members.metrics["restless"])
         circles = sweep - history.index(min(history)) >= _SWEEPS_WITHOUT_PROGRESS
-        if circles or history[-1] <= tolerance * history[0]:
+        if circles or history[-1] <= tolerance * members.count:
             return members if history[0] else None
 
 
 def find_communities(edges: DataFrame, scratch: Scratch, tolerance: float = TOLERANCE) -> DataFrame:
     """Every node of the edges with its community and that community's size.
 
-    Each edge has weight 1 and no direction. A level has converged when the nodes that want to move
-    are down to the share `tolerance` of those that did at first. Levels are added until no
-    community wants to join another, or modularity no longer rises.
+    Each edge has weight 1 and no direction. A level has converged when at most the share
+    `tolerance` of its nodes wants to move. Levels are added until no community wants to join
+    another, or modularity no longer rises.
     """
     graph = _keep_edges(both_ways(edges).withColumn("weight", F.lit(1)), scratch)
     singletons = _keep_singletons(graph, scratch)
@@ -134,4 +140,6 @@ def wallet_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     Wallets are tied by the number of transfers between them. A community is named after its
     smallest wallet.
     """
-    return find_communities(transfers(read_raw(spark, data_dir)), Scratch(spark, "communities"))
+    with Scratch(spark, "community-levels") as scratch:
+        communities = find_communities(transfers(read_raw(spark, data_dir)), scratch)
+        return Scratch(spark, "communities").store(communities)

@@ -47,4 +47,6 @@ def wallet_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The direction of a transfer does not matter. A group is named after its smallest wallet.
     """
-    return connected_groups(transfers(read_raw(spark, data_dir)), Scratch(spark, "components"))
+    with Scratch(spark, "contractions") as scratch:
+        groups = connected_groups(transfers(read_raw(spark, data_dir)), scratch)
+        return Scratch(spark, "components").store(groups)
