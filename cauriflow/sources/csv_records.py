@@ -149,11 +149,12 @@ class ParsedLines:
 def _sort_out(split: DataFrame, columns: Iterable[str]) -> ParsedLines:
     """Type the array `values` as `columns`, or keep the `line` if that fails or it is a `misfit`.
 
+    Lines are judged by the texts `amount` and `fee` alone, so faults need no other field.
     The fields come as one array because an expression per column makes Spark generate a method
     too long for the JVM to compile.
     """
     fields = {column: F.col("values")[index] for index, column in enumerate(columns)}
-    amount, fee = fields["montant_fcfa"], fields["frais_fcfa"]
+    amount, fee = F.col("amount"), F.col("fee")
     numbers = {"montant_fcfa": _whole_number(amount), "frais_fcfa": fee.try_cast("double")}
     # A generator of one row keeps Spark from copying the whole parser into the filters below.
     judged = split.withColumn("raison", F.explode(F.array(_fault(amount, fee))))
@@ -185,8 +186,14 @@ def parse_lines(lines: Lines, scratch: Scratch) -> ParsedLines:
     filled = lookup_join(lines.rows.where(~is_blank("ligne")), layouts, lines.keys, "inner")
     data_lines = filled.where(F.col("serial") >= F.col("first_data"))
     overfull = F.col("champs").isNull() | (F.size("champs") > F.col("width"))
+
+    def value_at(place: Column) -> Column:
+        return _unless_missing(F.get("champs", place))
+
     split = split_fields(data_lines, F.col("ligne"), headers.metrics["widest"]).select(
-        F.transform("places", lambda at: _unless_missing(F.get("champs", at))).alias("values"),
+        F.transform("places", value_at).alias("values"),
+        value_at(F.col("places")[KNOWN_COLUMNS.index("montant_fcfa")]).alias("amount"),
+        value_at(F.col("places")[KNOWN_COLUMNS.index("frais_fcfa")]).alias("fee"),
         F.struct("nom_fichier", F.expr("serial + offset AS num_ligne"), "ligne").alias("line"),
         F.when(~F.col("usable"), UNUSABLE_HEADER).when(overfull, "champs_en_trop").alias("misfit"),
     )
@@ -227,5 +234,11 @@ def parse_multiline_files(spark: SparkSession, folder: str) -> ParsedLines:
     )
     fields = absent | delivered
     values = F.transform(F.array(*fields.values()), _unless_missing)
-    misfit = F.lit(None).cast("string").alias("misfit")
-    return _sort_out(texts.select(values.alias("values"), line.alias("line"), misfit), fields)
+    split = texts.select(
+        values.alias("values"),
+        _unless_missing(fields["montant_fcfa"]).alias("amount"),
+        _unless_missing(fields["frais_fcfa"]).alias("fee"),
+        line.alias("line"),
+        F.lit(None).cast("string").alias("misfit"),
+    )
+    return _sort_out(split, fields)
