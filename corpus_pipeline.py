@@ -87,12 +87,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     scratch = Scratch(spark, "corpus-pipeline")
     docs, previous = read_documents(spark, sf_dir), None
-    for _, stage in STAGES:
+    *filters, encode = (stage for _, stage in STAGES)
+    for stage in filters:
         written = scratch.keep(stage(spark, docs, sf_dir))
         if previous:
             scratch.release(previous)
         docs, previous = written.rows, written
-    return docs
+    encoded = scratch.store(encode(spark, docs, sf_dir))
+    scratch.release(previous)
+    return encoded
 
 
 if __name__ == "__main__":
