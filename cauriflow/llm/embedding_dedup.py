@@ -176,7 +176,7 @@ def _join_blocks(batch: pa.RecordBatch, tiles: np.ndarray, grid: Grid) -> Iterat
         points = Ragged.from_arrow(tile["point"]).values.reshape(len(tile), -1)
         families = tile["family"].to_numpy()
         low = slice(0, min(grid.block_rows, len(tile)))
-        high = slice(low.stop % len(tile), len(tile))
+        high = slice(low.stop, len(tile)) if len(tile) > grid.block_rows else low
         linked = np.zeros((len(tile), len(tile)), bool)
         for one, other, close in join_intervals(vectors, points, low, high, grid):
             linked[one, other] = close & (families[one, None] == families[other])
