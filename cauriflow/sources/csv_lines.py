@@ -60,7 +60,8 @@ def hidden_deliveries(spark: SparkSession, folder: str) -> list[str]:
         if not system.globStatus(everything):
             return sorted(path for path in hidden if set(_MARKERS).isdisjoint(path.split("/")))
         matches = system.globStatus(everything, spark._jvm.org.apache.hadoop.fs.GlobFilter("_*"))
-        hidden += [status.getPath().toString() for status in matches or ()]
+        paths = [status.getPath() for status in matches or () if depth or status.isFile()]
+        hidden += [path.toString() for path in paths if "=" not in path.getName()]
 
 
 def scanned_lines(text: DataFrame) -> Lines:
