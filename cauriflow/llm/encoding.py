@@ -19,7 +19,7 @@ from cauriflow.llm.ragged import Ragged
 from cauriflow.llm.rows import valid_text
 from cauriflow.llm.spans import or_empty
 from cauriflow.llm.vocabulary import Vocabulary, default_tokenizer, load_vocabulary
-from cauriflow.llm.workers import SLICE_VALUES, Mapped, map_rows, ship_package
+from cauriflow.llm.workers import SLICE_VALUES, Mapped, map_rows, prepare_workers, release_memory
 from cauriflow.sources.scratch import Scratch
 
 LEXICON_WORDS = 100_000
@@ -48,8 +48,9 @@ def count_words(docs: DataFrame, vocabulary: Mapped[Vocabulary]) -> DataFrame:
                     tallies = []
         if tallies:
             yield from summed(tallies)
+        release_memory()
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select(valid_text().alias("text")).mapInArrow(tally, "word binary, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 

@@ -22,6 +22,9 @@ from cauriflow.sources.files import write_bytes
 from cauriflow.sources.scratch import Scratch
 
 SLICE_VALUES = 1 << 20
+BATCH_BYTES = 4 * 1024**2
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Arrays = TypeVar("Arrays")
 
@@ -51,8 +54,13 @@ def _package_archive() -> bytes:
     return content.getvalue()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package, even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, and limit Arrow batches unless the session does.
+
+    A task holds several copies of a batch outside the heap. Texts fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     _ship(spark, _package_archive(), ".zip", spark.sparkContext.addPyFile)
 
 
@@ -85,6 +93,12 @@ def _map_file(kind: type[Arrays], path: str) -> Arrays:
     return kind(**{name: batch[name].values.to_numpy() for name in batch.schema.names})
 
 
+def release_memory() -> None:
+    """Return what the allocators have cached, since a worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_rows(
     spark: SparkSession, function: Callable[[Ragged], pa.Array], rows: Column, result_type: str
 ) -> Column:
@@ -92,11 +106,12 @@ def map_rows(
 
     Working memory is proportional to that slice, or to the longest row if that is longer.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, Ragged.from_arrow(batch).slices(SLICE_VALUES))
+        release_memory()
 
     # The function is deterministic. The mark only keeps Spark from calling it once for each use.
     return F.arrow_udf(by_slices, result_type).asNondeterministic()(rows)
@@ -131,10 +146,11 @@ def map_groups(
     It gets a batch and the row numbers at which groups start and end. For millions of tiny groups
     that is far cheaper than `applyInArrow`. The caller sees to it that every group is bounded.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def by_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, boundaries in whole_groups(batches, keys, SLICE_VALUES):
             yield from function(batch, boundaries)
+        release_memory()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(by_groups, schema)
