@@ -397,3 +397,242 @@ def test_payment_type_backfill(result):
     assert result("payment_type_backfill", "id_transaction nom_type", *rows, **STAR) == bag(
         [(name, types.get(name, "Inconnu")) for name, *_ in STAR[schemas.FACTS]]
     )
+
+
+def test_agent_category_volume(result):
+    changes = [
+        (2, "A1", START, "Nordville", "Boutique", True),
+        (1, "A1", START, "Nordville", "Kiosque", True),
+        (3, "A1", later(hours=1), "Nordville", None, False),
+    ]
+    rows = [
+        payment(at=later(seconds=-1), montant_fcfa=1),
+        payment(montant_fcfa=10),
+        payment(at=later(hours=1), montant_fcfa=100),
+        payment(id_agent=""),
+        payment(id_agent="SANS_AGENT"),
+    ]
+    columns = "etat categorie nb_lignes nb_agents volume_fcfa"
+    assert result("agent_category_volume", columns, *rows, journal_agents=changes) == bag(
+        [
+            ("non_inscrit", None, 1, 1, 1),
+            ("actif", "Boutique", 1, 1, 10),
+            ("inactif", None, 1, 1, 100),
+            ("sans_agent", None, 2, 0, 2_000),
+        ]
+    )
+
+
+def test_amount_percentiles(result):
+    rows = [
+        *(payment(montant_fcfa=amount) for amount in (70, 20, 10, 20, 0)),
+        payment(montant_fcfa=900, statut=FAILURE),
+        payment(montant_fcfa=5, operateur=""),
+        payment(montant_fcfa=9, operateur=None),
+    ]
+    columns = "operateur nb_lignes p25 p50 p75 p95 p99 montant_max"
+    assert result("amount_percentiles", columns, *rows) == bag(
+        [("Alpha", 4, 10, 20, 20, 70, 70, 70), (None, 2, 5, 5, 9, 9, 9, 9)]
+    )
+
+
+def test_failure_hotspots(result):
+    unlabelled = {"type_transaction": None, "zone_expediteur": ""}
+    outcomes = {"Alpha": (3, 27), "Beta": (3, 26), "Gamma": (0, 61)}
+    rows = [
+        payment(operateur=operator, statut=status, **unlabelled)
+        for operator, (failed, succeeded) in outcomes.items()
+        for status in [FAILURE] * failed + [SUCCESS] * succeeded
+    ]
+    columns = "operateur type_transaction zone_expediteur heure nb_lignes nb_echecs facteur"
+    assert result("failure_hotspots", columns, *rows) == bag(
+        [("Alpha", None, None, None, 30, 3, 2), ("Alpha", None, None, 10, 30, 3, 2)]
+    )
+
+
+def test_hourly_activity_profile(result):
+    saturday = datetime(2024, 1, 13)
+    rows = [
+        payment(at=saturday - timedelta(seconds=1)),
+        payment(at=saturday, statut=FAILURE),
+        payment(at=saturday + timedelta(hours=25, seconds=-1), statut=None),
+        payment(at=saturday + timedelta(hours=47), montant_fcfa=7),
+        payment(date_heure=None),
+    ]
+    columns = "est_weekend heure nb_lignes part_lignes_pct volume_fcfa taux_echec_pct"
+    assert result("hourly_activity_profile", columns, *rows) == bag(
+        [(False, 23, 1, 100, 1_000, 0), (True, 0, 2, 66.67, 0, 50), (True, 23, 1, 33.33, 7, 0)]
+    )
+
+
+def test_inter_city_corridors(result):
+    flows = [("N", "S", 100), ("N", "E", 100), ("N", "O", 50), ("S", "N", 30)]
+    unused = [("N", "N", 1), ("N", "Inconnu", 1), ("N", None, 1), ("", "N", 1)]
+    rows = [
+        payment(zone_expediteur=origin, zone_beneficiaire=goal, montant_fcfa=amount)
+        for origin, goal, amount in flows + unused
+    ]
+    columns = "zone_expediteur zone_beneficiaire part_sortante_pct rang volume_retour_fcfa"
+    assert result("inter_city_corridors", columns, *rows) == bag(
+        [
+            ("N", "S", 40, 1, 30),
+            ("N", "E", 40, 1, 0),
+            ("N", "O", 20, 3, 0),
+            ("S", "N", 100, 1, 100),
+        ]
+    )
+
+
+def test_late_arrival_restatement(result):
+    morning_run = datetime(2024, 1, 9, 6)
+    rows = [
+        payment(montant_fcfa=300, recu_le=morning_run - timedelta(microseconds=1)),
+        payment(montant_fcfa=100, recu_le=morning_run),
+        payment(statut=None, recu_le=later(days=3)),
+        payment(at=later(days=1), montant_fcfa=50, recu_le=later(days=5)),
+    ]
+    columns = "nb_a_temps nb_tardives volume_initial_fcfa volume_final_fcfa revision_pct complet_le"
+    assert result("late_arrival_restatement", columns, *rows) == bag(
+        [(1, 2, 300, 400, 33.33, later(days=3)), (0, 1, 0, 50, None, later(days=5))]
+    )
+
+
+def test_operator_outage_periods(result):
+    def hour(offset: int, failed: int, succeeded: int = 0, **changes) -> list[dict]:
+        statuses = [FAILURE] * failed + [SUCCESS] * succeeded
+        return [payment(at=later(hours=offset), statut=status, **changes) for status in statuses]
+
+    over_midnight = hour(13, 2, 2) + hour(14, 1, id_expediteur=3) + hour(14, 1, id_expediteur=None)
+    too_mild = hour(17, 2, 3) + hour(20, 1) + hour(22, 2, operateur=None)
+    columns = "debut fin nb_lignes nb_echecs volume_echoue_fcfa nb_expediteurs"
+    rows = over_midnight + hour(16, 2) + too_mild
+    assert result("operator_outage_periods", columns, *rows) == bag(
+        [
+            (later(hours=13), later(hours=15), 6, 4, 4_000, 2),
+            (later(hours=16), later(hours=17), 2, 2, 2_000, 1),
+        ]
+    )
+
+
+def test_operator_switching(result):
+    rows = [
+        payment(operateur="Beta", montant_fcfa=100),
+        payment(montant_fcfa=100),
+        payment(at=datetime(2024, 2, 1), operateur="Beta", montant_fcfa=50),
+        payment(id_expediteur=2, montant_fcfa=10),
+        payment(at=datetime(2024, 2, 1), id_expediteur=2, operateur=""),
+        payment(at=datetime(2024, 3, 1), id_expediteur=2, montant_fcfa=20),
+        payment(id_expediteur=None),
+    ]
+    columns = "annee_mois operateur_avant operateur_apres nb_expediteurs volume_fcfa"
+    assert result("operator_switching", columns, *rows) == bag(
+        [
+            ("2024-01", "Alpha", "Beta", 1, 200),
+            ("2024-02", "Beta", None, 1, 50),
+            ("2024-01", "Alpha", None, 1, 10),
+            ("2024-03", "Alpha", None, 1, 20),
+        ]
+    )
+
+
+def test_pending_resolution(result):
+    rows = [
+        payment("T1", statut=PENDING),
+        payment("T1", later(seconds=10), statut=PENDING),
+        payment("T2", statut=PENDING),
+        payment("T3", statut=PENDING, operateur=None),
+        payment("", statut=PENDING),
+    ]
+    issued = [
+        (1, "T1", FAILURE, -1),
+        (3, "T1", FAILURE, 0),
+        (2, "T1", SUCCESS, 0),
+        (4, "T2", CANCELLED, 5),
+        (5, "T2", FAILURE, 61),
+        (5, "T2", FAILURE, 61),
+    ]
+    notices = [(*notice, later(seconds=delay), later(hours=1)) for *notice, delay in issued]
+    columns = "operateur nb_en_attente nb_succes nb_echecs nb_sans_issue delai_moyen_s delai_max_s"
+    assert result("pending_resolution", columns, *rows, avis_statut=notices) == bag(
+        [("Alpha", 2, 1, 1, 0, 30.5, 61), (None, 1, 0, 0, 1, None, None)]
+    )
+
+
+def test_sender_cohort_retention(result):
+    senders_at = {
+        datetime(2023, 12, 31, 23, 59, 59): (1, 2, 3, None),
+        datetime(2024, 1, 1): (1, 1),
+        datetime(2024, 2, 1): (2, 4),
+    }
+    rows = [payment(at=at, id_expediteur=sender) for at in senders_at for sender in senders_at[at]]
+    columns = "cohorte anciennete_mois nb_actifs taille_cohorte retention_pct volume_fcfa"
+    assert result("sender_cohort_retention", columns, *rows) == bag(
+        [
+            ("2023-12", 0, 3, 3, 100, 3_000),
+            ("2023-12", 1, 1, 3, 33.33, 2_000),
+            ("2023-12", 2, 1, 3, 33.33, 1_000),
+            ("2024-02", 0, 1, 1, 100, 1_000),
+        ]
+    )
+
+
+def test_sender_concentration(result):
+    sent = [(1, 400), (1, 400), (2, 300), (3, 300), (4, 200), (None, 9_000)]
+    rows = [payment(id_expediteur=sender, montant_fcfa=amount) for sender, amount in sent]
+    columns = "id_expediteur volume_fcfa rang part_cumulee"
+    assert result("sender_concentration", columns, *rows) == bag(
+        [(1, 800, 1, 0.5), (2, 300, 2, 0.875), (3, 300, 2, 0.875), (4, 200, 4, 1)]
+    )
+
+
+def test_daily_report_backfill(result):
+    rows = [
+        *(payment(montant_fcfa=amount) for amount in (10, 15, 0)),
+        *[payment(statut=FAILURE)] * 30,
+        payment(date_heure="2024-02-30 10:00:00", montant_fcfa=None),
+    ]
+    columns = "jour nb_lignes_propres nb_anomalies taux_succes_pct montant_moyen_fcfa"
+    assert result("daily_report_backfill", columns, *rows) == bag(
+        [(START.date(), 32, 1, 6.2, 12), (None, 0, 1, None, None)]
+    )
+
+
+def test_pass_through_wallets(result):
+    def sends(wallet: int, seconds: int, **changes) -> dict:
+        return payment(at=later(seconds=seconds), id_expediteur=wallet, id_beneficiaire=9) | changes
+
+    rows = [
+        payment(),
+        payment(montant_fcfa=1_001),
+        sends(2, 3_600, montant_fcfa=800, type_transaction=WITHDRAWAL),
+        payment(id_beneficiaire=3),
+        sends(3, 0),
+        sends(3, 3_601),
+        sends(3, 5, id_beneficiaire=None),
+    ]
+    columns = "id_portefeuille nb_recus nb_transmis volume_transmis_fcfa delai_min_s"
+    assert result("pass_through_wallets", columns, *rows) == bag([(2, 2, 1, 1_000, 3_600)])
+
+
+def test_zone_label_repair(result):
+    labels = [("Balo", "Balo"), (" BALE ", "Inconnu"), ("Balaxy", ""), ("Balaxyz", "Bala")]
+    rows = [payment(zone_expediteur=origin, zone_beneficiaire=goal) for origin, goal in labels]
+    lookup = [("Bale", None), ("Bala", "Nord")]
+    columns = "libelle nb_occurrences nom_zone distance"
+    assert result("zone_label_repair", columns, *rows, zones_regions=lookup) == bag(
+        [
+            ("Balo", 2, "Bala", 1),
+            (" BALE ", 1, "Bale", 0),
+            ("Balaxy", 1, "Bala", 2),
+            ("Balaxyz", 1, None, None),
+        ]
+    )
+
+
+def test_batch_quality_gate(result):
+    batches = {START: [5] * 49 + [None], later(days=1): [5] * 97 + [0, -5]}
+    rows = [payment(recu_le=at, montant_fcfa=amount) for at in batches for amount in batches[at]]
+    columns = "nb_montant_absent nb_montant_zero nb_montant_negatif taux_anomalies_pct publie"
+    assert result("batch_quality_gate", columns, *rows) == bag(
+        [(1, 0, 0, 2, True), (0, 1, 1, 2.02, False)]
+    )
