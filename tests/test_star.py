@@ -84,6 +84,17 @@ def test_dimensions_have_one_distinct_positive_key_per_spelling(spark, awkward_d
     assert min(*operators, *zones) > 0
 
 
+def test_a_star_that_loses_a_fact_is_not_published(spark, tmp_path, monkeypatch):
+    facts_for = Star.facts_for
+    monkeypatch.setattr(Star, "facts_for", lambda star, rows: facts_for(star, rows).limit(2))
+    unlabelled = payment(operateur=None, date_heure=None, zone_expediteur=None)
+    rows = raw_table(spark, payment(), payment(zone_beneficiaire="Estville"), unlabelled)
+    tables = TableSet(spark, str(tmp_path))
+    with pytest.raises(DataError, match="3 clean rows gave 2 facts"):
+        build.build_star(rows, table(spark, REGIONS, []), tables)
+    assert not tables.current().names()
+
+
 def test_a_lookup_that_names_a_zone_twice_is_refused(spark, tmp_path):
     twice = table(spark, REGIONS, [("Nordville", "Nord"), ("Nordville", "Sud")])
     with pytest.raises(DataError, match="Nordville"):
