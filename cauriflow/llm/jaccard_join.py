@@ -22,6 +22,7 @@ from cauriflow.llm.ragged import Ragged, bounded_ranges
 from cauriflow.llm.rows import attach, keeping_columns, text_digest, text_or_empty
 from cauriflow.llm.workers import map_groups, map_rows
 from cauriflow.operators.joins import Measured, lookup_join
+from cauriflow.operators.skew import HotKeys
 from cauriflow.sources.scratch import Scratch
 
 _TILE = ["path", "low", "high"]
@@ -151,7 +152,9 @@ def _verify(
     yield report.rows()
 
 
-def _links(docs: DataFrame, nodes: Measured, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _links(
+    docs: DataFrame, nodes: Measured, hot: HotKeys, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     leaves = leaf_members(nodes.where(F.col("shingles") > 0), similarity, scratch)
     screen = partial(_screen, min_shared=similarity.min_shared_tokens)
     candidates = scratch.store(map_groups(_tiles(leaves, nodes.rows), _TILE, screen, _CANDIDATES))
@@ -159,14 +162,14 @@ def _links(docs: DataFrame, nodes: Measured, similarity: Similarity, scratch: Sc
     wanted = nodes.rows.join(candidates.select("key").distinct(), "key", "left_semi")
     suspects = scratch.keep(wanted.select("key", "copies", "first_id"))
     keyed = docs.select(text_digest().alias("key"), "text")
-    texts = lookup_join(keyed, suspects, "key", "inner").distinct()
+    texts = lookup_join(keyed, suspects, "key", "inner", hot).distinct()
     verify = partial(_verify, similarity=similarity)
     return map_groups(candidates.join(texts, "key"), _TILE, verify, LINK_SCHEMA)
 
 
 def _membership(found: Column) -> dict[str, Column]:
     own_id = F.col("doc_id").cast("long")
-    leads = (found["class_key"] == text_digest()) & own_id.eqNullSafe(found["class_id"])
+    leads = found["is_leading_text"] & own_id.eqNullSafe(found["class_id"])
     return {
         "class_id": F.coalesce(found["class_id"], own_id),
         "n_links": F.coalesce(found["n_links"], F.lit(0)),
@@ -190,8 +193,12 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     result = Scratch(docs.sparkSession, "near-duplicates")
     with Scratch(docs.sparkSession, "chosen-paths") as scratch:
         nodes = scratch.keep(_distinct_texts(docs, similarity))
-        classes = link_classes(nodes.rows, _links(docs, nodes, similarity, scratch), result)
-    return attach(docs, text_digest(), classes, _membership)
+        hot = HotKeys(nodes.rows, "key", weight="copies")
+        classes = link_classes(nodes.rows, _links(docs, nodes, hot, similarity, scratch), result)
+        # Comparing digests before the join spares it the texts, unless the caller selects them.
+        is_leading_text = (F.col("class_key") == F.col("key")).alias("is_leading_text")
+        findings = classes.select("key", "class_id", "n_links", is_leading_text)
+        return attach(docs, text_digest(), findings, _membership, hot)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

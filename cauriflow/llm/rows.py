@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cauriflow.functions.columns import ColumnOrName, unused_name
 from cauriflow.operators.joins import Measured, lookup_join
+from cauriflow.operators.skew import HotKeys
 
 
 def text_or_empty(text: ColumnOrName = "text") -> Column:
@@ -56,14 +57,16 @@ def attach(
     key: Column,
     findings: Measured,
     outputs: Callable[[Column], dict[str, Column]],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add columns to the rows from `findings`, which has at most one row for each `key`.
 
     `outputs` gets the row's finding as a struct, null if there is none, and returns the new
     columns. These replace columns of the same name; all other columns pass through untouched.
+    A caller that has counted the keys passes them as `hot`, which saves a scan of the rows.
     """
     key_name, found_name = unused_name("key", rows), unused_name("found", rows)
     fields = [name for name in findings.rows.columns if name != "key"]
     lookup = findings.select(F.col("key").alias(key_name), F.struct(*fields).alias(found_name))
-    joined = lookup_join(rows.withColumn(key_name, key), lookup, key_name)
+    joined = lookup_join(rows.withColumn(key_name, key), lookup, key_name, hot=hot)
     return joined.withColumns(outputs(F.col(found_name))).drop(key_name, found_name)

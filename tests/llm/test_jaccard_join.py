@@ -1,5 +1,7 @@
 """The chosen-path join against the Jaccard similarity of all pairs."""
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -83,6 +85,20 @@ def test_large_groups_are_split_and_each_link_counts_once(spark, monkeypatch, bu
     assert results(classes, "doc_id", "class_id", "n_links") == brute_force(rows)
 
 
+def test_classes_too_many_to_broadcast_reach_their_rows_without_a_shuffle_of_texts(
+    spark, monkeypatch, capsys, tmp_path
+):
+    treat_tables_as_large(monkeypatch)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    documents(session, [(n, prose(n // 2, 30)) for n in range(5)]).write.parquet(f"{tmp_path}/docs")
+    classes = jaccard_classes(session.read.parquet(f"{tmp_path}/docs")).select("doc_id", "kept")
+    classes.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\btext#", columns) for columns in shuffled)
+    assert sorted(tuples(classes)) == [(n, n % 2 == 0) for n in range(5)]
+
+
 def test_pairs_exactly_at_the_threshold_reach_the_target_recall(spark):
     pairs = [(prose(n, 54), first_words(prose(n, 54), 44)) for n in range(1_500)]
     rows = list(enumerate(text for pair in pairs for text in pair))
