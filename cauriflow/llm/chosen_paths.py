@@ -132,10 +132,10 @@ def _split(
         members = scratch.store(sized.withColumn("sketch", F.when(is_large, F.col("sketch"))))
         large = members.where(is_large)
         alike = scratch.keep(_alike_buckets(large, similarity), pairs=large_pairs)
+        if shared.metrics["pairs"] - alike.metrics["pairs"] <= affordable_pairs:
+            return [*leaves, members]
         settled = lookup_join(large, alike, "path", "left_semi")
         leaves.append(members.where(~is_large).unionByName(settled))
-        if shared.metrics["pairs"] - alike.metrics["pairs"] <= affordable_pairs:
-            return leaves
         # Below the roots, buckets are small enough for the sketch's one byte of each token.
         unsettled = lookup_join(large, alike, "path", "left_anti")
         frontier = _children(unsettled, lambda at: F.substring("sketch", at + 1, 1), similarity)

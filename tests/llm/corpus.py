@@ -37,6 +37,21 @@ def edited(text: str, *places: int, mark: str = "x") -> str:
     return " ".join(f"{mark}{at}" if at in places else word for at, word in enumerate(text.split()))
 
 
+def crowded_documents() -> list[Document]:
+    """400 near copies from id 0, and from id 1000 a looser group of 400 lists of the same items.
+
+    Only the first ten lists are near copies. Every item is in most of the other lists as well, so
+    any bucket in which two of the ten meet is large, and its members are not alike.
+    """
+
+    def listing(seed: int, items: int) -> str:
+        chosen = random.Random(seed).sample(range(100), items)
+        return " ".join(f"item{number} is on the list" for number in chosen)
+
+    close = [(n, f"{prose(1, 60)} x{n}") for n in range(400)]
+    return close + [(n, listing(n, 100 if n < 1010 else 72)) for n in range(1000, 1400)]
+
+
 def odd_documents() -> list[Document]:
     """Null and repeated ids and rows, and null, empty, wordless, foreign and very long texts."""
     return [

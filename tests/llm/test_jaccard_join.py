@@ -15,6 +15,7 @@ from cauriflow.llm.queries import near_duplicate_classes
 from cauriflow.llm.tables import read_documents
 from tests.llm.corpus import (
     as_bytes,
+    crowded_documents,
     documents,
     edited,
     in_order,
@@ -85,6 +86,13 @@ def test_large_groups_are_split_and_each_link_counts_once(spark, monkeypatch, bu
     assert results(classes, "doc_id", "class_id", "n_links") == brute_force(rows)
 
 
+def test_links_that_lie_only_in_large_buckets_are_found_beside_a_hot_group(spark):
+    rows = crowded_documents()
+    found = results(jaccard_classes(documents(spark, rows)), "doc_id", "class_id", "n_links")
+    assert sum(n_links for doc_id, _, n_links in found if doc_id >= 1000) == 10 * 9
+    assert found == brute_force(rows)
+
+
 def test_classes_too_many_to_broadcast_reach_their_rows_without_a_shuffle_of_texts(
     spark, monkeypatch, capsys, tmp_path
 ):
