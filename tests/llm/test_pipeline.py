@@ -5,6 +5,8 @@ import pytest
 import corpus_pipeline
 from cauriflow.llm.tables import read_documents
 from tests.llm.corpus import (
+    crowded_documents,
+    documents,
     edited,
     in_order,
     odd_documents,
@@ -55,6 +57,13 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, scratch,
     assert corpus_pipeline.encode_tokens(spark, docs, folder).count() == len(expected)
 
 
+def test_near_copies_in_a_loose_group_are_removed_beside_a_hot_group(spark, folder):
+    docs = documents(spark, crowded_documents())
+    kept = results(corpus_pipeline.remove_near_duplicates(spark, docs, folder), "doc_id")
+    assert len(kept) == 392
+    assert kept == in_order((n,) for n in (0, 1000, *range(1010, 1400)))
+
+
 def test_a_run_encodes_what_the_filters_kept(spark, folder, library_tokenizer):
     expected = (
         (doc_id, library_tokenizer.encode(text or "", add_special_tokens=False).ids)
