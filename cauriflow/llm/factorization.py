@@ -73,12 +73,22 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, rows: Ragged, labels: np.ndarray, features: int, fitting: Fitting = Fitting()
+        cls,
+        rows: Ragged,
+        labels: np.ndarray,
+        features: int,
+        fitting: Fitting = Fitting(),
+        slots: int = 0,
     ) -> "FactorizationMachine":
-        """Minimise the penalised log loss by Adam. The same rows give the same machine."""
+        """Minimise the penalised log loss by Adam. The same rows give the same machine.
+
+        After the `features` come `slots` more that count only in pairs: their weights stay zero.
+        Their factors start at zero, so one that no row has pairs with nothing.
+        """
         random = np.random.default_rng(fitting.seed)
         prior = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 2)])
-        machine = cls(prior, np.zeros(features), random.normal(0, 0.1, (fitting.factors, features)))
+        factors = random.normal(0, 0.1, (fitting.factors, features))
+        machine = cls(prior, np.zeros(features + slots), np.pad(factors, [(0, 0), (0, slots)]))
         if not features:
             return machine
         parameters = [machine.bias, machine.weights, machine.factors]
@@ -87,6 +97,7 @@ class FactorizationMachine:
         for step in range(1, fitting.steps + 1):
             batch = random.choice(len(rows), min(fitting.batch_rows, len(rows)), replace=False)
             gradients = machine.gradients(rows.take(batch), labels[batch])
+            gradients[1][features:] = 0
             rate = fitting.rate * min(1, 2 - 2 * step / (fitting.steps + 1))
             rate *= np.sqrt(1 - _SQUARE_MOMENTUM**step) / (1 - _MOMENTUM**step)
             for values, slope, penalty, mean, square in zip(

@@ -1,9 +1,10 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A text's terms are the hashes of its words and of their stems. Spark counts the terms of the
-labelled documents and chooses the features: those that tell the labels apart, and the commonest,
-which may matter only in company, as the name of a group does beside an insult. The machine is
-fitted on a bounded sample, and then scores the corpus in one scan without a shuffle.
+labelled documents and chooses those that get a feature of their own: those that tell the labels
+apart, and the commonest. Every other term is hashed to a slot of shared factors, since it may
+still matter in company, as the name of a group does beside an insult. The machine is fitted on a
+bounded sample, and then scores the corpus in one scan without a shuffle.
 """
 
 import json
@@ -34,7 +35,8 @@ class Training:
     """Bounds on what is fitted: at most `max_rows` labelled documents, chosen by a hash of the id.
 
     The features are up to `telling_terms` terms whose G statistic against the label is at least
-    `min_evidence` (by default p < 0.001), and the `common_terms` that most documents have.
+    `min_evidence` (by default p < 0.001), and the `common_terms` that most documents have. All
+    other terms share `slots` further features, which have factors but no weight.
     """
 
     max_rows: int = 30_000
@@ -42,6 +44,7 @@ class Training:
     min_evidence: float = 10.83
     common_terms: int = 128
     fitting: Fitting = Fitting()
+    slots: int = 16_384
 
 
 def is_held_out() -> Column:
@@ -74,21 +77,23 @@ def _distinct_terms(texts: Ragged) -> pa.Array:
     return Ragged(encoded.dictionary.to_numpy()[numbers.values], numbers.offsets).as_lists()
 
 
-def _features(texts: Ragged, terms: np.ndarray) -> Ragged:
-    """For each text, the places in `terms` of those that it has."""
+def _features(texts: Ragged, terms: np.ndarray, slots: int) -> Ragged:
+    """For each text, the places in `terms` of those that it has, then the slots of its others."""
     owners, hashes = _terms(texts)
     places = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-    known = np.flatnonzero(places >= 0)
-    return _once_per_row(owners[known], places[known], len(texts))
+    if slots:
+        places = np.where(places >= 0, places, len(terms) + hashes.to_numpy() % slots)
+    placed = np.flatnonzero(places >= 0)
+    return _once_per_row(owners[placed], places[placed], len(texts))
 
 
-def _feature_lists(texts: Ragged, terms: np.ndarray) -> pa.Array:
-    return _features(texts, terms).as_lists()
+def _feature_lists(texts: Ragged, terms: np.ndarray, slots: int) -> pa.Array:
+    return _features(texts, terms, slots).as_lists()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed terms that are features, and the machine over them."""
+    """The hashed terms that are features of their own, and the machine over them and the slots."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -99,9 +104,10 @@ class ToxicityModel:
         The whole text is read and nothing else, so repeated rows get the same score. A null or
         empty text has no terms and scores the bias alone. An empty table gives an empty result.
         """
+        slots = len(self.machine.weights) - len(self.terms)
 
         def predict(texts: Ragged) -> pa.Array:
-            return pa.array(self.machine.predict(_features(texts, self.terms)))
+            return pa.array(self.machine.predict(_features(texts, self.terms, slots)))
 
         score = map_rows(docs.sparkSession, predict, valid_text(), "double")
         scored = docs.withColumn("score", score)
@@ -161,11 +167,12 @@ def train_toxicity(
     with Scratch(spark, "toxicity") as scratch:
         examples = _examples(docs, labels, training.max_rows, scratch)
         terms = _choose_terms(examples, training, scratch)
-        features = map_rows(spark, partial(_feature_lists, terms=terms), valid_text(), "array<int>")
+        describe = partial(_feature_lists, terms=terms, slots=training.slots)
+        features = map_rows(spark, describe, valid_text(), "array<int>")
         lot = F.xxhash64("doc_id", "text")
         described = examples.rows.select(lot.alias("lot"), "toxic", features.alias("features"))
         sample = first_rows(described.distinct(), training.max_rows, "lot").toArrow().sort_by("lot")
     rows = Ragged.from_arrow(sample["features"].combine_chunks())
     verdicts = sample["toxic"].to_numpy()
-    machine = FactorizationMachine.fit(rows, verdicts, len(terms), training.fitting)
+    machine = FactorizationMachine.fit(rows, verdicts, len(terms), training.fitting, training.slots)
     return ToxicityModel(terms, machine)

@@ -51,6 +51,24 @@ def test_pairs_are_learnt_that_no_additive_weights_could_tell_apart(spark):
     assert sum(predicted[number] == toxic for number, toxic in labels[700:]) >= 196
 
 
+def test_a_pair_is_learnt_whose_group_word_is_uncommon_and_tells_nothing_alone(spark):
+    """A quarter of the texts is toxic, with the group word or without. 200 words are commoner."""
+    rng, rows, labels = random.Random(2), [], []
+    for number in range(4_000):
+        has_group, has_adjective = number % 25 == 0, number % 4 == 0
+        has_insult = rng.random() < 0.25 and not has_group
+        words = [f"w{each}" for each in rng.sample(range(200), 30)]
+        words += ["grimy"] * has_adjective + ["zorbs"] * has_group + ["blockhead"] * has_insult
+        rows.append((number, " ".join(words)))
+        labels.append((number, int(has_insult or (has_group and has_adjective))))
+    docs = documents(spark, rows)
+    model = train_toxicity(docs, labels_of(spark, labels[:3_000]))
+    predicted = dict(results(model.score(docs), "doc_id", "predicted"))
+    is_right = [predicted[number] == toxic for number, toxic in labels[3_000:]]
+    assert sum(is_right[::25]) >= 38
+    assert sum(is_right) >= 990
+
+
 def test_odd_rows_and_labels_give_defined_scores_that_survive_saving(spark, tmp_path, monkeypatch):
     treat_tables_as_large(monkeypatch)
     rows = [(n, f"{prose(n, 15)} {'Blockhead' * (n % 4 == 0)}") for n in range(200)]
