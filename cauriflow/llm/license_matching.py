@@ -43,6 +43,12 @@ class Catalogue:
         if not (self.cues and wordings and all(map(self.has_cue, wordings))):
             raise SettingError("a catalogue needs templates, and a cue in each of them")
 
+    @cached_property
+    def reach(self) -> int:
+        """The most words that a confirmed wording and a negation before it can take."""
+        longest = max(len(plain_words(template.wording)) for template in self.templates)
+        return math.ceil(longest * (1 + self.max_changed)) + _NEGATION_REACH
+
     @cached_property
     def _any_cue(self) -> re.Pattern:
         return re.compile("|".join(re.escape(" ".join(plain_words(cue))) for cue in self.cues))
@@ -77,7 +83,7 @@ class Notice(NamedTuple):
 
 def plain_words(text: str) -> list[str]:
     """Words without case, punctuation, comment marks, numbering of clauses or British spelling."""
-    unnumbered = re.sub(r"(?m)(?:^\W*|(?<=[.:])\s+)\d[.)](?=\s)", " ", text)
+    unnumbered = re.sub(r"(?m)(?:^[^\w\n]*|(?<=[.:])\s+)\d[.)](?=\s)", " ", text)
     words = _WORD.findall(unnumbered.lower().replace("licenc", "licens"))
     return [word.removesuffix(".0") for word in words]
 

@@ -5,6 +5,7 @@ have it, is then matched once by `license_matching`, and its notices are joined
 """
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
 
 import pyarrow as pa
@@ -12,20 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cauriflow.llm.license_matching import Catalogue, LicenseMatcher
-from cauriflow.llm.ragged import Ragged
+from cauriflow.llm.license_matching import Catalogue, LicenseMatcher, plain_words
+from cauriflow.llm.ragged import Ragged, offsets_of
 from cauriflow.llm.rows import attach, digest, let, text_digest, valid_text
 from cauriflow.llm.spans import merged_spans, or_empty, span
 from cauriflow.llm.workers import map_rows
 from cauriflow.operators.joins import lookup_join
 from cauriflow.sources.scratch import Scratch
 
-CONTEXT_LINES = 3
-WRAPPED_LINE_LENGTH = 120
+# Each match holds at least one of the matcher's words, so a block is never too short.
+_LETTERED = r"\p{L}\S*"
 
 _NOTICES = pa.list_(
     pa.struct(
         {
+            "lines_before": pa.int32(),
             "license": pa.string(),
             "start": pa.int32(),
             "end": pa.int32(),
@@ -41,35 +43,57 @@ def _worker_matcher(catalogue: Catalogue) -> LicenseMatcher:
     return LicenseMatcher(catalogue)
 
 
-def _candidate_blocks(docs: DataFrame, cues: tuple[str, ...]) -> DataFrame:
+def _cue_pattern(cue: str) -> str:
+    """A cue's words whatever parts them, or its first words at the end of a line."""
+    first, *further = map(re.escape, cue.split(" "))
+    return first + "".join(rf"(?:\W+{word}|\W*$)" for word in further)
+
+
+def _candidate_blocks(docs: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Each `block` with its text's `key` and its first `line`, from 1.
 
-    A line with a cue takes along the nearby lines that are short enough to have been wrapped.
+    A line with a cue takes along whole lines, however long or many, as far as a notice can reach.
     """
-    any_cue = "(?i)" + "|".join(map(re.escape, cues))
+    any_cue = "(?i)" + "|".join(map(_cue_pattern, catalogue.cues))
 
-    def blocks(lines: Column) -> Column:
-        def reach(index: Column, direction: int) -> Column:
-            taken = F.lit(0)
-            for distance in range(CONTEXT_LINES, 0, -1):
-                neighbour = F.get(lines, index + direction * distance)
-                taken = F.when(F.length(neighbour) <= WRAPPED_LINE_LENGTH, taken + 1).otherwise(0)
-            return taken
+    def words_of(line: Column, index: Column) -> Column:
+        has_cue = line.rlike(any_cue)
+        count = F.greatest(F.regexp_count(line, F.lit(_LETTERED)), has_cue.cast("int"))
+        word = F.struct(index.alias("line"), has_cue.alias("has_cue"))
+        return F.array_repeat(word, F.least(count, F.lit(catalogue.reach)))
+
+    def runs(words: Column) -> Column:
+        def around(word: Column, index: Column) -> Column:
+            first = F.get(words, F.greatest(index - catalogue.reach, F.lit(0)))
+            last = F.get(words, F.least(index + catalogue.reach, F.size(words) - 1))
+            return F.when(word["has_cue"], span(first["line"], last["line"] + 1))
 
-        def around(line: Column, index: Column) -> Column:
-            with_context = span(index - reach(index, -1), index + 1 + reach(index, 1))
-            return F.when(line.rlike(any_cue), with_context)
+        return let(F.array_compact(F.transform(words, around)), merged_spans)
 
+    def blocks(lines: Column) -> Column:
         def cut(run: Column) -> Column:
             block = F.array_join(F.slice(lines, run["start"] + 1, run["end"] - run["start"]), "\n")
             return F.struct((run["start"] + 1).alias("line"), block.alias("block"))
 
-        return F.transform(let(F.array_compact(F.transform(lines, around)), merged_spans), cut)
+        return F.transform(let(F.flatten(F.transform(lines, words_of)), runs), cut)
 
     suspects = docs.where(F.col("text").rlike(any_cue)).select(text_digest().alias("key"), "text")
     return suspects.select("key", F.inline(let(F.split(valid_text(), "\n"), blocks)))
 
 
+def _located_notices(block: str, matcher: LicenseMatcher) -> list[tuple]:
+    """Each notice after the number of lines before it, with words counted from its own line."""
+    notices = matcher.notices(block)
+    ended_lines = block.split("\n")[:-1] if notices else []
+    firsts = offsets_of([len(plain_words(f"{line}\n")) for line in ended_lines]).tolist()
+    located = []
+    for notice in notices:
+        line = bisect_right(firsts, notice.start) - 1
+        start, end = notice.start - firsts[line], notice.end - firsts[line]
+        located.append((line, *notice._replace(start=start, end=end)))
+    return located
+
+
 def _report(found: Column) -> dict[str, Column]:
     notices = or_empty(found["notices"])
     return {"notices": notices, "licenses": F.sort_array(F.array_distinct(notices["license"]))}
@@ -78,8 +102,9 @@ def _report(found: Column) -> dict[str, Column]:
 def scan_licenses(docs: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFrame:
     """Add or replace `licenses`, sorted and distinct, and the `notices` that grant them, in order.
 
-    A notice has the first `line` of its block, its `start` and `end` among the block's words, its
-    `license`, the template's `saving` in bytes, and its `differences` from the template's wording.
+    A notice has the `line` on which it begins, its `start` and `end` in words from the start of
+    that line, its `license`, the template's `saving` in bytes, and its `differences` from the
+    template's wording.
 
     The whole text is read and nothing else, so repeated rows get the same result. A null or empty
     text has no notices. Of templates that tie, the first in the catalogue is taken. An empty table
@@ -88,12 +113,13 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFr
 
     def match(blocks: Ragged) -> pa.Array:
         texts = map(bytes.decode, blocks.as_binary().to_pylist())
-        return pa.array(list(map(_worker_matcher(catalogue).notices, texts)), _NOTICES)
+        matcher = _worker_matcher(catalogue)
+        return pa.array([_located_notices(text, matcher) for text in texts], _NOTICES)
 
     spark = docs.sparkSession
     result = Scratch(spark, "licenses")
     with Scratch(spark, "license-blocks") as scratch:
-        blocks = scratch.store(_candidate_blocks(docs, catalogue.cues))
+        blocks = scratch.store(_candidate_blocks(docs, catalogue))
         notices = map_rows(spark, match, F.col("block"), from_arrow_type(_NOTICES).simpleString())
         block_key = digest("block").alias("block_key")
         matched = blocks.select("block").distinct().select(block_key, notices.alias("notices"))
@@ -101,7 +127,8 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFr
 
         places = blocks.select("key", "line", block_key)
         each = lookup_join(places, granting, "block_key", "inner").select("*", F.inline("notices"))
-        notice = F.struct("line", "start", "end", "license", "saving", "differences")
+        line = (F.col("line") + F.col("lines_before")).alias("line")
+        notice = F.struct(line, "start", "end", "license", "saving", "differences")
         in_order = F.sort_array(F.collect_set(notice))
         findings = result.keep(each.groupBy("key").agg(in_order.alias("notices")))
     return attach(docs, text_digest(), findings, _report)

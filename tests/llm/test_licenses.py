@@ -5,7 +5,7 @@ import textwrap
 import pytest
 
 from cauriflow.errors import SettingError
-from cauriflow.llm.license_matching import Catalogue, LicenseMatcher, align
+from cauriflow.llm.license_matching import Catalogue, LicenseMatcher, align, plain_words
 from cauriflow.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, Template
 from cauriflow.llm.licenses import scan_licenses
 from cauriflow.llm.queries import license_notices
@@ -70,6 +70,24 @@ def test_every_template_is_found_wrapped_in_a_comment_and_inside_a_long_line(spa
     assert results(scanned, "doc_id", "licenses") == in_order(expected)
 
 
+def test_a_notice_is_read_across_lines_of_any_length_and_number(spark):
+    before, after = prose(1, 300), prose(2, 300)
+    cases = [
+        (f"{before} released under the MIT\nLicense.", [("MIT", 1, 301, 305)]),
+        (f"{before}\n{before}\nAll rights\nreserved. {after}", [(ALL_RIGHTS_RESERVED, 3, 0, 3)]),
+        (f"{before} under CC\nBY 4.0 {after}", [("CC-BY-4.0", 1, 300, 304)]),
+        ("under the MIT" + "\n" * 500 + "License", [("MIT", 1, 0, 4)]),
+        (MIT_TEXT.replace(" ", "\n"), [("MIT", 1, 0, len(plain_words(MIT_TEXT)))]),
+        (f"{before} not\nreleased under the MIT License.", []),
+    ]
+    scanned = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    found = [
+        [(each["license"], each["line"], each["start"], each["end"]) for each in notices]
+        for _, notices in results(scanned, "doc_id", "notices")
+    ]
+    assert found == [expected for _, expected in cases]
+
+
 def test_odd_rows_and_a_notice_that_most_documents_share(spark, monkeypatch):
     treat_tables_as_large(monkeypatch)
     notice = "Released under the MIT License."
