@@ -1,11 +1,11 @@
 """The clean stage stored by daily batch: loads that can be repeated, and monthly compaction."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cauriflow.errors import DataError
 from cauriflow.functions.times import day_of, month_label, start_of
-from cauriflow.operators.joins import lookup_join
+from cauriflow.operators.joins import lookup_join, size_in_memory
 from cauriflow.plans.cleaning import clean
 from cauriflow.sources.parquet import read_like, read_raw_stage, write_partitions
 from cauriflow.sources.scratch import Scratch
@@ -13,6 +13,10 @@ from cauriflow.sources.table_set import TableSet
 
 CLEAN_BY_MONTH = "transactions_propres"
 ROWS_PER_FILE = 2_000_000
+# Uncompressed, as the task that writes a file holds its rows.
+BYTES_PER_FILE = 256 * 1024**2
+# However wide its rows are, their size does not cut a month into files smaller than this.
+MIN_ROWS_PER_FILE = 100_000
 RETRIED_BATCHES = 7
 
 
@@ -36,29 +40,45 @@ def latest_batches(rows: DataFrame, count: int) -> DataFrame:
     return rows.where(F.col("recu_le") >= start_of(since))
 
 
+def _files_per_month(rows: DataFrame, rows_per_file: int, bytes_per_file: int) -> DataFrame:
+    """Each month's `_rows` and `_files`. All files are numbered, a month's from its `_first`."""
+    count = F.count("*")
+    for_size = F.least(
+        F.ceil(size_in_memory(rows) / bytes_per_file), F.floor(count / MIN_ROWS_PER_FILE)
+    )
+    files = F.greatest(F.ceil(count / rows_per_file), for_size)
+    months = rows.groupBy("_month").agg(count.alias("_rows"), files.alias("_files"))
+    so_far = F.sum("_files").over(Window.orderBy("_month"))
+    return months.withColumn("_first", so_far - F.col("_files"))
+
+
 def compact_by_month(
-    stage: DataFrame, target: TableSet, rows_per_file: int = ROWS_PER_FILE
+    stage: DataFrame,
+    target: TableSet,
+    rows_per_file: int = ROWS_PER_FILE,
+    bytes_per_file: int = BYTES_PER_FILE,
 ) -> None:
     """Rewrite a stage, as read from its Parquet files, into large files per payment month.
 
-    Each month gets as many files as its row count needs, so a large month is written by many
-    tasks. Rows are dealt out by their place in the old files, which is repeatable and also
-    separates identical rows. The new layout is published only if it holds every row.
+    Each month gets as many files as its rows and bytes need, and each file a task of its own, so a
+    larger stage takes more tasks and not larger ones. Rows are dealt out by their place in the old
+    files, which is repeatable and also separates identical rows. The new layout is published only
+    if it holds every row.
     """
     month = F.coalesce(month_label("date_heure"), F.lit("none"))
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     rows = stage.withColumns({"_month": month, "_place": place})
     with Scratch(stage.sparkSession, "compaction") as scratch, target.update() as update:
-        counts = rows.groupBy("_month").agg(F.count("*").alias("_rows"))
         plan = scratch.keep(
-            counts.withColumn("_files", F.ceil(F.col("_rows") / rows_per_file)),
+            _files_per_month(rows.drop("_place"), rows_per_file, bytes_per_file),
             rows=F.sum("_rows"),
             files=F.sum("_files"),
         )
+        file_number = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
         dealt = (
             lookup_join(rows, plan, "_month", "inner")
-            .repartition(2 * (plan.metrics["files"] or 1), "_month", F.pmod("_place", "_files"))
-            .drop("_month", "_place", "_rows", "_files")
+            .repartitionById(plan.metrics["files"] or 1, file_number)
+            .drop("_month", "_place", "_rows", "_files", "_first")
         )
         update.replace(CLEAN_BY_MONTH, dealt, month, rebalance=False)
         before, after = plan.metrics["rows"] or 0, update.read(CLEAN_BY_MONTH).count()

@@ -1,5 +1,6 @@
 """Tables that are kept between runs: batches, current versions and the monthly summary."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -38,6 +39,28 @@ def test_compaction_keeps_every_row_and_spreads_a_month_of_copies(spark, awkward
     assert len(months.current().read(batches.CLEAN_BY_MONTH, ["2024-03"]).inputFiles()) == 1
 
 
+def test_compaction_gives_every_file_a_task_of_its_own(spark, tmp_path):
+    rows = [payment(at=datetime(2024, month, 10)) for month in range(1, 13)] * 200
+    stage = write_table(clean(raw_table(spark, *rows)), str(tmp_path / "stage")).rows
+    months = TableSet(spark, str(tmp_path / "months"))
+    batches.compact_by_month(stage, months, rows_per_file=100)
+    files = months.read(batches.CLEAN_BY_MONTH).inputFiles()
+    tasks = {re.search(r"/part-(\d+)", name)[1] for name in files}
+    assert len(files) == len(tasks) == 24
+
+
+def test_compaction_gives_wide_rows_more_files_but_no_tiny_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MIN_ROWS_PER_FILE", 50)
+    widths = {JANUARY: 1, FEBRUARY: 1_000, MARCH: 10_000}
+    rows = [payment(at=at, motif="x" * width) for at, width in widths.items()] * 200
+    stage = write_table(clean(raw_table(spark, *rows)), str(tmp_path / "stage")).rows
+    months = TableSet(spark, str(tmp_path / "months"))
+    batches.compact_by_month(stage, months, bytes_per_file=100_000)
+    each = [months.current().read(batches.CLEAN_BY_MONTH, [f"{at:%Y-%m}"]) for at in widths]
+    assert [len(month.inputFiles()) for month in each] == [1, 3, 4]
+    assert bag(months.read(batches.CLEAN_BY_MONTH)) == bag(stage)
+
+
 def test_the_compaction_job_describes_each_month(spark, awkward_dir):
     expected = run_sql(
         """SELECT strftime(try_strptime(date_heure, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS annee_mois,
