@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cauriflow.functions.columns import non_empty
 from cauriflow.functions.measures import has_id
-from cauriflow.operators.joins import Measured, lookup_join
+from cauriflow.operators.joins import Measured, lookup_join, measure
 from cauriflow.operators.ranking import greatest_rows
+from cauriflow.operators.skew import NO_HOT_KEYS, HotKeys
 from cauriflow.plans.cleaning import clean
 from cauriflow.plans.metrics import record_metrics
 from cauriflow.plans.versions import set_aside_unidentified, with_id_in, without_id_in
@@ -36,7 +37,7 @@ def upsert_facts(
 
     An older row never replaces a newer one, and a status that a notice gave stays, so runs may come
     in any order or twice. New members and facts are published in one step. Only the months that
-    gain or lose a fact are rewritten. New zones get their region from `regions`, if that is given.
+    lose a fact are rewritten. New zones get their region from `regions`, if that is given.
     """
     with tables.update() as update:
         apply_deliveries(update, transactions, run, regions)
@@ -50,37 +51,68 @@ def apply_deliveries(
     regions = no_regions if regions is None else checked_regions(regions)
     versions = clean(transactions.where(has_id())).select("id_transaction", *_VERSION_ORDER)
     with Scratch(update.spark, "upsert-facts") as scratch:
-        newest = _newer_than_applied(update, versions, scratch)
-        extend_dimensions(update, labels_of(newest.rows), regions)
-        arriving = Star(update.read).facts_for(newest.rows)
+        newest = update.append(APPLIED_VERSIONS, _newer_than_applied(update, versions))
+        ids = measure(newest.select("id_transaction"))
+        extend_dimensions(update, labels_of(newest), regions)
+        arriving = Star(update.read).facts_for(newest)
         if update.has(APPLIED_NOTICES):
-            deciding = _latest(scratch, with_id_in(update.read(APPLIED_NOTICES), newest))
-            arriving = _settle(arriving, deciding)
-        _replace_facts(update, arriving, ids=newest)
-        update.append(APPLIED_VERSIONS, newest.rows)
+            deciding = _latest(scratch, with_id_in(update.read(APPLIED_NOTICES), ids, NO_HOT_KEYS))
+            arriving = _settle(arriving, deciding, NO_HOT_KEYS)
+        _replace_facts(update, arriving, ids, scratch)
         set_aside_unidentified(update, transactions, run)
 
 
-def _newer_than_applied(update: Update, versions: DataFrame, scratch: Scratch) -> Measured:
-    """Each id's newest arriving version, unless the star has had the same or a newer one."""
-    newest = scratch.keep(greatest_rows(versions, ["id_transaction"], _VERSION_ORDER))
+def _newer_than_applied(update: Update, versions: DataFrame) -> DataFrame:
+    """Each id's newest arriving version, unless the star has had the same or a newer one.
+
+    Arrival decides first. An applied version from before all the arriving ones therefore loses
+    unseen, and one from after them all wins by its id alone. Only the rest are compared in full.
+    """
     if not update.has(APPLIED_VERSIONS):
-        return newest
-    applied = with_id_in(update.read(APPLIED_VERSIONS), newest).withColumn("applied", F.lit(True))
-    rivals = newest.rows.unionByName(applied, allowMissingColumns=True)
+        return greatest_rows(versions, ["id_transaction"], _VERSION_ORDER)
+    applied = update.read(APPLIED_VERSIONS)
+    ids = measure(versions.select("id_transaction"))
+    if ids.fits_broadcast:
+        applied = with_id_in(applied, ids)
+
+    # Inside a struct, a null time compares as the lowest, as it does in `greatest_rows`.
+    arrival = F.struct("recu_le")
+    span = versions.agg(F.struct(F.min(arrival).alias("first"), F.max(arrival).alias("last")))
+    first, last = span.scalar()["first"], span.scalar()["last"]
+    close = applied.where(arrival.between(first, last)).withColumn("applied", F.lit(True))
+    rivals = versions.unionByName(close, allowMissingColumns=True)
     winners = greatest_rows(rivals, ["id_transaction"], [*_VERSION_ORDER, "applied"])
-    return scratch.keep(winners.where(F.col("applied").isNull()).drop("applied"))
+    unapplied = winners.where(F.col("applied").isNull()).drop("applied")
+    overtaken = applied.where(arrival > last).select("id_transaction")
+    return unapplied.join(overtaken.hint("merge"), "id_transaction", "left_anti")
+
+
+def _hot_ids(update: Update) -> HotKeys:
+    return HotKeys(update.read(FACTS), "id_transaction", mostly_unique=True)
 
 
-def _replace_facts(update: Update, arriving: DataFrame, ids: Measured) -> None:
-    def stored(slices: set[str] | None = None) -> DataFrame:
-        return update.read_or_empty(FACTS, TABLE_SCHEMAS[FACTS], slices)
+def _places_of(update: Update, ids: Measured, hot: HotKeys, scratch: Scratch) -> Measured:
+    """Those of the ids that have stored facts, with the date keys of these."""
+    places = update.read(FACTS).select(*_PLACE_COLUMNS)
+    return scratch.keep(with_id_in(places, ids, hot).distinct())
+
+
+def _remove_facts(update: Update, ids: Measured, scratch: Scratch) -> None:
+    """Rewrite the months that hold any of the ids, regrouping them only if the join shuffled."""
+    hot = _hot_ids(update)
+    matched = _places_of(update, ids, hot, scratch)
+    if matched.count:
+        affected = slices_of(matched.rows, fact_slice())
+        staying = without_id_in(update.read(FACTS, affected), matched, hot)
+        shuffled = not matched.fits_broadcast
+        update.replace_slices(FACTS, staying, fact_slice(), affected, rebalance=shuffled)
+
 
-    replaced = with_id_in(stored().select(*_PLACE_COLUMNS), ids)
-    affected = slices_of(replaced.union(arriving.select(*_PLACE_COLUMNS)), fact_slice())
-    staying = without_id_in(stored(affected), ids)
-    merged = staying.unionByName(arriving, allowMissingColumns=True)
-    update.replace_slices(FACTS, merged, fact_slice(), affected)
+def _replace_facts(update: Update, arriving: DataFrame, ids: Measured, scratch: Scratch) -> None:
+    if update.has(FACTS):
+        _remove_facts(update, ids, scratch)
+    layout = update.read_or_empty(FACTS, TABLE_SCHEMAS[FACTS], slices=())
+    update.append(FACTS, layout.unionByName(arriving, allowMissingColumns=True), fact_slice())
 
 
 def with_status_history(facts: DataFrame) -> DataFrame:
@@ -117,22 +149,23 @@ def apply_notices(update: Update, notices: DataFrame | None = None) -> None:
     with Scratch(update.spark, "merge-statuses") as scratch:
         deciding = _latest(scratch, usable, update.read_or_empty(WAITING_NOTICES, usable.schema))
         if update.has(APPLIED_NOTICES):
-            earlier = with_id_in(update.read(APPLIED_NOTICES), deciding)
+            earlier = with_id_in(update.read(APPLIED_NOTICES), deciding, NO_HOT_KEYS)
             deciding = _latest(scratch, deciding.rows, earlier)
-        places = update.read(FACTS).select(*_PLACE_COLUMNS)
-        matched = scratch.keep(with_id_in(places, deciding).distinct())
+        hot = _hot_ids(update)
+        matched = _places_of(update, deciding, hot, scratch)
         affected = slices_of(matched.rows, fact_slice())
-        settled = _settle(update.read(FACTS, affected), deciding)
-        update.replace_slices(FACTS, settled, fact_slice(), affected)
-        update.append(APPLIED_NOTICES, with_id_in(deciding.rows, matched))
-        update.replace(WAITING_NOTICES, without_id_in(deciding.rows, matched))
+        settled = _settle(update.read(FACTS, affected), deciding, hot)
+        shuffled = not deciding.fits_broadcast
+        update.replace_slices(FACTS, settled, fact_slice(), affected, rebalance=shuffled)
+        update.append(APPLIED_NOTICES, with_id_in(deciding.rows, matched, NO_HOT_KEYS))
+        update.replace(WAITING_NOTICES, without_id_in(deciding.rows, matched, NO_HOT_KEYS))
 
 
-def _settle(facts: DataFrame, deciding: Measured) -> DataFrame:
+def _settle(facts: DataFrame, deciding: Measured, hot: HotKeys) -> DataFrame:
     verdicts = deciding.renamed(id_transaction="id_transaction", statut="verdict")
     status = F.coalesce("verdict", "statut")
     return (
-        lookup_join(with_status_history(facts), verdicts, "id_transaction")
+        lookup_join(with_status_history(facts), verdicts, "id_transaction", hot=hot)
         .withColumns({"statut": status, "modifie": ~status.eqNullSafe(F.col("ancien_statut"))})
         .drop("verdict")
     )

@@ -63,6 +63,15 @@ def test_only_heavy_keys_are_hot(spark):
     assert not HotKeys(rows.where("key > 0"), "key").exist
 
 
+def test_a_key_is_not_hot_for_sharing_a_bucket_with_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr("cauriflow.operators.skew.KEY_BUCKETS", 16)
+    rows = spark.range(90_000).selectExpr("if(id < 15000, NULL, greatest(id, 45000)) AS key")
+    hot = HotKeys(rows, "key", mostly_unique=True)
+    assert bag(rows.where(hot.include("key")).distinct()) == bag([(None,), (45_000,)])
+    assert hot.salts == HotKeys(rows, "key").salts == 4
+    assert not HotKeys(rows.where("key > 45000"), "key", mostly_unique=True).exist
+
+
 def test_a_salted_join_spreads_even_identical_rows(spark):
     session = unmerged_session(spark)
     copies = session.range(160_000, numPartitions=16).select((F.col("id") * 0).alias("id"))

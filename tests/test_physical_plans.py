@@ -3,14 +3,17 @@
 import pytest
 
 from cauriflow.analytics.agents import top_agents_per_zone
+from cauriflow.operators.joins import lookup_join, measure
+from cauriflow.operators.skew import NO_HOT_KEYS
 from cauriflow.plans.arrivals import arrival_periods
 from cauriflow.plans.batches import latest_batches
 from cauriflow.plans.cleaning import clean
 from cauriflow.plans.reporting import report_figures
 from cauriflow.risk.sampling import audit_sample
 from cauriflow.risk.wallets import sender_velocity, wallet_statement
+from cauriflow.schemas import WALLETS
 from cauriflow.sources.csv_lines import scan_text, scanned_lines
-from cauriflow.sources.parquet import read_raw
+from cauriflow.sources.parquet import read_raw, read_table
 from cauriflow.star.model import Star
 from cauriflow.star.reports import operator_market_share, top_sender_zones
 from tests.rows import treat_tables_as_large
@@ -68,6 +71,18 @@ def test_dimensions_are_broadcast_only_while_small(spark, awkward_dir, plan, mon
     assert "Broadcast" not in steps and "_salt" in steps
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_a_large_register_in_small_files_is_not_broadcast(
+    spark, awkward_dir, plan, monkeypatch, salted
+):
+    treat_tables_as_large(monkeypatch)
+    register = measure(read_table(spark, awkward_dir, WALLETS))
+    networks = register.renamed(id_portefeuille="id_expediteur", operateur="reseau")
+    hot = None if salted else NO_HOT_KEYS
+    steps = plan(lookup_join(read_raw(spark, awkward_dir), networks, "id_expediteur", hot=hot))
+    assert "Broadcast" not in steps and ("_salt" in steps) == salted
+
+
 def test_the_bounds_of_a_run_reach_the_scan(spark, awkward_dir, plan):
     def pushed(rows) -> str:
         return plan(rows, "formatted").partition("PushedFilters")[2].splitlines()[0]

@@ -144,6 +144,33 @@ def test_an_upsert_replaces_facts_and_gives_unmatched_ones_no_label(spark, store
     assert stored.read(WITHOUT_ID).count() == 1
 
 
+def test_a_month_that_only_gains_facts_is_not_rewritten(spark, stored):
+    (november,) = stored.current().folders(FACTS)["2311"]
+    late = raw_table(spark, payment("T3", datetime(2023, 11, 1)))
+    maintenance.upsert_facts(stored, late, run="monday")
+    assert november in stored.current().folders(FACTS)["2311"]
+    assert bag(stored.current().read(FACTS, ["2311"]), "id_transaction") == bag([("T2",), ("T3",)])
+
+
+def test_applied_versions_count_from_before_during_and_after_a_run(spark, tmp_path, any_size):
+    tables = TableSet(spark, str(tmp_path))
+
+    def deliver(amount: int, **days: int | None) -> dict[str, int]:
+        rows = [
+            payment(name, montant_fcfa=amount, recu_le=day and datetime(2024, 2, day))
+            for name, day in days.items()
+        ]
+        maintenance.upsert_facts(tables, raw_table(spark, *rows), f"run-{amount}")
+        facts = tuples(tables.read(FACTS), "id_transaction", "montant_fcfa")
+        assert len(facts) == 6
+        return dict(facts)
+
+    deliver(2, A=1, B=3, C=4, D=5, E=9, F=None)
+    assert deliver(1, A=3, B=3, C=5, D=5, E=4) == dict(A=1, B=2, C=1, D=2, E=2, F=2)
+    assert deliver(3, A=None, F=None) == dict(A=1, B=2, C=1, D=2, E=2, F=3)
+    assert tables.read(maintenance.APPLIED_VERSIONS).count() == 9
+
+
 def test_notices_wait_for_their_fact_and_an_older_one_undoes_nothing(spark, stored):
     def apply(*notices: tuple) -> dict[str, str]:
         rows = [(*notice, datetime(2024, 1, notice[0]), datetime(2024, 2, 1)) for notice in notices]
