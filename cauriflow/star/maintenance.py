@@ -1,5 +1,6 @@
 """Keeping stored facts right: new versions, late status notices and copies from retried loads."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from cauriflow.functions.columns import non_empty
 from cauriflow.functions.measures import has_id
 from cauriflow.operators.joins import Measured, lookup_join, measure
 from cauriflow.operators.ranking import greatest_rows
+from cauriflow.operators.sieve import KeySieve
 from cauriflow.operators.skew import NO_HOT_KEYS, HotKeys
 from cauriflow.plans.cleaning import clean
 from cauriflow.plans.metrics import record_metrics
@@ -52,12 +54,12 @@ def apply_deliveries(
     versions = clean(transactions.where(has_id())).select("id_transaction", *_VERSION_ORDER)
     with Scratch(update.spark, "upsert-facts") as scratch:
         newest = update.append(APPLIED_VERSIONS, _newer_than_applied(update, versions))
-        ids = measure(newest.select("id_transaction"))
+        ids = KeySieve(measure(newest.select("id_transaction")), "id_transaction", scratch)
         extend_dimensions(update, labels_of(newest), regions)
         arriving = Star(update.read).facts_for(newest)
         if update.has(APPLIED_NOTICES):
-            deciding = _latest(scratch, with_id_in(update.read(APPLIED_NOTICES), ids, NO_HOT_KEYS))
-            arriving = _settle(arriving, deciding, NO_HOT_KEYS)
+            deciding = _latest(scratch, ids.candidates(update.read(APPLIED_NOTICES)))
+            arriving = _settle(with_status_history(arriving), deciding, NO_HOT_KEYS)
         _replace_facts(update, arriving, ids, scratch)
         set_aside_unidentified(update, transactions, run)
 
@@ -91,24 +93,43 @@ def _hot_ids(update: Update) -> HotKeys:
     return HotKeys(update.read(FACTS), "id_transaction", mostly_unique=True)
 
 
-def _places_of(update: Update, ids: Measured, hot: HotKeys, scratch: Scratch) -> Measured:
-    """Those of the ids that have stored facts, with the date keys of these."""
-    places = update.read(FACTS).select(*_PLACE_COLUMNS)
-    return scratch.keep(with_id_in(places, ids, hot).distinct())
+def _places_of(update: Update, ids: KeySieve, scratch: Scratch) -> Measured:
+    """Those of the distinct ids that have stored facts, with the date keys of these."""
+    places = scratch.keep(ids.candidates(update.read(FACTS).select(*_PLACE_COLUMNS)).distinct())
+    if ids.is_exact:
+        return places
+    return scratch.keep(lookup_join(ids.keys.rows, places, "id_transaction", "inner", NO_HOT_KEYS))
 
 
-def _remove_facts(update: Update, ids: Measured, scratch: Scratch) -> None:
-    """Rewrite the months that hold any of the ids, regrouping them only if the join shuffled."""
+def _rewrite_months(
+    update: Update,
+    months: set[str],
+    facts: DataFrame,
+    join: Callable[[DataFrame, Measured, HotKeys], DataFrame],
+    lookup: Measured,
+    ids: KeySieve,
+) -> None:
+    """Store the months' facts anew after a `join` that changes none but those with the `ids`.
+
+    If the lookup is too large to broadcast, only the facts that may match it are shuffled.
+    """
     hot = _hot_ids(update)
-    matched = _places_of(update, ids, hot, scratch)
+    if lookup.fits_broadcast:
+        joined = join(facts, lookup, hot)
+        update.replace_slices(FACTS, joined, fact_slice(), months, rebalance=False)
+    else:
+        update.replace_slices(FACTS, ids.others(facts), fact_slice(), months, rebalance=False)
+        update.append(FACTS, join(ids.candidates(facts), lookup, hot), fact_slice())
+
+
+def _remove_facts(update: Update, ids: KeySieve, scratch: Scratch) -> None:
+    matched = _places_of(update, ids, scratch)
     if matched.count:
         affected = slices_of(matched.rows, fact_slice())
-        staying = without_id_in(update.read(FACTS, affected), matched, hot)
-        shuffled = not matched.fits_broadcast
-        update.replace_slices(FACTS, staying, fact_slice(), affected, rebalance=shuffled)
+        _rewrite_months(update, affected, update.read(FACTS, affected), without_id_in, matched, ids)
 
 
-def _replace_facts(update: Update, arriving: DataFrame, ids: Measured, scratch: Scratch) -> None:
+def _replace_facts(update: Update, arriving: DataFrame, ids: KeySieve, scratch: Scratch) -> None:
     if update.has(FACTS):
         _remove_facts(update, ids, scratch)
     layout = update.read_or_empty(FACTS, TABLE_SCHEMAS[FACTS], slices=())
@@ -151,21 +172,21 @@ def apply_notices(update: Update, notices: DataFrame | None = None) -> None:
         if update.has(APPLIED_NOTICES):
             earlier = with_id_in(update.read(APPLIED_NOTICES), deciding, NO_HOT_KEYS)
             deciding = _latest(scratch, deciding.rows, earlier)
-        hot = _hot_ids(update)
-        matched = _places_of(update, deciding, hot, scratch)
+        ids = KeySieve(deciding, "id_transaction", scratch)
+        matched = _places_of(update, ids, scratch)
         affected = slices_of(matched.rows, fact_slice())
-        settled = _settle(update.read(FACTS, affected), deciding, hot)
-        shuffled = not deciding.fits_broadcast
-        update.replace_slices(FACTS, settled, fact_slice(), affected, rebalance=shuffled)
+        facts = with_status_history(update.read(FACTS, affected))
+        _rewrite_months(update, affected, facts, _settle, deciding, ids)
         update.append(APPLIED_NOTICES, with_id_in(deciding.rows, matched, NO_HOT_KEYS))
         update.replace(WAITING_NOTICES, without_id_in(deciding.rows, matched, NO_HOT_KEYS))
 
 
 def _settle(facts: DataFrame, deciding: Measured, hot: HotKeys) -> DataFrame:
+    """Give facts that have their status history the status of their deciding notice."""
     verdicts = deciding.renamed(id_transaction="id_transaction", statut="verdict")
     status = F.coalesce("verdict", "statut")
     return (
-        lookup_join(with_status_history(facts), verdicts, "id_transaction", hot=hot)
+        lookup_join(facts, verdicts, "id_transaction", hot=hot)
         .withColumns({"statut": status, "modifie": ~status.eqNullSafe(F.col("ancien_statut"))})
         .drop("verdict")
     )

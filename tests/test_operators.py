@@ -18,6 +18,7 @@ from cauriflow.operators.ordered import Running, as_of_join, cumulate
 from cauriflow.operators.proximity import least_preceding, mark_followed, next_in_range
 from cauriflow.operators.quantiles import exact_percentiles, percentiles_by_key
 from cauriflow.operators.ranking import greatest_rows, top_ranked
+from cauriflow.operators.sieve import KeySieve
 from cauriflow.operators.skew import HotKeys, salted_join
 from cauriflow.operators.timelines import Timeline, close_successors
 from tests.rows import START, bag, table, tuples
@@ -72,6 +73,15 @@ def test_a_key_is_not_hot_for_sharing_a_bucket_with_a_hot_one(spark, monkeypatch
     assert not HotKeys(rows.where("key > 45000"), "key", mostly_unique=True).exist
 
 
+@pytest.mark.parametrize("count", [0, 2_000])
+def test_a_sieve_passes_every_match_and_few_other_rows(spark, scratch, any_size, count):
+    rows = spark.range(21_000).selectExpr("if(id < 20000, id, NULL) AS id")
+    sieve = KeySieve(measure(spark.range(count)), "id", scratch)
+    candidates = bag(sieve.candidates(rows))
+    assert candidates >= bag(spark.range(count)) and candidates.total() <= count * 1.1
+    assert candidates + bag(sieve.others(rows)) == bag(rows)
+
+
 def test_a_salted_join_spreads_even_identical_rows(spark):
     session = unmerged_session(spark)
     copies = session.range(160_000, numPartitions=16).select((F.col("id") * 0).alias("id"))

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from cauriflow.errors import DataError
 from cauriflow.functions.times import MONTH_NAMES
+from cauriflow.operators.skew import salted_join
 from cauriflow.plans.cleaning import clean
 from cauriflow.plans.metrics import recorded_metrics
 from cauriflow.plans.versions import WITHOUT_ID
@@ -26,7 +27,8 @@ from cauriflow.sources.parquet import read_raw, read_table
 from cauriflow.sources.table_set import TableSet
 from cauriflow.star import build, dimensions, maintenance, payment_types, publishing, reports
 from cauriflow.star.model import Star
-from tests.rows import bag, payment, raw_table, table, tuples
+from cauriflow.star.refresh import refresh_star
+from tests.rows import START, bag, payment, raw_table, table, treat_tables_as_large, tuples
 
 
 def star_of(spark, **rows: list) -> Star:
@@ -202,6 +204,38 @@ def test_a_retried_upsert_undoes_neither_a_cancellation_nor_a_correction(spark,
     assert state() == [(7, CANCELLED)]
 
 
+def test_a_large_run_shuffles_only_the_facts_it_may_change(spark, tmp_path, monkeypatch):
+    def counting_join(rows, *arguments):
+        shuffled.append(rows.count())
+        return salted_join(rows, *arguments)
+
+    shuffled, tables = [], TableSet(spark, str(tmp_path))
+    facts = [(f"T{number}", 1, 20231201, 1, 5, PENDING) for number in range(5_000)]
+    star_of(spark, **{FACTS: facts}).copy_to(tables)
+    treat_tables_as_large(monkeypatch)
+    monkeypatch.setattr("cauriflow.operators.joins.salted_join", counting_join)
+    notices = table(spark, NOTICES, [(1, "T2", CANCELLED, START, START)])
+    star = refresh_star(tables, "monday", raw_table(spark, payment("T1")), notices)
+    history = maintenance.with_status_history(star.facts)
+    assert bag(history, "montant_fcfa", "ancien_statut", "statut") == bag(
+        [(1_000, SUCCESS, SUCCESS), (5, PENDING, CANCELLED), *[(5, PENDING, PENDING)] * 4_998]
+    )
+    assert 0 < sum(shuffled) < 100
+
+
+def test_facts_that_only_seem_to_match_a_large_run_stay_as_they_are(spark, stored, monkeypatch):
+    treat_tables_as_large(monkeypatch)
+    monkeypatch.setattr("cauriflow.operators.sieve.MAX_WORDS", 1)
+    november = stored.current().folders(FACTS)["2311"]
+    names = ["T1", *(f"N{number}" for number in range(999))]
+    notices = table(spark, NOTICES, [(*pair, CANCELLED, START, START) for pair in enumerate(names)])
+    star = refresh_star(stored, "monday", raw_table(spark, *map(payment, names)), notices)
+    assert bag(star.facts, "id_transaction", "statut") == bag(
+        [*((name, CANCELLED) for name in names), ("T2", SUCCESS), *[("orphan", SUCCESS)] * 298]
+    )
+    assert stored.current().folders(FACTS)["2311"] == november
+
+
 def test_a_second_type_backfill_changes_no_key(spark, stored):
     payment_types.backfill_types(stored, raw_table(spark, payment("T1")))
     facts, types = bag(stored.read(FACTS)), bag(stored.read(payment_types.TYPES))
