@@ -3,6 +3,7 @@
 import pytest
 
 from cauriflow.analytics.agents import top_agents_per_zone
+from cauriflow.analytics.networks import operator_settlement
 from cauriflow.operators.joins import lookup_join, measure
 from cauriflow.operators.skew import NO_HOT_KEYS
 from cauriflow.plans.arrivals import arrival_periods
@@ -14,9 +15,10 @@ from cauriflow.risk.wallets import sender_velocity, wallet_statement
 from cauriflow.schemas import WALLETS
 from cauriflow.sources.csv_lines import scan_text, scanned_lines
 from cauriflow.sources.parquet import read_raw, read_table
+from cauriflow.sources.scratch import Scratch
 from cauriflow.star.model import Star
 from cauriflow.star.reports import operator_market_share, top_sender_zones
-from tests.rows import treat_tables_as_large
+from tests.rows import bag, treat_tables_as_large
 
 
 @pytest.fixture
@@ -83,6 +85,19 @@ def test_a_large_register_in_small_files_is_not_broadcast(
     assert "Broadcast" not in steps and ("_salt" in steps) == salted
 
 
+def test_the_settlement_broadcasts_only_a_small_register(spark, awkward_dir, plan, monkeypatch):
+    def counting_store(scratch, rows):
+        broadcasts.append(plan(rows).count("BroadcastHashJoin"))
+        return store(scratch, rows)
+
+    broadcasts, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", counting_store)
+    expected = bag(operator_settlement(spark, awkward_dir))
+    monkeypatch.setattr("cauriflow.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+    assert bag(operator_settlement(spark, awkward_dir)) == expected
+    assert broadcasts == [2, 0]
+
+
 def test_the_bounds_of_a_run_reach_the_scan(spark, awkward_dir, plan):
     def pushed(rows) -> str:
         return plan(rows, "formatted").partition("PushedFilters")[2].splitlines()[0]
