@@ -8,8 +8,10 @@ bounded sample, and then scores the corpus in one scan without a shuffle.
 """
 
 import json
+import tempfile
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cauriflow.llm.factorization import FactorizationMachine, Fitting
 from cauriflow.llm.hashing import Words, scramble
-from cauriflow.llm.ragged import Ragged
+from cauriflow.llm.ragged import Ragged, offsets_of
 from cauriflow.llm.rows import first_rows, valid_text
 from cauriflow.llm.workers import map_rows
 from cauriflow.operators.joins import Measured, lookup_join
@@ -28,6 +30,7 @@ from cauriflow.sources.scratch import Scratch
 
 FOLDS = 5
 STEM_BYTES = (5, 6, 7)
+FETCH_BYTES = 2 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -87,8 +90,9 @@ def _features(texts: Ragged, terms: np.ndarray, slots: int) -> Ragged:
     return _once_per_row(owners[placed], places[placed], len(texts))
 
 
-def _feature_lists(texts: Ragged, terms: np.ndarray, slots: int) -> pa.Array:
-    return _features(texts, terms, slots).as_lists()
+def _packed_features(texts: Ragged, terms: np.ndarray, slots: int, kind: np.dtype) -> pa.Array:
+    features = _features(texts, terms, slots)
+    return Ragged(features.values.astype(kind), features.offsets).as_binary().cast(pa.binary())
 
 
 @dataclass(frozen=True)
@@ -155,6 +159,24 @@ def _choose_terms(examples: Measured, training: Training, scratch: Scratch) -> n
     return np.unique(telling.union(common).toArrow()["term"].to_numpy())
 
 
+def _spool(described: Measured, max_rows: int, kind: np.dtype) -> tuple[Ragged, np.ndarray]:
+    """The features and verdicts of the rows with the lowest lots, in the order of the lots.
+
+    Rows are fetched about `FETCH_BYTES` at a time into a temporary file, from which the features
+    are mapped. Fitting thus needs memory for one batch of texts, not for the whole sample.
+    """
+    pieces = described.size_bytes // FETCH_BYTES + 1
+    ordered = described.rows.repartitionByRange(pieces, "lot").sortWithinPartitions("lot")
+    lengths, verdicts = [], []
+    with tempfile.TemporaryFile() as spool:
+        for row in islice(ordered.toLocalIterator(), max_rows):
+            lengths.append(spool.write(row.features) // kind.itemsize)
+            verdicts.append(row.toxic)
+        spool.flush()
+        values = np.asarray(np.memmap(spool, kind, "r") if any(lengths) else [], kind)
+    return Ragged(values, offsets_of(lengths)), np.array(verdicts, np.int32)
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
@@ -167,12 +189,11 @@ def train_toxicity(
     with Scratch(spark, "toxicity") as scratch:
         examples = _examples(docs, labels, training.max_rows, scratch)
         terms = _choose_terms(examples, training, scratch)
-        describe = partial(_feature_lists, terms=terms, slots=training.slots)
-        features = map_rows(spark, describe, valid_text(), "array<int>")
+        kind = np.min_scalar_type(len(terms) + training.slots)
+        describe = partial(_packed_features, terms=terms, slots=training.slots, kind=kind)
+        features = map_rows(spark, describe, valid_text(), "binary")
         lot = F.xxhash64("doc_id", "text")
         described = examples.rows.select(lot.alias("lot"), "toxic", features.alias("features"))
-        sample = first_rows(described.distinct(), training.max_rows, "lot").toArrow().sort_by("lot")
-    rows = Ragged.from_arrow(sample["features"].combine_chunks())
-    verdicts = sample["toxic"].to_numpy()
+        rows, verdicts = _spool(scratch.keep(described.distinct()), training.max_rows, kind)
     machine = FactorizationMachine.fit(rows, verdicts, len(terms), training.fitting, training.slots)
     return ToxicityModel(terms, machine)

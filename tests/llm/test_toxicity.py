@@ -1,13 +1,14 @@
 """The factorization machine and the toxicity model. The insults here are made up for the tests."""
 
 import random
+import tracemalloc
 import zlib
 from dataclasses import astuple
 
 import numpy as np
 import pytest
 
-from cauriflow.llm.factorization import FactorizationMachine
+from cauriflow.llm.factorization import FactorizationMachine, Fitting
 from cauriflow.llm.queries import toxicity_scores
 from cauriflow.llm.ragged import Ragged
 from cauriflow.llm.tables import read_corpus_table
@@ -85,6 +86,25 @@ def test_odd_rows_and_labels_give_defined_scores_that_survive_saving(spark, tmp_
     assert results(loaded.score(docs), "doc_id", "score", "predicted") == scored
 
 
+def test_the_sample_is_fetched_in_pieces_that_do_not_change_the_model(spark, monkeypatch):
+    """The texts have 3 million features in all: 6 MB even at two bytes each."""
+    rng, words = random.Random(3), [f"{number:04d}words" for number in range(3_000)]
+    docs = documents(spark, [(n, " ".join(rng.sample(words, 1_500))) for n in range(1_000)])
+    labels = labels_of(spark, [(n, n % 2) for n in range(1_000)])
+    training = Training(fitting=Fitting(steps=5, batch_rows=4), slots=4_096)
+    expected = train_toxicity(docs, labels, training).machine
+
+    monkeypatch.setattr("cauriflow.llm.toxicity.FETCH_BYTES", 256 * 1024, raising=False)
+    tracemalloc.start()
+    try:
+        machine = train_toxicity(docs, labels, training).machine
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 4_000_000
+    assert all(map(np.array_equal, astuple(machine), astuple(expected)))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "some words")])
     model = train_toxicity(docs, labels_of(spark, []))
