@@ -12,7 +12,7 @@ from cauriflow.functions.columns import aliased, non_empty
 from cauriflow.functions.measures import has_id, is_success, total, volume
 from cauriflow.functions.times import HOUR, day_of, duration, parse_local_time
 from cauriflow.operators.joins import lookup_join, measure
-from cauriflow.operators.ranking import greatest_rows
+from cauriflow.operators.ranking import greatest_stored_rows
 from cauriflow.operators.skew import HotKeys
 from cauriflow.plans.cleaning import blank_to_null, fill_gaps, keep_positive_amounts
 from cauriflow.schemas import TRANSFER, WALLETS
@@ -42,7 +42,7 @@ def booked_payments(raw: DataFrame) -> DataFrame:
     versions = rows.select("id_transaction", *_VERSION_ORDER)
     stated, arrival = parse_local_time("date_heure"), F.col("recu_le")
     is_timely = stated.between(arrival - duration(MAX_BOOKING_DELAY), arrival)
-    newest = greatest_rows(versions, ["id_transaction"], _VERSION_ORDER).where(is_success())
+    newest = greatest_stored_rows(versions, ["id_transaction"], _VERSION_ORDER).where(is_success())
     return newest.withColumn("booked", F.when(is_timely, stated).otherwise(arrival))
 
 

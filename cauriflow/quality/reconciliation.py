@@ -9,7 +9,7 @@ from cauriflow.functions.columns import aliased, non_empty
 from cauriflow.functions.measures import has_id, total
 from cauriflow.functions.times import day_of, month_label
 from cauriflow.operators.joins import lookup_join, measure
-from cauriflow.operators.ranking import greatest_rows
+from cauriflow.operators.ranking import greatest_stored_rows
 from cauriflow.plans.cleaning import clean
 from cauriflow.sources.parquet import read_raw, write_table
 from cauriflow.sources.scratch import Scratch
@@ -55,7 +55,7 @@ def key_integrity(star: Star) -> DataFrame:
 def classify_ids(transactions: DataFrame, star: Star) -> DataFrame:
     """Per id on either side: its month, how source and warehouse differ, and by how much."""
     versions = clean(transactions.where(has_id())).select("id_transaction", *_VERSION_ORDER)
-    source = greatest_rows(versions, ["id_transaction"], _VERSION_ORDER)
+    source = greatest_stored_rows(versions, ["id_transaction"], _VERSION_ORDER)
     days = measure(star.dimension("id_date").select("id_date", "jour"))
     stored = (
         lookup_join(star.facts.where(has_id()), days, "id_date")

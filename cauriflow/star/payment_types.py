@@ -7,7 +7,7 @@ from cauriflow.errors import DataError
 from cauriflow.functions.measures import has_id
 from cauriflow.operators.joins import lookup_join, measure
 from cauriflow.operators.keys import assign_keys, greatest_key
-from cauriflow.operators.ranking import greatest_rows
+from cauriflow.operators.ranking import greatest_stored_rows
 from cauriflow.plans.cleaning import clean
 from cauriflow.schemas import FACTS
 from cauriflow.sources.parquet import read_raw, read_table
@@ -39,7 +39,8 @@ def backfill_types(tables: TableSet, transactions: DataFrame) -> None:
         _extend_types(update, typed.select("nom_type"))
         types = measure(update.read(TYPES))
         unknown = types.rows.where(F.col("nom_type") == UNKNOWN_TYPE).first().id_type
-        newest = greatest_rows(typed.where(has_id()), ["id_transaction"], ["recu_le", "nom_type"])
+        versions = typed.where(has_id())
+        newest = greatest_stored_rows(versions, ["id_transaction"], ["recu_le", "nom_type"])
         keys = lookup_join(newest, types, "nom_type").selectExpr("id_transaction", "id_type AS new")
 
         facts = update.read(FACTS)

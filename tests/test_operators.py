@@ -17,7 +17,7 @@ from cauriflow.operators.multisets import repeat_rows
 from cauriflow.operators.ordered import Running, as_of_join, cumulate
 from cauriflow.operators.proximity import least_preceding, mark_followed, next_in_range
 from cauriflow.operators.quantiles import exact_percentiles, percentiles_by_key
-from cauriflow.operators.ranking import greatest_rows, top_ranked
+from cauriflow.operators.ranking import greatest_rows, greatest_stored_rows, top_ranked
 from cauriflow.operators.sieve import KeySieve
 from cauriflow.operators.skew import HotKeys, salted_join
 from cauriflow.operators.timelines import Timeline, close_successors
@@ -115,6 +115,16 @@ def test_greatest_row_takes_null_as_lowest(spark):
     assert bag(chosen) == bag([(1, 2, 3), (None, 1, 1), (2, None, 4)])
 
 
+def test_stored_rows_are_reduced_in_tasks_of_bounded_size(spark, monkeypatch, any_size):
+    monkeypatch.setattr("cauriflow.operators.ranking.ROWS_PER_SORT", 50)
+    unique = [(key, None, key) for key in range(2, 2_000)]
+    crowded = [(key, n % 7 or None, n % 5 or None) for key in (1, None) for n in range(300)]
+    rows = table(spark, TIMED, unique + crowded + unique[:9])
+    chosen = greatest_stored_rows(rows, ["key"], ["second"])
+    assert bag(chosen) == bag([*unique, (1, 6, 4), (None, 6, 4)])
+    assert max(bag(chosen.select(F.spark_partition_id())).values()) <= 75
+
+
 def test_ties_for_the_last_rank_all_stay(spark):
     rows = table(spark, TIMED, [(1, 0, amount) for amount in (9, 7, 7, 7, 5)])
     assert bag(top_ranked(rows, "amount", ["key"], 2), "rang") == bag([(1,), (2,), (2,), (2,)])

@@ -3,7 +3,7 @@
 import pytest
 
 from cauriflow.analytics.agents import top_agents_per_zone
-from cauriflow.analytics.networks import operator_settlement
+from cauriflow.analytics.networks import booked_payments, operator_settlement
 from cauriflow.operators.joins import lookup_join, measure
 from cauriflow.operators.skew import NO_HOT_KEYS
 from cauriflow.plans.arrivals import arrival_periods
@@ -98,6 +98,11 @@ def test_the_settlement_broadcasts_only_a_small_register(spark, awkward_dir, pla
     assert broadcasts == [2, 0]
 
 
+def test_payments_are_booked_without_sorting_whole_input_splits(spark, awkward_dir, plan):
+    steps = plan(booked_payments(read_raw(spark, awkward_dir)))
+    assert steps.count("Exchange") == 1 and "Sort" not in steps.partition("Exchange")[2]
+
+
 def test_the_bounds_of_a_run_reach_the_scan(spark, awkward_dir, plan):
     def pushed(rows) -> str:
         return plan(rows, "formatted").partition("PushedFilters")[2].splitlines()[0]
