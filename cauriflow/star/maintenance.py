@@ -1,14 +1,13 @@
 """Keeping stored facts right: new versions, late status notices and copies from retried loads."""
 
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cauriflow.functions.columns import non_empty
 from cauriflow.functions.measures import has_id
-from cauriflow.operators.joins import Measured, lookup_join, measure
+from cauriflow.operators.joins import Measured, lookup_join, size_in_memory
 from cauriflow.operators.ranking import greatest_rows
 from cauriflow.operators.sieve import KeySieve
 from cauriflow.operators.skew import NO_HOT_KEYS, HotKeys
@@ -21,7 +20,7 @@ from cauriflow.sources.scratch import Scratch
 from cauriflow.sources.table_set import TableSet, Update, slices_of
 from cauriflow.star.build import extend_dimensions
 from cauriflow.star.dimensions import checked_regions, labels_of
-from cauriflow.star.model import FACT_COLUMNS, Star, fact_slice
+from cauriflow.star.model import FACT_COLUMNS, STAR_TABLES, Star, fact_slice
 
 APPLIED_NOTICES = "avis_appliques"
 WAITING_NOTICES = "avis_en_attente"
@@ -46,55 +45,95 @@ def upsert_facts(
 
 
 def apply_deliveries(
-    update: Update, transactions: DataFrame, run: str, regions: DataFrame | None = None
+    update: Update,
+    transactions: DataFrame,
+    run: str,
+    regions: DataFrame | None = None,
+    notices: DataFrame | None = None,
 ) -> None:
-    """`upsert_facts` as a part of a larger update."""
+    """`upsert_facts` as a part of a larger update.
+
+    Passing `notices` gives the same star as `apply_notices` afterwards, but the stored facts are
+    searched and rewritten once for both.
+    """
     no_regions = empty_table(update.spark, TABLE_SCHEMAS[REGIONS])
     regions = no_regions if regions is None else checked_regions(regions)
     versions = clean(transactions.where(has_id())).select("id_transaction", *_VERSION_ORDER)
-    with Scratch(update.spark, "upsert-facts") as scratch:
-        newest = update.append(APPLIED_VERSIONS, _newer_than_applied(update, versions))
-        ids = KeySieve(measure(newest.select("id_transaction")), "id_transaction", scratch)
-        extend_dimensions(update, labels_of(newest), regions)
-        arriving = Star(update.read).facts_for(newest)
-        if update.has(APPLIED_NOTICES):
-            deciding = _latest(scratch, ids.candidates(update.read(APPLIED_NOTICES)))
-            arriving = _settle(with_status_history(arriving), deciding, NO_HOT_KEYS)
-        _replace_facts(update, arriving, ids, scratch)
-        set_aside_unidentified(update, transactions, run)
+    newest = _record_versions(update, _newer_than_applied(update, versions))
+    changes_star = newest.count > 0 or not all(map(update.has, STAR_TABLES))
+    if changes_star:
+        extend_dimensions(update, labels_of(newest.rows), regions)
+    if notices is not None:
+        apply_notices(update, notices, newest if changes_star else None)
+    elif changes_star:
+        with Scratch(update.spark, "upsert-facts") as scratch:
+            _replace_facts(update, newest, None, scratch)
+    set_aside_unidentified(update, transactions, run)
 
 
 def _newer_than_applied(update: Update, versions: DataFrame) -> DataFrame:
     """Each id's newest arriving version, unless the star has had the same or a newer one.
 
-    Arrival decides first. An applied version from before all the arriving ones therefore loses
-    unseen, and one from after them all wins by its id alone. Only the rest are compared in full.
+    Arrival decides first, null lowest. An applied version from before all the arriving ones
+    therefore loses unseen, and one from after them all wins by its id alone. Only the rest are
+    compared in full, and a run that comes in arrival order needs no comparison at all.
     """
+    newest = greatest_rows(versions, ["id_transaction"], _VERSION_ORDER)
     if not update.has(APPLIED_VERSIONS):
-        return greatest_rows(versions, ["id_transaction"], _VERSION_ORDER)
+        return newest
+    arrival = F.col("recu_le")
+    stamps = versions.select("id_transaction", arrival)
+    count, size, *span, stamped = stamps.agg(
+        F.count("*"),
+        size_in_memory(stamps),
+        F.min(arrival).cast("string"),
+        F.max(arrival).cast("string"),
+        F.count(arrival),
+    ).first()
+    ids = Measured(stamps, count, size)
+    first, last = (F.lit(end).cast("timestamp_ntz") for end in span)
     applied = update.read(APPLIED_VERSIONS)
-    ids = measure(versions.select("id_transaction"))
+    if stamped == count:
+        applied = applied.where(arrival >= first)
+    if applied.isEmpty():
+        return newest
     if ids.fits_broadcast:
         applied = with_id_in(applied, ids)
 
-    # Inside a struct, a null time compares as the lowest, as it does in `greatest_rows`.
-    arrival = F.struct("recu_le")
-    span = versions.agg(F.struct(F.min(arrival).alias("first"), F.max(arrival).alias("last")))
-    first, last = span.scalar()["first"], span.scalar()["last"]
-    close = applied.where(arrival.between(first, last)).withColumn("applied", F.lit(True))
+    is_later = arrival > last if stamped else arrival.isNotNull()
+    close = applied.where(arrival.isNull() | ~is_later).withColumn("applied", F.lit(True))
     rivals = versions.unionByName(close, allowMissingColumns=True)
     winners = greatest_rows(rivals, ["id_transaction"], [*_VERSION_ORDER, "applied"])
     unapplied = winners.where(F.col("applied").isNull()).drop("applied")
-    overtaken = applied.where(arrival > last).select("id_transaction")
+    overtaken = applied.where(is_later).select("id_transaction")
     return unapplied.join(overtaken.hint("merge"), "id_transaction", "left_anti")
 
 
+def _record_versions(update: Update, versions: DataFrame) -> Measured:
+    """Add versions to the applied ones and read them back, with the size of their ids alone."""
+    written = Observation()
+    size = size_in_memory(versions.select("id_transaction"))
+    observed = versions.observe(written, F.count("*").alias("count"), size.alias("size_bytes"))
+    rows = update.append(APPLIED_VERSIONS, observed)
+    return Measured(rows, **written.get)
+
+
+def _ids_of(*tables: Measured | None) -> Measured:
+    """The ids of all tables that are given. An id that two of them have comes twice."""
+    given = [table.select("id_transaction") for table in tables if table is not None]
+    return Measured(
+        reduce(DataFrame.union, (table.rows for table in given)),
+        sum(table.count for table in given),
+        sum(table.size_bytes for table in given),
+    )
+
+
 def _hot_ids(update: Update) -> HotKeys:
     return HotKeys(update.read(FACTS), "id_transaction", mostly_unique=True)
 
 
 def _places_of(update: Update, ids: KeySieve, scratch: Scratch) -> Measured:
-    """Those of the distinct ids that have stored facts, with the date keys of these."""
+    """Those of the ids that have stored facts, with the date keys of these."""
     places = scratch.keep(ids.candidates(update.read(FACTS).select(*_PLACE_COLUMNS)).distinct())
     if ids.is_exact:
         return places
@@ -103,37 +142,83 @@ def _places_of(update: Update, ids: KeySieve, scratch: Scratch) -> Measured:
 
 def _rewrite_months(
     update: Update,
-    months: set[str],
-    facts: DataFrame,
-    join: Callable[[DataFrame, Measured, HotKeys], DataFrame],
-    lookup: Measured,
+    places: Measured,
+    replaced: Measured | None,
+    deciding: Measured | None,
     ids: KeySieve,
 ) -> None:
-    """Store the months' facts anew after a `join` that changes none but those with the `ids`.
+    """Store the months of `places` anew, without the `replaced` ids and with `deciding` applied.
 
-    If the lookup is too large to broadcast, only the facts that may match it are shuffled.
+    If those two are too large to broadcast together, only the facts that may have one of the `ids`
+    are shuffled. These must include every id that changes.
     """
+
+    def changed(rows: DataFrame) -> DataFrame:
+        if replaced is not None:
+            rows = without_id_in(rows, replaced, hot)
+        return rows if deciding is None else _settle(rows, deciding, hot)
+
     hot = _hot_ids(update)
-    if lookup.fits_broadcast:
-        joined = join(facts, lookup, hot)
-        update.replace_slices(FACTS, joined, fact_slice(), months, rebalance=False)
+    months = slices_of(places.rows, fact_slice())
+    facts = update.read(FACTS, months)
+    if deciding is not None:
+        facts = with_status_history(facts)
+    if _ids_of(replaced, deciding).fits_broadcast:
+        update.replace_slices(FACTS, changed(facts), fact_slice(), months, rebalance=False)
     else:
         update.replace_slices(FACTS, ids.others(facts), fact_slice(), months, rebalance=False)
-        update.append(FACTS, join(ids.candidates(facts), lookup, hot), fact_slice())
+        update.append(FACTS, changed(ids.candidates(facts)), fact_slice())
 
 
-def _remove_facts(update: Update, ids: KeySieve, scratch: Scratch) -> None:
-    matched = _places_of(update, ids, scratch)
-    if matched.count:
-        affected = slices_of(matched.rows, fact_slice())
-        _rewrite_months(update, affected, update.read(FACTS, affected), without_id_in, matched, ids)
+def _remove_facts(
+    update: Update, newest: Measured, deciding: Measured | None, ids: KeySieve, scratch: Scratch
+) -> Measured:
+    """Remove the facts that `newest` replaces and, in the same pass, settle those that stay.
+
+    `ids` are those of both tables. Returned are the ones that had a stored fact or are in both.
+    """
+    places = _places_of(update, ids, scratch)
+    if deciding is None:
+        if places.count:
+            _rewrite_months(update, places, places, None, ids)
+        return places
+    known = KeySieve(_ids_of(places, deciding), "id_transaction", scratch)
+    delivered = known.candidates(newest.rows.select("id_transaction"))
+    if not known.is_exact:
+        delivered = with_id_in(delivered, known.keys, NO_HOT_KEYS)
+    replaced = scratch.keep(delivered)
+    _rewrite_months(update, places, replaced, deciding, known)
+    return _ids_of(places, replaced)
 
 
-def _replace_facts(update: Update, arriving: DataFrame, ids: KeySieve, scratch: Scratch) -> None:
-    if update.has(FACTS):
-        _remove_facts(update, ids, scratch)
-    layout = update.read_or_empty(FACTS, TABLE_SCHEMAS[FACTS], slices=())
+def _replace_facts(
+    update: Update, newest: Measured, deciding: Measured | None, scratch: Scratch
+) -> Measured:
+    """Store a fact for each `newest` version, already settled, in place of those with its id.
+
+    Of the ids of `deciding` notices, the result holds exactly those that now have a fact.
+    """
+    if not update.has(FACTS):
+        update.append(FACTS, empty_table(update.spark, TABLE_SCHEMAS[FACTS]), fact_slice())
+    ids = KeySieve(_ids_of(newest, deciding), "id_transaction", scratch)
+    found = _remove_facts(update, newest, deciding, ids, scratch)
+    if update.has(APPLIED_NOTICES):
+        current = [] if deciding is None else [deciding.rows]
+        deciding = _latest(scratch, ids.candidates(update.read(APPLIED_NOTICES)), *current)
+    arriving = Star(update.read).facts_for(newest.rows)
+    if deciding is not None:
+        arriving = _settle_arriving(with_status_history(arriving), deciding, scratch)
+    layout = update.read(FACTS, slices=())
     update.append(FACTS, layout.unionByName(arriving, allowMissingColumns=True), fact_slice())
+    return found
+
+
+def _settle_arriving(facts: DataFrame, deciding: Measured, scratch: Scratch) -> DataFrame:
+    """`_settle` for facts with distinct ids. At most those that may have a notice are shuffled."""
+    if deciding.fits_broadcast:
+        return _settle(facts, deciding, NO_HOT_KEYS)
+    ids = KeySieve(deciding, "id_transaction", scratch)
+    return ids.others(facts).unionByName(_settle(ids.candidates(facts), deciding, NO_HOT_KEYS))
 
 
 def with_status_history(facts: DataFrame) -> DataFrame:
@@ -163,8 +248,13 @@ def _latest(scratch: Scratch, *notices: DataFrame) -> Measured:
     return scratch.keep(greatest_rows(together, ["id_transaction"], ["emis_le", "id_avis"]))
 
 
-def apply_notices(update: Update, notices: DataFrame | None = None) -> None:
-    """`merge_statuses` as a part of a larger update. Waiting notices are always tried."""
+def apply_notices(
+    update: Update, notices: DataFrame | None = None, newest: Measured | None = None
+) -> None:
+    """`merge_statuses` as a part of a larger update. Waiting notices are always tried.
+
+    The `newest` versions from `apply_deliveries` become facts in the same pass.
+    """
     notices = empty_table(update.spark, TABLE_SCHEMAS[NOTICES]) if notices is None else notices
     usable = notices.where(has_id() & non_empty("statut").isNotNull()).select(*_NOTICE_COLUMNS)
     with Scratch(update.spark, "merge-statuses") as scratch:
@@ -172,11 +262,13 @@ def apply_notices(update: Update, notices: DataFrame | None = None) -> None:
         if update.has(APPLIED_NOTICES):
             earlier = with_id_in(update.read(APPLIED_NOTICES), deciding, NO_HOT_KEYS)
             deciding = _latest(scratch, deciding.rows, earlier)
-        ids = KeySieve(deciding, "id_transaction", scratch)
-        matched = _places_of(update, ids, scratch)
-        affected = slices_of(matched.rows, fact_slice())
-        facts = with_status_history(update.read(FACTS, affected))
-        _rewrite_months(update, affected, facts, _settle, deciding, ids)
+        if newest is None:
+            ids = KeySieve(deciding, "id_transaction", scratch)
+            matched = _places_of(update, ids, scratch)
+            _rewrite_months(update, matched, None, deciding, ids)
+        else:
+            found = _replace_facts(update, newest, deciding, scratch)
+            matched = scratch.keep(with_id_in(found.rows, deciding, NO_HOT_KEYS))
         update.append(APPLIED_NOTICES, with_id_in(deciding.rows, matched, NO_HOT_KEYS))
         update.replace(WAITING_NOTICES, without_id_in(deciding.rows, matched, NO_HOT_KEYS))
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cauriflow.functions.measures import volume
 from cauriflow.functions.times import month_label
 from cauriflow.plans.arrivals import arrival_periods
-from cauriflow.schemas import NOTICES
-from cauriflow.sources.parquet import read_raw, read_table
+from cauriflow.schemas import NOTICES, TABLE_SCHEMAS
+from cauriflow.sources.parquet import empty_table, read_raw, read_table
 from cauriflow.sources.scratch import Scratch
 from cauriflow.sources.table_set import TableSet
-from cauriflow.star.maintenance import apply_deliveries, apply_notices
+from cauriflow.star.maintenance import apply_deliveries
 from cauriflow.star.model import Star
 from cauriflow.star.publishing import publish_sql_reports, standard_script
 
@@ -26,9 +26,10 @@ def refresh_star(
 
     Runs may come in any order or twice: the star depends only on what has been fed to it.
     """
+    # Even a run without notices of its own tries the waiting ones.
+    notices = empty_table(tables.spark, TABLE_SCHEMAS[NOTICES]) if notices is None else notices
     with tables.update() as update:
-        apply_deliveries(update, transactions, run)
-        apply_notices(update, notices)
+        apply_deliveries(update, transactions, run, notices=notices)
     star = Star.in_tables(tables)
     if reports:
         publish_sql_reports(tables.spark, star, standard_script(), reports)

@@ -7,7 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,17 @@ def raw_table(spark: SparkSession, *payments: dict) -> DataFrame:
     return table(spark, RAW, list(payments))
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises whenever Spark reads one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(row: Row) -> Row:
+        reads.add(1)
+        return row
+
+    return rows.sparkSession.createDataFrame(rows.rdd.coalesce(1).map(counted), rows.schema), reads
+
+
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
     for name, layout in TABLE_SCHEMAS.items():

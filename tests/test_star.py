@@ -28,7 +28,16 @@ from cauriflow.sources.table_set import TableSet
 from cauriflow.star import build, dimensions, maintenance, payment_types, publishing, reports
 from cauriflow.star.model import Star
 from cauriflow.star.refresh import refresh_star
-from tests.rows import START, bag, payment, raw_table, table, treat_tables_as_large, tuples
+from tests.rows import (
+    START,
+    bag,
+    counting_reads,
+    payment,
+    raw_table,
+    table,
+    treat_tables_as_large,
+    tuples,
+)
 
 
 def star_of(spark, **rows: list) -> Star:
@@ -236,6 +245,56 @@ def test_facts_that_only_seem_to_match_a_large_run_stay_as_they_are(spark, store
     assert stored.current().folders(FACTS)["2311"] == november
 
 
+def test_a_run_in_arrival_order_is_not_read_again_for_a_comparison(spark, stored):
+    maintenance.upsert_facts(stored, raw_table(spark, payment("T1")), "monday")
+    later, reads = counting_reads(raw_table(spark, payment("T1", datetime(2024, 1, 9))))
+    maintenance.upsert_facts(stored, later, "tuesday")
+    # Once each for its arrival times, its versions and its rows without an id.
+    assert reads.value == 3
+
+
+def test_a_refresh_writes_each_fact_once_and_its_retry_writes_none(spark, stored, tmp_path):
+    names = ["T1", "T2", "T3"]
+    notices = table(spark, NOTICES, [(*pair, CANCELLED, START, START) for pair in enumerate(names)])
+    arriving = raw_table(spark, payment("T1", datetime(2023, 11, 1)), payment("T3"))
+    folder = tmp_path / "star" / FACTS
+    before = set(folder.rglob("*.parquet"))
+    refresh_star(stored, "monday", arriving, notices)
+    refresh_star(stored, "monday", arriving)
+    written = spark.read.parquet(*map(str, set(folder.rglob("*.parquet")) - before))
+    assert bag(written, "id_transaction", "statut") == bag([(name, CANCELLED) for name in names])
+
+
+def test_a_refresh_keeps_null_and_repeated_ids_and_tries_waiting_notices(spark, tmp_path, any_size):
+    names = [None, None, "", "settled", "settled", "replaced", "replaced", "both"]
+    tables = TableSet(spark, str(tmp_path))
+    star_of(spark, **{FACTS: [(name, 1, None, 1, 5, None) for name in names]}).copy_to(tables)
+    noticed = enumerate([None, "", "settled", "settled", "both", "new", "late", "never"])
+    notices = table(spark, NOTICES, [(*pair, CANCELLED, START, START) for pair in noticed])
+    arriving = map(payment, [None, "", "replaced", "both", "new", "new"])
+    refresh_star(tables, "monday", raw_table(spark, *arriving), notices)
+    star = refresh_star(tables, "tuesday", raw_table(spark, payment("late", recu_le=None)))
+
+    history = maintenance.with_status_history(star.facts)
+    assert bag(history, "id_transaction", "montant_fcfa", "ancien_statut", "statut") == bag(
+        [
+            *((name, 5, None, None) for name in (None, None, "")),
+            *[("settled", 5, None, CANCELLED)] * 2,
+            ("replaced", 1_000, SUCCESS, SUCCESS),
+            *((name, 1_000, SUCCESS, CANCELLED) for name in ("both", "new", "late")),
+        ]
+    )
+    applied = tables.read(maintenance.APPLIED_NOTICES)
+    assert bag(applied, "id_transaction") == bag([("settled",), ("both",), ("new",), ("late",)])
+    assert tuples(tables.read(maintenance.WAITING_NOTICES), "id_transaction") == [("never",)]
+    assert tables.read(WITHOUT_ID).count() == 2
+
+
+def test_an_empty_first_refresh_gives_an_empty_star(spark, tmp_path):
+    star = refresh_star(TableSet(spark, str(tmp_path)), "monday", raw_table(spark))
+    assert star.labelled_facts().isEmpty()
+
+
 def test_a_second_type_backfill_changes_no_key(spark, stored):
     payment_types.backfill_types(stored, raw_table(spark, payment("T1")))
     facts, types = bag(stored.read(FACTS)), bag(stored.read(payment_types.TYPES))
