transactions_upsert: read a run's full rows once instead of three times

Symptom: Each merge read and cleaned its run once for ids with several versions, once for the other ids and once for rows without an id, after a pass over the ids that it shuffled twice.
Evidence: On 2.0 million payments it read 33,707,530 rows, with 13 scans of the deliveries, shuffled 275 MB and took 795 s of JVM CPU a GB.
Fix: One pass stores the rows that have no rival and holds back the few others, from which the winners and the rows without an id are then taken. Ids are counted in one shuffle, and a month that only gains rows is appended to. A retry or a hot id is still reduced before it is written.
Effect: at 1 GB of input CPU 930 -> 676 s, shuffle 3.14 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 3.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3486 -> 2379 s, shuffle 19.08 -> 17.94 GB, spill 0.00 -> 0.00 GB, read 42.96 -> 21.76 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 571 -> 570 MB; with hot keys, at 1 GB of input CPU 839 -> 620 s, shuffle 3.11 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 3.58 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,17 +1,20 @@
 """Tables that follow the newest version of each transaction as corrections arrive."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauriflow.functions.measures import has_id, is_failure, is_success, volume
+from cauriflow.functions.columns import quoted
+from cauriflow.functions.measures import has_id, is_failure, is_success, total, volume
 from cauriflow.functions.times import month_label, month_start
 from cauriflow.operators.joins import Measured, lookup_join
-from cauriflow.operators.ranking import greatest_rows
+from cauriflow.operators.ranking import ROWS_PER_SORT, greatest_rows
 from cauriflow.operators.skew import NO_HOT_KEYS, HotKeys
 from cauriflow.plans.arrivals import arrival_periods
 from cauriflow.plans.cleaning import clean, dated
+from cauriflow.session import parallelism
 from cauriflow.sources.parquet import read_raw, read_raw_stage
 from cauriflow.sources.scratch import Scratch
 from cauriflow.sources.table_set import TableSet, Update
@@ -21,6 +24,9 @@ WITHOUT_ID = "lignes_sans_id"
 CONTRIBUTIONS = "contributions"
 MONTHLY_SUMMARY = "resume_mensuel"
 
+MAX_HELD_BACK_SHARE = 0.1
+
+_HELD_BACK = "held-back"
 _VERSION_ORDER = ("recu_le", "statut", "montant_fcfa", "frais_fcfa")
 _CONTRIBUTION_ORDER = ("recu_le", "statut", "montant_fcfa", "date_heure", "operateur")
 
@@ -33,9 +39,12 @@ def without_id_in(rows: DataFrame, others: Measured, hot: HotKeys | None = None)
     return lookup_join(rows, others.select("id_transaction"), "id_transaction", "left_anti", hot)
 
 
-def set_aside_unidentified(update: Update, transactions: DataFrame, run: str) -> None:
+def set_aside_unidentified(
+    update: Update, transactions: DataFrame, run: str, is_clean: bool = False
+) -> None:
     """Store a run's clean rows without an id, in place of those from an earlier try of the run."""
-    update.replace_slices(WITHOUT_ID, clean(transactions.where(~has_id())), run, [run])
+    rows = transactions.where(~has_id())
+    update.replace_slices(WITHOUT_ID, rows if is_clean else clean(rows), run, [run])
 
 
 def _newest_versions(rows: DataFrame, contested: Measured, order: Sequence[str]) -> DataFrame:
@@ -46,13 +55,34 @@ def _newest_versions(rows: DataFrame, contested: Measured, order: Sequence[str])
     return without_id_in(rows, contested).unionByName(winners)
 
 
+def _few_to_hold_back(new: Measured, contested: Measured) -> bool:
+    """Whether to write the contested and unidentified rows twice instead of reading all again.
+
+    A write costs several reads, and rows that are held back are sorted where they lie. So this
+    does not pay for a retried run or a hot id.
+    """
+    rows = new.metrics["rows"]
+    at_most = rows - new.metrics["single"] + 2 * contested.metrics["stored"]
+    sortable = ROWS_PER_SORT * parallelism(new.rows.sparkSession)
+    return contested.fits_broadcast and at_most <= min(MAX_HELD_BACK_SHARE * rows, sortable)
+
+
+@dataclass(frozen=True)
+class _Merge:
+    """The months that a merge changed, and the arriving rows that it left out for lack of an id."""
+
+    months: set[str]
+    unidentified: DataFrame
+
+
 def _merge_newest(
     update: Update, table: str, arriving: DataFrame, order: Sequence[str], time: str
-) -> set[str]:
+) -> _Merge:
     """Keep each id's greatest version in a table stored by month of `time`, which is never null.
 
-    Ids alone are compared to find those with several versions. Only the months that get a row or
-    hold an arriving id are rewritten, and those are returned.
+    Ids alone are compared to find those with several versions. If these are few, one pass stores
+    all other rows and holds theirs back in a slice of its own, which the winners then replace. Only
+    the months that hold an arriving id are rewritten; one that only gains rows is appended to.
     """
 
     def stored(months: set[str] | None = None) -> DataFrame:
@@ -61,24 +91,38 @@ def _merge_newest(
     def ids_of(rows: DataFrame) -> DataFrame:
         return rows.select("id_transaction", month_start(time).alias("month"))
 
+    before = update.folders(table) if update.has(table) else {}
     with Scratch(update.spark, "merge-versions") as scratch:
-        # Counting the arriving ids first leaves a hot one a row for each month, not for each copy.
-        counted = ids_of(arriving).groupBy("id_transaction", "month").count()
-        new = scratch.keep(counted, months=F.collect_set(month_label("month")))
+        # Counting the arriving ids first leaves a hot one a single row, not one for each copy.
+        new = scratch.keep(
+            arriving.groupBy("id_transaction").count(),
+            rows=total("count"),
+            single=F.count_if(has_id() & (F.col("count") == 1)),
+            unidentified=total("count", ~has_id()),
+        )
+        known = with_id_in(ids_of(stored()), new, NO_HOT_KEYS)
+        repeated = new.rows.where(has_id() & (F.col("count") > 1)).drop("count")
         contested = scratch.keep(
-            with_id_in(ids_of(stored()), new, NO_HOT_KEYS)
-            .withColumn("count", F.lit(1))
-            .unionByName(new.rows.drop("month"), allowMissingColumns=True)
-            .groupBy("id_transaction")
-            .agg(F.sum("count").alias("versions"), F.max("month").alias("stored_in"))
-            .where(F.col("versions") > 1),
-            months=F.collect_set(month_label("stored_in")),
+            known.unionByName(repeated, allowMissingColumns=True),
+            months=F.collect_set(month_label("month")),
+            stored=F.count("month"),
         )
-        affected = {*new.metrics["months"], *contested.metrics["months"]}
-        rows = stored(affected).unionByName(arriving, allowMissingColumns=True)
-        merged = _newest_versions(rows, contested, order)
-        update.replace_slices(table, merged, month_label(time), affected)
-        return affected
+        replaced = set(contested.metrics["months"])
+        rows = stored(replaced).unionByName(arriving, allowMissingColumns=True)
+        remaining = arriving
+        if _few_to_hold_back(new, contested):
+            ids = F.broadcast(contested.rows.select("id_transaction"))
+            is_held = ~has_id() | F.col("id_transaction").isin(ids)
+            place = F.when(is_held, _HELD_BACK).otherwise(month_label(time))
+            update.replace_slices(table, rows, place, replaced)
+            rows, replaced = stored({_HELD_BACK}), {_HELD_BACK}
+            remaining = rows.select(*map(quoted, arriving.columns))
+        merged = _newest_versions(rows.where(has_id()), contested, order)
+        update.replace_slices(table, merged, month_label(time), replaced)
+    after = update.folders(table)
+    changed = {month for month in before | after if before.get(month) != after.get(month)}
+    left_out = remaining.where(~has_id()) if new.metrics["unidentified"] else remaining.limit(0)
+    return _Merge(changed, left_out)
 
 
 def upsert_transactions(tables: TableSet, transactions: DataFrame, run: str) -> None:
@@ -87,9 +131,8 @@ def upsert_transactions(tables: TableSet, transactions: DataFrame, run: str) ->
     A known id is replaced only by a newer version, so runs may come in any order or twice.
     """
     with tables.update() as update:
-        identified = clean(transactions.where(has_id()))
-        _merge_newest(update, CURRENT, identified, _VERSION_ORDER, "recu_le")
-        set_aside_unidentified(update, transactions, run)
+        merge = _merge_newest(update, CURRENT, clean(transactions), _VERSION_ORDER, "recu_le")
+        set_aside_unidentified(update, merge.unidentified, run, is_clean=True)
 
 
 def refresh_monthly_summary(tables: TableSet, transactions: DataFrame) -> set[str]:
@@ -100,7 +143,8 @@ def refresh_monthly_summary(tables: TableSet, transactions: DataFrame) -> set[st
     """
     arriving = dated(transactions.where(has_id())).select("id_transaction", *_CONTRIBUTION_ORDER)
     with tables.update() as update:
-        affected = _merge_newest(update, CONTRIBUTIONS, arriving, _CONTRIBUTION_ORDER, "date_heure")
+        merge = _merge_newest(update, CONTRIBUTIONS, arriving, _CONTRIBUTION_ORDER, "date_heure")
+        affected = merge.months
         summary = (
             update.read(CONTRIBUTIONS, affected)
             .groupBy(month_label("date_heure").alias("annee_mois"), "operateur")

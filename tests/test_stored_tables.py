@@ -12,7 +12,7 @@ from cauriflow.schemas import FAILURE, PENDING, SUCCESS
 from cauriflow.sources.parquet import read_raw, write_table
 from cauriflow.sources.table_set import TableSet
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import bag, payment, raw_table, tuples
+from tests.rows import bag, counting_reads, payment, raw_table, tuples
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 10) for month in (1, 2, 3))
 
@@ -90,6 +90,63 @@ def test_upserts_give_the_newest_version_in_any_order(spark, tmp_path, order):
     assert tables.read(versions.WITHOUT_ID).count() == 2
 
 
+def ordinary_payments(prefix: str, count: int, at: datetime) -> list[dict]:
+    return [payment(f"{prefix}{number}", at) for number in range(count)]
+
+
+def test_a_run_is_read_once_for_its_ids_and_once_for_its_rows(spark, tmp_path):
+    rows = [*ordinary_payments("T", 98, JANUARY), payment("T1", MARCH), payment(None)]
+    arriving, reads = counting_reads(raw_table(spark, *rows))
+    versions.upsert_transactions(TableSet(spark, str(tmp_path)), arriving, "monday")
+    assert reads.value == 2 * len(rows)
+
+
+def test_a_hot_id_is_written_once_even_as_its_month_grows(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    versions.upsert_transactions(tables, raw_table(spark, *[payment("T1")] * 100), "monday")
+    versions.upsert_transactions(tables, raw_table(spark, payment("T2")), "tuesday")
+    written = spark.read.parquet(str(tmp_path / versions.CURRENT), recursiveFileLookup=True)
+    assert bag(written, "id_transaction") == bag([("T1",), ("T2",)])
+
+
+@pytest.mark.parametrize("others", [0, 200])
+def test_odd_rows_are_merged_alike_among_few_or_many_others(spark, tmp_path, others, any_size):
+    tables = TableSet(spark, str(tmp_path))
+    first = [payment("moved", JANUARY), payment("kept", MARCH), *[payment("copied", MARCH)] * 2]
+    second = [
+        payment("moved", FEBRUARY, statut=None, motif="a"),
+        payment("moved", FEBRUARY, statut="", motif="b"),
+        payment("kept", JANUARY, motif="older"),
+        *[payment(None, frais_fcfa=float("inf"))] * 2,
+        payment("", frais_fcfa=None),
+        payment(None, montant_fcfa=0),
+    ]
+    runs = {
+        "empty": raw_table(spark),
+        "first": raw_table(spark, *first, *ordinary_payments("A", others, MARCH)).selectExpr(
+            "*", "'USSD' AS `canal.v2`"
+        ),
+        "second": raw_table(spark, *second, *ordinary_payments("B", others, MARCH)),
+    }
+    for run, rows in runs.items():
+        versions.upsert_transactions(tables, rows, run)
+
+    current = tables.read(versions.CURRENT)
+    assert bag(current, "id_transaction", "mois", "motif", "`canal.v2`") == bag(
+        [
+            ("moved", 2, "b", None),
+            ("kept", 3, None, "USSD"),
+            ("copied", 3, None, "USSD"),
+            *((f"A{number}", 3, None, "USSD") for number in range(others)),
+            *((f"B{number}", 3, None, None) for number in range(others)),
+        ]
+    )
+    assert set(tables.current().folders(versions.CURRENT)) == {"2024-02", "2024-03"}
+    aside = tables.read(versions.WITHOUT_ID)
+    assert bag(aside, "id_transaction", "frais_fcfa") == bag([(None, None)] * 2 + [(None, 0)])
+    assert aside.columns == current.columns
+
+
 def test_a_correction_moves_its_id_and_redoes_only_the_months_it_touches(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     first = raw_table(spark, payment("T1", JANUARY), payment("T2", MARCH))
