@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,7 +52,11 @@ def prepare_load(
         rows, left_out = fit_to_table(rows, warehouse.read(table).schema)
     if left_out:
         logger.warning("%s lacks the delivered columns %s", table, ", ".join(left_out))
-    return PreparedLoad(warehouse.prepare(rows, table), rows.count(), left_out)
+    if not warehouse.observes_writes():
+        return PreparedLoad(warehouse.prepare(rows, table), rows.count(), left_out)
+    written = Observation()
+    name = warehouse.prepare(rows.observe(written, F.count("*").alias("count")), table)
+    return PreparedLoad(name, written.get["count"], left_out)
 
 
 def commit_load(load: PreparedLoad, warehouse: Warehouse, table: str = FLAT_TABLE) -> dict:

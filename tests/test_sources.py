@@ -23,7 +23,7 @@ from cauriflow.sources.warehouse import (
 from cauriflow.star.model import Star
 from cauriflow.star.publishing import load_star
 from cauriflow.star.reports import failure_rates
-from tests.rows import bag, payment, raw_table, table
+from tests.rows import bag, counting_reads, payment, raw_table, table
 
 LAYOUT = "month string, amount bigint"
 
@@ -216,6 +216,23 @@ def test_a_stage_takes_the_form_of_a_table_that_another_loader_made(spark, wareh
     assert bag(warehouse.read("payments")) == bag([(1, "rent"), (2, None), (None, None)])
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "rent"), (1, "rent"), (2, ""), (None, None)]])
+def test_a_load_counts_repeated_and_null_rows_or_none(spark, warehouse, tmp_path, rows):
+    table(spark, "wallet bigint, memo string", rows).write.parquet(f"{tmp_path}/clean")
+    for _ in range(2):
+        metrics = load_clean_stage(spark, f"{tmp_path}/clean", warehouse, "payments")
+        assert metrics["nb_lignes_chargees"] == len(rows)
+    assert bag(warehouse.read("payments")) == bag(rows * 2)
+
+
+@pytest.mark.parametrize("warehouse", ["parquet", "catalog"], indirect=True)
+def test_a_load_reads_its_stage_once(spark, warehouse, monkeypatch):
+    stage, reads = counting_reads(spark.range(3))
+    monkeypatch.setattr("pyspark.sql.DataFrameReader.parquet", lambda reader, path: stage)
+    metrics = load_clean_stage(spark, "clean", warehouse, "numbers")
+    assert metrics["nb_lignes_chargees"] == reads.value == 3
+
+
 def test_a_failed_star_load_leaves_the_previous_star_whole(spark, awkward_dir, warehouse):
     star = Star.in_folder(spark, awkward_dir)
     load_star(star, warehouse)
