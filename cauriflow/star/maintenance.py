@@ -1,5 +1,6 @@
 """Keeping stored facts right: new versions, late status notices and copies from retried loads."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,7 +55,7 @@ def apply_deliveries(
     """`upsert_facts` as a part of a larger update.
 
     Passing `notices` gives the same star as `apply_notices` afterwards, but the stored facts are
-    searched and rewritten once for both.
+    searched once for both, and the new ones are written already settled.
     """
     no_regions = empty_table(update.spark, TABLE_SCHEMAS[REGIONS])
     regions = no_regions if regions is None else checked_regions(regions)
@@ -142,55 +143,60 @@ def _places_of(update: Update, ids: KeySieve, scratch: Scratch) -> Measured:
 
 def _rewrite_months(
     update: Update,
-    places: Measured,
-    replaced: Measured | None,
-    deciding: Measured | None,
+    months: set[str],
+    facts: DataFrame,
+    join: Callable[[DataFrame, Measured, HotKeys], DataFrame],
+    lookup: Measured,
     ids: KeySieve,
 ) -> None:
-    """Store the months of `places` anew, without the `replaced` ids and with `deciding` applied.
+    """Store the months' facts anew after a `join` that changes none but those with the `ids`.
 
-    If those two are too large to broadcast together, only the facts that may have one of the `ids`
-    are shuffled. These must include every id that changes.
+    If the lookup is too large to broadcast, only the facts that may match it are shuffled.
     """
-
-    def changed(rows: DataFrame) -> DataFrame:
-        if replaced is not None:
-            rows = without_id_in(rows, replaced, hot)
-        return rows if deciding is None else _settle(rows, deciding, hot)
-
     hot = _hot_ids(update)
-    months = slices_of(places.rows, fact_slice())
-    facts = update.read(FACTS, months)
-    if deciding is not None:
-        facts = with_status_history(facts)
-    if _ids_of(replaced, deciding).fits_broadcast:
-        update.replace_slices(FACTS, changed(facts), fact_slice(), months, rebalance=False)
+    if lookup.fits_broadcast:
+        joined = join(facts, lookup, hot)
+        update.replace_slices(FACTS, joined, fact_slice(), months, rebalance=False)
     else:
         update.replace_slices(FACTS, ids.others(facts), fact_slice(), months, rebalance=False)
-        update.append(FACTS, changed(ids.candidates(facts)), fact_slice())
+        update.append(FACTS, join(ids.candidates(facts), lookup, hot), fact_slice())
 
 
 def _remove_facts(
     update: Update, newest: Measured, deciding: Measured | None, ids: KeySieve, scratch: Scratch
 ) -> Measured:
-    """Remove the facts that `newest` replaces and, in the same pass, settle those that stay.
+    """Remove the facts that `newest` replaces and, from the same search, settle those that stay.
 
     `ids` are those of both tables. Returned are the ones that had a stored fact or are in both.
+    Removing and settling are separate writes, so that no task holds both lookups beside its sort.
     """
+
+    def remove(rows: DataFrame, lookup: Measured, sieve: KeySieve) -> None:
+        if months := slices_of(rows, fact_slice()):
+            facts = update.read(FACTS, months)
+            _rewrite_months(update, months, facts, without_id_in, lookup, sieve)
+
     places = _places_of(update, ids, scratch)
     if deciding is None:
         if places.count:
-            _rewrite_months(update, places, places, None, ids)
+            remove(places.rows, places, ids)
         return places
     known = KeySieve(_ids_of(places, deciding), "id_transaction", scratch)
     delivered = known.candidates(newest.rows.select("id_transaction"))
     if not known.is_exact:
         delivered = with_id_in(delivered, known.keys, NO_HOT_KEYS)
     replaced = scratch.keep(delivered)
-    _rewrite_months(update, places, replaced, deciding, known)
+    remove(with_id_in(places.rows, replaced, NO_HOT_KEYS), replaced, known)
+    _settle_stored(update, with_id_in(places.rows, deciding, NO_HOT_KEYS), deciding, known)
     return _ids_of(places, replaced)
 
 
+def _settle_stored(update: Update, places: DataFrame, deciding: Measured, ids: KeySieve) -> None:
+    affected = slices_of(places, fact_slice())
+    facts = with_status_history(update.read(FACTS, affected))
+    _rewrite_months(update, affected, facts, _settle, deciding, ids)
+
+
 def _replace_facts(
     update: Update, newest: Measured, deciding: Measured | None, scratch: Scratch
 ) -> Measured:
@@ -253,7 +259,7 @@ def apply_notices(
 ) -> None:
     """`merge_statuses` as a part of a larger update. Waiting notices are always tried.
 
-    The `newest` versions from `apply_deliveries` become facts in the same pass.
+    The `newest` versions from `apply_deliveries` become facts on the way, already settled.
     """
     notices = empty_table(update.spark, TABLE_SCHEMAS[NOTICES]) if notices is None else notices
     usable = notices.where(has_id() & non_empty("statut").isNotNull()).select(*_NOTICE_COLUMNS)
@@ -265,7 +271,7 @@ def apply_notices(
         if newest is None:
             ids = KeySieve(deciding, "id_transaction", scratch)
             matched = _places_of(update, ids, scratch)
-            _rewrite_months(update, matched, None, deciding, ids)
+            _settle_stored(update, matched.rows, deciding, ids)
         else:
             found = _replace_facts(update, newest, deciding, scratch)
             matched = scratch.keep(with_id_in(found.rows, deciding, NO_HOT_KEYS))
